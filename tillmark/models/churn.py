@@ -1,6 +1,7 @@
 """The two churn classifiers: fitting, comparing, saving and scoring."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -9,6 +10,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -27,6 +29,9 @@ from tillmark.sources import storage
 
 LOGISTIC, RANDOM_FOREST = "logistic", "random_forest"
 
+_MIN_FOREST_PARTITIONS = 8
+_ROWS_PER_FOREST_PARTITION = 100_000
+
 _COLUMNS = {
     "featuresCol": "_inputs",
     "labelCol": "churn",
@@ -47,7 +52,7 @@ class ForestSettings:
 
     trees: int = 250
     max_depth: int = 12
-    min_leaf_share: float = 0.002
+    min_leaf_share: float = 0.005
     seed: int = 42
 
 
@@ -69,7 +74,7 @@ class ChurnModel:
         return [name.removeprefix(prefix) for name in self.pipeline.stages[-2].getInputCols()]
 
     @property
-    def _classifier(self):
+    def _classifier(self) -> LogisticRegressionModel | RandomForestClassificationModel:
         return self.pipeline.stages[-1]
 
     def score(self, customers: DataFrame) -> DataFrame:
@@ -121,10 +126,9 @@ def _require_both_classes(statistics: InputStatistics) -> InputStatistics:
 def _fit(train: DataFrame, statistics: InputStatistics, classifier: Estimator, scale: bool) -> ChurnModel:
     prepared = inputs.impute_and_scale(statistics, scale)
     assembler = VectorAssembler(inputCols=list(prepared), outputCol=_COLUMNS["featuresCol"])
-    rows = inputs.arranged_for_training(inputs.churn_matrix(train), statistics.rows)
-    weighted = rows.withColumn(_COLUMNS["weightCol"], inputs.balanced_weights(statistics))
+    weighted = inputs.churn_matrix(train).withColumn("class_weight", inputs.balanced_weights(statistics))
     stages = [inputs.adding_columns(prepared), assembler, classifier]
-    return ChurnModel(Pipeline(stages=stages).fit(materialize(weighted)))
+    return ChurnModel(Pipeline(stages=stages).fit(weighted))
 
 
 def fit_logistic(train: DataFrame, statistics: InputStatistics | None = None) -> ChurnModel:
@@ -151,7 +155,10 @@ def fit_random_forest(
         cacheNodeIds=True,
         **_COLUMNS,
     )
-    return _fit(train, statistics, classifier, scale=False)
+    # Bootstrap draws follow the row layout. Fixing it makes a seed mean one forest on any cluster.
+    partitions = max(_MIN_FOREST_PARTITIONS, math.ceil(statistics.rows / _ROWS_PER_FOREST_PARTITION))
+    arranged = train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    return _fit(materialize(arranged), statistics, classifier, scale=False)
 
 
 class ModelComparison(NamedTuple):
@@ -162,7 +169,7 @@ class ModelComparison(NamedTuple):
     winner: str
 
 
-def _fitters(forest: ForestSettings):
+def _fitters(forest: ForestSettings) -> dict[str, Callable[[DataFrame, InputStatistics], ChurnModel]]:
     return {LOGISTIC: fit_logistic, RANDOM_FOREST: partial(fit_random_forest, forest=forest)}
 
 

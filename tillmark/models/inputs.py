@@ -4,7 +4,6 @@ Spark's ``Imputer`` takes an approximate median and its ``StandardScaler`` the s
 exact figures are computed here instead and frozen into a stage that is saved with the model.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -20,9 +19,6 @@ from tillmark.schemas import CHURN_INPUTS
 SCALED_PREFIX = "z_"
 FILLED_PREFIX = "filled_"
 
-_MIN_TRAINING_PARTITIONS = 8
-_ROWS_PER_TRAINING_PARTITION = 100_000
-
 
 @dataclass(frozen=True)
 class InputStatistics:
@@ -103,12 +99,6 @@ def balanced_weights(statistics: InputStatistics) -> Column:
     return F.try_divide(F.lit(statistics.rows / 2), class_size)
 
 
-def arranged_for_training(train: DataFrame, rows: int) -> DataFrame:
-    """A layout that depends on the rows alone, so a seed means the same model on any cluster."""
-    partitions = max(_MIN_TRAINING_PARTITIONS, math.ceil(rows / _ROWS_PER_TRAINING_PARTITION))
-    return train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-
-
 def churn_model_inputs(dataset: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Every customer's split, training weight and standardised inputs; none without training rows."""
     split = holdout_split(dataset, train_fraction)

@@ -31,14 +31,14 @@ def product_words(transactions: DataFrame) -> DataFrame:
     The vote drops typing slips and notes, however long they are.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
-    # The null word stands for the description as a whole, so it counts a product's lines.
+    # A null word stands for the description as a whole, and so counts the described lines.
+    with_whole = F.when(F.size("words") > 0, F.array_append("words", None))
     mentions = (
         transactions.where(F.col("stock_code").isNotNull())
         .groupBy("stock_code", "description")
         .count()
         .withColumn("words", words)
-        .where(F.size("words") > 0)
-        .select("stock_code", "count", F.explode(F.array_append("words", None)).alias("word"))
+        .select("stock_code", "count", F.explode(with_whole).alias("word"))
         .groupBy("stock_code", "word")
         .agg(F.sum("count").alias("lines"))
         .transform(materialize)

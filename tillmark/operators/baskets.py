@@ -49,21 +49,22 @@ def basket_rules(transactions: DataFrame, min_support: float = 0.005, min_basket
     A basket is the set of products on one customer's invoice. A pair must be in ``min_support`` of
     all baskets and in ``min_baskets`` of them.
     """
-    items = transactions.select(*_BASKET, "stock_code").dropna().distinct()
-    all_baskets = items.select(*_BASKET).distinct().count()
-    needed = max(min_baskets, math.ceil(as_decimal(min_support) * all_baskets))
-    frequent = materialize(
-        items.groupBy("stock_code")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= needed)
+    items = transactions.select(*_BASKET, "stock_code").dropna()
+    counts = materialize(
+        items.rollup("stock_code")
+        .agg(F.count_distinct(*_BASKET).alias("baskets"))
         .withColumn("product", F.monotonically_increasing_id())
     )
+    grand_total = F.col("stock_code").isNull()
+    all_baskets = sum(row.baskets for row in counts.where(grand_total).collect())
+    needed = max(min_baskets, math.ceil(as_decimal(min_support) * all_baskets))
+    frequent = counts.where(~grand_total & (F.col("baskets") >= needed))
 
     # However many lines an invoice has, its basket is no larger than the list of frequent products.
     pairs = (
         join_lookup(items, frequent, "stock_code", spread_by="invoice_no")
         .groupBy(*_BASKET)
-        .agg(F.collect_list("product").alias("products"))
+        .agg(F.collect_set("product").alias("products"))
         .where(F.size("products") > 1)
         .select("products")
         .mapInArrow(_count_together, "one long, other long, baskets long")

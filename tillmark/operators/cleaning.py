@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType
 
 from tillmark.errors import require_columns
+from tillmark.runtime import distinct_rows
 from tillmark.schemas import EXPORT_HEADINGS, LINE_COLUMNS, LINES
 
 CANCELLATION_PREFIX = "C"
@@ -91,7 +92,7 @@ def drop_duplicate_lines(lines: DataFrame) -> DataFrame:
     The whole line is the shuffle key and copies collapse before the shuffle, so neither a dominant
     customer nor a much-repeated line overloads a task.
     """
-    return lines.select(*LINE_COLUMNS).distinct()
+    return distinct_rows(lines.select(*LINE_COLUMNS))
 
 
 def with_revenue(lines: DataFrame) -> DataFrame:

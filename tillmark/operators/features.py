@@ -9,6 +9,16 @@ from tillmark.operators.ordering import rank_rows
 from tillmark.schemas import CUSTOMER_FEATURES
 
 
+def condense_lines(transactions: DataFrame) -> DataFrame:
+    """The lines of one invoice, customer and time as a single large line, without their products.
+
+    Orders, features and churn data come out the same from this much smaller table.
+    """
+    return transactions.groupBy("customer_id", "invoice_no", "invoice_date").agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+
+
 def order_rollup(transactions: DataFrame) -> DataFrame:
     """One row per customer and invoice number, timed by its earliest line.
 

@@ -1,41 +1,48 @@
 """Best-selling products."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _product_totals(transactions: DataFrame, reach: Column) -> DataFrame:
-    """Per stock code, null included; of its several spellings the greatest stands for it."""
-    return transactions.groupBy("stock_code").agg(
-        F.max("description").alias("description"),
-        reach,
-        F.sum("quantity").alias("total_qty"),
-        F.round(F.sum("revenue"), 2).alias("revenue"),
+def _spelling_totals(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy("stock_code", "description").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("total_qty")
     )
 
 
+def _product_totals(transactions: DataFrame, counted: str, name: str) -> DataFrame:
+    """Per stock code, null included: its greatest spelling, totals and distinct ``counted`` values."""
+    # A maximum of text makes Spark sort its input, so it is taken over spellings, not over lines.
+    totals = (
+        _spelling_totals(transactions)
+        .groupBy("stock_code")
+        .agg(
+            F.max("description").alias("description"),
+            F.sum("total_qty").alias("total_qty"),
+            F.round(F.sum("revenue"), 2).alias("revenue"),
+        )
+    )
+    counts = transactions.groupBy(F.col("stock_code").alias("code")).agg(F.count_distinct(counted).alias(name))
+    products = totals.join(counts, F.col("stock_code").eqNullSafe(F.col("code")))
+    return products.select("stock_code", "description", name, "total_qty", "revenue")
+
+
 def _highest_earning(products: DataFrame, n: int) -> DataFrame:
     return products.orderBy(F.desc("revenue"), F.asc_nulls_last("stock_code"), "description").limit(n)
 
 
 def top_products(transactions: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` products with the most revenue, with their distinct buyers and units."""
-    buyers = F.count_distinct("customer_id").alias("unique_buyers")
-    return _highest_earning(_product_totals(transactions, buyers), n)
+    return _highest_earning(_product_totals(transactions, "customer_id", "unique_buyers"), n)
 
 
 def frequent_products(transactions: DataFrame, min_orders: int = 100, n: int = 30) -> DataFrame:
     """The ``n`` highest-earning products among those on more than ``min_orders`` invoices."""
-    appearances = F.count_distinct("invoice_no").alias("order_appearances")
-    products = _product_totals(transactions, appearances)
+    products = _product_totals(transactions, "invoice_no", "order_appearances")
     return _highest_earning(products.where(F.col("order_appearances") > min_orders), n)
 
 
 def top_product_variants(transactions: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` highest-earning products as invoices name them, each spelling on its own."""
-    variants = (
-        transactions.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("total_qty"))
-    )
-    return _highest_earning(variants, n)
+    named = transactions.where(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
+    return _highest_earning(_spelling_totals(named), n)

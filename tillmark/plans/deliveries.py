@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from tillmark.functions.times import days, month_of, wall_clock
+from tillmark.functions.times import month_of, wall_clock
 from tillmark.operators import cleaning, features
 from tillmark.runtime import BROADCAST_KEY_LIMIT
 from tillmark.schemas import CUSTOMER_FEATURES, REVENUE_TOTAL, TRANSACTIONS, declare
@@ -15,12 +15,10 @@ from tillmark.sources.incremental import GrowingTable, SnapshotTable
 # The batch that holds the lines a table starts from.
 HISTORY = "history"
 
-# One delivery's share of an order. It reads like a single large line, so shares roll up as lines do.
-_ORDER_PARTS = declare(
+_CONDENSED_LINES = declare(
     customer_id=LongType(),
     invoice_no=StringType(),
     invoice_date=TimestampNTZType(),
-    last_line=TimestampNTZType(),
     quantity=LongType(),
     revenue=REVENUE_TOTAL,
 )
@@ -54,13 +52,13 @@ class CustomerBook:
     """Customer features that follow a :class:`Ledger`, recomputed only for customers with new lines.
 
     A late line can move an order or split a gap, so a changed customer is rebuilt from all their
-    orders. Those are kept in a table of their own, which is far smaller than the ledger.
+    lines. A condensed copy of the ledger, far smaller than it, is kept for that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, broadcast_limit: int = BROADCAST_KEY_LIMIT):
         self.ledger = Ledger(spark, folder)
         self.table = SnapshotTable(spark, f"{folder}/customer_features", _CHANGED_FEATURES)
-        self._order_parts = GrowingTable(spark, f"{folder}/order_parts", _ORDER_PARTS)
+        self._condensed = GrowingTable(spark, f"{folder}/condensed_lines", _CONDENSED_LINES)
         self._broadcast_limit = broadcast_limit
 
     def read(self) -> DataFrame:
@@ -73,18 +71,18 @@ class CustomerBook:
         applied = set(self.table.batches())
         for pending in self.ledger.table.batches():
             if pending not in applied:
-                parts = self._order_parts.append(pending, _order_parts(self.ledger.table.read_batch(pending)))
-                self.table.update(pending, partial(self._upsert, parts))
+                lines = features.condense_lines(self.ledger.table.read_batch(pending))
+                self.table.update(pending, partial(self._upsert, self._condensed.append(pending, lines)))
         return self.read()
 
-    def _upsert(self, new_parts: DataFrame, before: DataFrame) -> DataFrame:
-        parts = self._order_parts.read()
-        snapshot = parts.agg(F.max("last_line") + days(1)).scalar()
+    def _upsert(self, new_lines: DataFrame, before: DataFrame) -> DataFrame:
+        lines = self._condensed.read()
+        snapshot = features.snapshot_time(lines).scalar()
         # A delivery too large to broadcast rebuilds everyone: a shuffled join on the customer would
         # cost as much, and would put a wholesaler's orders in one task.
-        if self.table.batches() and new_parts.count() <= self._broadcast_limit:
-            parts = parts.join(F.broadcast(new_parts.select("customer_id")), "customer_id", "left_semi")
-        rebuilt = features.customer_rollup(features.order_rollup(parts))
+        if self.table.batches() and new_lines.count() <= self._broadcast_limit:
+            lines = lines.join(F.broadcast(new_lines.select("customer_id")), "customer_id", "left_semi")
+        rebuilt = features.customer_rollup(features.order_rollup(lines))
 
         row = F.struct(*rebuilt.drop("customer_id").columns)
         change_type = (
@@ -99,13 +97,3 @@ class CustomerBook:
             .select("customer_id", "row.*", "change_type")
         )
         return features.recency_lifetime(merged, snapshot)
-
-
-def _order_parts(lines: DataFrame) -> DataFrame:
-    """Unnumbered lines are kept too: they belong to no order, but they move the snapshot time."""
-    return lines.groupBy("customer_id", "invoice_no").agg(
-        F.min("invoice_date").alias("invoice_date"),
-        F.max("invoice_date").alias("last_line"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("revenue").alias("revenue"),
-    )

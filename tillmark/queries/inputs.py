@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType
 from tillmark.models.clustering import customer_clusters
 from tillmark.operators.churn import churn_dataset
 from tillmark.operators.cleaning import clean_transactions
-from tillmark.operators.features import customer_features, order_rollup
+from tillmark.operators.features import condense_lines, customer_features, order_rollup
 from tillmark.operators.rfm import rfm_segments
 from tillmark.runtime import materialize, scratch_folder
 from tillmark.schemas import FEED, LINES
@@ -34,6 +34,11 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(raw_lines(spark, data_dir))
 
 
+def condensed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condensed clean lines, computed once, for analyses that read them in several ways."""
+    return materialize(condense_lines(transactions(spark, data_dir)))
+
+
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of the ledger."""
     return order_rollup(transactions(spark, data_dir))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models.churn import fit_logistic
-from tillmark.operators import features, outreach
+from tillmark.operators import churn, features, outreach
 from tillmark.queries import inputs
 from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import published
+from tillmark.runtime import materialize
 
 
 def vip_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,9 @@ WIN_BACK_LIST_SQL = sql.statement(
 
 def churn_outreach_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score everyone with the logistic model and route those at high risk by their value."""
-    model = fit_logistic(inputs.churn_data(spark, data_dir))
-    return published(outreach.route_outreach(model.score(inputs.customers(spark, data_dir))))
+    lines = inputs.condensed(spark, data_dir)
+    model = fit_logistic(materialize(churn.churn_dataset(lines)))
+    return published(outreach.route_outreach(model.score(features.customer_features(lines))))
 
 
 def frequency_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

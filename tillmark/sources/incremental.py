@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from tillmark.functions.times import month_of
-from tillmark.runtime import BROADCAST_KEY_LIMIT, small_frame
+from tillmark.runtime import BROADCAST_KEY_LIMIT, distinct_rows, small_frame
 from tillmark.schemas import declare
 from tillmark.sources import storage
 
@@ -83,7 +83,7 @@ class GrowingTable(_BatchFolders):
         if batch in committed:
             return self.read_batch(batch)
         rows = rows.to(self.schema)
-        fresh = rows.subtract(self._possible_repeats(rows, committed)) if committed else rows.distinct()
+        fresh = rows.subtract(self._possible_repeats(rows, committed)) if committed else distinct_rows(rows)
         return self.append(batch, fresh)
 
     def _possible_repeats(self, rows: DataFrame, committed: Sequence[str]) -> DataFrame:
