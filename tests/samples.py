@@ -36,6 +36,12 @@ def line(invoice, customer, time, price="1", quantity=1, code="A", description="
     return Line(invoice, code, description, quantity, moment, amount, customer, country)
 
 
+def as_exported(row: Line) -> Line:
+    """A line as an export holds it: its time to the nearest second, and empty text as null."""
+    time = row.invoice_date and (row.invoice_date + timedelta(seconds=0.5)).replace(microsecond=0)
+    return Line(*[None if value == "" else value for value in row._replace(invoice_date=time)])
+
+
 SMALL_SHOP = [
     line("1001", 1, "2021-01-04 09:00", "5", 2),
     line("1001", 1, "2021-01-04 09:00", "5", 2),

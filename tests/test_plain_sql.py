@@ -1,27 +1,12 @@
 """Every ready-made analysis that has a statement in plain SQL returns exactly that statement's rows."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import tillmark.queries
 from tests import samples
 from tests.comparing import assert_matches_sql
-
-
-def _restated_analyses() -> dict:
-    found = {}
-    for entry in pkgutil.iter_modules(tillmark.queries.__path__, "tillmark.queries."):
-        members = vars(importlib.import_module(entry.name))
-        for constant in [name for name in members if name.endswith("_SQL")]:
-            name = constant.removesuffix("_SQL").lower()
-            found[name] = members[name], members[constant]
-    return found
-
-
-ANALYSES = _restated_analyses()
+from tests.restated import ANALYSES
 
 
 @pytest.fixture(scope="module")

@@ -93,8 +93,10 @@ def _summarize(points: DataFrame, landmarks: np.ndarray) -> Cells:
         return cell_moments(block - landmarks[cell], cell, len(landmarks))
 
     cells = cells_from_moments(add_up(points, totals, (len(landmarks), len(coordinates) + 2)), landmarks)
-    # A landmark is a point itself, even if rounding gave it to a neighbour that it almost touches.
-    return cells._replace(sizes=np.maximum(cells.sizes, 1))
+    if cells.sizes.all():
+        return cells
+    # Rounding merged landmarks that almost touch. They are distinct points, so they stand in.
+    return cells._replace(sizes=np.maximum(cells.sizes, 1), means=landmarks)
 
 
 def _start(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
