@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -14,16 +15,18 @@ from tillmark.runtime import build_session, materialize
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session in a zone with daylight saving time, which no result may depend on."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "8g",
-        },
-    )
+def spark(tmp_path_factory):
+    """A session in a zone with daylight saving time, which no result may depend on.
+
+    It starts in an empty folder, so its workers cannot import the library, just as on a cluster.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "8g",
+    }
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

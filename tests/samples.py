@@ -84,7 +84,7 @@ AWKWARD_TEXTS = [
     "\ttab",
     "#hash",
     "crème",
-    "crème",
+    "cre\N{COMBINING GRAVE ACCENT}me",
     "陶器 🎁",
     "～ wide",
     "long note " * 600,

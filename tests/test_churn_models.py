@@ -124,8 +124,8 @@ def test_the_forest_wins_when_churn_is_not_linear(split):
 
 def test_the_logistic_model_wins_when_the_holdout_has_one_class(split):
     all_gone = split.withColumn("churn", F.when(in_split(TEST), 1).otherwise(F.col("churn")))
-    metrics = models.compare_models(all_gone, FEW_TREES).metrics
-    assert_rows(metrics.select("model", "roc_auc", "selected"), [("logistic", None, True), ("random_forest", None, False)])
+    metrics = models.compare_models(all_gone, FEW_TREES).metrics.select("model", "roc_auc", "selected")
+    assert_rows(metrics, [("logistic", None, True), ("random_forest", None, False)])
 
 
 def test_statistics_fill_null_and_infinite_inputs(spark):

@@ -113,6 +113,16 @@ def test_label_silhouettes_match_all_pairs_even_for_tiny_labels(assignment, poin
         assert row.mean_silhouette == pytest.approx(exact[members].mean(), abs=0.005)
 
 
+def test_silhouettes_hold_when_most_of_a_label_is_one_point(spark):
+    spread = np.random.default_rng(2).lognormal([4, 1, 5, 3, 3], 1, (3000, 5)).astype(int) + 1
+    population = customers_frame(spark, spread.tolist() + [(900, 1, 2, 1, 0)] * 3000)
+    labelled = population.withColumn("segment", (F.col("monetary") > 150).cast("string"))
+    table = clusters.cluster_features(labelled).toPandas()
+    exact = brute_force.silhouettes(table[list(clusters.COORDINATES)].to_numpy(), table.segment.to_numpy())
+    for segment, _, found in clustering.label_silhouette(labelled).where("segment <> 'All'").collect():
+        assert found == pytest.approx(exact[table.segment == segment].mean(), abs=0.01)
+
+
 def test_silhouette_of_degenerate_labellings(spark):
     twins = customers_frame(spark, [(1, 1, 5, 1, 0)] * 4 + [(9, 2, 70, 3, 4)] * 2)
     one_label = twins.withColumn("segment", F.lit("only"))

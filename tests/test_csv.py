@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.samples import AWKWARD_TEXTS, SMALL_SHOP, as_exported, clean_frame, line, odd_lines
@@ -37,7 +38,7 @@ def decode(spark, files):
 def test_lines_survive_every_way_of_writing_csv(spark):
     lines = [*odd_lines(7, 80), line("1", 1, None, description='a "long", long\nnote ' * 20_000)]
     files = {
-        "windows": "﻿" + export(lines, lineterminator="\r\n"),
+        "windows": "\N{BOM}" + export(lines, lineterminator="\r\n"),
         "all quoted": export(lines, lineterminator="\n", quoting=csv.QUOTE_ALL),
         "blank lines": export(lines, lineterminator="\r\n\r\n\n"),
         "no last break": export(lines).removesuffix("\r\n"),
@@ -47,6 +48,13 @@ def test_lines_survive_every_way_of_writing_csv(spark):
     assert decoded.rejected.isEmpty()
 
 
+def test_a_dominant_file_is_shared_out_and_loses_nothing(spark):
+    files = {"huge": f"{HEADER}\n" + f"{GOOD}\n" * 30_000, "small": f"{HEADER}\n{GOOD}\n"}
+    tasks = decode(spark, files).lines.groupBy("file_name", F.spark_partition_id()).count()
+    assert_rows(tasks.groupBy("file_name").sum("count"), [("huge", 30_000), ("small", 1)])
+    assert tasks.where("file_name = 'huge'").count() == spark.sparkContext.defaultParallelism
+
+
 def test_invalid_records_are_set_aside_without_harming_their_neighbours(spark):
     faults = {
         GOOD + ",extra": "wrong_field_count",
@@ -94,7 +102,7 @@ def test_generated_exports_read_as_the_standard_library_reads_them(spark, data_r
 
 
 def test_a_folder_is_ingested_with_a_quarantine(spark, tmp_path):
-    (tmp_path / "week 1.csv").write_bytes(("﻿" + export(SMALL_SHOP) + "too,short\n").encode())
+    (tmp_path / "week 1.csv").write_bytes(("\N{BOM}" + export(SMALL_SHOP) + "too,short\n").encode())
     (tmp_path / "week 2.csv").write_bytes(b"")
     saved = ingest_csv(spark, str(tmp_path), str(tmp_path / "out"))
     assert_rows(saved.select(*LINE_COLUMNS), SMALL_SHOP)
@@ -103,7 +111,7 @@ def test_a_folder_is_ingested_with_a_quarantine(spark, tmp_path):
 
 
 def test_any_text_in_any_column_survives_being_saved_twice(spark, tmp_path):
-    texts = [*filter(None, AWKWARD_TEXTS), None, "\r", "end\r", "nul\x00byte", "﻿mark", '"open', 'close"']
+    texts = [*filter(None, AWKWARD_TEXTS), None, "\r", "end\r", "nul\x00byte", "\N{BOM}mark", '"open', 'close"']
     lines = [line(text, 2**62 + 1, "2023-03-12 02:30:00.000001", "0.0001", 1, text, text, text) for text in texts]
     transactions, tables = clean_frame(spark, lines), TableFolder(spark, str(tmp_path), "csv")
     for _ in range(2):

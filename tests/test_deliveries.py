@@ -26,7 +26,7 @@ CHANGES = [(1, "updated"), (2, "unchanged"), (3, "updated"), (4, "unchanged"), (
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["shuffled", "broadcast"])
 def test_only_rows_not_yet_held_are_inserted(spark, tmp_path, broadcast_limit):
-    table = GrowingTable(spark, str(tmp_path), LINES, "invoice_date", broadcast_limit)
+    table = GrowingTable(spark, str(tmp_path), LINES, "invoice_date", broadcast_limit=broadcast_limit)
     lines = odd_lines(9, 120)
     batches = {"007": lines[:120], "idle": [], "2024-03": lines[60:], "again": lines}
     first_seen = {row: name for name in reversed(batches) for row in batches[name]}

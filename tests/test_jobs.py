@@ -146,6 +146,8 @@ def test_the_dashboard_needs_clean_lines_but_not_churn(spark, saved, tmp_path):
         (["validate", "{data}/exports"], "broken.xlsx"),
         (["ingest", "{data}/exports", "{out}"], "sheet_row"),
         (["sql", "{saved}", "SELECT max(customer_id) FROM transactions"], str(2**40)),
+        (["sql", "{saved}", "SELECT max(CustomerID), sum(Revenue) FROM transactions", "--headings"], str(2**40)),
+        (["themes", "{saved}", "{out}", "--themes", "2"], "theme_label"),
         (["score", "{saved}", "{out}"], "route"),
         (["merge", "{data}/invoice_feed.parquet", "{out}", "first"], "inserted"),
         (["stream", "vip-silences", "{data}/invoice_feed.parquet", "{out}", "--analysis", "{saved}"], "alert_at"),

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import datetime
 
 import pytest
@@ -19,8 +20,8 @@ from tillmark.runtime import small_frame
 from tillmark.schemas import FEED, LINES
 from tillmark.sources.workbooks import read_workbooks
 from tillmark.streaming.silences import LiveVipSilences
-from tillmark.streaming.sources import workbook_stream
-from tillmark.streaming.transactions import LiveWorkbooks
+from tillmark.streaming.sources import feed_stream, workbook_stream
+from tillmark.streaming.transactions import LiveTransactions, LiveWorkbooks
 
 
 def run_with_a_crash(spark, analysis, folder, crash_at):
@@ -66,6 +67,17 @@ def test_live_scores_apply_the_ledgers_model_to_the_updated_features(spark, tmp_
     assert (scores.flagged == (scores.churn_probability > 0.7)).all()
 
 
+def test_tables_restored_without_their_checkpoint_still_catch_up(spark, tmp_path):
+    feed, rows = tmp_path / "feed", samples.deliveries(SMALL_SHOP)
+    samples.write_rows(feed / "first.parquet", rows[:6], FEED)
+    LiveTransactions(spark, str(tmp_path / "lost")).catch_up(feed_stream(spark, str(feed)))
+    shutil.copytree(tmp_path / "lost", tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoint"))
+
+    samples.write_rows(feed / "second.parquet", rows[6:], FEED)
+    restored = LiveTransactions(spark, str(tmp_path / "restored"))
+    assert_rows(restored.catch_up(feed_stream(spark, str(feed))), clean_frame(spark, SMALL_SHOP))
+
+
 def test_an_alert_is_raised_closed_and_withdrawn(spark, small_shop, tmp_path):
     job = LiveVipSilences(spark, str(tmp_path), customer_features(small_shop))
     silence = (1, datetime(2021, 4, 30, 16), datetime(2021, 5, 30, 16))

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.errors import MissingColumnsError, MissingInputError, UntrainableError
 from tillmark.models.churn import ChurnModel, ForestSettings
 from tillmark.operators import outreach, rfm
-from tillmark.plans import analysis, ingest, reports
+from tillmark.plans import analysis, ingest, reports, themes
 from tillmark.plans.deliveries import CustomerBook
 from tillmark.runtime import build_session
 from tillmark.schemas import LINES
 from tillmark.sources.tables import TableFolder, read_table
-from tillmark.sources.workbooks import read_workbooks
+from tillmark.sources.workbooks import OK, validate_workbooks, workbook_files
 from tillmark.streaming.customers import LiveChurnScores, LiveCustomerFeatures
 from tillmark.streaming.job import StreamingJob
 from tillmark.streaming.silences import LiveVipSilences
@@ -58,7 +58,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the workbooks that cannot be loaded, and why."""
-    return read_workbooks(spark, options.source).rejected
+    verdicts = validate_workbooks(workbook_files(spark, options.source))
+    return verdicts.where(verdicts.status != OK)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -84,7 +85,7 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement over the saved clean lines, named transactions."""
-    reports.register_transactions(_saved(spark, options).read("clean_transactions"))
+    reports.register_transactions(_saved(spark, options).read("clean_transactions"), options.headings)
     return spark.sql(options.statement)
 
 
@@ -96,6 +97,14 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return TableFolder(spark, options.output).write("churn_outreach", routed)
 
 
+def _themes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Learn product themes from a saved analysis and add preferences to its customer features."""
+    saved, output = _saved(spark, options), TableFolder(spark, options.output)
+    lines, customers = saved.read("clean_transactions"), saved.read("customer_features")
+    written = themes.write_themes(lines, customers, output, options.themes)
+    return written.products.groupBy("theme", "theme_label").count()
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a table of raw lines, as the named batch, into saved transactions and features."""
     book = CustomerBook(spark, options.output)
@@ -152,8 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_explore, "source", "output")
     with_format(add(_analyses, "analysis", "output"))
     with_format(add(_dashboard, "analysis", "output"))
-    with_format(add(_sql, "analysis", "statement"))
+    sql = with_format(add(_sql, "analysis", "statement"))
+    sql.add_argument("--headings", action="store_true", help="name the columns as the exports do")
     with_format(add(_score, "analysis", "output"))
+    with_format(add(_themes, "analysis", "output")).add_argument("--themes", type=int, default=8)
     add(_merge, "source", "output", "batch")
 
     stream = with_format(add(_stream, "job", "source", "output"))

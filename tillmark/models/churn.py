@@ -80,10 +80,10 @@ class ChurnModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``model``, ``churn_probability`` and ``predicted_churn``, which is 1 above 0.5."""
         require_columns(customers.columns, self.input_names, "the customers to score")
-        probability = vector_to_array(F.col(_COLUMNS["probabilityCol"]))[1]
+        probability = vector_to_array(F.col(_COLUMNS["probabilityCol"]))[1].alias("churn_probability")
         return (
             self.pipeline.transform(customers)
-            .select(*customers.columns, F.lit(self.name).alias("model"), probability.alias("churn_probability"))
+            .select(*customers.columns, F.lit(self.name).alias("model"), probability)
             .withColumn("predicted_churn", (F.col("churn_probability") > 0.5).cast("int"))
         )
 
@@ -136,7 +136,7 @@ def fit_logistic(train: DataFrame, statistics: InputStatistics | None = None) ->
     statistics = _require_both_classes(statistics or input_statistics(train))
     # Spark penalises the mean loss rather than its sum, hence the division by the number of rows.
     classifier = LogisticRegression(
-        regParam=1 / statistics.rows, standardization=False, maxIter=2000, tol=1e-8, **_COLUMNS
+        regParam=1 / statistics.rows, standardization=False, maxIter=2000, **_COLUMNS
     )
     return _fit(train, statistics, classifier, scale=True)
 

@@ -84,7 +84,8 @@ def cluster_sweep(
         (fit.k, int(fit.clusters.sizes.sum()), fit.inertia, silhouette)
         for fit, silhouette in _scored_fits(cluster_features(customers), cluster_counts, starts, seed)
     ]
-    return small_frame(customers.sparkSession, rows, "k int, customers long, inertia double, silhouette double")
+    schema = "k int, customers long, inertia double, silhouette double"
+    return small_frame(customers.sparkSession, rows, schema)
 
 
 def label_silhouette(customers: DataFrame, label: str = "segment", seed: int = 42) -> DataFrame:
@@ -110,4 +111,5 @@ def label_silhouette(customers: DataFrame, label: str = "segment", seed: int = 4
             (name, int(size), float(total / size) if len(names) > 1 else None)
             for name, size, total in [*zip(names, sizes, sums), ("All", sizes.sum(), sums.sum())]
         ]
-    return small_frame(customers.sparkSession, rows, f"`{label}` string, customers long, mean_silhouette double")
+    schema = f"`{label}` string, customers long, mean_silhouette double"
+    return small_frame(customers.sparkSession, rows, schema)

@@ -35,12 +35,12 @@ def segment_daily_revenue(transactions: DataFrame, segments: DataFrame) -> DataF
 def _calendar(daily: DataFrame, horizon: int) -> DataFrame:
     """Each segment's revenue by ``day``, 0 being the last known date; null on the days to come."""
     everything = Window.partitionBy()
-    day = F.datediff("sales_date", "last_date").alias("day")
+    sale = F.struct(F.datediff("sales_date", "last_date"), F.col("revenue").cast("double"))
     series = (
         daily.withColumn("last_date", F.max("sales_date").over(everything))
         .withColumn("first_day", F.datediff(F.min("sales_date").over(everything), "last_date"))
         .groupBy("segment", "first_day", "last_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct(day, F.col("revenue").cast("double")))).alias("sales"))
+        .agg(F.map_from_entries(F.collect_list(sale)).alias("sales"))
     )
     revenue = F.when(F.col("day") <= 0, F.coalesce(F.try_element_at("sales", "day"), F.lit(0.0)))
     days = F.explode(F.sequence("first_day", F.lit(horizon)))
@@ -93,6 +93,7 @@ def forecast_revenue(
     # Weekdays without trade are known to be 0, so they neither narrow the interval nor get one.
     trading_error = F.sqrt(F.avg(F.when(F.col("weekday_mean") > 0, error * error)).over(tested))
     margin = F.signum("weekday_mean") * trading_error * NormalDist().inv_cdf((1 + coverage) / 2)
+    lower, upper = forecast - F.col("margin"), forecast + F.col("margin")
     return (
         _candidates(_calendar(daily, horizon), horizon, backtests, half_lives)
         .withColumns(
@@ -110,8 +111,8 @@ def forecast_revenue(
             F.date_add("last_date", "day").alias("forecast_date"),
             F.col("day").alias("days_ahead"),
             forecast,
-            F.when(F.col("margin") > forecast, 0.0).otherwise(forecast - F.col("margin")).alias("lower_revenue"),
-            (forecast + F.col("margin")).alias("upper_revenue"),
+            F.when(lower < 0, 0.0).otherwise(lower).alias("lower_revenue"),
+            upper.alias("upper_revenue"),
             "half_life_days",
             "backtest_mae",
             "naive_mae",

@@ -85,8 +85,8 @@ def draw_landmarks(
 ) -> np.ndarray:
     """Up to ``count`` distinct points in random order, overall or for each value of ``per``.
 
-    The draw hashes each row's ``key``, so it does not depend on partitioning or row order. Either way
-    Spark runs it as a top-k, in which each task passes on only its own first ``count``.
+    The draw hashes each row's ``key``, so it favours points that many rows share and does not depend
+    on partitioning. Spark runs it as a top-k, in which each task passes on only its own ``count``.
     """
     distinct = points.groupBy(*([per] if per else []), *coordinates).agg(
         F.min(F.xxhash64(key, F.lit(seed))).alias("draw")

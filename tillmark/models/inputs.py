@@ -48,7 +48,8 @@ def filled_sql(name: str, medians: Mapping[str, float]) -> str:
 def churn_matrix(dataset: DataFrame) -> DataFrame:
     """The id, the label and the seven inputs as doubles, null where they are not finite."""
     require_columns(dataset.columns, ["customer_id", "churn", *CHURN_INPUTS], "the churn data")
-    return dataset.selectExpr("customer_id", "churn", *[f"{_finite(name)} AS {name}" for name in CHURN_INPUTS])
+    finite = [f"{_finite(name)} AS {name}" for name in CHURN_INPUTS]
+    return dataset.selectExpr("customer_id", "churn", *finite)
 
 
 def input_medians(train: DataFrame) -> dict[str, float]:

@@ -7,6 +7,7 @@ distance to a cell's points as ``sqrt(squared distance to their mean + their spr
 for cells of equal points, and typically leaves the mean within 0.005 otherwise.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -45,6 +46,18 @@ class Silhouettes(NamedTuple):
         return float(self.sums.sum() / self.sizes.sum())
 
 
+def _label_cells(moments: np.ndarray, landmarks: np.ndarray) -> Cells:
+    """The cells of one label, from the moments of the points around and exactly on each landmark.
+
+    A point that many customers share is likely to be a landmark. Its copies get a cell of their
+    own, since a few neighbours would otherwise make them seem far from each other.
+    """
+    around, copies = moments[:, 0], moments[:, 1]
+    apart = copies * (copies[:, :1] > 1)
+    together = around + copies - apart
+    return cells_from_moments(np.vstack([together, apart]), np.vstack([landmarks, landmarks])).occupied()
+
+
 def _scores(block: np.ndarray, labels: np.ndarray, cells_by_label: Sequence[Cells]) -> np.ndarray:
     def total_distance(cells: Cells) -> np.ndarray:
         squares = squared_distances(block, cells.means)
@@ -69,17 +82,19 @@ def silhouettes(
     if not labellings:
         return []
     widest = max(labelling.labels for labelling in labellings)
-    shape = (len(labellings), widest, len(landmarks), len(coordinates) + 2)
+    grid = (widest, len(landmarks), 2)
+    shape = (len(labellings), *grid, len(coordinates) + 2)
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         block = as_matrix(batch, coordinates)
         landmark = squared_distances(block, landmarks).argmin(axis=1)
         offsets = block - landmarks[landmark]
-        cells = [labelling.of(batch) * len(landmarks) + landmark for labelling in labellings]
-        return np.reshape([cell_moments(offsets, cell, widest * len(landmarks)) for cell in cells], shape)
+        is_copy = ~offsets.any(axis=1)
+        cells = [np.ravel_multi_index((each.of(batch), landmark, is_copy), grid) for each in labellings]
+        return np.reshape([cell_moments(offsets, cell, math.prod(grid)) for cell in cells], shape)
 
     summaries = [
-        [cells_from_moments(moments, landmarks).occupied() for moments in by_label[: labelling.labels]]
+        [_label_cells(moments, landmarks) for moments in by_label[: labelling.labels]]
         for labelling, by_label in zip(labellings, add_up(points, summarize, shape))
     ]
 

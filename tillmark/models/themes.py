@@ -117,13 +117,12 @@ def product_themes(
 
 
 def theme_preferences(transactions: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per customer and theme: products bought, revenue, its share, and rank 1 for the favourite."""
+    """Per customer and theme: lines bought, revenue, its share, and rank 1 for the favourite."""
     customer = Window.partitionBy("customer_id")
-    purchases = transactions.groupBy("customer_id", "stock_code").agg(F.sum("revenue").alias("revenue"))
     return (
-        join_lookup(purchases, catalogue, "stock_code", spread_by="customer_id")
+        join_lookup(transactions, catalogue, "stock_code", spread_by="invoice_no")
         .groupBy("customer_id", "theme", "theme_label")
-        .agg(F.count("*").alias("products"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
         .withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(customer)))
         .withColumn("preference_rank", F.row_number().over(customer.orderBy(F.desc("revenue"), "theme")))
     )

@@ -44,6 +44,7 @@ def cohort_sizes(transactions: DataFrame) -> DataFrame:
         .agg(month_label(F.min("invoice_date")).alias("cohort_month"))
         .groupBy("cohort_month")
         .agg(F.count("*").alias("cohort_size"))
+        .orderBy("cohort_month")
     )
 
 

@@ -78,7 +78,8 @@ def top_customers(transactions: DataFrame, n: int = 20) -> DataFrame:
         .where(F.col("revenue_rank") <= n)
     )
     all_revenue = F.lit(customers.agg(F.sum("revenue")).first()[0] or 0)
-    return customers.join(F.broadcast(amounts), "revenue").select(
+    leaders = customers.join(F.broadcast(amounts), "revenue").orderBy("revenue_rank", "customer_id")
+    return leaders.select(
         "customer_id",
         "orders",
         "revenue",
@@ -132,6 +133,7 @@ def revenue_quintiles(transactions: DataFrame, tiles: int = 5) -> DataFrame:
         ranking.rows.groupBy(tile_of(F.col("position"), ranking.size, tiles).alias("quintile"))
         .agg(F.count("*").alias("customers"), F.sum("revenue").alias("total_revenue"))
         .withColumn("pct_revenue", percentage("total_revenue", all_revenue))
+        .orderBy("quintile")
     )
 
 

@@ -27,5 +27,6 @@ def join_lookup(
     )
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = lookup.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = lookup.join(hot_keys, key, "left").withColumn("_salt", every_salt)
     return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"]).drop("_salt")

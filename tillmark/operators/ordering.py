@@ -5,7 +5,7 @@ its tie-breaker. Each range is numbered on its own and then shifted by the total
 before it. Only those totals, one row per partition, are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,6 +25,12 @@ class Ranking(NamedTuple):
     total: Decimal | int
 
 
+def _per_range(numbers: Iterable[Decimal | int]) -> Column:
+    """The exact number that belongs to each row's range."""
+    literals = ", ".join(format(Decimal(number), "f") for number in numbers)
+    return F.expr(f"array({literals})[_range]")
+
+
 def rank_rows(
     frame: DataFrame,
     order: Sequence[Column | str],
@@ -49,10 +55,10 @@ def rank_rows(
         *[found.get(number, (0, 0, 0)) for number in range(max(found, default=0) + 1)]
     )
     shifts = [before + 1 - first for before, first in zip(accumulate(sizes, initial=0), first_rows)]
-    rows = ranged.withColumn(position, F.col("_row") + F.lit(shifts)[F.col("_range")])
+    rows = ranged.withColumn(position, F.col("_row") + _per_range(shifts))
     if running:
         so_far = Window.partitionBy("_range").orderBy("_row")
-        earlier = F.lit(list(accumulate(sums, initial=0)))[F.col("_range")]
+        earlier = _per_range(accumulate(sums, initial=0))
         rows = rows.withColumn(f"running_{running}", earlier + F.sum(running).over(so_far))
     return Ranking(rows.drop("_range", "_row"), sum(sizes), sum(sums))
 

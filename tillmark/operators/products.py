@@ -22,7 +22,7 @@ def _product_totals(transactions: DataFrame, counted: str, name: str) -> DataFra
             F.round(F.sum("revenue"), 2).alias("revenue"),
         )
     )
-    counts = transactions.groupBy(F.col("stock_code").alias("code")).agg(F.count_distinct(counted).alias(name))
+    counts = transactions.groupBy("stock_code").agg(F.count_distinct(counted)).toDF("code", name)
     products = totals.join(counts, F.col("stock_code").eqNullSafe(F.col("code")))
     return products.select("stock_code", "description", name, "total_qty", "revenue")
 

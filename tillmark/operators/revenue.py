@@ -48,13 +48,16 @@ def monthly_revenue(transactions: DataFrame) -> DataFrame:
             F.count_distinct("customer_id").alias("active_customers"),
         )
         .withColumn("sales_month", month_label("sales_month"))
+        .orderBy("sales_month")
     )
 
 
 def hourly_pattern(transactions: DataFrame) -> DataFrame:
     """Lines and revenue per wall-clock hour of the day; undated lines have a null hour."""
-    return transactions.groupBy(F.hour("invoice_date").alias("hour_of_day")).agg(
-        F.count("*").alias("transactions"), F.round(F.sum("revenue"), 2).alias("revenue")
+    return (
+        transactions.groupBy(F.hour("invoice_date").alias("hour_of_day"))
+        .agg(F.count("*").alias("transactions"), F.round(F.sum("revenue"), 2).alias("revenue"))
+        .orderBy("hour_of_day")
     )
 
 
@@ -70,7 +73,7 @@ def _country_totals(transactions: DataFrame) -> DataFrame:
 def country_revenue(transactions: DataFrame) -> DataFrame:
     """Customers, orders, revenue, its share and its means per country, null being one of them."""
     all_revenue = F.sum("revenue").over(Window.partitionBy())
-    return _country_totals(transactions).select(
+    countries = _country_totals(transactions).select(
         "country",
         "customers",
         "orders",
@@ -79,6 +82,7 @@ def country_revenue(transactions: DataFrame) -> DataFrame:
         rounded_ratio("revenue", "orders", 2).alias("avg_order_value"),
         percentage("revenue", all_revenue).alias("pct_revenue"),
     )
+    return countries.orderBy(F.desc("revenue"), "country")
 
 
 def _top_countries(transactions: DataFrame, figures: Sequence[str], n: int) -> DataFrame:

@@ -12,7 +12,7 @@ from tillmark.models.churn import ForestSettings, train_churn
 from tillmark.operators import churn, cleaning, cohorts, features, rfm
 from tillmark.plans.progress import Progress, fingerprint
 from tillmark.runtime import run_concurrently, small_frame
-from tillmark.schemas import ANALYSIS_TABLES, LINES, MODEL_COMPARISON
+from tillmark.schemas import ANALYSIS_TABLES, LINES, MODEL_COMPARISON, declare
 from tillmark.sources import storage
 from tillmark.sources.csv_exports import read_csv_exports
 from tillmark.sources.tables import FileFormat, TableFolder, read_table
@@ -133,24 +133,24 @@ def run_analysis(
 
 def analysis_summary(tables: TableFolder) -> DataFrame:
     """One row that describes the saved outputs of a finished analysis."""
-    rows = F.count("*")
-    selected = tables.read("churn_model_comparison", MODEL_COMPARISON).where("selected")
-    parts = [
-        tables.read("clean_transactions").agg(rows.alias("clean_lines"), F.sum("revenue").alias("revenue")),
-        tables.read("customer_features").agg(rows.alias("customers")),
-        tables.read("cohort_retention").agg(rows.alias("cohort_rows")),
-        tables.read("churn_dataset").agg(rows.alias("churn_rows"), F.sum("churn").alias("churned_customers")),
-        tables.read("customer_clusters").agg(F.max("k").alias("best_k"), F.max("silhouette").alias("silhouette")),
-        selected.select(F.col("model").alias("best_model"), "roc_auc"),
-    ]
-    packed = tables.spark.range(1).select(
-        [part.select(F.struct("*")).scalar().alias(f"part_{n}") for n, part in enumerate(parts)]
-    )
-    return packed.select([f"{name}.*" for name in packed.columns])
+    figures = {
+        "clean_transactions": ["count(*) AS clean_lines", "sum(revenue) AS revenue"],
+        "customer_features": ["count(*) AS customers"],
+        "cohort_retention": ["count(*) AS cohort_rows"],
+        "churn_dataset": ["count(*) AS churn_rows", "count_if(churn = 1) AS churned_customers"],
+        "customer_clusters": ["max(k) AS best_k", "max(silhouette) AS silhouette"],
+    }
+    parts = {name: tables.read(name).selectExpr(*columns) for name, columns in figures.items()}
+    comparison = tables.read("churn_model_comparison", MODEL_COMPARISON)
+    parts["model"] = comparison.where("selected").selectExpr("model AS best_model", "roc_auc")
+
+    found = run_concurrently(tables.spark, {name: part.first for name, part in parts.items()})
+    summary = [value for row in found.values() for value in row]
+    return small_frame(tables.spark, [summary], declare(*[part.schema for part in parts.values()]))
 
 
 def stage_report(tables: TableFolder, attempts: dict[str, int]) -> DataFrame:
     """One row per table of :func:`run_analysis`: its saved rows and the attempt that wrote it."""
-    counts = run_concurrently(tables.spark, {name: lambda name=name: tables.read(name).count() for name in attempts})
+    counts = run_concurrently(tables.spark, {name: tables.read(name).count for name in attempts})
     rows = [(name, number, counts[name], attempts[name]) for number, name in enumerate(attempts, 1)]
     return small_frame(tables.spark, rows, "table_name string, stage_no int, saved_rows long, attempt int")

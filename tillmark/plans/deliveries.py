@@ -29,7 +29,9 @@ class Ledger:
     """The saved clean transactions, in which a line counts once however often or late it comes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = GrowingTable(spark, f"{folder}/clean_transactions", TRANSACTIONS, "invoice_date")
+        self.table = GrowingTable(
+            spark, f"{folder}/clean_transactions", TRANSACTIONS, dated_by="invoice_date", derived=["revenue"]
+        )
 
     def read(self) -> DataFrame:
         """All lines, each with the batch that it was ``loaded_in``."""

@@ -23,7 +23,7 @@ from tillmark.operators import (
     timeseries,
 )
 from tillmark.runtime import materialize, run_concurrently, small_frame
-from tillmark.schemas import LINES
+from tillmark.schemas import EXPORT_HEADINGS, LINES
 from tillmark.sources.tables import TableFolder, read_table
 
 TRANSACTIONS_VIEW = "transactions"
@@ -68,8 +68,14 @@ def _merged(groups: Mapping[str, Builders]) -> Builders:
     return {name: build for group in groups.values() for name, build in group.items()}
 
 
-def register_transactions(transactions: DataFrame) -> DataFrame:
-    """Expose clean lines to ad hoc SQL as ``transactions`` and return that view."""
+def register_transactions(transactions: DataFrame, export_headings: bool = False) -> DataFrame:
+    """Expose clean lines to ad hoc SQL as ``transactions`` and return that view.
+
+    With ``export_headings`` the columns are named as in the exports, such as ``InvoiceNo``.
+    """
+    if export_headings:
+        headings = {column: heading for heading, column in EXPORT_HEADINGS.items()}
+        transactions = transactions.withColumnsRenamed(headings)
     transactions.createOrReplaceTempView(TRANSACTIONS_VIEW)
     return transactions.sparkSession.table(TRANSACTIONS_VIEW)
 
@@ -81,7 +87,8 @@ def run_standard_analyses(analysis: TableFolder, output: TableFolder) -> DataFra
     each analysis with its row count and a control total of its revenue.
     """
     view = register_transactions(analysis.read("clean_transactions"))
-    delivered = _deliver(output, _applied_to(view, *STANDARD_ANALYSES), ("revenue", "total_revenue", "monetary"))
+    analyses = _applied_to(view, *STANDARD_ANALYSES)
+    delivered = _deliver(output, analyses, totalled=("revenue", "total_revenue", "monetary"))
     rows = [(name, number, *figures) for number, (name, figures) in enumerate(delivered.items(), 1)]
     schema = "analysis string, analysis_no int, result_rows long, control_total decimal(38,4)"
     return small_frame(output.spark, rows, schema)
@@ -160,8 +167,9 @@ def explore_ledger(spark: SparkSession, source: str, output: str) -> DataFrame:
                 distributions.feature_correlation,
             ),
         }
-        delivered = _deliver(TableFolder(spark, output), _merged(sections), ("revenue",))
+        delivered = _deliver(TableFolder(spark, output), _merged(sections), totalled=("revenue",))
     finally:
         transactions.unpersist()
     rows = [(name, section, *delivered[name]) for section, names in sections.items() for name in names]
-    return small_frame(spark, rows, "report string, section string, result_rows long, control_total decimal(38,4)")
+    schema = "report string, section string, result_rows long, control_total decimal(38,4)"
+    return small_frame(spark, rows, schema)

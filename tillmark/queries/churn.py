@@ -166,7 +166,8 @@ def churn_scoring(spark: SparkSession, data_dir: str, output: str | None = None)
         churn_model_training(spark, data_dir, tables.root)
     model = ChurnModel.load(spark, tables.path(MODEL_FOLDER))
     scored = model.score(features.customer_features(inputs.transactions(spark, data_dir)))
-    return published(scored.select("customer_id", *RFM_MEASURES, "model", "churn_probability", "predicted_churn"))
+    columns = ["customer_id", *RFM_MEASURES, "model", "churn_probability", "predicted_churn"]
+    return published(scored.select(columns))
 
 
 def customer_value_model(spark: SparkSession, data_dir: str) -> DataFrame:

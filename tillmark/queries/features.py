@@ -14,7 +14,9 @@ def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(inputs.orders(spark, data_dir))
 
 
-ORDER_ROLLUP_SQL = sql.statement(sql.ORDERS, "SELECT * REPLACE (order_value::DOUBLE AS order_value) FROM orders")
+ORDER_ROLLUP_SQL = sql.statement(
+    sql.ORDERS, "SELECT * REPLACE (order_value::DOUBLE AS order_value) FROM orders"
+)
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ def churn_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(churn_dataset(transactions(spark, data_dir)))
 
 
-def output_tables(spark: SparkSession, output: str | None, file_format: FileFormat = "parquet") -> TableFolder:
+def output_tables(
+    spark: SparkSession, output: str | None, file_format: FileFormat = "parquet"
+) -> TableFolder:
     """The given output folder, or a new one in shared scratch storage."""
     return TableFolder(spark, output or scratch_folder(spark, "output"), file_format)
 

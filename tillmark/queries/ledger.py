@@ -10,7 +10,7 @@ from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import output_tables, published, table_path
 from tillmark.schemas import LINES
 from tillmark.sources.csv_exports import read_csv_exports
-from tillmark.sources.workbooks import read_workbooks
+from tillmark.sources.workbooks import validate_workbooks, workbook_files
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def workbook_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every spreadsheet export whether it can be loaded, and if not, why."""
-    return read_workbooks(spark, table_path(data_dir, "invoice_workbooks")).verdicts
+    return validate_workbooks(workbook_files(spark, table_path(data_dir, "invoice_workbooks")))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

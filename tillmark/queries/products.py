@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models import themes
 from tillmark.operators import baskets, features, products, sketches
+from tillmark.plans.themes import ThemeTables, write_themes
 from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import output_tables, published, transactions
 
@@ -81,14 +81,20 @@ BASKET_RULES_SQL = sql.statement(
 )
 
 
+def _theme_tables(spark: SparkSession, data_dir: str, output: str | None) -> ThemeTables:
+    tables = output_tables(spark, output)
+    lines = tables.write("clean_transactions", transactions(spark, data_dir))
+    return write_themes(lines, features.customer_features(lines), tables)
+
+
 def product_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn product categories from descriptions and save every product's theme."""
-    catalogue = themes.product_themes(transactions(spark, data_dir))
-    return output_tables(spark, output).write("product_themes", catalogue)
+    """Learn product categories from descriptions and add the preferences to the customer features.
+
+    Saves all of that and returns the theme of every product.
+    """
+    return _theme_tables(spark, data_dir, output).products
 
 
 def customer_theme_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The customer features with each customer's category preferences added."""
-    lines = transactions(spark, data_dir)
-    preferences = themes.theme_preferences(lines, product_themes(spark, data_dir, output))
-    return published(themes.with_theme_preferences(features.customer_features(lines), preferences))
+    """The same job seen from the customers: their features with their category preferences."""
+    return published(_theme_tables(spark, data_dir, output).customers)

@@ -102,19 +102,35 @@ SEGMENT_COMPARISON_SQL = sql.statement(
 )
 
 
+_MONTHLY_SEGMENTS = f"""{sql.CLEAN},
+    month_starts AS (
+        SELECT unnest(generate_series(last_day(min(invoice_date)) + 1, last_day(max(invoice_date)) + 1,
+                                      INTERVAL 1 MONTH)) AS as_of
+        FROM clean),
+    {sql.features("clean JOIN month_starts ON invoice_date < as_of", "as_of", "as_of,")},
+    {sql.segments("as_of,")}"""
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's scores and segment as they stood after each month with sales."""
+    return published(migration.segment_history(inputs.transactions(spark, data_dir)))
+
+
+SEGMENT_HISTORY_SQL = sql.statement(
+    _MONTHLY_SEGMENTS,
+    f"""SELECT {sql.FEATURES_AS_DOUBLES}
+        FROM (SELECT as_of::DATE AS as_of, {", ".join(_SCORE_COLUMNS)} FROM segments)
+        WHERE as_of IN (SELECT last_day(invoice_date) + 1 FROM clean)""",
+)
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments as they stood at every month start, and the customers moving between them."""
     return migration.segment_migration(inputs.transactions(spark, data_dir))
 
 
 SEGMENT_MIGRATION_SQL = sql.statement(
-    sql.CLEAN,
-    """month_starts AS (
-        SELECT unnest(generate_series(last_day(min(invoice_date)) + 1, last_day(max(invoice_date)) + 1,
-                                      INTERVAL 1 MONTH)) AS as_of
-        FROM clean)""",
-    sql.features("clean JOIN month_starts ON invoice_date < as_of", "as_of", "as_of,"),
-    sql.segments("as_of,"),
+    _MONTHLY_SEGMENTS,
     """SELECT as_of::DATE AS as_of, from_segment, segment AS to_segment, count(*) AS customers
        FROM (SELECT *, lag(segment, 1, 'New') OVER (PARTITION BY customer_id ORDER BY as_of)
                            AS from_segment FROM segments)

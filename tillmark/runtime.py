@@ -71,6 +71,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Stored, narrow ``keys`` marked for broadcast if they are few enough, else left to a shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEY_LIMIT else keys
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

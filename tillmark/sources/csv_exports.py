@@ -18,9 +18,11 @@ from tillmark.sources.exports import read_files
 # Possessive quantifiers never backtrack, so matching is linear in the length of any text.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIFTH_DECIMAL = r"\.\d{4}0*[1-9]"
 
+_MIN_SHARE_BYTES = 2**20
+
 
 class DecodedCsv(NamedTuple):
     """The valid records as ``lines``, and the ``rejected`` ones as text with a reason."""
@@ -29,6 +31,25 @@ class DecodedCsv(NamedTuple):
     rejected: DataFrame
 
 
+def _records(files: DataFrame) -> DataFrame:
+    """The text of every record after the header, numbered from 1 within its file."""
+    body = F.regexp_replace("file_body", _BYTE_ORDER_MARK, "")
+    numbered = F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD), 1)).alias("record_no", "record")
+    return files.select("file_name", numbered).where(F.col("record_no") > 0)
+
+
+def _balanced_records(files: DataFrame) -> DataFrame:
+    """All records. Those of a file that would hold up its task are shared out among all cores."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = F.octet_length("file_body")
+    total, largest = files.agg(F.sum(size), F.max(size)).fillna(0).first()
+    fair_share = max(total // cores, _MIN_SHARE_BYTES)
+    ordinary = _records(spread(files.where(size <= fair_share)))
+    if largest <= fair_share:
+        return ordinary
+    return ordinary.union(_records(files.where(size > fair_share)).repartition(cores, "record_no"))
+
+
 def _unquoted(field: Column) -> Column:
     """A field's value; empty, whether quoted or not, is null."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -37,14 +58,8 @@ def _unquoted(field: Column) -> Column:
 
 def decode_csv(files: DataFrame) -> DecodedCsv:
     """Decode rows of ``file_name`` and ``file_body`` once. Each record is judged on its own."""
-    body = F.regexp_replace("file_body", rf"\A{_BYTE_ORDER_MARK}", "")
-    records = (
-        spread(files)
-        .select("file_name", F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD), 1)).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1))
-        .withColumn("fields", F.transform("fields", _unquoted))
-    )
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    records = _balanced_records(files).withColumn("fields", F.transform(fields, _unquoted))
     text = {name: F.get("fields", index) for index, name in enumerate(LINE_COLUMNS)}
     price = text["unit_price"]
     typed = {

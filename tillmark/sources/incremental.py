@@ -50,9 +50,13 @@ class _BatchFolders:
 
 @dataclass(frozen=True)
 class GrowingTable(_BatchFolders):
-    """A table that only gains rows, partitioned by the month of the column ``dated_by`` if given."""
+    """A table that only gains rows, partitioned by the month of the column ``dated_by`` if given.
+
+    Rows are the same if they agree in all but the ``derived`` columns, nulls counting as equal.
+    """
 
     dated_by: str | None = None
+    derived: Sequence[str] = ()
     broadcast_limit: int = BROADCAST_KEY_LIMIT
 
     def read(self) -> DataFrame:
@@ -83,25 +87,27 @@ class GrowingTable(_BatchFolders):
         if batch in committed:
             return self.read_batch(batch)
         rows = rows.to(self.schema)
-        fresh = rows.subtract(self._possible_repeats(rows, committed)) if committed else distinct_rows(rows)
-        return self.append(batch, fresh)
+        return self.append(batch, self._not_held(rows, committed) if committed else distinct_rows(rows))
 
-    def _possible_repeats(self, rows: DataFrame, committed: Sequence[str]) -> DataFrame:
-        """The held rows that could equal one of ``rows``.
+    def _not_held(self, rows: DataFrame, committed: Sequence[str]) -> DataFrame:
+        """The distinct ``rows`` that no committed batch has.
 
-        Only the months that the batch touches are read. If the batch is small enough, its hashes
-        also filter them during the scan, so that the table itself is not shuffled.
+        Only the months that the rows touch are read. If the rows are few enough, their hashes also
+        filter those months during the scan, so that the table itself is not shuffled.
         """
         month = month_of(self.dated_by) if self.dated_by else F.lit(None)
         size, months = rows.agg(F.count("*"), F.collect_set(month.cast("string"))).first()
         held = self._scan(committed, declare(self.schema, **{_MONTH_COLUMN: DateType()}))
         touched = F.col(_MONTH_COLUMN).isNull() | F.col(_MONTH_COLUMN).cast("string").isin(months)
-        held = held.where(touched).select(self.schema.names)
-        if size > self.broadcast_limit:
-            return held
-        fingerprint = F.xxhash64(*self.schema.names)
-        arriving = F.broadcast(rows.select(fingerprint.alias("_fingerprint")))
-        return held.join(arriving, fingerprint == F.col("_fingerprint"), "left_semi")
+        held = held.where(touched)
+
+        key = [name for name in self.schema.names if name not in self.derived]
+        identity, fingerprint = F.struct(*key), F.xxhash64(*key)
+        if size <= self.broadcast_limit:
+            arriving = F.broadcast(rows.select(fingerprint.alias("_fingerprint")))
+            held = held.join(arriving, fingerprint == F.col("_fingerprint"), "left_semi")
+        known = held.select(identity.alias("_held"))
+        return distinct_rows(rows).join(known, identity == F.col("_held"), "left_anti")
 
 
 @dataclass(frozen=True)

@@ -3,29 +3,25 @@
 import io
 import posixpath
 import re
+import string
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
-from functools import reduce
-from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+_ALREADY_PLAIN = re.compile(r"[1-9][0-9]*(\.[0-9]*[1-9])?")
 _NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*", re.ASCII)
 # XML cannot hold control characters, so workbooks write them, and a literal "_x", as _xHHHH_.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
-
-class Cell(NamedTuple):
-    """A cell's content, and whether the workbook stores it as a number."""
-
-    text: str
-    is_number: bool
+# A cell's text, and whether the workbook stores it as a number.
+Cell = tuple[str, bool]
 
 
 def plain_number(text: str) -> str:
     """A number without exponent or padding, and a whole one as bare digits; other text as it is."""
-    if text.isdigit() or not _NUMBER.fullmatch(text):
+    if _ALREADY_PLAIN.fullmatch(text) or not _NUMBER.fullmatch(text):
         return text
     number = Decimal(text)
     whole = number.to_integral_value()
@@ -33,7 +29,10 @@ def plain_number(text: str) -> str:
 
 
 def _column_number(cell_name: str) -> int:
-    return reduce(lambda number, letter: number * 26 + ord(letter) - 64, cell_name.rstrip("0123456789"), 0)
+    number = 0
+    for letter in cell_name.rstrip(string.digits):
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    return number
 
 
 class FirstSheet:
@@ -57,37 +56,37 @@ class FirstSheet:
 
     def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each row's number and its filled cells by column number, both counted from 1."""
-        number = 0
+        number, cell_tag, value_tag = 0, self._namespace + "c", self._namespace + "v"
         for row in self._elements(self._path, "row"):
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             if not 0 < number < 2**31:
                 raise ValueError(f"Impossible row number {number}")
-            for element in row.iter(self._namespace + "c"):
-                name = element.get("r")
+            for cell in row.findall(cell_tag):
+                name, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag, "")
                 column = _column_number(name) if name else column + 1
-                cell = self._cell(element)
-                if cell.text:
-                    cells[column] = cell
+                if text := plain_number(value) if kind == "n" else self._cell_text(cell, kind, value):
+                    cells[column] = text, kind == "n"
             yield number, cells
 
-    def _cell(self, element: Element) -> Cell:
-        kind = element.get("t", "n")
-        if kind == "inlineStr":
-            return Cell("".join(map(self._text, element.iter(self._namespace + "is"))), False)
-        value = element.findtext(self._namespace + "v", "")
-        if not value or kind == "n":
-            return Cell(plain_number(value), True)
-        if kind == "s":
-            return Cell(self._shared_strings[int(value)], False)
-        if kind == "b":
-            return Cell("TRUE" if value == "1" else "FALSE", False)
-        return Cell(value.replace("T", " ") if kind == "d" else value, False)
+    def _cell_text(self, cell: Element, kind: str, value: str) -> str:
+        match kind:
+            case "s" if value:
+                return self._shared_strings[int(value)]
+            case "inlineStr":
+                return "".join(map(self._text, cell.findall(self._namespace + "is")))
+            case "b" if value:
+                return "TRUE" if value == "1" else "FALSE"
+            case "d":
+                return value.replace("T", " ")
+            case _:
+                return value
 
     def _text(self, item: Element) -> str:
         """Plain text and formatted runs joined; phonetic hints are not part of the value."""
-        parts = [item, *item.iter(self._namespace + "r")]
-        text = "".join(part.findtext(self._namespace + "t", "") for part in parts)
-        return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
+        text = item.findtext(self._namespace + "t", "")
+        for run in item.findall(self._namespace + "r"):
+            text += run.findtext(self._namespace + "t", "")
+        return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
     def _elements(self, path: str, name: str) -> Iterator[Element]:
         tag = self._namespace + name
@@ -100,8 +99,9 @@ class FirstSheet:
     def _links(self, path: str) -> dict[str, str]:
         """The archive paths that a part points to, by link id and by kind."""
         folder, name = posixpath.split(path)
+        listing = self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
         links = {}
-        for link in ElementTree.fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        for link in ElementTree.fromstring(listing):
             target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
             links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
         return links

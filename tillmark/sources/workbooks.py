@@ -19,10 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from tillmark.functions import parsing
-from tillmark.runtime import materialize, spread
+from tillmark.runtime import broadcast_if_small, materialize, spread
 from tillmark.schemas import EXPORT_HEADINGS, LINE_COLUMNS, WORKBOOK_FILES, declare
 from tillmark.sources.exports import read_files
-from tillmark.sources.sheets import FirstSheet, plain_number
+from tillmark.sources.sheets import Cell, FirstSheet, plain_number
 
 OK, UNREADABLE, MISSING_COLUMN, BAD_VALUE = "ok", "unreadable", "missing_column", "bad_value"
 
@@ -64,6 +64,26 @@ class DecodedWorkbooks(NamedTuple):
         return self.verdicts.where(F.col("status") != OK)
 
 
+def _find_columns(header: dict[int, Cell]) -> dict[str, int]:
+    """Where each line column stands, the leftmost of equal headings; nothing if one is missing."""
+    found = {text.strip(): at for at, (text, _) in sorted(header.items(), reverse=True)}
+    if not found.keys() >= EXPORT_HEADINGS.keys():
+        return {}
+    return {column: found[heading] for heading, column in EXPORT_HEADINGS.items()}
+
+
+def _line_texts(cells: dict[int, Cell], columns: dict[str, int]) -> dict:
+    """One sheet row under the names of the line columns; nothing if it has no value in them."""
+    line = {}
+    for column, at in columns.items():
+        if at in cells:
+            text, is_number = cells[at]
+            line[column] = plain_number(text) if not is_number and column in _NUMBER_COLUMNS else text
+            if column == "invoice_date":
+                line["date_is_serial"] = is_number
+    return line
+
+
 def _unpack_file(name: str, body: bytes) -> Iterator[dict]:
     """The filled rows below the header, then a closing row with the file's own fault, if any."""
     columns: dict[str, int] = {}
@@ -71,19 +91,9 @@ def _unpack_file(name: str, body: bytes) -> Iterator[dict]:
         sheet = FirstSheet(body)
         for number, cells in sheet.rows():
             if number == 1:
-                headings = {cells[at].text.strip(): at for at in sorted(cells, reverse=True)}
-                if headings.keys() >= EXPORT_HEADINGS.keys():
-                    columns = {column: headings[heading] for heading, column in EXPORT_HEADINGS.items()}
-            elif filled := {column: cells[at] for column, at in columns.items() if at in cells}:
-                yield {
-                    "file_name": name,
-                    "sheet_row": number,
-                    "date_is_serial": "invoice_date" in filled and filled["invoice_date"].is_number,
-                    "counts_from_1904": sheet.counts_from_1904,
-                } | {
-                    column: plain_number(text) if column in _NUMBER_COLUMNS and not is_number else text
-                    for column, (text, is_number) in filled.items()
-                }
+                columns = _find_columns(cells)
+            elif line := _line_texts(cells, columns):
+                yield dict(line, file_name=name, sheet_row=number, counts_from_1904=sheet.counts_from_1904)
         fault = None if columns else MISSING_COLUMN
     except _DAMAGE:
         fault = UNREADABLE
@@ -102,8 +112,8 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def decode_workbooks(files: DataFrame) -> DecodedWorkbooks:
-    """Decode rows of ``file_name`` and ``file_body`` once. A faulty file never stops the others."""
+def _typed_rows(files: DataFrame) -> DataFrame:
+    """The unpacked rows with typed values; ``unfit`` marks those where typing lost a value."""
     date_text = F.col("invoice_date")
     typed = {
         "quantity": parsing.parse_whole_number(F.col("quantity"), IntegerType()),
@@ -114,27 +124,47 @@ def decode_workbooks(files: DataFrame) -> DecodedWorkbooks:
         "customer_id": parsing.parse_whole_number(F.col("customer_id"), LongType()),
     }
     filled = sum(F.col(name).isNotNull().cast("int") for name in typed)
-    rows = materialize(
+    return (
         spread(files.select(WORKBOOK_FILES.names))
         .mapInArrow(_unpack, _CELL_TEXTS)
         .withColumns({"entered": filled, **typed})
-        .select("file_name", "sheet_row", "file_fault", "entered", *LINE_COLUMNS)
+        .withColumn("unfit", filled < F.col("entered"))
+        .select("file_name", "sheet_row", "file_fault", "unfit", *LINE_COLUMNS)
     )
+
+
+def _verdicts(rows: DataFrame) -> DataFrame:
     fault = F.max("file_fault")
-    first_bad_row = F.min(F.when(filled < F.col("entered"), F.col("sheet_row")))
-    verdicts = rows.groupBy("file_name").agg(
-        F.coalesce(fault, F.when(first_bad_row.isNull(), OK).otherwise(BAD_VALUE)).alias("status"),
-        F.when(fault.isNull(), F.count("sheet_row")).alias("data_rows"),
-        F.when(fault.isNull(), first_bad_row).alias("first_bad_row"),
+    # A maximum of text makes Spark sort its input, so the rows are reduced to two per file first.
+    reduced = rows.groupBy("file_name", "file_fault").agg(
+        F.count("sheet_row").alias("rows"), F.min(F.when(F.col("unfit"), F.col("sheet_row"))).alias("bad")
     )
-    lines = (
-        rows.where(F.col("sheet_row").isNotNull())
-        .join(verdicts.where(F.col("status") != OK), "file_name", "left_anti")
-        .select("file_name", "sheet_row", *LINE_COLUMNS)
+    return reduced.groupBy("file_name").agg(
+        F.coalesce(fault, F.when(F.min("bad").isNull(), OK).otherwise(BAD_VALUE)).alias("status"),
+        F.when(fault.isNull(), F.sum("rows")).alias("data_rows"),
+        F.when(fault.isNull(), F.min("bad")).alias("first_bad_row"),
     )
-    return DecodedWorkbooks(lines, verdicts)
+
+
+def workbook_files(spark: SparkSession, location: str) -> DataFrame:
+    """``file_name`` and ``file_body`` from a folder of XLSX files, a single one, or a table of them."""
+    return read_files(spark, location, "xlsx", WORKBOOK_FILES)
+
+
+def validate_workbooks(files: DataFrame) -> DataFrame:
+    """One verdict per file, without keeping any of its lines."""
+    return _verdicts(_typed_rows(files))
+
+
+def decode_workbooks(files: DataFrame) -> DecodedWorkbooks:
+    """Unpack each file once into its lines and its verdict. A faulty file never stops the others."""
+    rows = materialize(_typed_rows(files))
+    verdicts = materialize(_verdicts(rows))
+    rejected = broadcast_if_small(verdicts.where(F.col("status") != OK).select("file_name"))
+    lines = rows.where(F.col("sheet_row").isNotNull()).join(rejected, "file_name", "left_anti")
+    return DecodedWorkbooks(lines.select("file_name", "sheet_row", *LINE_COLUMNS), verdicts)
 
 
 def read_workbooks(spark: SparkSession, location: str) -> DecodedWorkbooks:
-    """Decode a folder of XLSX files, a single one, or a table of them."""
-    return decode_workbooks(read_files(spark, location, "xlsx", WORKBOOK_FILES))
+    """Decode the workbooks at ``location``."""
+    return decode_workbooks(workbook_files(spark, location))

@@ -4,11 +4,14 @@ A repeated or late line can come any time later, so no watermark could bound str
 jobs keep their memory in saved tables instead, and their queries carry no state of their own.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.sources import storage
+
 
 class StreamingJob(ABC):
     """Keeps the tables under ``output`` current, whatever the order and batching of its stream."""
@@ -29,13 +32,14 @@ class StreamingJob(ABC):
         """Start, or resume after a stop, in which case Spark replays the unfinished batch.
 
         With ``every``, such as ``"5 minutes"``, the query keeps running; without it, the query works
-        off what has arrived and ends. The checkpoint lies beside the tables, because its batch
-        numbers mean something only together with them.
+        off what has arrived and ends.
         """
+        checkpoint = f"{self.output}/_checkpoint"
+        prefix = self._batch_prefix(checkpoint)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda rows, number: self.apply(f"stream-{number}", rows))
-            .option("checkpointLocation", f"{self.output}/_checkpoint")
+            stream.writeStream.foreachBatch(lambda rows, number: self.apply(f"{prefix}-{number}", rows))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -44,3 +48,15 @@ class StreamingJob(ABC):
         """Work off everything that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
+
+    def _batch_prefix(self, checkpoint: str) -> str:
+        """A name that lasts as long as the checkpoint.
+
+        A new checkpoint numbers its batches from 0 again, and they must not pass for committed ones.
+        """
+        path = f"{checkpoint}/batch_prefix"
+        prefix = storage.read_text(self.spark, path)
+        if not prefix:
+            prefix = f"stream-{uuid.uuid4().hex[:12]}"
+            storage.write_text(self.spark, path, prefix)
+        return prefix

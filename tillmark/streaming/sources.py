@@ -26,8 +26,11 @@ def _file_stream(
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, separator, name = location.rpartition("/")
         location = f"{folder}{separator}{{{name}}}"
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
-    return spark.readStream.load(location, file_format, schema, maxFileAge=_ANY_AGE, **pace, **options)
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    else:
+        options["maxBytesPerTrigger"] = str(_BYTES_PER_BATCH)
+    return spark.readStream.load(location, file_format, schema, maxFileAge=_ANY_AGE, **options)
 
 
 def feed_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,5 +43,7 @@ def workbook_stream(spark: SparkSession, location: str, files_per_batch: int | N
     if exports.is_table(location):
         return _file_stream(spark, location, "parquet", WORKBOOK_FILES, files_per_batch)
     pattern = exports.name_pattern("xlsx")
-    files = _file_stream(spark, location, "binaryFile", _BINARY_FILES, files_per_batch, pathGlobFilter=pattern)
+    files = _file_stream(
+        spark, location, "binaryFile", _BINARY_FILES, files_per_batch, pathGlobFilter=pattern
+    )
     return exports.named_bodies(files, WORKBOOK_FILES)
