@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_rows
-from tillmark.errors import MissingColumnsError, MissingInputError, UntrainableError
+from tillmark.errors import MissingColumnsError, MissingInputError, OccupiedOutputError, UntrainableError
 from tillmark.models import churn as models
 from tillmark.models.inputs import input_statistics
 from tillmark.operators import outreach
@@ -75,7 +75,7 @@ def test_importances(spark, logistic, forest, optimum):
 @pytest.mark.parametrize("kind", ["logistic", "forest"])
 def test_a_loaded_model_scores_each_customer_as_before_and_on_their_own(request, spark, customers, tmp_path, kind):
     model = request.getfixturevalue(kind)
-    model.save(str(tmp_path / "model"))
+    model.save(spark, str(tmp_path / "model"))
     loaded = models.ChurnModel.load(spark, str(tmp_path / "model"))
     assert (loaded.name, loaded.input_names) == (model.name, list(CHURN_INPUTS))
     assert_rows(loaded.score(customers.where("frequency = 1")), model.score(customers).where("frequency = 1"))
@@ -158,4 +158,7 @@ def test_clear_errors(spark, train, logistic, tmp_path):
     with pytest.raises(MissingColumnsError, match="total_items"):
         logistic.score(train.drop("total_items"))
     with pytest.raises(MissingInputError, match="churn model"):
-        models.ChurnModel.load(spark, str(tmp_path / "nowhere"))
+        models.ChurnModel.load(spark, str(tmp_path))
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(OccupiedOutputError):
+        logistic.save(spark, str(tmp_path))

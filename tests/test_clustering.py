@@ -144,6 +144,12 @@ def test_cluster_histograms(uneven):
     assert_rows(distributions.grouped_histograms(uneven, "cluster"), expected)
 
 
+def test_recurring_decimals_on_bin_edges_fall_in_the_upper_bin(spark):
+    thirds = customers_frame(spark, [(1, 3, spend, 1, 0) for spend in range(1, 42)]).withColumn("cluster", F.lit(0))
+    found = distributions.grouped_histograms(thirds, "cluster", ["avg_order_value"], cap=1)
+    assert_rows(found.select("bin_no", "customers"), [(n, 1) for n in range(1, 40)] + [(40, 2)])
+
+
 def test_cluster_box_stats(uneven):
     expected = []
     for cluster, measure, values in capped_measures(uneven):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.samples import AWKWARD_TEXTS, SMALL_SHOP, as_exported, clean_frame, line, odd_lines
-from tillmark.errors import MissingColumnsError, MissingInputError
+from tillmark.errors import MissingColumnsError, MissingInputError, OccupiedOutputError
 from tillmark.plans.ingest import ingest_csv
 from tillmark.queries import ledger
 from tillmark.runtime import small_frame
@@ -131,3 +131,12 @@ def test_a_missing_table_or_column_is_a_clear_error(spark, small_shop, tmp_path)
     tables.write("narrow", small_shop.drop("country"))
     with pytest.raises(MissingColumnsError, match="country"):
         tables.read("narrow", TRANSACTIONS)
+
+
+def test_a_folder_with_other_files_is_never_written_over(spark, small_shop, tmp_path):
+    precious = tmp_path / "clean_transactions" / "notes.txt"
+    precious.parent.mkdir()
+    precious.touch()
+    with pytest.raises(OccupiedOutputError):
+        TableFolder(spark, str(tmp_path)).write("clean_transactions", small_shop)
+    assert precious.exists()

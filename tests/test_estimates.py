@@ -38,6 +38,19 @@ def test_product_reach_from_a_handful_of_buyers_to_many_thousands(spark):
         assert (row.approx_buyers, row.approx_invoices) == pytest.approx((row.buyers, row.n), rel=0.05)
 
 
+def test_estimates_do_not_depend_on_row_order_or_partitioning(spark):
+    lines = spark.range(12_000).selectExpr(
+        "string(id % 2) AS stock_code",
+        "string(id) AS invoice_no",
+        "id DIV 5 AS customer_id",
+        "make_timestamp_ntz(2023, id % 2 + 1, 1, 0, 0, 0) AS invoice_date",
+        "1 AS quantity",
+        "1 AS revenue",
+    )
+    for estimate in (sketches.approx_monthly_activity, sketches.approx_product_reach):
+        assert_rows(estimate(lines.coalesce(1)), estimate(lines.repartition(13)))
+
+
 def test_empty_text_is_an_invoice_number_and_null_is_not(spark):
     lines = clean_frame(spark, [line(number, 1, "2023-01-02") for number in ("", " ", None)])
     assert_rows(sketches.approx_product_reach(lines), [("A", 3.0, 3, 1, 2)])

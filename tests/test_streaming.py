@@ -13,6 +13,7 @@ from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.samples import SMALL_SHOP, clean_frame, line
 from tests.stopping import stop_before_marking
 from tests.workbook_builder import HEADER, workbook
+from tillmark.errors import MissingColumnsError
 from tillmark.operators.cleaning import clean_transactions
 from tillmark.operators.features import customer_features
 from tillmark.queries import churn, features, streams
@@ -78,6 +79,11 @@ def test_tables_restored_without_their_checkpoint_still_catch_up(spark, tmp_path
     assert_rows(restored.catch_up(feed_stream(spark, str(feed))), clean_frame(spark, SMALL_SHOP))
 
 
+def test_a_feed_without_its_columns_is_refused(spark, tmp_path):
+    with pytest.raises(MissingColumnsError, match="feed_id, received_at"):
+        feed_stream(spark, samples.write_rows(tmp_path / "lines.parquet", SMALL_SHOP, LINES))
+
+
 def test_an_alert_is_raised_closed_and_withdrawn(spark, small_shop, tmp_path):
     job = LiveVipSilences(spark, str(tmp_path), customer_features(small_shop))
     silence = (1, datetime(2021, 4, 30, 16), datetime(2021, 5, 30, 16))

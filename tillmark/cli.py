@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.errors import MissingColumnsError, MissingInputError, UntrainableError
+from tillmark.errors import JobError, MissingInputError
 from tillmark.models.churn import ChurnModel, ForestSettings
 from tillmark.operators import outreach, rfm
 from tillmark.plans import analysis, ingest, reports, themes
@@ -182,7 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         options.command(spark, options).show(options.show, truncate=60)
-    except (MissingInputError, MissingColumnsError, UntrainableError) as error:
+    except JobError as error:
         print(f"tillmark: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,17 +1,25 @@
-"""Errors that tell the operator of a job what is wrong with its input."""
+"""Errors that tell the operator of a job what is wrong with its input or output."""
 
 from collections.abc import Iterable
 
 
-class MissingInputError(FileNotFoundError):
+class JobError(Exception):
+    """A job cannot go on, for a reason that its message explains."""
+
+
+class MissingInputError(JobError, FileNotFoundError):
     """A table, folder or model that the job needs is not there."""
 
 
-class MissingColumnsError(ValueError):
+class OccupiedOutputError(JobError, FileExistsError):
+    """An output location holds files that the job must not replace."""
+
+
+class MissingColumnsError(JobError, ValueError):
     """An input lacks columns that the job needs."""
 
 
-class UntrainableError(ValueError):
+class UntrainableError(JobError, ValueError):
     """The training rows cannot support the model that was asked for."""
 
 

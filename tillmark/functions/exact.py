@@ -9,6 +9,10 @@ from pyspark.sql.types import DecimalType
 # Holds counts and money exactly, and means to twelve decimals, so that measures can share a column.
 MEASURE = DecimalType(36, 12)
 
+# Far above the error of a mean cut off at twelve decimals, far below any step between amounts or their
+# quantiles. Added to one side of a comparison, it keeps a third exactly on an edge from missing it.
+MEASURE_SLACK = Decimal("1E-8")
+
 # Spark keeps fourteen decimals in a quotient of these two types.
 _DIVIDEND, _DIVISOR = DecimalType(28, 4), DecimalType(19, 0)
 

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.errors import UntrainableError, require_columns
+from tillmark.errors import MissingInputError, UntrainableError, require_columns
 from tillmark.models import inputs
 from tillmark.models.inputs import InputStatistics, input_statistics
 from tillmark.operators import evaluation
@@ -29,6 +29,9 @@ from tillmark.sources import storage
 
 LOGISTIC, RANDOM_FOREST = "logistic", "random_forest"
 
+_SAVED_MARK = "_SUCCESS"
+_MODEL_FILES = "{metadata,stages,_*,.*.crc}"
+
 _MIN_FOREST_PARTITIONS = 8
 _ROWS_PER_FOREST_PARTITION = 100_000
 
@@ -87,14 +90,22 @@ class ChurnModel:
             .withColumn("predicted_churn", (F.col("churn_probability") > 0.5).cast("int"))
         )
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save the model with its preprocessing, replacing an earlier one."""
+        storage.require_replaceable(spark, path, _MODEL_FILES)
         self.pipeline.write().overwrite().save(path)
+        storage.write_text(spark, f"{path}/{_SAVED_MARK}", "")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds a whole model; one whose saving was cut short does not count."""
+        return storage.exists(spark, f"{path}/{_SAVED_MARK}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """A saved model, ready to score."""
-        storage.require(spark, path, "a churn model")
+        if not cls.is_saved(spark, path):
+            raise MissingInputError(f"Cannot find a whole churn model at {path}")
         return cls(PipelineModel.load(path))
 
     def odds_ratios(self, spark: SparkSession) -> DataFrame:

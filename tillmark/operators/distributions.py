@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillmark.functions.exact import MEASURE, as_decimal, ratio, rounded_ratio, whole_quotient
+from tillmark.functions.exact import MEASURE, MEASURE_SLACK, as_decimal, ratio, rounded_ratio, whole_quotient
 from tillmark.operators.quantiles import (
     exact_quantiles,
     interpolated,
@@ -46,7 +46,7 @@ def _histogram(
         }
     )
     origin, span = F.col("origin"), F.col("span")
-    steps = whole_quotient((F.least("value", "high") - origin) * bins, span)
+    steps = whole_quotient((F.least("value", "high") - origin) * bins + MEASURE_SLACK, span)
     histogram = [*groups, *extras, "origin", "span"]
     counts = (
         values.join(F.broadcast(scales), keys)
@@ -134,7 +134,7 @@ def cluster_box_stats(clusters: DataFrame, cap: float = 0.95) -> DataFrame:
         .withColumn("ceiling", ceiling.over(Window.partitionBy(groups)))
         .withColumns({side: F.least(side, "ceiling") for side in ("lower", "upper")})
     )
-    reach = ((F.col("q3") - F.col("q1")) * Decimal("1.5")).cast(MEASURE)
+    reach = ((F.col("q3") - F.col("q1")) * Decimal("1.5") + MEASURE_SLACK).cast(MEASURE)
     boxes = quantile_columns(neighbours, groups, FIVE_NUMBERS).withColumns(
         {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
     )

@@ -11,6 +11,11 @@ def _sketch(name: str, precision: int) -> Column:
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision)
 
 
+def _estimate(sketch: Column | str) -> Column:
+    """A sketch's estimate follows the order of its input until it is merged, so merge it with itself."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_monthly_activity(transactions: DataFrame, precision: int = 14) -> DataFrame:
     """Exact revenue and estimated orders, customers and customers to date per month.
 
@@ -30,9 +35,9 @@ def approx_monthly_activity(transactions: DataFrame, precision: int = 14) -> Dat
     return months.select(
         month_label("month").alias("sales_month"),
         "revenue",
-        F.hll_sketch_estimate("orders").alias("approx_orders"),
-        F.hll_sketch_estimate("customers").alias("approx_customers"),
-        F.hll_sketch_estimate(to_date).alias("approx_customers_to_date"),
+        _estimate("orders").alias("approx_orders"),
+        _estimate("customers").alias("approx_customers"),
+        _estimate(to_date).alias("approx_customers_to_date"),
     )
 
 
@@ -44,7 +49,7 @@ def approx_product_reach(transactions: DataFrame, precision: int = 13) -> DataFr
         .agg(
             F.sum("revenue").alias("revenue"),
             F.sum("quantity").alias("total_qty"),
-            F.hll_sketch_estimate(_sketch("customer_id", precision)).alias("approx_buyers"),
-            F.hll_sketch_estimate(_sketch("invoice_no", precision)).alias("approx_invoices"),
+            _estimate(_sketch("customer_id", precision)).alias("approx_buyers"),
+            _estimate(_sketch("invoice_no", precision)).alias("approx_invoices"),
         )
     )

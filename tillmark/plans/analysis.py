@@ -49,7 +49,7 @@ def train_and_save_model(tables: TableFolder, settings: AnalysisSettings = Analy
     model, comparison = train_churn(
         tables.read("churn_dataset"), settings.forest, settings.train_fraction, settings.split_by
     )
-    model.save(tables.path(MODEL_FOLDER))
+    model.save(tables.spark, tables.path(MODEL_FOLDER))
     saved = tables.write_all(
         {
             "churn_model_comparison": lambda: comparison.metrics,

@@ -68,8 +68,12 @@ class CustomerBook:
         return self.table.read()
 
     def apply(self, batch: str, raw: DataFrame) -> DataFrame:
-        """Merge a delivery, finish any update that a stop cut short, and return the features."""
+        """Merge a delivery into the ledger and return the updated features."""
         self.ledger.merge(batch, raw)
+        return self.catch_up()
+
+    def catch_up(self) -> DataFrame:
+        """Work in every batch of the ledger that the features lack, such as one cut short by a stop."""
         applied = set(self.table.batches())
         for pending in self.ledger.table.batches():
             if pending not in applied:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.models import inputs as model_inputs
 from tillmark.models.churn import ChurnModel, fit_logistic, fit_random_forest, train_churn
 from tillmark.models.value import predict_customer_value
-from tillmark.operators import churn, evaluation, features
+from tillmark.operators import churn, evaluation
 from tillmark.operators.churn import TEST, TRAIN, holdout_split, in_split
 from tillmark.plans.analysis import MODEL_FOLDER, train_and_save_model
 from tillmark.queries import inputs
 from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import output_tables, published
+from tillmark.runtime import spread
 from tillmark.schemas import CHURN_INPUTS, RFM_MEASURES
 
 
@@ -162,10 +163,10 @@ def feature_importance(spark: SparkSession, data_dir: str, output: str | None =
 def churn_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every current customer with the model saved in ``output``, training one if none is."""
     tables = output_tables(spark, output)
-    if not tables.has(MODEL_FOLDER):
+    if not ChurnModel.is_saved(spark, tables.path(MODEL_FOLDER)):
         churn_model_training(spark, data_dir, tables.root)
     model = ChurnModel.load(spark, tables.path(MODEL_FOLDER))
-    scored = model.score(features.customer_features(inputs.transactions(spark, data_dir)))
+    scored = model.score(spread(inputs.customers(spark, data_dir)))
     columns = ["customer_id", *RFM_MEASURES, "model", "churn_probability", "predicted_churn"]
     return published(scored.select(columns))
 

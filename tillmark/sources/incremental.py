@@ -5,13 +5,15 @@ batches only, so a half-written one is invisible and is simply written again, wh
 committed one a second time does nothing. A table takes one writer at a time.
 """
 
+import operator
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillmark.functions.times import month_of
 from tillmark.runtime import BROADCAST_KEY_LIMIT, distinct_rows, small_frame
@@ -19,9 +21,11 @@ from tillmark.schemas import declare
 from tillmark.sources import storage
 
 BATCH_COLUMN = "loaded_in"
-_MONTH_COLUMN = "month"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# A batch that touches more months than this is simply compared with the whole table.
+_MAX_DATE_SPANS = 60
+
 
 @dataclass(frozen=True)
 class _BatchFolders:
@@ -50,7 +54,10 @@ class _BatchFolders:
 
 @dataclass(frozen=True)
 class GrowingTable(_BatchFolders):
-    """A table that only gains rows, partitioned by the month of the column ``dated_by`` if given.
+    """A table that only gains rows.
+
+    Each file is sorted by the column ``dated_by``, if given. That lets scans skip other dates much as
+    date folders would, but needs no shuffle and makes neither small files nor a hot month.
 
     Rows are the same if they agree in all but the ``derived`` columns, nulls counting as equal.
     """
@@ -72,12 +79,8 @@ class GrowingTable(_BatchFolders):
         committed = self.batches()
         if batch not in committed:
             rows = rows.to(self.schema)
-            writer = rows.write
-            if self.dated_by:
-                # Rebalancing gives each month files of a good size and splits a dominant month.
-                monthly = rows.withColumn(_MONTH_COLUMN, month_of(self.dated_by))
-                writer = monthly.hint("rebalance", _MONTH_COLUMN).write.partitionBy(_MONTH_COLUMN)
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch))
+            ordered = rows.sortWithinPartitions(self.dated_by) if self.dated_by else rows
+            ordered.write.mode("overwrite").parquet(self._folder(batch))
             self._commit(batch, len(committed))
         return self.read_batch(batch)
 
@@ -92,15 +95,11 @@ class GrowingTable(_BatchFolders):
     def _not_held(self, rows: DataFrame, committed: Sequence[str]) -> DataFrame:
         """The distinct ``rows`` that no committed batch has.
 
-        Only the months that the rows touch are read. If the rows are few enough, their hashes also
-        filter those months during the scan, so that the table itself is not shuffled.
+        If the rows are few enough, their hashes filter the table during its scan, so that the table
+        itself is not shuffled.
         """
-        month = month_of(self.dated_by) if self.dated_by else F.lit(None)
-        size, months = rows.agg(F.count("*"), F.collect_set(month.cast("string"))).first()
-        held = self._scan(committed, declare(self.schema, **{_MONTH_COLUMN: DateType()}))
-        touched = F.col(_MONTH_COLUMN).isNull() | F.col(_MONTH_COLUMN).cast("string").isin(months)
-        held = held.where(touched)
-
+        size, same_dates = self._extent(rows)
+        held = self._scan(committed, self.schema).where(same_dates)
         key = [name for name in self.schema.names if name not in self.derived]
         identity, fingerprint = F.struct(*key), F.xxhash64(*key)
         if size <= self.broadcast_limit:
@@ -109,6 +108,25 @@ class GrowingTable(_BatchFolders):
         known = held.select(identity.alias("_held"))
         return distinct_rows(rows).join(known, identity == F.col("_held"), "left_anti")
 
+    def _extent(self, rows: DataFrame) -> tuple[int, Column]:
+        """The number of ``rows``, and a filter that Parquet can apply to skip the dates they lack."""
+        if not self.dated_by:
+            return rows.count(), F.lit(True)
+        date, kind = F.col(self.dated_by), self.schema[self.dated_by].dataType
+        months = (
+            rows.groupBy(month_of(date).cast("string"))
+            .agg(F.count("*"), F.min(date).cast("string"), F.max(date).cast("string"))
+            .collect()
+        )
+        size = sum(count for _, count, _, _ in months)
+        if len(months) > _MAX_DATE_SPANS:
+            return size, F.lit(True)
+        spans = [
+            date.between(F.lit(first).cast(kind), F.lit(last).cast(kind)) if month else date.isNull()
+            for month, _, first, last in months
+        ]
+        return size, reduce(operator.or_, spans, F.lit(False))
+
 
 @dataclass(frozen=True)
 class SnapshotTable(_BatchFolders):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tillmark.errors import MissingInputError
+from tillmark.errors import MissingInputError, OccupiedOutputError
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,3 +57,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+
+def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names directly inside ``folder`` match the glob ``pattern``."""
+    files, location = _locate(spark, folder)
+    if not files.exists(location):
+        return 0
+    return len(files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
+def require_replaceable(spark: SparkSession, folder: str, own_names: str) -> None:
+    """Refuse to write over a folder that holds anything but names matching the glob ``own_names``."""
+    if count_names(spark, folder) != count_names(spark, folder, own_names):
+        raise OccupiedOutputError(f"{folder} holds other files than an earlier output; choose another place")

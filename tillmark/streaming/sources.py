@@ -1,12 +1,15 @@
 """Streams of arriving feed rows and workbook files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
-from tillmark.schemas import FEED, WORKBOOK_FILES
+from tillmark.errors import require_columns
+from tillmark.schemas import FEED, WORKBOOK_FILES, declare
 from tillmark.sources import exports, storage
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_BINARY_FILES = declare(
+    path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
+)
 
 # Spark ignores files a week older than the newest by default, but a late export must still load.
 _ANY_AGE = "36500d"
@@ -17,11 +20,14 @@ def _file_stream(
     spark: SparkSession,
     location: str,
     file_format: str,
-    schema: StructType | str,
+    schema: StructType,
     files_per_batch: int | None,
     **options: str,
 ) -> DataFrame:
     storage.require(spark, location, "the stream's input")
+    if file_format == "parquet" and storage.count_names(spark, location, "*.parquet"):
+        # A declared schema alone would quietly fill an absent column with nulls.
+        require_columns(spark.read.parquet(location).columns, schema.names, f"the files at {location}")
     if storage.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, separator, name = location.rpartition("/")
