@@ -124,13 +124,16 @@ def test_ids_that_another_tool_wrote_as_floats_are_restored(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path / "lines.csv"), LINES, "csv"), [GOOD_LINE])
 
 
-def test_a_missing_table_or_column_is_a_clear_error(spark, small_shop, tmp_path):
+def test_a_missing_narrow_or_half_written_table_is_a_clear_error(spark, small_shop, tmp_path):
     tables = TableFolder(spark, str(tmp_path))
     with pytest.raises(MissingInputError, match="clean_transactions"):
         tables.read("clean_transactions")
     tables.write("narrow", small_shop.drop("country"))
     with pytest.raises(MissingColumnsError, match="country"):
         tables.read("narrow", TRANSACTIONS)
+    (tmp_path / "narrow" / "_temporary").mkdir()
+    with pytest.raises(MissingInputError, match="finished table"):
+        tables.read("narrow", TRANSACTIONS)
 
 
 def test_a_folder_with_other_files_is_never_written_over(spark, small_shop, tmp_path):

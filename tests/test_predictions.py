@@ -87,6 +87,30 @@ def test_forecast_follows_weekdays_and_level_shifts_on_held_out_days(spark):
     assert found["growing"].half_life_days.max() < steady.half_life_days.min()
 
 
+def test_revenue_goes_to_the_segment_held_when_its_month_began(spark):
+    lines = [
+        *[line(str(day), 1, f"2023-01-{day}", "50") for day in (20, 25, 30)],
+        line("1", 2, "2023-01-20", "1"),
+        *[line("2", customer, "2023-03-09", "7") for customer in (1, 2, 3)],
+        line(None, 4, "2023-03-09", "2"),
+    ]
+    march = forecast.segment_daily_revenue(clean_frame(spark, lines)).where("month(sales_date) = 3")
+    assert_rows(march.drop("sales_date"), [("Loyal Customer", 7), ("At Risk/Lost", 7), ("New", 9)])
+
+
+def test_forecast_of_the_generated_ledger_beats_repeating_the_last_week(transactions):
+    daily = materialize(forecast.segment_daily_revenue(transactions))
+    actual = {(row.segment, row.sales_date): float(row.revenue) for row in daily.collect()}
+    errors, naive_errors = [], []
+    for row in forecast.forecast_revenue(daily.where("sales_date < '2024-02-01'")).collect():
+        truth = actual.get((row.segment, row.forecast_date), 0)
+        same_weekday = row.forecast_date - timedelta(weeks=(row.days_ahead + 6) // 7)
+        errors.append(abs(row.forecast_revenue - truth))
+        naive_errors.append(abs(actual.get((row.segment, same_weekday), 0) - truth))
+    assert len(errors) == 5 * 28
+    assert sum(errors) < sum(naive_errors)
+
+
 def test_a_short_history_gives_a_forecast_without_an_interval(spark):
     found = forecast.forecast_revenue(history(spark, {"new": [40]}), horizon=2)
     assert_rows(

@@ -53,6 +53,11 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def next_month_start(time: Column | str) -> Column:
+    """The first date of the calendar month after that of a time."""
+    return F.add_months(month_of(time), 1)
+
+
 def month_label(time: Column | str) -> Column:
     """The calendar month of a time as ``yyyy-MM``."""
     return F.date_format(month_of(time), "yyyy-MM")

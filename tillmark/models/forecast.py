@@ -11,14 +11,21 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.times import day_of
+from tillmark.functions.times import day_of, next_month_start
+from tillmark.operators.migration import segment_history, segment_moves
+from tillmark.operators.rfm import NEW_SEGMENT
 
 HALF_LIVES = (7, 14, 28, 56, 112)
 _WEEK = 7
 
 
-def segment_daily_revenue(transactions: DataFrame, segments: DataFrame) -> DataFrame:
-    """Revenue per segment and date with sales, by the segment that each customer is in now."""
+def segment_daily_revenue(transactions: DataFrame) -> DataFrame:
+    """Revenue per date and the segment that the buyer held when that month began, or ``New``.
+
+    Today's segments would not do for the past. Customers are at risk because they bought nothing
+    lately, so their history would promise far less than they go on to spend.
+    """
+    held = segment_moves(segment_history(transactions))
     # A wholesaler shrinks to one row per date before it meets the join.
     customer_days = (
         transactions.where(F.col("invoice_date").isNotNull())
@@ -26,8 +33,9 @@ def segment_daily_revenue(transactions: DataFrame, segments: DataFrame) -> DataF
         .agg(F.sum("revenue").alias("revenue"))
     )
     return (
-        customer_days.join(segments.select("customer_id", "segment"), "customer_id")
-        .groupBy("segment", "sales_date")
+        customer_days.withColumn("as_of", next_month_start("sales_date"))
+        .join(held, ["customer_id", "as_of"], "left")
+        .groupBy(F.coalesce("from_segment", F.lit(NEW_SEGMENT)).alias("segment"), "sales_date")
         .agg(F.sum("revenue").alias("revenue"))
     )
 

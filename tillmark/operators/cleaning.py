@@ -52,8 +52,8 @@ def is_positive(name: str) -> Column:
 
 def is_cancellation(prefix: str = CANCELLATION_PREFIX) -> Column:
     """True if the invoice number starts with ``prefix`` in either case; false if there is none."""
-    start = F.substring("invoice_no", 1, len(prefix))
-    return F.upper(start).eqNullSafe(prefix.upper())
+    number = F.col("invoice_no")
+    return number.isNotNull() & (number.startswith(prefix.upper()) | number.startswith(prefix.lower()))
 
 
 def keep_identified(lines: DataFrame) -> DataFrame:

@@ -4,24 +4,20 @@ All month starts are scored in one job. Features at each come from running total
 months, so the lines are aggregated once rather than once per month.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.times import month_of, wall_clock, whole_days_between
+from tillmark.functions.times import next_month_start, wall_clock, whole_days_between
 from tillmark.operators import rfm
 from tillmark.runtime import materialize
 from tillmark.schemas import RFM_MEASURES
 
 
-def _next_month_start(time: str) -> Column:
-    return F.add_months(month_of(time), 1)
-
-
 def _running_features(dated: DataFrame) -> DataFrame:
     """A customer's totals as they stand from the month start ``since`` up to the one ``until``."""
     order_months = (
         dated.where(F.col("invoice_no").isNotNull())
-        .groupBy("customer_id", "invoice_no", _next_month_start("invoice_date").alias("since"))
+        .groupBy("customer_id", "invoice_no", next_month_start("invoice_date").alias("since"))
         .agg(F.min("invoice_date").alias("earliest"), F.sum("revenue").alias("revenue"))
     )
     # An order counts in the month of its first line; later lines only add revenue.
@@ -53,7 +49,7 @@ def segment_history(transactions: DataFrame, bands: rfm.Bands = rfm.SEGMENT_BAND
     thresholds come from the customers known by then.
     """
     dated = transactions.where(F.col("invoice_date").isNotNull())
-    month_starts = dated.agg(F.collect_set(_next_month_start("invoice_date")).cast("array<string>"))
+    month_starts = dated.agg(F.collect_set(next_month_start("invoice_date")).cast("array<string>"))
     as_of = F.col("as_of")
     standings = (
         materialize(_running_features(dated))
@@ -81,15 +77,17 @@ def segment_history(transactions: DataFrame, bands: rfm.Bands = rfm.SEGMENT_BAND
     return rfm.with_segment(scored, bands).drop(*lists.values())
 
 
+def segment_moves(history: DataFrame) -> DataFrame:
+    """Each row of :func:`segment_history` as a move from the segment held during the month before."""
+    by_month = Window.partitionBy("customer_id").orderBy("as_of")
+    held = F.lag("segment", 1, rfm.NEW_SEGMENT).over(by_month)
+    return history.select("as_of", "customer_id", held.alias("from_segment"), F.col("segment").alias("to_segment"))
+
+
 def segment_migration(transactions: DataFrame, bands: rfm.Bands = rfm.SEGMENT_BANDS) -> DataFrame:
     """Customers by their segment at each month start and at the one before, stayers included."""
-    previous = F.lag("segment", 1, rfm.NEW_SEGMENT).over(Window.partitionBy("customer_id").orderBy("as_of"))
-    moves = (
-        segment_history(transactions, bands)
-        .select("as_of", previous.alias("from_segment"), F.col("segment").alias("to_segment"))
-        .groupBy("as_of", "from_segment", "to_segment")
-        .count()
-    )
+    history = segment_history(transactions, bands)
+    moves = segment_moves(history).groupBy("as_of", "from_segment", "to_segment").count()
     # A month without sales adds the same number of days to every recency, so nobody moves in it.
     later = Window.orderBy(F.unix_date("as_of").desc()).rangeBetween(Window.unboundedPreceding, -1)
     last_idle = F.coalesce(F.date_sub(F.min("as_of").over(later), 1), "as_of")

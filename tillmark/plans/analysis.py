@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.models import clustering
-from tillmark.models.churn import ForestSettings, train_churn
+from tillmark.models.churn import ChurnModel, ForestSettings, train_churn
 from tillmark.operators import churn, cleaning, cohorts, features, rfm
 from tillmark.plans.progress import Progress, fingerprint
 from tillmark.runtime import run_concurrently, small_frame
@@ -94,6 +94,8 @@ def run_analysis(
     tables = TableFolder(spark, output, settings.file_format)
     progress = Progress(tables, fingerprint(spark, source, (kind, settings)))
     finished = {name: n for name in names if resume and (n := progress.completed_in(name))}
+    if not ChurnModel.is_saved(spark, tables.path(MODEL_FOLDER)):
+        finished.pop("feature_importance", None)
     attempt = max(finished.values(), default=0) + 1
 
     # Each stage reads saved tables only, so it neither repeats earlier work nor needs it in memory.

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models import forecast
-from tillmark.operators import features, migration, rfm
+from tillmark.operators import migration, rfm
 from tillmark.queries import inputs
 from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import output_tables, published
-from tillmark.runtime import materialize
 from tillmark.schemas import RFM_MEASURES
 
 _SCORE_COLUMNS = ("customer_id", *RFM_MEASURES, "r_score", "f_score", "m_score", "rfm_score", "segment")
@@ -139,7 +138,5 @@ SEGMENT_MIGRATION_SQL = sql.statement(
 
 
 def segment_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's revenue on the next 28 dates, with an interval and its backtested error."""
-    lines = inputs.condensed(spark, data_dir)
-    segments = rfm.rfm_segments(materialize(features.customer_features(lines)))
-    return forecast.forecast_revenue(forecast.segment_daily_revenue(lines, segments))
+    """The next 28 days of revenue from each segment and from new customers, with backtested errors."""
+    return forecast.forecast_revenue(forecast.segment_daily_revenue(inputs.condensed(spark, data_dir)))

@@ -66,9 +66,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a stored ``frame``; one with enough partitions is not shuffled."""
+    """Give every core a share of a stored ``frame``; one with plenty of partitions is not shuffled.
+
+    One partition per core is not plenty: Spark splits any small file that way, even if all splits but
+    one are empty.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    return frame if frame.rdd.getNumPartitions() > 2 * cores else frame.repartition(cores)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:

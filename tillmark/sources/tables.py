@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
-from tillmark.errors import require_columns
+from tillmark.errors import MissingInputError, require_columns
 from tillmark.runtime import run_concurrently
 from tillmark.schemas import ANALYSIS_TABLES
 from tillmark.sources import storage
@@ -78,11 +78,15 @@ class TableFolder:
         return f"{self.root.rstrip('/')}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the table ``name`` has been written."""
-        return storage.exists(self.spark, self.path(name))
+        """Whether the table ``name`` has data files and no write in progress or cut short."""
+        path = self.path(name)
+        written = storage.count_names(self.spark, path, "part-*") > 0
+        return written and not storage.exists(self.spark, f"{path}/_temporary")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Load a table; the standard analysis tables need no ``schema``."""
+        if not self.has(name):
+            raise MissingInputError(f"Cannot find a finished table at {self.path(name)}")
         declared = schema or ANALYSIS_TABLES[name]
         return read_table(self.spark, self.path(name), declared, self.file_format)
 
