@@ -1,5 +1,7 @@
 """Merging deliveries into saved tables, with replays and stops in the middle."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,10 +9,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.samples import SMALL_SHOP, clean_frame, line, lines_frame, odd_lines
 from tests.stopping import Stopped, stop_before_marking
+from tillmark.errors import OccupiedOutputError
 from tillmark.operators.features import customer_features
 from tillmark.plans.deliveries import HISTORY, CustomerBook, Ledger
-from tillmark.schemas import LINES
+from tillmark.runtime import small_frame
+from tillmark.schemas import FEED, LINES
 from tillmark.sources.incremental import GrowingTable, SnapshotTable
+from tillmark.sources.tables import TableFolder
 
 DELIVERY = [
     SMALL_SHOP[3],
@@ -49,6 +54,21 @@ def test_a_batch_that_was_written_but_not_committed_is_invisible_and_redone(spar
         assert_rows(ledger.read().drop("loaded_in"), clean_frame(spark, SMALL_SHOP + DELIVERY))
 
 
+def test_a_month_that_has_grown_is_merged_again(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    feed = [(number, datetime(2024, 3, 1 + number), *row) for number, row in enumerate(SMALL_SHOP)]
+    for arrived in (feed[:5], feed, feed):
+        ledger.merge_by_month(small_frame(spark, arrived, FEED))
+    assert len(ledger.table.batches()) == 2
+    assert_rows(ledger.read(), clean_frame(spark, SMALL_SHOP).withColumn("loaded_in", F.lit("2024-03")))
+
+
+def test_batches_are_never_mixed_into_a_plain_table(spark, small_shop, tmp_path):
+    TableFolder(spark, str(tmp_path)).write("clean_transactions", small_shop)
+    with pytest.raises(OccupiedOutputError):
+        Ledger(spark, str(tmp_path)).merge("may", lines_frame(spark, DELIVERY))
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["everyone", "changed only"])
 def test_late_lines_rebuild_their_customers_and_move_everyones_recency(spark, tmp_path, broadcast_limit):
     book = CustomerBook(spark, str(tmp_path), broadcast_limit)

@@ -12,6 +12,7 @@ from tillmark.models.churn import ChurnModel, ForestSettings
 from tillmark.operators import outreach, rfm
 from tillmark.plans import analysis, ingest, reports, themes
 from tillmark.plans.deliveries import CustomerBook
+from tillmark.plans.progress import fingerprint
 from tillmark.runtime import build_session
 from tillmark.schemas import LINES
 from tillmark.sources.tables import TableFolder, read_table
@@ -107,8 +108,9 @@ def _themes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a table of raw lines, as the named batch, into saved transactions and features."""
-    book = CustomerBook(spark, options.output)
-    return book.apply(options.batch, read_table(spark, options.source, LINES)).groupBy("change_type").count()
+    lines = read_table(spark, options.source, LINES)
+    revision = f"{options.batch}.{fingerprint(spark, options.source)}"
+    return CustomerBook(spark, options.output).apply(revision, lines).groupBy("change_type").count()
 
 
 def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> StreamingJob:

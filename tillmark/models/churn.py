@@ -92,7 +92,7 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model with its preprocessing, replacing an earlier one."""
-        storage.require_replaceable(spark, path, _MODEL_FILES)
+        storage.require_only(spark, path, _MODEL_FILES)
         self.pipeline.write().overwrite().save(path)
         storage.write_text(spark, f"{path}/{_SAVED_MARK}", "")
 
@@ -184,6 +184,22 @@ def _fitters(forest: ForestSettings) -> dict[str, Callable[[DataFrame, InputStat
     return {LOGISTIC: fit_logistic, RANDOM_FOREST: partial(fit_random_forest, forest=forest)}
 
 
+def _headline_metrics(figures: DataFrame, train_rows: int, winner: str) -> DataFrame:
+    """From each model's confusion counts and ROC area to its report on the churn class."""
+    report = evaluation.report_from_counts(figures, figures.columns).where(F.col("label") == "1")
+    return report.withColumns(
+        {
+            "train_rows": F.lit(train_rows).cast("long"),
+            "test_rows": F.col("churned") + F.col("active"),
+            "test_churners": F.col("churned"),
+            "churn_precision": F.col("precision_score"),
+            "churn_recall": F.col("recall_score"),
+            "churn_f1": F.col("f1_score"),
+            "selected": F.col("model") == winner,
+        }
+    ).select(MODEL_COMPARISON.names)
+
+
 def compare_models(split: DataFrame, forest: ForestSettings = ForestSettings()) -> ModelComparison:
     """Fit both models on the training customers of ``split`` and judge them on the others.
 
@@ -197,31 +213,12 @@ def compare_models(split: DataFrame, forest: ForestSettings = ForestSettings())
     )
     scored = materialize(union_all(model.score(test).drop(*CHURN_INPUTS) for model in models.values()))
 
-    areas = {row.model: row.roc_auc for row in evaluation.roc_auc(scored, by=["model"]).collect()}
-    winner = max(models, key=lambda name: areas.get(name) or 0)
-    counted = evaluation.confusion_counts(scored, ["model"])
-    counts = small_frame(
-        spark,
-        [(*row, areas[row.model]) for row in counted.collect()],
-        counted.withColumn("roc_auc", F.lit(None).cast("double")).schema,
-    )
-    metrics = (
-        evaluation.report_from_counts(counts, counts.columns)
-        .where(F.col("label") == "1")
-        .withColumns(
-            {
-                "train_rows": F.lit(statistics.rows).cast("long"),
-                "test_rows": F.col("support") + F.col("false_positives") + F.col("true_negatives"),
-                "test_churners": F.col("support"),
-                "churn_precision": F.col("precision_score"),
-                "churn_recall": F.col("recall_score"),
-                "churn_f1": F.col("f1_score"),
-                "selected": F.col("model") == winner,
-            }
-        )
-        .select(MODEL_COMPARISON.names)
-    )
-    return ModelComparison(metrics, evaluation.report_from_counts(counts, ["model"]), winner)
+    areas = evaluation.roc_auc(scored, by=["model"])
+    figures = materialize(evaluation.confusion_counts(scored, ["model"]).join(areas, "model"))
+    area_of = dict(figures.select("model", "roc_auc").collect())
+    winner = max(models, key=lambda name: area_of.get(name) or 0)
+    reports = evaluation.report_from_counts(figures, ["model"])
+    return ModelComparison(_headline_metrics(figures, statistics.rows, winner), reports, winner)
 
 
 def train_churn(

@@ -37,7 +37,7 @@ def customer_outcomes(transactions: DataFrame, fraction: float = 0.75) -> DataFr
 
     Customers first seen at or after the cutoff are left out.
     """
-    # As a literal the cutoff reaches the scans, so each side reads only its own part of the ledger.
+    # As a literal the cutoff applies at the scans, so each side shuffles only its own lines.
     found = churn_cutoff(transactions, fraction).select(F.col("cutoff").cast("string")).first()
     cutoff = wall_clock(F.lit(found.cutoff))
     future = (

@@ -59,9 +59,10 @@ def rank_rows(
     if running:
         so_far = Window.partitionBy("_range").orderBy("_row")
         earlier = _per_range(accumulate(sums, initial=0))
-        # Hashing the range numbers would put several ranges in one task and leave others idle.
-        one_range_per_task = rows.repartitionById(len(sizes), "_range")
-        rows = one_range_per_task.withColumn(f"running_{running}", earlier + F.sum(running).over(so_far))
+        if len(sizes) > 1:
+            # Hashing the range numbers would put several ranges in one task and leave others idle.
+            rows = rows.repartitionById(len(sizes), "_range")
+        rows = rows.withColumn(f"running_{running}", earlier + F.sum(running).over(so_far))
     return Ranking(rows.drop("_range", "_row"), sum(sizes), sum(sums))
 
 

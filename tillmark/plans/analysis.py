@@ -5,7 +5,6 @@ from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.models import clustering
 from tillmark.models.churn import ChurnModel, ForestSettings, train_churn
@@ -73,6 +72,26 @@ def _raw_lines(source: str, kind: SourceKind, tables: TableFolder) -> DataFrame:
     return decoded.lines
 
 
+def _write_stage(name: str, source: str, kind: SourceKind, tables: TableFolder, settings: AnalysisSettings) -> None:
+    """Later stages read saved tables only, so they neither repeat earlier work nor need it in memory."""
+    match name:
+        case "clean_transactions":
+            tables.write(name, cleaning.clean_transactions(_raw_lines(source, kind, tables)))
+        case "customer_features":
+            tables.write(name, features.customer_features(tables.read("clean_transactions"), settings.snapshot))
+        case "rfm_segments":
+            tables.write(name, rfm.rfm_segments(tables.read("customer_features"), settings.segment_bands))
+        case "customer_clusters":
+            search = (settings.cluster_counts, settings.cluster_starts, settings.cluster_seed)
+            tables.write(name, clustering.customer_clusters(tables.read("rfm_segments"), *search))
+        case "cohort_retention":
+            tables.write(name, cohorts.cohort_retention(tables.read("clean_transactions")))
+        case "churn_dataset":
+            tables.write(name, churn.churn_dataset(tables.read("clean_transactions"), settings.cutoff_fraction))
+        case "feature_importance":
+            train_and_save_model(tables, settings)
+
+
 def run_analysis(
     spark: SparkSession,
     source: str,
@@ -98,26 +117,6 @@ def run_analysis(
         finished.pop("feature_importance", None)
     attempt = max(finished.values(), default=0) + 1
 
-    # Each stage reads saved tables only, so it neither repeats earlier work nor needs it in memory.
-    stages = {
-        "clean_transactions": lambda: cleaning.clean_transactions(_raw_lines(source, kind, tables)),
-        "customer_features": lambda: features.customer_features(
-            tables.read("clean_transactions"), settings.snapshot
-        ),
-        "rfm_segments": lambda: rfm.rfm_segments(
-            tables.read("customer_features"), settings.segment_bands
-        ),
-        "customer_clusters": lambda: clustering.customer_clusters(
-            tables.read("rfm_segments"),
-            settings.cluster_counts,
-            settings.cluster_starts,
-            settings.cluster_seed,
-        ),
-        "cohort_retention": lambda: cohorts.cohort_retention(tables.read("clean_transactions")),
-        "churn_dataset": lambda: churn.churn_dataset(
-            tables.read("clean_transactions"), settings.cutoff_fraction
-        ),
-    }
     wanted = names[: names.index(until) + 1]
     for name in wanted:
         if name in finished:
@@ -125,10 +124,7 @@ def run_analysis(
             continue
         logger.info("Writing %s", name)
         progress.start(name)
-        if name == "feature_importance":
-            train_and_save_model(tables, settings)
-        else:
-            tables.write(name, stages[name]())
+        _write_stage(name, source, kind, tables, settings)
         progress.finish(name, attempt)
     return {name: finished.get(name, attempt) for name in wanted}
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from tillmark.functions.times import month_of, wall_clock
+from tillmark.functions.times import month_of
 from tillmark.operators import cleaning, features
 from tillmark.runtime import BROADCAST_KEY_LIMIT
 from tillmark.schemas import CUSTOMER_FEATURES, REVENUE_TOTAL, TRANSACTIONS, declare
-from tillmark.sources.incremental import GrowingTable, SnapshotTable
+from tillmark.sources.incremental import BATCH_COLUMN, GrowingTable, SnapshotTable
 
 # The batch that holds the lines a table starts from.
 HISTORY = "history"
@@ -26,7 +26,11 @@ _CHANGED_FEATURES = declare(CUSTOMER_FEATURES, change_type=StringType())
 
 
 class Ledger:
-    """The saved clean transactions, in which a line counts once however often or late it comes."""
+    """The saved clean transactions, in which a line counts once however often or late it comes.
+
+    A batch name is merged only once. To add to an earlier batch, follow its name with a dot and a
+    revision, as in ``2024-04.2``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = GrowingTable(
@@ -34,8 +38,8 @@ class Ledger:
         )
 
     def read(self) -> DataFrame:
-        """All lines, each with the batch that it was ``loaded_in``."""
-        return self.table.read()
+        """All lines, each with the batch that it was ``loaded_in``, without its revision."""
+        return self.table.read().withColumn(BATCH_COLUMN, F.substring_index(BATCH_COLUMN, ".", 1))
 
     def merge(self, batch: str, raw: DataFrame) -> DataFrame:
         """Insert the clean lines of a delivery that are not present yet, and return those."""
@@ -43,11 +47,13 @@ class Ledger:
         return self.table.insert_new(batch, sales)
 
     def merge_by_month(self, feed: DataFrame) -> None:
-        """Merge a feed of closed months as one batch per month of ``received_at``, oldest first."""
-        for month in sorted(feed.agg(F.collect_set(month_of("received_at"))).first()[0]):
-            start, end = wall_clock(month), wall_clock(F.add_months(F.lit(month), 1))
-            received = F.col("received_at")
-            self.merge(month.isoformat()[:7], feed.where((received >= start) & (received < end)))
+        """Merge a feed as one batch per month of ``received_at``, oldest first.
+
+        A month's size is its revision, so a rerun skips all months but those that have grown.
+        """
+        received = month_of("received_at")
+        for month, size in sorted(feed.groupBy(received).count().collect()):
+            self.merge(f"{month.isoformat()[:7]}.{size}", feed.where(received == month))
 
 
 class CustomerBook:

@@ -11,7 +11,7 @@ from tillmark.sources import storage
 from tillmark.sources.tables import TableFolder
 
 
-def fingerprint(spark: SparkSession, source: str, settings: object) -> str:
+def fingerprint(spark: SparkSession, source: str, settings: object = None) -> str:
     """Changes with ``settings`` and with the name, size or time of any file under ``source``."""
     files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))

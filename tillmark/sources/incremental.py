@@ -5,17 +5,15 @@ batches only, so a half-written one is invisible and is simply written again, wh
 committed one a second time does nothing. A table takes one writer at a time.
 """
 
-import operator
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
-from tillmark.functions.times import month_of
+from tillmark.functions.times import day_of, month_of
 from tillmark.runtime import BROADCAST_KEY_LIMIT, distinct_rows, small_frame
 from tillmark.schemas import declare
 from tillmark.sources import storage
@@ -23,6 +21,8 @@ from tillmark.sources import storage
 BATCH_COLUMN = "loaded_in"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# Files carry their date in this extra column, because Parquet cannot skip on zone-less times.
+_DAY_COLUMN = "_day"
 # A batch that touches more months than this is simply compared with the whole table.
 _MAX_DATE_SPANS = 60
 
@@ -42,7 +42,9 @@ class _BatchFolders:
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-' only: {batch!r}")
         return f"{self.root}/{BATCH_COLUMN}={batch}"
 
-    def _commit(self, batch: str, sequence: int) -> None:
+    def _commit(self, batch: str, sequence: int, rows: DataFrame) -> None:
+        storage.require_only(self.spark, self.root, f"{{_commits,{BATCH_COLUMN}=*}}")
+        rows.write.mode("overwrite").parquet(self._folder(batch))
         storage.write_text(self.spark, f"{self.root}/_commits/{sequence:010d}-{batch}", "")
 
     def _scan(self, batches: Sequence[str], schema: StructType) -> DataFrame:
@@ -79,9 +81,9 @@ class GrowingTable(_BatchFolders):
         committed = self.batches()
         if batch not in committed:
             rows = rows.to(self.schema)
-            ordered = rows.sortWithinPartitions(self.dated_by) if self.dated_by else rows
-            ordered.write.mode("overwrite").parquet(self._folder(batch))
-            self._commit(batch, len(committed))
+            if self.dated_by:
+                rows = rows.withColumn(_DAY_COLUMN, day_of(self.dated_by)).sortWithinPartitions(_DAY_COLUMN)
+            self._commit(batch, len(committed), rows)
         return self.read_batch(batch)
 
     def insert_new(self, batch: str, rows: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ class GrowingTable(_BatchFolders):
         itself is not shuffled.
         """
         size, same_dates = self._extent(rows)
-        held = self._scan(committed, self.schema).where(same_dates)
+        held = self._scan(committed, declare(self.schema, **{_DAY_COLUMN: DateType()})).where(same_dates)
         key = [name for name in self.schema.names if name not in self.derived]
         identity, fingerprint = F.struct(*key), F.xxhash64(*key)
         if size <= self.broadcast_limit:
@@ -108,24 +110,23 @@ class GrowingTable(_BatchFolders):
         known = held.select(identity.alias("_held"))
         return distinct_rows(rows).join(known, identity == F.col("_held"), "left_anti")
 
-    def _extent(self, rows: DataFrame) -> tuple[int, Column]:
+    def _extent(self, rows: DataFrame) -> tuple[int, str]:
         """The number of ``rows``, and a filter that Parquet can apply to skip the dates they lack."""
         if not self.dated_by:
-            return rows.count(), F.lit(True)
-        date, kind = F.col(self.dated_by), self.schema[self.dated_by].dataType
-        months = (
-            rows.groupBy(month_of(date).cast("string"))
-            .agg(F.count("*"), F.min(date).cast("string"), F.max(date).cast("string"))
-            .collect()
-        )
-        size = sum(count for _, count, _, _ in months)
-        if len(months) > _MAX_DATE_SPANS:
-            return size, F.lit(True)
+            return rows.count(), "true"
+        day = F.unix_date(day_of(self.dated_by))
+        months = rows.groupBy(F.unix_date(month_of(self.dated_by))).agg(F.count("*"), F.min(day), F.max(day))
+        found = months.collect()
+        size = sum(count for _, count, _, _ in found)
+        if len(found) > _MAX_DATE_SPANS:
+            return size, "true"
         spans = [
-            date.between(F.lit(first).cast(kind), F.lit(last).cast(kind)) if month else date.isNull()
-            for month, _, first, last in months
+            f"{_DAY_COLUMN} IS NULL"
+            if month is None
+            else f"{_DAY_COLUMN} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+            for month, _, first, last in found
         ]
-        return size, reduce(operator.or_, spans, F.lit(False))
+        return size, " OR ".join(spans) or "false"
 
 
 @dataclass(frozen=True)
@@ -140,8 +141,7 @@ class SnapshotTable(_BatchFolders):
         """Replace the state by ``change(state)`` unless the batch is committed; return the state."""
         committed = self.batches()
         if batch not in committed:
-            change(self.read()).to(self.schema).write.mode("overwrite").parquet(self._folder(batch))
-            self._commit(batch, len(committed))
+            self._commit(batch, len(committed), change(self.read()).to(self.schema))
         return self.read()
 
     def superseded(self) -> list[str]:

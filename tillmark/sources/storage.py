@@ -67,7 +67,7 @@ def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
-def require_replaceable(spark: SparkSession, folder: str, own_names: str) -> None:
-    """Refuse to write over a folder that holds anything but names matching the glob ``own_names``."""
+def require_only(spark: SparkSession, folder: str, own_names: str) -> None:
+    """Refuse to write to a folder that holds anything but names matching the glob ``own_names``."""
     if count_names(spark, folder) != count_names(spark, folder, own_names):
-        raise OccupiedOutputError(f"{folder} holds other files than an earlier output; choose another place")
+        raise OccupiedOutputError(f"{folder} holds files that this job did not write; choose another place")

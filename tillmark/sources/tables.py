@@ -56,7 +56,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Save ``frame`` as the table at ``path``, replacing an earlier one, and return it as saved."""
-    storage.require_replaceable(frame.sparkSession, path, _TABLE_FILES)
+    storage.require_only(frame.sparkSession, path, _TABLE_FILES)
     writer = frame.write.mode("overwrite")
     if file_format == "csv":
         writer.options(**_CSV_WRITE).csv(path)
