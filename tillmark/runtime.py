@@ -21,20 +21,25 @@ BROADCAST_KEY_LIMIT = 1_000_000
 
 _CONCURRENT_JOBS = 8
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job or stream batch generates more classes than the default cache of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lines compress so well that a few megabytes of Parquet are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 T = TypeVar("T")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Leave ``master`` to ``spark-submit`` on a cluster."""
-    builder = SparkSession.builder.appName("tillmark").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("tillmark").config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
