@@ -146,8 +146,9 @@ def fit_logistic(train: DataFrame, statistics: InputStatistics | None = None) ->
     """Minimise class-balanced log loss plus half the squared coefficients of the scaled inputs."""
     statistics = _require_both_classes(statistics or input_statistics(train))
     # Spark penalises the mean loss rather than its sum, hence the division by the number of rows.
+    # One huge customer flattens that mean so much that the default tolerance stops too early.
     classifier = LogisticRegression(
-        regParam=1 / statistics.rows, standardization=False, maxIter=2000, **_COLUMNS
+        regParam=1 / statistics.rows, standardization=False, maxIter=2000, tol=1e-10, **_COLUMNS
     )
     return _fit(train, statistics, classifier, scale=True)
 

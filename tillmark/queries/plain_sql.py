@@ -27,8 +27,8 @@ def rounded(part: str, whole: str, digits: int) -> str:
 
 
 def whole_days(start: str, end: str) -> str:
-    """Elapsed 24-hour periods, rounded down."""
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::BIGINT"
+    """Whole 24-hour periods from ``start`` to a later ``end``."""
+    return f"((epoch_us({end}) - epoch_us({start})) // 86400000000)"
 
 
 def clean(source: str = "invoice_lines", name: str = "clean") -> str:
