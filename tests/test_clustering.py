@@ -83,6 +83,14 @@ def test_planted_groups_are_recovered_when_a_third_of_the_customers_are_identica
     assert_rows(found.select("customer_id", "cluster", "k"), [(n, n // 600, 3) for n in range(1800)])
 
 
+def test_a_handful_of_giants_among_many_customers_get_their_own_cluster(spark):
+    ordinary = np.random.default_rng(3).lognormal([4, 1, 5, 3, 3], 0.5, (60_000, 5)).astype(int) + 1
+    giants = [(50, 3, 10**12 + n, 10**11, 20) for n in range(3)]
+    population = materialize(customers_frame(spark, giants + ordinary.tolist()).repartition(4))
+    found = clustering.kmeans_clusters(population, k=8)
+    assert_rows(found.where("cluster = 0").select("customer_id"), zip(range(3)))
+
+
 def test_too_few_distinct_points(spark):
     two_kinds = customers_frame(spark, [(1, 1, 900, 1, 0)] * 3 + [(1, 1, 5, 1, 0)] * 2)
     assert_rows(clustering.kmeans_clusters(two_kinds, k=4), [(n, int(n >= 3), 0.0) for n in range(5)])

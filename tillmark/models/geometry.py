@@ -85,12 +85,15 @@ def draw_landmarks(
 ) -> np.ndarray:
     """Up to ``count`` distinct points in random order, overall or for each value of ``per``.
 
-    The draw hashes each row's ``key``, so it favours points that many rows share and does not depend
-    on partitioning. Spark runs it as a top-k, in which each task passes on only its own ``count``.
+    The draw favours points that many rows share, and points far from the origin, so that a few
+    outliers still get cells of their own (Bachem, Lucic and Krause, 2018). It hashes each row's
+    ``key`` and so does not depend on partitioning. Spark runs it as a top-k, in which each task
+    passes on only its own ``count``.
     """
-    distinct = points.groupBy(*([per] if per else []), *coordinates).agg(
-        F.min(F.xxhash64(key, F.lit(seed))).alias("draw")
-    )
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12) + 0.5) / 2**52
+    weight = sum((F.col(name) * F.col(name) for name in coordinates), F.lit(len(coordinates)))
+    draw = F.min(-F.log(uniform) / weight).alias("draw")
+    distinct = points.groupBy(*([per] if per else []), *coordinates).agg(draw)
     if per:
         place = F.row_number().over(Window.partitionBy(per).orderBy("draw"))
         drawn = distinct.withColumn("place", place).where(F.col("place") <= count)

@@ -5,17 +5,19 @@ Names are short, so two products of one category often share no word. Latent sem
 principal axes. Products are clustered on those axes, and each theme is named by its typical words.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StandardScaler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from tillmark.functions.exact import ratio
-from tillmark.models.geometry import draw_landmarks
+from tillmark.models.geometry import add_up, draw_landmarks
 from tillmark.models.kmeans import fit_kmeans
 from tillmark.operators.joins import join_lookup
-from tillmark.runtime import materialize
+from tillmark.runtime import materialize, small_frame
+from tillmark.schemas import declare
 
 # Products that have no word of the vocabulary.
 NO_THEME, NO_THEME_LABEL = -1, "uncategorised"
@@ -52,29 +54,42 @@ def product_words(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(words: DataFrame, size: int, max_share: float) -> list[str]:
+def _vocabulary(words: DataFrame, size: int, most_products: float) -> list[str]:
     """The ``size`` most widespread words, without those too common or too rare to mark a category."""
-    catalogue = words.agg(F.count_distinct("stock_code")).scalar()
-    counts = words.groupBy("word").count().where(F.col("count").between(2, catalogue * max_share))
+    counts = words.groupBy("word").count().where(F.col("count").between(2, most_products))
     return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
 
 
-def _cluster_products(words: DataFrame, vocabulary: list[str], themes: int, seed: int) -> DataFrame:
-    names = words.groupBy("stock_code").agg(F.collect_list("word").alias("words"))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present")
-    counted = materialize(counter.transform(names).select("stock_code", "present"))
-    axes = [f"axis_{number}" for number in range(min(themes, len(vocabulary)))]
-    embedding = Pipeline(
-        stages=[
-            StandardScaler(inputCol="present", outputCol="weighted"),
-            PCA(k=len(axes), inputCol="weighted", outputCol="projected"),
-            Normalizer(inputCol="projected", outputCol="direction"),
-        ]
-    ).fit(counted)
+def _word_loadings(words: DataFrame, vocabulary: list[str], products: int, axes: int) -> np.ndarray:
+    """What each word adds to a product's place on the main axes of the words' correlation."""
+
+    def together(batch: pa.RecordBatch) -> np.ndarray:
+        names = batch["words"]
+        present = np.zeros((len(names), len(vocabulary)))
+        present[names.value_parent_indices(), pc.index_in(names.flatten(), pa.array(vocabulary))] = 1
+        return present.T @ present
+
+    names = words.groupBy("stock_code").agg(F.collect_list("word").alias("words")).select("words")
+    shares = add_up(names, together, (len(vocabulary), len(vocabulary))) / products
+    covariance = shares - np.outer(shares.diagonal(), shares.diagonal())
+    deviations = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))
+    _, directions = np.linalg.eigh(covariance / np.outer(deviations, deviations))
+    return directions[:, -axes:] / deviations[:, None]
+
+
+def _cluster_products(
+    words: DataFrame, vocabulary: list[str], loadings: np.ndarray, themes: int, seed: int
+) -> DataFrame:
+    """K-means on the direction of each product's summed word loadings."""
+    axes = [f"axis_{number}" for number in range(loadings.shape[1])]
+    rows = [(word, *weights) for word, weights in zip(vocabulary, loadings.tolist())]
+    schema = declare(word=StringType(), **dict.fromkeys(axes, DoubleType()))
+    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
     points = materialize(
-        embedding.transform(counted)
-        .withColumn("direction", vector_to_array("direction"))
-        .select("stock_code", *[F.round(F.col("direction")[n], 9).alias(axis) for n, axis in enumerate(axes)])
+        words.join(F.broadcast(small_frame(words.sparkSession, rows, schema)), "word")
+        .groupBy("stock_code")
+        .agg(*[F.round(F.sum(axis), 9).alias(axis) for axis in axes])
+        .withColumns({axis: F.coalesce(F.try_divide(axis, length), F.lit(0.0)) for axis in axes})
     )
     landmarks = draw_landmarks(points, axes, _LANDMARKS, seed, key="stock_code")
     (fit,) = fit_kmeans(points, axes, landmarks, [min(themes, len(landmarks))], seed=seed)
@@ -99,7 +114,7 @@ def _name_themes(words: DataFrame, clustered: DataFrame) -> DataFrame:
 def product_themes(
     transactions: DataFrame,
     themes: int = 8,
-    vocabulary_size: int = 256,
+    vocabulary_size: int = 1000,
     max_word_share: float = 0.3,
     seed: int = 42,
 ) -> DataFrame:
@@ -107,11 +122,13 @@ def product_themes(
     products = transactions.select("stock_code").dropna().distinct()
     unthemed = {"theme": NO_THEME, "theme_label": NO_THEME_LABEL}
     words = materialize(product_words(transactions))
-    vocabulary = _vocabulary(words, vocabulary_size, max_word_share)
+    named_products = words.select("stock_code").distinct().count()
+    vocabulary = _vocabulary(words, vocabulary_size, max_word_share * named_products)
     if not vocabulary:
         return products.withColumns({name: F.lit(value) for name, value in unthemed.items()})
     known = words.where(F.col("word").isin(vocabulary))
-    clustered = _cluster_products(known, vocabulary, themes, seed)
+    loadings = _word_loadings(known, vocabulary, named_products, axes=themes)
+    clustered = _cluster_products(known, vocabulary, loadings, themes, seed)
     named = clustered.join(F.broadcast(_name_themes(known, clustered)), "cluster")
     return products.join(named, "stock_code", "left").select("stock_code", *unthemed).fillna(unthemed)
 
