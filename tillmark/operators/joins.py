@@ -1,5 +1,7 @@
 """A lookup join that holds up when one key, such as a best-selling product, has most of the rows."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,20 @@ _SALTS = 1000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_limit: int = BROADCAST_KEY_LIMIT
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Inner-join ``rows`` to a stored, narrow ``lookup`` that has one row per ``key``.
+    """Join ``rows`` to a stored, narrow ``lookup`` that has one row, or a bounded few, per ``key``.
 
     A lookup of at most ``broadcast_limit`` rows is broadcast. A larger one is shuffled, and the rows
     of each hot key are then split over many tasks by the column ``spread_by``.
     """
     if lookup.count() <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), key)
+        return rows.join(F.broadcast(lookup), key, how)
     hot_keys = F.broadcast(
         rows.groupBy(key)
         .count()
@@ -29,4 +36,4 @@ def join_lookup(
     salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copies = lookup.join(hot_keys, key, "left").withColumn("_salt", every_salt)
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"]).drop("_salt")
+    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")

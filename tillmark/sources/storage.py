@@ -1,8 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import MissingInputError, OccupiedOutputError
+from tillmark.runtime import scratch_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -71,3 +75,19 @@ def require_only(spark: SparkSession, folder: str, own_names: str) -> None:
     """Refuse to write to a folder that holds anything but names matching the glob ``own_names``."""
     if count_names(spark, folder) != count_names(spark, folder, own_names):
         raise OccupiedOutputError(f"{folder} holds files that this job did not write; choose another place")
+
+
+@contextmanager
+def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``frame`` as compressed Parquet in a new shared folder, which is removed again on leaving the block.
+
+    For wide rows this takes a fraction of a checkpoint's space, and readers can skip columns.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
