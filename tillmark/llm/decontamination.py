@@ -201,3 +201,9 @@ def flag_contamination(docs: DataFrame, index: BenchmarkIndex, threshold: float
         item_ids=F.coalesce("item_ids", F.array()),
         similarity=F.coalesce("similarity", F.lit(0.0)),
     )
+
+
+def drop_contaminated(docs: DataFrame, index: BenchmarkIndex, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`flag_contamination` finds clean."""
+    leaking = find_leaks(docs, index, threshold).select("text_key", F.lit(True).alias("leaks")).distinct()
+    return unpack(with_findings(docs, materialize(leaking)).where(F.isnull("leaks")))

@@ -100,18 +100,21 @@ def _stopping_points(ledger: DataFrame, quotas: DataFrame, seed: int) -> DataFra
 
 
 class Mixture(NamedTuple):
-    """The ``weights`` of the sources, and the ``documents`` drawn, one row for each time."""
+    """The ``weights`` of the sources, and the ``documents`` drawn, unchanged, one row for each time.
+
+    The ``schedule`` has the same rows with their ``epoch``, from 0, their ``block``, and its ``order``.
+    Reading in that order interleaves the sources by their weights, and one epoch ends before the next.
+    """
 
     weights: DataFrame
     documents: DataFrame
+    schedule: DataFrame
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> Mixture:
     """Draw ``docs`` so that each ``source`` fills its quota as far as whole documents fit into it.
 
-    ``tokens`` is a document's size, by default its number of words. Drawn rows gain their ``epoch``, from
-    0, their ``block``, and its ``order``: reading in that order interleaves the sources by their weights
-    and finishes one epoch of a source before the next.
+    ``tokens`` is a document's size, by default its number of words.
 
     Documents without tokens, such as null and empty texts, are never drawn. Null is a source like any
     other. Rows equal in id and text are drawn together. The draw does not depend on partitioning.
@@ -138,4 +141,5 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
         .where((F.col("epoch") < F.col("last_epoch")) | (F.struct("turn", "draw") < F.col("stop")))
     )
     order = (F.col("epoch") + uniform(F.col("turn"))) / F.col("epochs")
-    return Mixture(weights.drop("source_key"), unpack(drawn, epoch=F.col("epoch"), block=_block(), order=order))
+    schedule = unpack(drawn, epoch=F.col("epoch"), block=_block(), order=order)
+    return Mixture(weights.drop("source_key"), unpack(drawn), schedule)

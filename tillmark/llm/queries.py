@@ -1,11 +1,29 @@
 """The corpus operators with their production settings, ready-made over a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm import boilerplate, decontamination, mixing, outliers
+from tillmark.llm import (
+    boilerplate,
+    decontamination,
+    examples,
+    language,
+    mixing,
+    near_duplicates,
+    outliers,
+    personal_data,
+    quality,
+    secret_scan,
+)
+from tillmark.llm.token_files import TokenFiles, write_token_files
+from tillmark.llm.training import held_out
 from tillmark.queries.inputs import table_path
-from tillmark.runtime import materialize
+from tillmark.runtime import materialize, scratch_folder
+
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -39,10 +57,83 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each time a document is drawn into a mixture of the corpus's own size."""
-    drawn = mixing.mix_sources(read(spark, data_dir).select("doc_id", "source", "text")).documents
-    return drawn.drop("text")
+    return mixing.mix_sources(read(spark, data_dir).select("doc_id", "source", "text")).schedule.drop("text")
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that five or more sources share."""
     return boilerplate.remove_boilerplate(read(spark, data_dir).select("doc_id", "source", "text"))
+
+
+def encode_and_reread(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` as token files, and give each one's place, size and checksum as read back from them.
+
+    By default the files go to a new shared folder, and the tokenizer is in the folder ``$TOKENIZER_DIR``.
+    """
+    path = output or scratch_folder(docs.sparkSession, "tokens")
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    write_token_files(docs, path, tokenizer_file, END_OF_DOCUMENT)
+    reread = TokenFiles(docs.sparkSession, path).documents()
+    return reread.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as Huffman-coded token files, and accounted for from those files."""
+    return encode_and_reread(read(spark, data_dir))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_classes(read(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out third."""
+    documents = read(spark, data_dir)
+    model = language.fit_language_model(documents.where(~held_out()))
+    texts = documents.select("doc_id", held_out().alias("held_out"), "text")
+    return language.identify_languages(texts, model).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the labels of the held-out third."""
+    profiles = materialize(read(spark, data_dir).select("doc_id", quality.text_profile().alias("profile")))
+    model = quality.fit_quality_model(profiles, read(spark, data_dir, "labels").where(~held_out()))
+    scored = profiles.select("doc_id", held_out().alias("held_out"), quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    return [F.size(F.filter(spans["kind"], lambda each: each == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+
+def _listed(spans: Column) -> Column:
+    """``spans`` in the form ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def _span_digest(spans: Column, base: Column, base_kinds: tuple[str, ...]) -> list[Column]:
+    """The ``base`` spans counted by kind and as a checksum, then the list of all ``spans``."""
+    return [*_counts(base, base_kinds), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans")]
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, by the base rules and a network trained on the starter examples."""
+    documents = read(spark, data_dir).select("doc_id", "text")
+    model = secret_scan.fit_secret_model(examples.made_up_findings(documents, examples.SECRETS))
+    base = F.filter("secrets", lambda span: span["kind"] != "learned")
+    digest = _span_digest(F.col("secrets"), base, ("assign", "access", "hex"))
+    return secret_scan.scan_secrets(documents, model).select("doc_id", *digest)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, by the base rules and trees trained on the starter examples.
+
+    ``redacted`` is the text with those spans replaced by tags.
+    """
+    documents = read(spark, data_dir).select("doc_id", "text")
+    model = personal_data.fit_personal_data_model(examples.made_up_findings(documents, examples.PERSONAL_DATA))
+    by_kind = F.concat(*[F.filter("personal_data", lambda span: span["kind"] == kind) for kind in personal_data.KINDS])
+    digest = _span_digest(F.col("found"), F.filter("found", lambda span: span["base"]), ("email", "ip", "card", "phone"))
+    scanned = personal_data.redact_personal_data(documents, model).withColumn("found", by_kind)
+    return scanned.select("doc_id", *digest, "redacted")
