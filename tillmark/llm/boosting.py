@@ -4,6 +4,7 @@ All trees are complete and equally deep, so node ``n`` has the children ``2n + 1
 batch then walks all trees in one array step per level, and Spark SQL can walk the same arrays.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from tillmark.llm.expressions import bind, constant
 from tillmark.llm.training import sigmoid
 
 _BINS = 128
+# Each tree sees this share of the features, so that the model never rests on a single one.
+_FEATURE_SHARE = 0.5
 _L2_PENALTY = 1.0
 _MIN_LEAF_HESSIAN = 0.5
 # The cut of a node that is not worth splitting: every row goes left.
@@ -94,12 +97,15 @@ def fit_boosted_trees(
     bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     margins, everyone, grown = np.full(len(rows), prior), np.arange(len(rows)), []
+    random = np.random.default_rng(0)
     for _ in range(trees):
+        visible = random.permutation(len(bins))[: math.ceil(_FEATURE_SHARE * len(bins))]
         chances = sigmoid(margins)
         gradient, hessian = chances - labels, chances * (1 - chances)
         node, features, cuts = np.zeros(len(rows), np.intp), [], []
         for level in range(depth):
-            feature, last_bin = _best_splits(bins, node, 2**level, gradient, hessian)
+            choice, last_bin = _best_splits(bins[visible], node, 2**level, gradient, hessian)
+            feature = visible[choice]
             node = 2 * node + (bins[feature[node], everyone] > last_bin[node])
             features.extend(feature)
             cuts.extend(edges[feature, last_bin])

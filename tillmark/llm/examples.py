@@ -7,7 +7,8 @@ harmless look-alikes, so that a model has to learn from both shape and context.
 import random
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,84 +16,102 @@ from pyspark.sql import functions as F
 from tillmark.llm.expressions import constant
 from tillmark.llm.training import bounded_sample
 
-# Labelled findings: a text, and where in it the findings are. Offsets count code points, and ends are exclusive.
-LABELLED = "text: string, spans: array<struct<start: int, end: int>>"
+# Labelled findings: a text and its findings. Offsets count code points, and ends are exclusive.
+LABELLED = "text: string, spans: array<struct<kind: string, start: int, end: int>>"
 
-# In the templates, a finding lies between « and ». {digit 4} is four random digits, {hex 8-12} eight to
+# Templates by kind. A finding lies between « and ». {digit 4} is four random digits, {hex 8-12} eight to
 # twelve hexadecimal ones, and {this|that} one of the alternatives.
 _PASSWORD_NAME = "{password|passwd|pwd|db_pass|PASSWORD|passphrase|adminPassword}"
 _KEY_NAME = "{api_key|API_KEY|apiKey|secret|client_secret|SECRET_KEY|token|auth_token|access_key|private_key|auth}"
 _IS = "{=|=| = |: |: |=\"| = \"|\": \"|='| => '}"
 _CLOSED = "{||\"|\",|'|;}"
-SECRETS = (
-    _KEY_NAME + _IS + "«{alnum 16-48}»" + _CLOSED,
-    _KEY_NAME + _IS + "«{hex 24-64}»" + _CLOSED,
-    _KEY_NAME + _IS + "«{base64 24-88}{|=|==}»" + _CLOSED,
-    _KEY_NAME + _IS + "«{hex 8}-{hex 4}-{hex 4}-{hex 4}-{hex 12}»" + _CLOSED,
-    _PASSWORD_NAME + _IS + "«{alnum 4-9}{!|#|%|*|}{alnum 3-9}»" + _CLOSED,
-    _PASSWORD_NAME + _IS + "«{upper 1}{lower 4-9}{digit 2-4}{!|}»" + _CLOSED,
-    "{Authorization: |}{Bearer|Basic} «{alnum 20-60}{|=}»",
-    "{postgres|mysql|redis|https}://{lower 3-8}:«{alnum 8-20}»@{lower 4-9}.example.com/{lower 3-6}",
-    "«{ghp_|gho_|glpat-|sk_live_|sk-|AIza|npm_|hf_}{alnum 24-40}»",
-    "«{xoxb|xoxp}-{digit 10-12}-{digit 10-12}-{alnum 24}»",
-    "«{AKIA|ASIA}{base32 16}»",
-    "«eyJ{alnum 17-33}.eyJ{alnum 30-90}.{alnum 43}»",
-    "PRIVATE KEY-----\n«MII{base64 61}»\n",
-    _KEY_NAME + _IS + "{YOUR_API_KEY_HERE|<your-token>|xxxxxxxxxxxxxxxx|os.environ.get|undefined|required}" + _CLOSED,
-    _PASSWORD_NAME + _IS + "{********|<password>|$DB_PASSWORD|getpass()|config.password|example}" + _CLOSED,
-    "{sort_key|primary_key|keyword|author|passage|tokenizer|keys}" + _IS + "{word}{_|}{word}{|s|_id}" + _CLOSED,
-    "{commit |sha256: |md5=|checksum |revision |ETag: |digest }{hex 32-64}",
-    "{request id |uuid: |id=|trace |/items/}{hex 8}-{hex 4}-{hex 4}-{hex 4}-{hex 12}",
-    "{order |tracking number |serial |ISBN |ref }{upper 0-3}{digit 14-22}",
-    "{/usr/lib/|src/|https://example.org/}{word}/{word}{digit 0-2}/{word}{_|-}{word}{.py|.html|.tar.gz|}",
-    "{get|set|parse|Abstract}{upper 1}{lower 3-8}{upper 1}{word}{Factory|Handler|V2|Async}",
-    "{word}-{word}-{digit 1}.{digit 1-2}.{digit 1-2}{-rc1|.whl|-x86_64|}",
-    "20{digit 2}-0{digit 1}-1{digit 1}{T|_|-}{digit 6}{Z|.log|}",
-    "data:image/png;base64,iVBORw0KGgo{base64 20-200}",
-    "{word}{word}.{digit 1-3}@{word}{digit 0-1}.example.com",
-    "{word}@{word}{digit 1}.{word}.example.org",
-)
+SECRETS = {
+    "secret": (
+        _KEY_NAME + _IS + "«{alnum 16-48}»" + _CLOSED,
+        _KEY_NAME + _IS + "«{hex 24-64}»" + _CLOSED,
+        _KEY_NAME + _IS + "«{base64 24-88}{|=|==}»" + _CLOSED,
+        _KEY_NAME + _IS + "«{hex 8}-{hex 4}-{hex 4}-{hex 4}-{hex 12}»" + _CLOSED,
+        _PASSWORD_NAME + _IS + "«{alnum 4-9}{!|#|%|*|}{alnum 3-9}»" + _CLOSED,
+        _PASSWORD_NAME + _IS + "«{upper 1}{lower 4-9}{digit 2-4}{!|}»" + _CLOSED,
+        "{Authorization: |}{Bearer|Basic} «{alnum 20-60}{|=}»",
+        "{postgres|mysql|redis|https}://{lower 3-8}:«{alnum 8-20}»@{lower 4-9}.example.com/{lower 3-6}",
+        "«{ghp_|gho_|glpat-|sk_live_|sk-|AIza|npm_|hf_}{alnum 24-40}»",
+        "«{xoxb|xoxp}-{digit 10-12}-{digit 10-12}-{alnum 24}»",
+        "«{AKIA|ASIA}{base32 16}»",
+        "«eyJ{alnum 17-33}.eyJ{alnum 30-90}.{alnum 43}»",
+        "PRIVATE KEY-----\n«MII{base64 61}»\n",
+    ),
+    "harmless": (
+        _KEY_NAME + _IS + "{YOUR_API_KEY_HERE|<your-token>|xxxxxxxxxxxxxxxx|os.environ.get|undefined|required}" + _CLOSED,
+        _PASSWORD_NAME + _IS + "{********|<password>|$DB_PASSWORD|getpass()|config.password|example}" + _CLOSED,
+        "{sort_key|primary_key|keyword|author|passage|tokenizer|keys}" + _IS + "{word}{_|}{word}{|s|_id}" + _CLOSED,
+        "{commit |sha256: |md5=|checksum |revision |ETag: |digest }{hex 32-64}",
+        "{request id |uuid: |id=|trace |/items/}{hex 8}-{hex 4}-{hex 4}-{hex 4}-{hex 12}",
+        "{order |tracking number |serial |ISBN |ref }{upper 0-3}{digit 14-22}",
+        "{/usr/lib/|src/|https://example.org/}{word}/{word}{digit 0-2}/{word}{_|-}{word}{.py|.html|.tar.gz|}",
+        "{get|set|parse|Abstract}{upper 1}{lower 3-8}{upper 1}{word}{Factory|Handler|V2|Async}",
+        "{word}-{word}-{digit 1}.{digit 1-2}.{digit 1-2}{-rc1|.whl|-x86_64|}",
+        "20{digit 2}-0{digit 1}-1{digit 1}{T|_|-}{digit 6}{Z|.log|}",
+        "data:image/png;base64,iVBORw0KGgo{base64 20-200}",
+        "{word}{word}.{digit 1-3}@{word}{digit 0-1}.example.com",
+        "{word}@{word}{digit 1}.{word}.example.org",
+    ),
+}
 
 _CALL = "{call |phone: |Tel. |mobile |fax |Telefon |téléphone |teléfono |contact }"
 _REFERENCE = "{order |invoice no. |ref |serial |tracking |SKU |id=|#|item }"
-PERSONAL_DATA = (
-    "{|mail |write to |e-mail: }«{word}{.|_|}{word}{digit 0-2}@{word}.{example.com|example.org|example}»",
-    "{|mail |contact }«{word}{.|}{word}{ [at] |(at)|[at]| @ }{word}{.| [dot] |(dot)}example»",
-    "{|from |IP |client |address }«{octet}.{octet}.{octet}.{octet}»",
-    "{|from |IP |host }«2001:db8:{hex 1-4}:{hex 1-4}:{hex 1-4}:{hex 1-4}:{hex 1-4}:{hex 1-4}»",
-    "{|from |IP }«{2001:db8|fe80}::{hex 2-4}:{hex 2-4}»",
-    "{||card |Visa |paid with |Karte }«{card}»",
-    "{||card |credit card: }«{card}»",
-    "«+{digit 1-2} {digit 3}{ |-}{digit 3}{ |-}{digit 4}»",
-    "«{+1 |}({digit 3}) {digit 3}-{digit 4}»",
-    "«{digit 3}-{digit 3}-{digit 4}»",
-    _CALL + "«{0|+4|+3}{digit 2-4}{ |/|-|}{digit 6-8}»",
-    _CALL + "«0{digit 1} {digit 2} {digit 2} {digit 2} {digit 2}»",
-    _CALL + "«{digit 3}{ |.}{digit 3}{ |.}{digit 3-4}»",
-    "{|SSN |social security number }«{digit 3}-{digit 2}-{digit 4}»",
-    "{SSN |SSN: |social security number }«{digit 9}»",
-    "{|IBAN |account |Konto }«{DE|AT|ES}{digit 20}»",
-    "{|IBAN: |bank }«{DE|FR|GB}{digit 2} {digit 4} {digit 4} {digit 4} {digit 4} {digit 2}»",
-    "{version |v|release |build |section |firmware }{digit 1-2}.{digit 1}.{digit 1-2}.{digit 1-2}",
-    "{3|5|7|9}{digit 2-3}.{digit 1-3}.{digit 1-4}.{digit 1-3}",
-    "{octet}.{octet}.{4|6|8}{digit 2}.{digit 1-3}",
-    "{|at |time }{digit 2}:{digit 2}:{digit 2}",
-    "{||number }{miscard}",
-    _REFERENCE + "{miscard}",
-    _REFERENCE + "{digit 7-15}",
-    _REFERENCE + "{digit 2-4}-{digit 3-7}-{digit 2-5}",
-    _REFERENCE + "{upper 2}{digit 2}{upper 2-4}{digit 6-8}",
-    "{digit 7-14}",
-    "ISBN {978-|}{digit 1}-{digit 3}-{digit 5}-{digit 1}",
-    "{19|20}{digit 2}{-|/}0{digit 1}{-|/}{digit 2}{| 12}",
-    "{digit 2}.{digit 2}.{19|20}{digit 2}",
-    "{19|20}{digit 2}{-| }{19|20}{digit 2}",
-    "{|total |$|€ }{digit 1-3}{ |.}{digit 3}{ |.}{digit 3}{| EUR| km| people}",
-    "{digit 1-5}.{digit 3-9}",
-    "{word}@{2x.png|3x.png|2x.jpg|1.2.3|4.17.0}",
-    "{digit 1-2} @ {digit 1-2}.{digit 2}",
-    "{commit |token = \"|}{hex 0-6}{lower 1}{digit 9-16}{lower 1}{hex 8-20}",
-)
+PERSONAL_DATA = {
+    "email": (
+        "{|mail |write to |e-mail: }«{word}{.|_|}{word}{digit 0-2}@{word}.{example.com|example.org|example}»",
+        "{|mail |contact }«{word}{.|}{word}{ [at] |(at)|[at]| @ }{word}{.| [dot] |(dot)}example»",
+    ),
+    "ip": (
+        "{|from |IP |client |address }«{octet}.{octet}.{octet}.{octet}»",
+        "{|from |IP |host }«2001:db8:{hex 1-4}:{hex 1-4}:{hex 1-4}:{hex 1-4}:{hex 1-4}:{hex 1-4}»",
+        "{|from |IP }«{2001:db8|fe80}::{hex 2-4}:{hex 2-4}»",
+    ),
+    "card": (
+        "{||card |Visa |paid with |Karte }«{card}»",
+        "{||card |credit card: }«{card}»",
+    ),
+    "phone": (
+        "«+{digit 1-2} {digit 3}{ |-}{digit 3}{ |-}{digit 4}»",
+        "«{+1 |}({digit 3}) {digit 3}-{digit 4}»",
+        "«{digit 3}-{digit 3}-{digit 4}»",
+        _CALL + "«{0|+4|+3}{digit 2-4}{ |/|-|}{digit 6-8}»",
+        _CALL + "«0{digit 1} {digit 2} {digit 2} {digit 2} {digit 2}»",
+        _CALL + "«{digit 3}{ |.}{digit 3}{ |.}{digit 3-4}»",
+    ),
+    "ssn": (
+        "{|SSN |social security number }«{digit 3}-{digit 2}-{digit 4}»",
+        "{SSN |SSN: |social security number }«{digit 9}»",
+    ),
+    "iban": (
+        "{|IBAN |account |Konto }«{DE|AT|ES}{digit 20}»",
+        "{|IBAN: |bank }«{DE|FR|GB}{digit 2} {digit 4} {digit 4} {digit 4} {digit 4} {digit 2}»",
+    ),
+    "harmless": (
+        "{version |v|release |build |section |firmware }{digit 1-2}.{digit 1}.{digit 1-2}.{digit 1-2}",
+        "{3|5|7|9}{digit 2-3}.{digit 1-3}.{digit 1-4}.{digit 1-3}",
+        "{octet}.{octet}.{4|6|8}{digit 2}.{digit 1-3}",
+        "{|at |time }{digit 2}:{digit 2}:{digit 2}",
+        "{||number }{miscard}",
+        _REFERENCE + "{miscard}",
+        _REFERENCE + "{digit 7-15}",
+        _REFERENCE + "{digit 2-4}-{digit 3-7}-{digit 2-5}",
+        _REFERENCE + "{upper 2}{digit 2}{upper 2-4}{digit 6-8}",
+        "{digit 7-14}",
+        "ISBN {978-|}{digit 1}-{digit 3}-{digit 5}-{digit 1}",
+        "{19|20}{digit 2}{-|/}0{digit 1}{-|/}{digit 2}{| 12}",
+        "{digit 2}.{digit 2}.{19|20}{digit 2}",
+        "{19|20}{digit 2}{-| }{19|20}{digit 2}",
+        "{|total |$|€ }{digit 1-3}{ |.}{digit 3}{ |.}{digit 3}{| EUR| km| people}",
+        "{digit 1-5}.{digit 3-9}",
+        "{word}@{2x.png|3x.png|2x.jpg|1.2.3|4.17.0}",
+        "{digit 1-2} @ {digit 1-2}.{digit 2}",
+        "{commit |token = \"|}{hex 0-6}{lower 1}{digit 9-16}{lower 1}{hex 8-20}",
+    ),
+}
 
 _ALPHABETS = {
     "digit": string.digits,
@@ -103,6 +122,8 @@ _ALPHABETS = {
     "base32": string.ascii_uppercase + "234567",
     "base64": string.ascii_letters + string.digits + "+/",
 }
+# Values often stand side by side, as in a table, so this share of the texts has a second one.
+_PAIRED_SHARE = 0.4
 _PROSE_DOCUMENTS = 200
 _PROSE_WORDS = 100
 _FILLER = "the of and to in is that for it with as was on be by".split()
@@ -132,17 +153,23 @@ def _fill(template: str, vocabulary: Sequence[str], dice: random.Random) -> str:
     return re.sub(r"\{(.*?)\}", value, template)
 
 
-def made_up_findings(docs: DataFrame, templates: Sequence[str], count: int = 8000, seed: int = 0) -> DataFrame:
+def made_up_findings(
+    docs: DataFrame, templates: Mapping[str, Sequence[str]], count: int = 8000, seed: int = 0
+) -> DataFrame:
     """``count`` :data:`LABELLED` texts, each a filled template amid words sampled from ``docs``."""
     sample = bounded_sample(docs.select("text"), _PROSE_DOCUMENTS).dropna()
     openings = sample.select(F.slice(F.regexp_extract_all("text", F.lit(r"\p{L}{1,20}[.,]?"), 0), 1, _PROSE_WORDS))
     prose = [word for (opening,) in openings.collect() for word in opening] or _FILLER
     vocabulary = [word.strip(".,").lower() for word in prose]
     dice, rows = random.Random(seed), []
-    for number in range(count):
+    choices = [(kind, template) for kind in templates for template in templates[kind]]
+    for chosen in islice(cycle(choices), count):
         left, right = (" ".join(dice.choices(prose, k=dice.choice([0, 2, 8, 8]))) for _ in range(2))
-        filled = _fill(templates[number % len(templates)], vocabulary, dice)
-        marked = f"{left}{dice.choice('  \n')}{filled}{dice.choice([' ', ' ', '. ', ', ', '\n'])}{right}".strip()
-        spans = [{"start": marked.index("«"), "end": marked.index("»") - 1}] if "«" in marked else []
-        rows.append({"text": re.sub("[«»]", "", marked), "spans": spans})
+        text, spans = left, []
+        for kind, template in [chosen, *dice.choices(choices, k=dice.random() < _PAIRED_SHARE)]:
+            marked = (text and text + dice.choice("   \n")) + _fill(template, vocabulary, dice)
+            if "«" in marked:
+                spans.append({"kind": kind, "start": marked.index("«"), "end": marked.index("»") - 1})
+            text = re.sub("[«»]", "", marked)
+        rows.append({"text": (text + dice.choice([" ", " ", ". ", ", ", "\n"]) + right).rstrip(), "spans": spans})
     return docs.sparkSession.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{LABELLED}>>")))

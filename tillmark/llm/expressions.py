@@ -65,8 +65,8 @@ def pack(docs: DataFrame, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The input columns of :func:`pack` again, then ``results``, which replace inputs of their names."""
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
-    inputs = [F.col("row")[name].alias(name) for name in names]
-    return packed.select(*inputs, *[value.alias(name) for name, value in results.items()])
+    # Naming comes last, since a result could otherwise take an input's new name for a working column.
+    return packed.select(*[F.col("row")[name] for name in names], *results.values()).toDF(*names, *results)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

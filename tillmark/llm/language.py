@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillmark.errors import UntrainableError
 from tillmark.llm import characters
 from tillmark.llm.expressions import constant, pack, unpack
-from tillmark.llm.training import bounded_sample, sigmoid
+from tillmark.llm.training import bounded_sample, fit_in_task, sigmoid
 
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 1000
@@ -139,16 +139,11 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUA
     population = constant(sizes, "map<string, long>")[F.col("lang")] * len(sizes)
     sample = bounded_sample(labelled, rows_per_language * len(sizes), population)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         rows = (row for batch in batches for row in zip(batch["lang"].to_pylist(), batch["text"]))
-        weights, accuracy = _learn(((languages.index(lang), characters.decoded(text)) for lang, text in rows), code)
-        yield pa.record_batch({"weights": [weights.tobytes()], "accuracy": [accuracy.tobytes()]})
-
-    learned = sample.coalesce(1).mapInArrow(learn, "weights binary, accuracy binary").collect()
-    if not learned:
-        return LanguageModel(languages, code, *_learn([], code))
-    weights = np.frombuffer(learned[0].weights, np.float32).reshape(1 << _FEATURE_BITS, code.shape[1])
-    return LanguageModel(languages, code, weights, np.frombuffer(learned[0].accuracy).reshape(code.shape))
+        return _learn(((languages.index(lang), characters.decoded(text)) for lang, text in rows), code)
+
+    return LanguageModel(languages, code, *fit_in_task(sample, learn))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:

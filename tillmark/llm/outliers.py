@@ -135,7 +135,11 @@ def judge_outliers(statistics: DataFrame, norms: DataFrame, false_alarms: float
             "squared": F.when(applies, squared_distance(size)).otherwise(F.col("squared")),
             "peers": F.when(applies, name).otherwise(F.col("peers")),
         }
-        compared = join_lookup(judged.withColumnRenamed(name, "group"), norms, "group", "row.doc_id", how="left")
+        if name == "corpus":
+            own = norms.where(F.col("group") == groups[name])
+            compared = judged.withColumns({part: own.select(part).scalar() for part in ("center", "precision")})
+        else:
+            compared = join_lookup(judged.withColumnRenamed(name, "group"), norms, "group", "row.doc_id", how="left")
         judged = compared.withColumns(verdict).drop(*norms.columns)
     within = F.coalesce(F.col("squared") <= chi_square_quantile(1 - false_alarms, size), F.lit(True))
     return unpack(

@@ -187,7 +187,7 @@ def fit_personal_data_model(
     proposals = labelled.select("text", "spans", F.explode(_matches(text_or_empty())).alias("match"))
     examples = proposals.where(~match["base"]).select(
         _features(match).alias("features"),
-        mostly_within(match, F.col("spans")).alias("personal"),
+        mostly_within(match, F.filter("spans", lambda span: span["kind"] == match["kind"])).alias("personal"),
         match["kind"].alias("kind"),
         F.xxhash64("text").alias("origin"),
     )

@@ -116,14 +116,29 @@ def _concentrate(points: DataFrame, estimates: DataFrame, size: int, support: fl
     return _estimates(nearest, size, _consistency(support, size))
 
 
+def _medians(points: DataFrame) -> DataFrame:
+    """Each group's coordinate-wise median as ``center``, to the nearest unit, from a histogram."""
+    whole = Window.partitionBy("group", "axis")
+    return (
+        points.select("group", F.posexplode("point").alias("axis", "value"))
+        .groupBy("group", "axis", F.rint("value").alias("value"))
+        .count()
+        .withColumn("share", F.sum("count").over(whole.orderBy("value")) / F.sum("count").over(whole))
+        .where("share >= 0.5")
+        .groupBy("group", "axis")
+        .agg(F.min("value").alias("value"))
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("center"))
+    )
+
+
 def _starts(points: DataFrame, size: int) -> DataFrame:
-    """Two first estimates per group: the classical one, and a sphere around the coordinate-wise median."""
-    median = F.array(*[F.percentile_approx(F.col("point")[axis], 0.5, 1000) for axis in range(size)])
-    classical = _estimates(points.groupBy("group").agg(*_sum_moments(size), median.alias("median")), size)
-    sphere = F.lit([float(i == j) for i in range(size) for j in range(size)])
-    both = F.array(F.struct("center", "precision"), F.struct(F.col("median").alias("center"), sphere.alias("precision")))
-    return classical.select("group", F.posexplode(both).alias("start", "estimate")).select(
-        "group", "start", "estimate.*", F.lit(math.inf).alias("log_determinant")
+    """Two first estimates per group: the classical one, and a sphere around the median."""
+    classical = _estimates(points.groupBy("group").agg(*_sum_moments(size)), size)
+    sphere = _medians(points).withColumn("precision", F.lit([float(i == j) for i in range(size) for j in range(size)]))
+    return union_all(
+        start.withColumns({"start": F.lit(number), "log_determinant": F.lit(math.inf)})
+        for number, start in enumerate([classical, sphere])
     )
 
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from tillmark.errors import UntrainableError
 from tillmark.llm.characters import map_texts
 from tillmark.llm.convnet import ConvNet, fit_convnet, window
 from tillmark.llm.expressions import pack, unpack
-from tillmark.llm.training import Calibration, bounded_sample, mostly_within, recall_threshold
+from tillmark.llm.training import Calibration, bounded_sample, fit_in_task, mostly_within, recall_threshold
+from tillmark.runtime import materialize
 
 MAX_TRAINING_ROWS = 50_000
 # The kinds of findings, in the order in which those with one start are listed.
@@ -103,19 +105,20 @@ def fit_secret_model(labelled: DataFrame, recall: float = 0.98, max_rows: int =
         mostly_within(F.col("candidate"), F.col("spans")).alias("secret"),
         (F.xxhash64("text") % 4 == 0).alias("calibrates"),
     )
-    rows = bounded_sample(examples, max_rows).collect()
+    sample = materialize(bounded_sample(materialize(examples), max_rows))
+    if sample.select("secret", "calibrates").distinct().count() < 4:
+        raise UntrainableError("The labelled texts need more candidates, both secrets and harmless ones")
 
-    def fold(calibrates: bool) -> tuple[list[np.ndarray], np.ndarray]:
-        own = [row for row in rows if row.calibrates == calibrates]
-        if len({row.secret for row in own}) < 2:
-            raise UntrainableError("The labelled texts need more candidates, both secrets and harmless ones")
-        return [np.frombuffer(row.symbols, np.uint8) for row in own], np.array([row.secret for row in own])
+    def learn(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        symbols, labels, calibrates = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        taught, unseen = ([np.frombuffer(each, np.uint8) for each in symbols[part]] for part in (~calibrates, calibrates))
+        network = fit_convnet(taught, labels[~calibrates])
+        return [network.margins(unseen), labels[calibrates], *network]
 
-    windows, labels = fold(calibrates=True)
-    network = fit_convnet(*fold(calibrates=False))
-    margins = network.margins(windows)
+    margins, labels, *weights = fit_in_task(sample, learn)
     calibration = Calibration.fit(margins, labels)
-    return SecretModel(network, calibration, recall_threshold(calibration.probability(margins[labels]), recall))
+    threshold = recall_threshold(calibration.probability(margins[labels]), recall)
+    return SecretModel(ConvNet(*weights), calibration, threshold)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

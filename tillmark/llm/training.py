@@ -1,8 +1,11 @@
 """What the learned operators share: the held-out fold, bounded samples, and calibrated thresholds."""
 
+import io
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,19 @@ def bounded_sample(rows: DataFrame, max_rows: int, population: Column | None = N
     return rows.where(rank <= max_rows).distinct().orderBy(rank).limit(max_rows)
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The arrays that ``fit`` makes of a bounded ``sample`` on an executor, so that only they are collected."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = io.BytesIO()
+        np.savez(packed, *fit(batches))
+        yield pa.record_batch({"arrays": [packed.getvalue()]})
+
+    rows = sample.coalesce(1).mapInArrow(task, "arrays binary").collect()
+    # Spark starts no task for a sample that it knows to be empty.
+    return list(np.load(io.BytesIO(rows[0].arrays)).values() if rows else fit(iter(())))
+
+
 def mostly_within(candidate: Column, spans: Column) -> Column:
     """Whether over half of a ``candidate`` lies in one of the labelled ``spans``; all have ``start`` and ``end``."""
 
