@@ -91,7 +91,7 @@ class ConvNet(NamedTuple):
         return np.concatenate([[], *(self.run(windows[at : at + batch])[0] for at in range(0, len(windows), batch))])
 
 
-def fit_convnet(windows: Sequence[np.ndarray], labels: np.ndarray, steps: int = 600, batch: int = 32) -> ConvNet:
+def fit_convnet(windows: Sequence[np.ndarray], labels: np.ndarray, steps: int = 1200, batch: int = 32) -> ConvNet:
     """Minimise the logistic loss with Adam, at a rate that falls linearly to zero."""
     random = np.random.default_rng(0)
     network = ConvNet.initial(random)

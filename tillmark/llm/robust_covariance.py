@@ -20,6 +20,8 @@ from tillmark.runtime import materialize, union_all
 
 _RINGS_PER_DOUBLING = 8
 _SETTLED_LOG_DETERMINANT = 0.01
+# Among many outliers the concentrated estimate is too wide, and one reweighting leaves some of that.
+_REWEIGHTINGS = 2
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
@@ -156,9 +158,9 @@ def fit_robust_covariances(points: DataFrame, size: int, support: float = 0.5, i
         moving = step.where(falling)
         settled.append(step.where(~falling))
     best = F.min_by(F.struct("center", "precision"), F.struct("log_determinant", "start")).alias("best")
-    winners = materialize(union_all(settled).groupBy("group").agg(best).select("group", "best.*"))
-    regular = join_lookup(points, winners, "group", "point").where(
-        squared_distance(size) <= chi_square_quantile(inliers, size)
-    )
-    reweighted = _estimates(regular.groupBy("group").agg(*_sum_moments(size)), size, _consistency(inliers, size))
-    return materialize(reweighted.drop("log_determinant"))
+    estimates = materialize(union_all(settled).groupBy("group").agg(best).select("group", "best.*"))
+    regular = squared_distance(size) <= chi_square_quantile(inliers, size)
+    for _ in range(_REWEIGHTINGS):
+        moments = join_lookup(points, estimates, "group", "point").where(regular).groupBy("group").agg(*_sum_moments(size))
+        estimates = materialize(_estimates(moments, size, _consistency(inliers, size)).drop("log_determinant"))
+    return estimates
