@@ -18,7 +18,7 @@ from tillmark.llm.token_files import TokenFiles, write_token_files
 from tillmark.llm.tokenizing import TextEncoder
 
 END = 2
-PIECES = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", " ", "　", "'s", "'", "a", "é", "7", "!", "🙂"]
+PIECES = [" ", " ", "\n", "\n", "\t", "\x1c", "\x85", " ", " ", " ", "　", "'s", "'", "a", "é", "7", ",", ".", "🙂"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):

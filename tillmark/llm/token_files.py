@@ -40,9 +40,13 @@ Batches = Iterator[pa.RecordBatch]
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int, width: np.dtype) -> DataFrame:
     """``doc_id`` and the ``ids`` of each text, ``end_id`` last, as packed integers of type ``width``."""
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Batches) -> Batches:
-        encoder = TextEncoder(definition)
+        # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             for lot in lots(np.diff(flat_bytes(batch["text"])[1]), _TEXT_BYTES_AT_ONCE):
                 ids, bounds = encoder.encode(batch["text"][lot])

@@ -9,7 +9,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 _PIECES_PER_STRING = 1024
-_BYTES_PER_CALL = 1 << 18
+_BYTES_PER_CALL = 1 << 15
+# The pieces seen first, among which are all the common ones, are remembered from batch to batch.
+_REMEMBERED_BYTES = 8 << 20
 
 
 def lots(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -33,21 +35,26 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arr
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(kind)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Whether each offset is at a space that follows anything but white space.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether cutting there leaves the tokens of a byte-level tokenizer as they are.
 
-    White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+    That is so where ASCII white space begins, after a lone line break, and between an ASCII letter and a
+    comma or full stop. White space beyond ASCII, which starts with the byte C2, E1, E2 or E3, is avoided.
     """
-    before = np.pad(data, (3, 1))
-    return (before[3:] == 32) & (before[2:-1] > 32) & (before[1:-2] != 0xC2) & (before[:-3] - 0xE1 > 2)
+    padded = np.pad(data, (3, 1))
+    last, here = padded[2:-1], padded[3:]
+    after_ink = (last > 32) & (padded[1:-2] != 0xC2) & (padded[:-3] - 0xE1 > 2)
+    line_end = after_ink & (here == 10)
+    cuts = line_end | after_ink & (here == 32) | ((last | 32) - ord("a") < 26) & ((here == ord(",")) | (here == ord(".")))
+    cuts[1:] |= line_end[:-1] & (here[1:] > 32) & (here[1:] != 0xC2) & (here[1:] - 0xE1 > 2)
+    return cuts
 
 
 class TextEncoder:
     """Encodes Arrow strings, with exactly the ids that the tokenizer gives each whole text.
 
-    A byte-level tokenizer never lets a token span the space before a word. Texts are cut there, and each
-    distinct piece of a batch is encoded only once, which is several times faster. Other tokenizers get
-    whole texts.
+    A byte-level tokenizer never lets a token span the end of a word. Texts are cut there, and each distinct
+    piece is encoded only once, which is several times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,14 +64,15 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = self._byte_lengths(json.loads(definition))
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def _byte_lengths(self, settings: dict) -> np.ndarray | None:
         """How many bytes of text each token stands for, if the tokenizer is one that allows cutting."""
         splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
         byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
         marks_words = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
-        eats_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-        if not byte_level or model["type"] != "BPE" or settings["normalizer"] or marks_words or eats_spaces:
+        spans_cuts = any(set(token["content"]) & set(" \n,.") or token["lstrip"] or token["rstrip"] for token in added)
+        if not byte_level or model["type"] != "BPE" or settings["normalizer"] or marks_words or spans_cuts:
             return None
         sizes = {number: len(token) for token, number in model["vocab"].items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in added}
@@ -81,21 +89,30 @@ class TextEncoder:
     def _pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. Pieces that cannot affect each other go to the tokenizer as one string."""
         data, bounds = flat_bytes(pieces)
-        breaks = ~_word_starts(data)[bounds]
+        breaks = ~_safe_cuts(data)[bounds]
         breaks[::_PIECES_PER_STRING] = True
         ids = self._whole(cut_bytes(data, bounds[breaks], pa.string())).flatten()
         ends = self._token_bytes.take(ids.to_numpy()).cumsum()
         return pa.ListArray.from_arrays(np.searchsorted(ends, bounds, "right").astype(np.int32), ids)
 
+    def _recalled(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. Only those not seen before go to the tokenizer."""
+        known, ids = len(self._known), self._known_ids
+        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
+        if len(numbered.dictionary) > known:
+            ids = pa.concat_arrays([ids, self._pieces(numbered.dictionary[known:])])
+        kept = np.searchsorted(flat_bytes(numbered.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._known, self._known_ids = numbered.dictionary[:kept], ids[:kept]
+        return ids.take(numbered.indices[known:])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, which are not null, and the offsets at which each text's begin and end."""
         data, bounds = flat_bytes(texts)
         if self._token_bytes is None or not len(data):
             encoded = self._whole(texts)
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
-        is_cut = _word_starts(data)
+        is_cut = _safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = cut_bytes(data, cuts, pa.binary()).dictionary_encode()
-        encoded = self._pieces(pieces.dictionary).take(pieces.indices)
+        encoded = self._recalled(cut_bytes(data, cuts, pa.binary()))
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
