@@ -72,7 +72,7 @@ def test_weights_come_from_exact_document_frequencies_whatever_the_partitions(sp
     vectors = tf_idf(texts, 0.03)
     weighting = fit_weighting(small_frame(spark, zip(texts), "text string").repartition(5), 5, 0.03)
     for text, vector in zip(texts, vectors):
-        assert sorted(weighting.vector(text)[1]) == pytest.approx(sorted(vector.values()))
+        assert sorted(weighting.vector(text)[1] * (1 - math.log(0.03))) == pytest.approx(sorted(vector.values()))
         assert weighting.similarity(text, texts[0]) == pytest.approx(jaccard(vector, vectors[0]))
 
 

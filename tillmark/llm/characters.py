@@ -1,7 +1,8 @@
 """Texts as NumPy arrays, for the operators that do their arithmetic inside tasks."""
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ CAPITAL, LETTER, MARK, DIGIT, PUNCTUATION, SYMBOL, SPACE = range(7)
 _CATEGORIES = {"Lu": CAPITAL, "L": LETTER, "M": MARK, "N": DIGIT, "P": PUNCTUATION}
 # Unicode has no letters or digits beyond its first four planes.
 _LAST_CODE_POINT = 0x3FFFF
-_MULTIPLIER = 0x9E3779B97F4A7C15
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _kind(character: str) -> int:
@@ -39,34 +40,54 @@ def kinds(codes: np.ndarray) -> np.ndarray:
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of true values start and end."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    padded = np.zeros(len(mask) + 2, bool)
+    padded[1:-1] = mask
+    (edges,) = (padded[1:] != padded[:-1]).nonzero()
     return edges[::2], edges[1::2]
 
 
 def _scramble(hashes: np.ndarray) -> np.ndarray:
-    mixed = (hashes ^ (hashes >> 32)) * np.uint64(_MULTIPLIER)
+    mixed = (hashes ^ (hashes >> 32)) * _MULTIPLIER
     return mixed ^ (mixed >> 29)
 
 
+def _powers(count: int) -> np.ndarray:
+    """The first ``count`` powers of the multiplier and of its inverse, modulo 2 ** 64."""
+    bases = np.array([[_MULTIPLIER], [pow(int(_MULTIPLIER), -1, 2**64)]], np.uint64)
+    return bases.repeat(count, axis=1).cumprod(axis=1)
+
+
+_POWERS_FOR_MOST_TEXTS = _powers(1 << 14)
+
+
 def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of ``codes``, wherever it lies, from prefix sums of a polynomial."""
-    powers = np.full(len(codes) + 1, _MULTIPLIER, np.uint64).cumprod()
-    sums = np.zeros_like(powers)
-    np.cumsum(codes * powers[:-1], out=sums[1:])
-    aligned = (sums[ends] - sums[starts]) * powers[len(codes) - starts]
-    return _scramble(aligned * np.uint64(pow(_MULTIPLIER, -len(codes), 2**64)))
+    size = len(codes)
+    powers, inverses = _POWERS_FOR_MOST_TEXTS if size <= _POWERS_FOR_MOST_TEXTS.shape[1] else _powers(size)
+    sums = np.zeros(size + 1, np.uint64)
+    np.add.accumulate(codes * powers[:size], out=sums[1:])
+    return _scramble((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def row_hashes(rows: np.ndarray) -> np.ndarray:
-    """An order-sensitive 64-bit hash of each row of unsigned integers."""
-    return _scramble(rows @ np.full(rows.shape[1], _MULTIPLIER, np.uint64).cumprod())
+def combined_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """An order-sensitive 64-bit hash of each row of equally long ``columns`` of unsigned integers."""
+    return _scramble(reduce(lambda hashes, column: hashes * _MULTIPLIER + column, columns, np.uint64(0)))
 
 
 def shingle_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` words. Fewer words than that make one run, and none make none."""
     if not len(word_hashes):
         return word_hashes
-    return row_hashes(np.lib.stride_tricks.sliding_window_view(word_hashes, min(length, len(word_hashes))))
+    count = max(len(word_hashes) - length + 1, 1)
+    return combined_hashes(word_hashes[at : at + count] for at in range(min(length, len(word_hashes))))
+
+
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``values`` and how often each occurs. On short arrays this beats ``np.unique``."""
+    ordered, changes = np.sort(values), np.ones(len(values) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=changes[1:-1])
+    (bounds,) = changes.nonzero()
+    return ordered[bounds[:-1]], bounds[1:] - bounds[:-1]
 
 
 def decoded(text: pa.Scalar) -> str:

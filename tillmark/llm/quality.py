@@ -46,8 +46,8 @@ def _profile(text: str) -> TextProfile:
     kinds = characters.kinds(codes)
     starts, ends = characters.runs(kinds != characters.SPACE)
     words, lengths = characters.run_hashes(codes, starts, ends), ends - starts
-    uses = np.unique_counts(words).counts
-    trigrams = np.unique_counts(characters.shingle_hashes(words, 3)).counts
+    _, uses = characters.tally(words)
+    _, trigrams = characters.tally(characters.shingle_hashes(words, 3))
     lines = [line for line in map(str.strip, text.split("\n")) if line]
     per_character, per_word, per_line = (1 / max(len(parts), 1) for parts in (codes, words, lines))
     mean_length = lengths.sum() * per_word

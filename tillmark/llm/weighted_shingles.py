@@ -1,7 +1,7 @@
 """Texts as TF-IDF vectors of word shingles, and their improved consistent weighted samples (Ioffe, 2010)."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -13,34 +13,47 @@ from pyspark.sql import functions as F
 
 from tillmark.llm import characters
 
-_SHINGLES_PER_TALLY = 1 << 21
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_PER_LOT = 1 << 20
+_SHINGLES_AT_ONCE = 256
 _VARIATE_BITS = 13
+_SIEVE_BITS = 16
 
 
-def _term_counts(text: str, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted shingles of the lower-cased letter and digit runs of ``text``, and how often each occurs."""
+def _shingles(text: str, length: int) -> np.ndarray:
+    """The hashed shingles of the lower-cased letter and digit runs of ``text``."""
     codes = characters.code_points(text.lower())
     words = characters.run_hashes(codes, *characters.runs(characters.kinds(codes) <= characters.DIGIT))
-    return np.unique_counts(characters.shingle_hashes(words, length).view(np.int64))
+    return characters.shingle_hashes(words, length).view(np.int64)
+
+
+class ShingleList:
+    """Sorted ``shingles`` behind a sieve of their low bits, which spares most others the search."""
+
+    def __init__(self, shingles: np.ndarray):
+        self.shingles = shingles
+        self._sieve = np.bincount(shingles % (1 << _SIEVE_BITS), minlength=1 << _SIEVE_BITS) > 0
+
+    def find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the listed ones among ``shingles``, and their places in the list."""
+        (possible,) = self._sieve[shingles & len(self._sieve) - 1].nonzero()
+        places = self.shingles.searchsorted(shingles[possible], "right") - 1
+        listed = self.shingles[places] == shingles[possible]
+        return possible[listed], places[listed]
 
 
 class Weighting(NamedTuple):
-    """The sorted ``common`` shingles with their ``idf``, and the ``rare_idf`` of all others."""
+    """The ``common`` shingles and their ``idf``, scaled so that it is 1 for all others."""
 
     shingle_words: int
-    common: np.ndarray
+    common: ShingleList
     idf: np.ndarray
-    rare_idf: float
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The sorted shingles of ``text`` and their weights, ``(1 + ln tf) * idf``."""
-        shingles, counts = _term_counts(text, self.shingle_words)
-        idf = self.rare_idf
-        if len(self.common):
-            at = np.searchsorted(self.common, shingles) % len(self.common)
-            idf = np.where(self.common[at] == shingles, self.idf[at], idf)
-        return shingles, (1 + np.log(counts)) * idf
+        shingles, counts = characters.tally(_shingles(text, self.shingle_words))
+        weights, (own, listed) = 1 + np.log(counts), self.common.find(shingles)
+        weights[own] *= self.idf[listed]
+        return shingles, weights
 
     def similarity(self, first: str, second: str) -> float:
         """The exact weighted Jaccard similarity: the sum of the lesser weights over that of the greater."""
@@ -50,17 +63,34 @@ class Weighting(NamedTuple):
         return overlap and overlap / (left_weights.sum() + right_weights.sum() - overlap)
 
 
-def _tallies(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each bounded lot of texts: its shingles, the number of texts with each, and its number of texts."""
+def _lots(sets: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
     lot, size = [], 0
-    for text in (text for batch in batches for text in batch["text"]):
-        lot.append(_term_counts(characters.decoded(text), length)[0])
-        size += len(lot[-1])
-        if size >= _SHINGLES_PER_TALLY:
-            yield *np.unique_counts(np.concatenate(lot)), len(lot)
+    for shingles in sets:
+        lot.append(shingles)
+        size += 1 + len(shingles)
+        if size >= _SHINGLES_PER_LOT:
+            yield lot
             lot, size = [], 0
     if lot:
-        yield *np.unique_counts(np.concatenate(lot)), len(lot)
+        yield lot
+
+
+def _excesses(texts: DataFrame, shingles_of: Callable[[str], np.ndarray], allowance: float, least: float) -> pa.Table:
+    """Each ``shingle`` whose summed ``excess`` is over ``least``, in order.
+
+    In every lot of texts, its excess is the number of texts with it beyond the share ``allowance`` of them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wholes = (characters.decoded(text) for batch in batches for text in batch["text"])
+        for lot in _lots(characters.tally(shingles_of(text))[0] for text in wholes):
+            shingles, counts = characters.tally(np.concatenate(lot))
+            over = counts > allowance * len(lot)
+            yield pa.record_batch({"shingle": shingles[over], "excess": counts[over] - allowance * len(lot)})
+
+    parts = texts.select("text").mapInArrow(count, "shingle long, excess double")
+    sums = parts.groupBy("shingle").agg(F.sum("excess").alias("excess"))
+    return sums.where(F.col("excess") > least).toArrow().sort_by("shingle")
 
 
 def fit_weighting(texts: DataFrame, shingle_words: int, rare_share: float) -> Weighting:
@@ -74,21 +104,14 @@ def fit_weighting(texts: DataFrame, shingle_words: int, rare_share: float) -> We
     among at most ``2 / rare_share`` average texts' worth, whatever the corpus size. A second counts those.
     """
     total, half = texts.count(), rare_share / 2
+    frequent = _excesses(texts, lambda text: _shingles(text, shingle_words), half, half * total)
+    suspects = ShingleList(frequent["shingle"].to_numpy())
 
-    def summed(amounts, least: float) -> pa.Table:
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shingles, counts, size in _tallies(batches, shingle_words):
-                amount = amounts(shingles, counts, size).astype(float)
-                yield pa.record_batch({"shingle": shingles[amount > 0], "amount": amount[amount > 0]})
-
-        parts = texts.select("text").mapInArrow(tally, "shingle long, amount double")
-        sums = parts.groupBy("shingle").agg(F.sum("amount").alias("amount"))
-        return sums.where(F.col("amount") > least).toArrow().sort_by("shingle")
+    def suspected(text: str) -> np.ndarray:
+        return suspects.shingles[suspects.find(_shingles(text, shingle_words))[1]]
 
-    suspects = summed(lambda _, counts, size: counts - half * size, half * total)["shingle"].to_numpy()
-    common = summed(lambda shingles, counts, _: counts * np.isin(shingles, suspects, True), rare_share * total)
-    idf = 1 + np.log(total / common["amount"].to_numpy())
-    return Weighting(shingle_words, common["shingle"].to_numpy(), idf, 1 - math.log(rare_share))
+    shingles, counts = (column.to_numpy() for column in _excesses(texts, suspected, 0.0, rare_share * total).columns)
+    return Weighting(shingle_words, ShingleList(shingles), (1 + np.log(total / counts)) / (1 - math.log(rare_share)))
 
 
 @dataclass
@@ -101,34 +124,30 @@ class Sampler:
 
     @cached_property
     def _variates(self) -> list[np.ndarray]:
-        """Tables of ``r``, ``ln c`` and ``beta``. A shingle picks a row of each by different bits of its hash."""
+        """Tables of ``ln c``, ``r``, ``beta`` and ``r (1 - beta)``, in which a shingle's hash picks its rows."""
         random, shape = np.random.default_rng(self.seed), (1 << _VARIATE_BITS, self.bands * self.rows)
-        tables = random.gamma(2, size=shape), np.log(random.gamma(2, size=shape)), random.random(shape)
-        return [table.astype(np.float32) for table in tables]
+        c, r = random.standard_exponential((2, 2, *shape), np.float32).sum(axis=0)
+        beta = random.random(shape, np.float32)
+        return [np.log(c, dtype=float).astype(np.float32), r, beta, r * (1 - beta)]
+
+    def _log_a(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``ln a = ln c - r (t + 1 - beta)`` with ``t = floor(ln w / r + beta)``, which is 0 for a weight of 1."""
+        log_c, r, beta, unit_drop = self._variates
+        first, second = shingles & len(r) - 1, shingles >> _VARIATE_BITS & len(r) - 1
+        drop, (weighted,) = unit_drop.take(second, axis=0), (weights != 1).nonzero()
+        if len(weighted):
+            own_r, own_beta = r[second[weighted]], beta[second[weighted]]
+            steps = np.floor(np.log(weights[weighted]).astype(np.float32)[:, None] / own_r + own_beta)
+            drop[weighted] = own_r * (steps + 1 - own_beta)
+        return np.subtract(log_c.take(first, axis=0), drop, out=drop)
 
     def samples(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The least ``ln a`` of each sample. It depends only on the winning shingle and its step, so it names them."""
-        least = np.full(self.bands * self.rows, np.inf, np.float32)
-        log_weights = np.log(weights).astype(np.float32)[:, None]
-        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            part = slice(start, start + _SHINGLES_AT_ONCE)
-            r, log_c, beta = (
-                table.take(shingles[part] >> field * _VARIATE_BITS & len(table) - 1, axis=0)
-                for field, table in enumerate(self._variates)
-            )
-            # In place: t = floor(ln w / r + beta), then ln a = ln c - r (t - beta + 1).
-            step = log_weights[part] / r
-            step += beta
-            np.floor(step, out=step)
-            step -= beta
-            step += 1
-            step *= r
-            log_c -= step
-            np.minimum(least, log_c.min(axis=0), out=least)
-        return least.view(np.uint32)
+        """The least ``ln a`` of each sample. It depends only on the winning shingle and its ``t``, so it names them."""
+        parts = (slice(at, at + _SHINGLES_AT_ONCE) for at in range(0, len(shingles), _SHINGLES_AT_ONCE))
+        return np.minimum.reduce([self._log_a(shingles[part], weights[part]).min(axis=0) for part in parts]).view(np.uint32)
 
     def buckets(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One bucket key per band; none for a vector without shingles."""
         if not len(shingles):
             return shingles
-        return characters.row_hashes(self.samples(shingles, weights).reshape(self.bands, self.rows)).view(np.int64)
+        return characters.combined_hashes(self.samples(shingles, weights).reshape(self.rows, self.bands)).view(np.int64)
