@@ -1,10 +1,13 @@
 """Merging deliveries into saved tables, with replays and stops in the middle."""
 
+import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tests.comparing import assert_rows
 from tests.samples import SMALL_SHOP, clean_frame, line, lines_frame, odd_lines
@@ -13,8 +16,8 @@ from tillmark.errors import OccupiedOutputError
 from tillmark.operators.features import customer_features
 from tillmark.plans.deliveries import HISTORY, CustomerBook, Ledger
 from tillmark.runtime import small_frame
-from tillmark.schemas import FEED, LINES
-from tillmark.sources.incremental import GrowingTable, SnapshotTable
+from tillmark.schemas import FEED, LINES, declare
+from tillmark.sources.incremental import DistinctTable, GrowingTable, KeyedTable, SnapshotTable, by_day
 from tillmark.sources.tables import TableFolder
 
 DELIVERY = [
@@ -31,12 +34,12 @@ CHANGES = [(1, "updated"), (2, "unchanged"), (3, "updated"), (4, "unchanged"), (
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["shuffled", "broadcast"])
 def test_only_rows_not_yet_held_are_inserted(spark, tmp_path, broadcast_limit):
-    table = GrowingTable(spark, str(tmp_path), LINES, "invoice_date", broadcast_limit=broadcast_limit)
+    table = DistinctTable(spark, str(tmp_path), LINES, by_day("invoice_date"), broadcast_limit=broadcast_limit)
     lines = odd_lines(9, 120)
     batches = {"007": lines[:120], "idle": [], "2024-03": lines[60:], "again": lines}
     first_seen = {row: name for name in reversed(batches) for row in batches[name]}
     for name, rows in batches.items():
-        inserted = table.insert_new(name, lines_frame(spark, rows))
+        inserted = table.append(name, lines_frame(spark, rows))
         assert_rows(inserted, [row for row in first_seen if first_seen[row] == name])
     assert table.batches() == list(batches)
     assert_rows(table.read(), [(*row, name) for row, name in first_seen.items()])
@@ -63,13 +66,63 @@ def test_a_month_that_has_grown_is_merged_again(spark, tmp_path):
     assert_rows(ledger.read(), clean_frame(spark, SMALL_SHOP).withColumn("loaded_in", F.lit("2024-03")))
 
 
+def test_different_deliveries_of_one_size_and_month_both_land(spark, tmp_path):
+    ledger, first, second = Ledger(spark, str(tmp_path)), SMALL_SHOP[2:5], SMALL_SHOP[5:8]
+    for lines in (first, second, first[::-1]):
+        ledger.merge_by_month(small_frame(spark, [(0, datetime(2024, 3, 9), *row) for row in lines], FEED))
+    assert ledger.table.size() == 2
+    assert_rows(ledger.read().drop("loaded_in"), clean_frame(spark, first + second))
+
+
+def test_rows_that_differ_only_in_where_their_null_is_are_both_kept(spark, tmp_path):
+    table = DistinctTable(spark, str(tmp_path), LINES)
+    for batch, (code, description) in {"one": ("A", None), "two": (None, "A")}.items():
+        assert table.append(batch, lines_frame(spark, [line("1", 1, None, code=code, description=description)])).count() == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["large batch", "small batch"])
+def test_a_merge_reads_only_digests_of_the_days_it_touches(spark, tmp_path, broadcast_limit):
+    table = DistinctTable(spark, str(tmp_path), LINES, by_day("invoice_date"), broadcast_limit)
+    table.append(HISTORY, lines_frame(spark, SMALL_SHOP))
+    decades = [line("1", 1, datetime(1950 + month // 12, 1 + month % 12, 1)) for month in range(240)]
+    with mock.patch.object(DistinctTable, "_commit", side_effect=Stopped) as commit, pytest.raises(Stopped):
+        table.append("late", lines_frame(spark, decades))
+    plan = commit.call_args.args[-1]._jdf.queryExecution().executedPlan().toString()
+    (scan,) = re.findall("FileScan parquet.*", plan)
+    assert "PushedFilters: [In(_cluster" in scan
+    assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == {"_cluster", "_digest_0", "_digest_1"}
+
+
+def test_many_batches_are_read_from_few_folders(spark, tmp_path):
+    schema = declare(key=LongType(), value=LongType())
+    growing, keyed = GrowingTable(spark, f"{tmp_path}/a", schema), KeyedTable(spark, f"{tmp_path}/b", schema, key="key")
+    for table in (growing, keyed):
+        for number in range(18):
+            table.append(f"b{number}", small_frame(spark, [(number % 5, number)], schema))
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 18 - len(table.superseded()) == 4
+    assert_rows(growing.read(), [(number % 5, number, f"b{number}") for number in range(18)])
+    assert_rows(growing.append("b3", small_frame(spark, [], schema)), [(3, 3)])
+    assert_rows(keyed.read(), [(number % 5, number, f"b{number}") for number in range(13, 18)])
+
+
+def test_a_delivery_neither_reads_nor_rewrites_the_features_of_other_customers(spark, tmp_path):
+    book, saved = CustomerBook(spark, str(tmp_path)), tmp_path / "customer_features"
+    book.apply(HISTORY, lines_frame(spark, SMALL_SHOP))
+    for part in saved.glob("batch-*/part-*"):
+        # Damaged on purpose, so that any read of it fails.
+        part.write_bytes(b"unreadable")
+    book.apply("may", lines_frame(spark, DELIVERY))
+    written = spark.read.parquet(str(saved / "batch-0000000001")).select("customer_id", "change_type")
+    assert_rows(written, [change for change in CHANGES if change[1] != "unchanged"])
+
+
 def test_batches_are_never_mixed_into_a_plain_table(spark, small_shop, tmp_path):
     TableFolder(spark, str(tmp_path)).write("clean_transactions", small_shop)
     with pytest.raises(OccupiedOutputError):
         Ledger(spark, str(tmp_path)).merge("may", lines_frame(spark, DELIVERY))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["everyone", "changed only"])
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["shuffled", "broadcast"])
 def test_late_lines_rebuild_their_customers_and_move_everyones_recency(spark, tmp_path, broadcast_limit):
     book = CustomerBook(spark, str(tmp_path), broadcast_limit)
     book.apply(HISTORY, lines_frame(spark, SMALL_SHOP))
@@ -102,7 +155,7 @@ def test_a_failed_write_leaves_the_earlier_snapshot(spark, tmp_path):
     assert_rows(table.read(), SMALL_SHOP)
 
     assert table.update("two", lambda rows: rows.where("customer_id = 5")).count() == 1
-    assert table.superseded() == [f"{tmp_path}/loaded_in=one"]
+    assert table.superseded() == [f"{tmp_path}/batch-0000000000"]
 
 
 @pytest.mark.parametrize("name", ["", "../elsewhere", "a/b", "*"])

@@ -1,16 +1,15 @@
 """Merging new deliveries of lines into saved tables, in batch jobs and in streams alike."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from tillmark.functions.times import month_of
 from tillmark.operators import cleaning, features
-from tillmark.runtime import BROADCAST_KEY_LIMIT
-from tillmark.schemas import CUSTOMER_FEATURES, REVENUE_TOTAL, TRANSACTIONS, declare
-from tillmark.sources.incremental import BATCH_COLUMN, GrowingTable, SnapshotTable
+from tillmark.operators.joins import join_lookup
+from tillmark.runtime import BROADCAST_KEY_LIMIT, materialize
+from tillmark.schemas import CUSTOMER_FEATURES, LINE_COLUMNS, REVENUE_TOTAL, TRANSACTIONS, declare
+from tillmark.sources.incremental import BATCH_COLUMN, DistinctTable, GrowingTable, KeyedTable, by_bucket, by_day
 
 # The batch that holds the lines a table starts from.
 HISTORY = "history"
@@ -22,7 +21,11 @@ _CONDENSED_LINES = declare(
     quantity=LongType(),
     revenue=REVENUE_TOTAL,
 )
-_CHANGED_FEATURES = declare(CUSTOMER_FEATURES, change_type=StringType())
+_SNAPSHOTS = declare(batch_number=LongType(), snapshot=TimestampNTZType())
+_SAVED_FEATURES = declare(
+    StructType([field for field in CUSTOMER_FEATURES if field.name not in ("recency", "customer_lifetime_days")]),
+    change_type=StringType(),
+)
 
 
 class Ledger:
@@ -33,9 +36,7 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = GrowingTable(
-            spark, f"{folder}/clean_transactions", TRANSACTIONS, dated_by="invoice_date", derived=["revenue"]
-        )
+        self.table = DistinctTable(spark, f"{folder}/clean_transactions", TRANSACTIONS, by_day("invoice_date"))
 
     def read(self) -> DataFrame:
         """All lines, each with the batch that it was ``loaded_in``, without its revision."""
@@ -44,34 +45,42 @@ class Ledger:
     def merge(self, batch: str, raw: DataFrame) -> DataFrame:
         """Insert the clean lines of a delivery that are not present yet, and return those."""
         sales = cleaning.with_revenue(cleaning.keep_sales(cleaning.normalize_columns(raw)))
-        return self.table.insert_new(batch, sales)
+        return self.table.append(batch, sales)
 
     def merge_by_month(self, feed: DataFrame) -> None:
         """Merge a feed as one batch per month of ``received_at``, oldest first.
 
-        A month's size is its revision, so a rerun skips all months but those that have grown.
+        A month's revision is a digest of its lines, whatever their order, so a rerun skips exactly the
+        months that it has seen with the same lines.
         """
         received = month_of("received_at")
-        for month, size in sorted(feed.groupBy(received).count().collect()):
-            self.merge(f"{month.isoformat()[:7]}.{size}", feed.where(received == month))
+        digest = F.sum(F.xxhash64(*LINE_COLUMNS, *map(F.isnull, LINE_COLUMNS)).cast("decimal(28)"))
+        for month, size, content in sorted(feed.groupBy(received).agg(F.count("*"), digest).collect()):
+            self.merge(f"{month.isoformat()[:7]}.{size}.{content}", feed.where(received == month))
 
 
 class CustomerBook:
-    """Customer features that follow a :class:`Ledger`, recomputed only for customers with new lines.
+    """Customer features that follow a :class:`Ledger`. A delivery writes only the customers that it changes.
 
-    A late line can move an order or split a gap, so a changed customer is rebuilt from all their
-    lines. A condensed copy of the ledger, far smaller than it, is kept for that.
+    A late line can move an order or split a gap, so a changed customer is rebuilt from all their lines. A
+    condensed copy of the ledger, far smaller than it and clustered by customer, is kept for that. Recency,
+    which moves for everyone, is worked out on reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str, broadcast_limit: int = BROADCAST_KEY_LIMIT):
         self.ledger = Ledger(spark, folder)
-        self.table = SnapshotTable(spark, f"{folder}/customer_features", _CHANGED_FEATURES)
-        self._condensed = GrowingTable(spark, f"{folder}/condensed_lines", _CONDENSED_LINES)
+        self.table = KeyedTable(spark, f"{folder}/customer_features", _SAVED_FEATURES, key="customer_id")
+        self._condensed = GrowingTable(spark, f"{folder}/condensed_lines", _CONDENSED_LINES, by_bucket("customer_id"))
+        self._snapshots = GrowingTable(spark, f"{folder}/snapshots", _SNAPSHOTS)
         self._broadcast_limit = broadcast_limit
 
     def read(self) -> DataFrame:
         """The current features, with the ``change_type`` that the latest delivery caused."""
-        return self.table.read()
+        applied = self.table.size()
+        snapshot = self._snapshots.read().where(F.col("batch_number") < applied).agg(F.max("snapshot")).scalar()
+        in_latest = F.col(BATCH_COLUMN).isin(self.table.batches(max(applied - 1, 0)))
+        change_type = F.when(in_latest, F.col("change_type")).otherwise("unchanged").alias("change_type")
+        return features.recency_lifetime(self.table.read(), snapshot).select(*CUSTOMER_FEATURES.names, change_type)
 
     def apply(self, batch: str, raw: DataFrame) -> DataFrame:
         """Merge a delivery into the ledger and return the updated features."""
@@ -80,32 +89,21 @@ class CustomerBook:
 
     def catch_up(self) -> DataFrame:
         """Work in every batch of the ledger that the features lack, such as one cut short by a stop."""
-        applied = set(self.table.batches())
-        for pending in self.ledger.table.batches():
-            if pending not in applied:
-                lines = features.condense_lines(self.ledger.table.read_batch(pending))
-                self.table.update(pending, partial(self._upsert, self._condensed.append(pending, lines)))
+        applied = self.table.size()
+        for number, batch in enumerate(self.ledger.table.batches(applied), applied):
+            lines = self._condensed.append(batch, features.condense_lines(self.ledger.table.read_batch(batch)))
+            self._snapshots.append(batch, features.snapshot_time(lines).withColumn("batch_number", F.lit(number)))
+            self.table.append(batch, self._rebuilt(batch, lines) if number else _rollup(lines, "inserted"))
         return self.read()
 
-    def _upsert(self, new_lines: DataFrame, before: DataFrame) -> DataFrame:
-        lines = self._condensed.read()
-        snapshot = features.snapshot_time(lines).scalar()
-        # A delivery too large to broadcast rebuilds everyone: a shuffled join on the customer would
-        # cost as much, and would put a wholesaler's orders in one task.
-        if self.table.batches() and new_lines.count() <= self._broadcast_limit:
-            lines = lines.join(F.broadcast(new_lines.select("customer_id")), "customer_id", "left_semi")
-        rebuilt = features.customer_rollup(features.order_rollup(lines))
-
-        row = F.struct(*rebuilt.drop("customer_id").columns)
-        change_type = (
-            F.when(F.col("old").isNull(), "inserted")
-            .when(F.col("new.monetary") != F.col("old.monetary"), "updated")
-            .otherwise("unchanged")
-        )
-        merged = (
-            before.select("customer_id", row.alias("old"))
-            .join(rebuilt.select("customer_id", row.alias("new")), "customer_id", "full")
-            .select("customer_id", F.coalesce("new", "old").alias("row"), change_type.alias("change_type"))
-            .select("customer_id", "row.*", "change_type")
-        )
-        return features.recency_lifetime(merged, snapshot)
+    def _rebuilt(self, batch: str, new_lines: DataFrame) -> DataFrame:
+        """The features of the customers to whose orders the batch adds."""
+        changed = materialize(new_lines.dropna(subset="invoice_no").select("customer_id").distinct())
+        lines = join_lookup(self._condensed.read_near(changed), changed, "customer_id", "invoice_no", self._broadcast_limit)
+        known = lines.where(F.col(BATCH_COLUMN) != batch).dropna().select("customer_id", F.lit("updated").alias("known"))
+        rebuilt = _rollup(lines, "inserted").join(known.distinct(), "customer_id", "left")
+        return rebuilt.withColumn("change_type", F.coalesce("known", "change_type"))
+
+
+def _rollup(lines: DataFrame, change_type: str) -> DataFrame:
+    return features.customer_rollup(features.order_rollup(lines)).withColumn("change_type", F.lit(change_type))

@@ -6,13 +6,11 @@ Run one again with the same ``output`` and it picks up only the files that have
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models.churn import ChurnModel, fit_logistic
-from tillmark.operators import churn, features
+from tillmark.operators import features
 from tillmark.plans.analysis import MODEL_FOLDER
-from tillmark.plans.deliveries import HISTORY, CustomerBook
 from tillmark.queries import inputs
 from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import output_tables, published, table_path
-from tillmark.runtime import materialize, run_concurrently
 from tillmark.streaming.customers import LiveChurnScores, LiveCustomerFeatures
 from tillmark.streaming.job import StreamingJob
 from tillmark.streaming.silences import LiveVipSilences
@@ -99,12 +97,7 @@ STREAM_VIP_SILENCES_SQL = sql.statement(
 def stream_churn_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the ledger's customers and a logistic model, then keep their risk current from the feed."""
     tables = output_tables(spark, output)
-    book, model_path = CustomerBook(spark, tables.root), tables.path(MODEL_FOLDER)
-    history = book.ledger.merge(HISTORY, inputs.raw_lines(spark, data_dir))
-
-    def fit_once() -> None:
-        if not ChurnModel.is_saved(spark, model_path):
-            fit_logistic(materialize(churn.churn_dataset(history))).save(spark, model_path)
-
-    run_concurrently(spark, {"features": book.catch_up, "model": fit_once})
-    return _follow_feed(LiveChurnScores(spark, tables.root, model_path), data_dir)
+    model_path = tables.path(MODEL_FOLDER)
+    if not ChurnModel.is_saved(spark, model_path):
+        fit_logistic(inputs.churn_data(spark, data_dir)).save(spark, model_path)
+    return _follow_feed(LiveChurnScores(spark, tables.root, model_path, inputs.raw_lines(spark, data_dir)), data_dir)

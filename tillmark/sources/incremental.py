@@ -1,19 +1,21 @@
 """Parquet tables that change batch by batch and survive a stop at any moment.
 
-Each batch is written to a folder of its own and then marked as committed. Readers see committed
-batches only, so a half-written one is invisible and is simply written again, while applying a
-committed one a second time does nothing. A table takes one writer at a time.
+Batches are numbered from 0. Each is written to a folder of its own and then marked as committed. Readers
+see committed batches only, so a half-written one is invisible and is simply written again, while applying
+a committed one a second time does nothing. Marks and folders are found by name and never listed, so the
+age of a table does not slow it down. A table takes one writer at a time.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from tillmark.functions.times import day_of, month_of
+from tillmark.functions.times import day_of
 from tillmark.runtime import BROADCAST_KEY_LIMIT, distinct_rows, small_frame
 from tillmark.schemas import declare
 from tillmark.sources import storage
@@ -21,129 +23,189 @@ from tillmark.sources import storage
 BATCH_COLUMN = "loaded_in"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
-# Files carry their date in this extra column, because Parquet cannot skip on zone-less times.
-_DAY_COLUMN = "_day"
-# A batch that touches more months than this is simply compared with the whole table.
-_MAX_DATE_SPANS = 60
+# Every eighth batch takes in the folders of the seven before it, every 64th those of 63, and so on.
+_MERGED_FOLDERS = 8
+_KEY_BUCKETS = 4096
+_BOOKKEEPING = declare(**{BATCH_COLUMN: StringType()}, _number=IntegerType(), _cluster=IntegerType())
+_DIGEST = declare(_digest_0=LongType(), _digest_1=LongType())
 
 
-@dataclass(frozen=True)
+def by_day(time: str) -> Column:
+    """Clusters the rows of each calendar date."""
+    return F.unix_date(day_of(time))
+
+
+def by_bucket(key: str) -> Column:
+    """Clusters the rows of each value of ``key``, in one of a fixed number of buckets."""
+    return F.pmod(F.hash(key), F.lit(_KEY_BUCKETS))
+
+
+@dataclass(frozen=True, eq=False)
 class _BatchFolders:
     spark: SparkSession
     root: str
     schema: StructType
 
-    def batches(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return [name.partition("-")[2] for name in storage.list_names(self.spark, f"{self.root}/_commits")]
+    def size(self) -> int:
+        """The number of committed batches."""
+        beyond = 1
+        while self._name(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda number: not self._name(number))
 
-    def _folder(self, batch: str) -> str:
+    def batches(self, start: int = 0) -> list[str]:
+        """The names of the committed batches from number ``start`` on."""
+        return [self._name(number) for number in range(start, self.size())]
+
+    def _name(self, number: int) -> str | None:
+        return storage.read_text(self.spark, f"{self.root}/_commits/{number:010d}")
+
+    def _number(self, batch: str) -> int | None:
+        """The number of ``batch`` if it is committed."""
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-' only: {batch!r}")
-        return f"{self.root}/{BATCH_COLUMN}={batch}"
+        claimed = storage.read_text(self.spark, f"{self.root}/_numbers/{batch}")
+        return int(claimed) if claimed and self._name(int(claimed)) == batch else None
+
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/batch-{number:010d}"
 
-    def _commit(self, batch: str, sequence: int, rows: DataFrame) -> None:
-        storage.require_only(self.spark, self.root, f"{{_commits,{BATCH_COLUMN}=*}}")
-        rows.write.mode("overwrite").parquet(self._folder(batch))
-        storage.write_text(self.spark, f"{self.root}/_commits/{sequence:010d}-{batch}", "")
+    def _commit(self, batch: str, number: int, rows: DataFrame) -> None:
+        if not number:
+            storage.require_only(self.spark, self.root, "{_commits,_numbers,batch-*}")
+        rows.write.mode("overwrite").parquet(self._folder(number))
+        storage.write_text(self.spark, f"{self.root}/_numbers/{batch}", str(number))
+        storage.write_text(self.spark, f"{self.root}/_commits/{number:010d}", batch)
 
-    def _scan(self, batches: Sequence[str], schema: StructType) -> DataFrame:
-        if not batches:
+    def _scan(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
+        if not numbers:
             return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*map(self._folder, batches)).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, numbers))
 
+    def _current(self) -> list[int]:
+        """The folders that hold the table, latest first."""
+        return list(range(self.size())[-1:])
+
+    def superseded(self) -> list[str]:
+        """The folders that no job reads again, and that may be archived while none is running."""
+        return [self._folder(number) for number in sorted(set(range(self.size())) - set(self._current()))]
 
-@dataclass(frozen=True)
-class GrowingTable(_BatchFolders):
-    """A table that only gains rows.
 
-    Each file is sorted by the column ``dated_by``, if given. That lets scans skip other dates much as
-    date folders would, but needs no shuffle and makes neither small files nor a hot month.
+@dataclass(frozen=True, eq=False)
+class SnapshotTable(_BatchFolders):
+    """A table that each batch replaces; the earlier state stays readable until the new one is whole."""
 
-    Rows are the same if they agree in all but the ``derived`` columns, nulls counting as equal.
+    def read(self) -> DataFrame:
+        """The state after the latest committed batch; no rows before the first."""
+        return self._scan(self._current(), self.schema)
+
+    def update(self, batch: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the state by ``change(state)`` unless the batch is committed; return the state."""
+        if self._number(batch) is None:
+            self._commit(batch, self.size(), change(self.read()).to(self.schema))
+        return self.read()
+
+
+def _batches_in(folder: int) -> int:
+    """How many batches, ending with its own, a folder holds. The first, usually a large history, stays apart."""
+    return _MERGED_FOLDERS * _batches_in(folder // _MERGED_FOLDERS) if folder and not folder % _MERGED_FOLDERS else 1
+
+
+@dataclass(frozen=True, eq=False)
+class GrowingTable(_BatchFolders):
+    """A table that only gains rows. Even after a million batches, a read opens fewer than fifty folders.
+
+    Each file is sorted by ``cluster``, such as :func:`by_day`. That lets scans skip other clusters much as
+    folders would, but needs no shuffle and makes neither small files nor a hot month.
     """
 
-    dated_by: str | None = None
-    derived: Sequence[str] = ()
-    broadcast_limit: int = BROADCAST_KEY_LIMIT
+    cluster: Column | None = None
 
     def read(self) -> DataFrame:
         """All committed rows, each with the batch that it was ``loaded_in``."""
-        return self._scan(self.batches(), declare(self.schema, **{BATCH_COLUMN: StringType()}))
+        return self._visible(self._stored(self._current()))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`read`, but only the clusters in which ``rows`` fall."""
+        return self._visible(self._stored(self._current()).where(self._extent(rows)[1]))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one committed batch added."""
-        return self._scan([batch], self.schema)
+        number = self._number(batch)
+        holder = min(folder for folder in self._current() if folder >= number)
+        return self._stored([holder]).where(F.col("_number") == number).select(self.schema.names)
 
     def append(self, batch: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` unless the batch is already committed, and return the batch as saved."""
-        committed = self.batches()
-        if batch not in committed:
-            rows = rows.to(self.schema)
-            if self.dated_by:
-                rows = rows.withColumn(_DAY_COLUMN, day_of(self.dated_by)).sortWithinPartitions(_DAY_COLUMN)
-            self._commit(batch, len(committed), rows)
+        if self._number(batch) is None:
+            number = self.size()
+            marks = {BATCH_COLUMN: F.lit(batch), "_number": F.lit(number), "_cluster": self._cluster()}
+            stored = self._admitted(rows.to(self.schema)).withColumns(marks)
+            if merged := [folder for folder in self._current() if folder > number - _batches_in(number)]:
+                stored = self._compacted(stored.unionByName(self._stored(merged)))
+            self._commit(batch, number, stored.sortWithinPartitions("_cluster"))
         return self.read_batch(batch)
 
-    def insert_new(self, batch: str, rows: DataFrame) -> DataFrame:
-        """Add those distinct ``rows`` that the table does not hold yet, and return them as saved."""
-        committed = self.batches()
-        if batch in committed:
-            return self.read_batch(batch)
-        rows = rows.to(self.schema)
-        return self.append(batch, self._not_held(rows, committed) if committed else distinct_rows(rows))
-
-    def _not_held(self, rows: DataFrame, committed: Sequence[str]) -> DataFrame:
-        """The distinct ``rows`` that no committed batch has.
-
-        If the rows are few enough, their hashes filter the table during its scan, so that the table
-        itself is not shuffled.
-        """
-        size, same_dates = self._extent(rows)
-        held = self._scan(committed, declare(self.schema, **{_DAY_COLUMN: DateType()})).where(same_dates)
-        key = [name for name in self.schema.names if name not in self.derived]
-        identity, fingerprint = F.struct(*key), F.xxhash64(*key)
-        if size <= self.broadcast_limit:
-            arriving = F.broadcast(rows.select(fingerprint.alias("_fingerprint")))
-            held = held.join(arriving, fingerprint == F.col("_fingerprint"), "left_semi")
-        known = held.select(identity.alias("_held"))
-        return distinct_rows(rows).join(known, identity == F.col("_held"), "left_anti")
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compacted(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _stored(self, folders: Sequence[int]) -> DataFrame:
+        return self._scan(folders, declare(self.schema, _BOOKKEEPING))
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return self._compacted(stored).select(*self.schema.names, BATCH_COLUMN)
+
+    def _current(self) -> list[int]:
+        folders, folder = [], self.size() - 1
+        while folder >= 0:
+            folders.append(folder)
+            folder -= _batches_in(folder)
+        return folders
+
+    def _cluster(self) -> Column:
+        return F.coalesce(F.lit(self.cluster), F.lit(0))
 
     def _extent(self, rows: DataFrame) -> tuple[int, str]:
-        """The number of ``rows``, and a filter that Parquet can apply to skip the dates they lack."""
-        if not self.dated_by:
-            return rows.count(), "true"
-        day = F.unix_date(day_of(self.dated_by))
-        months = rows.groupBy(F.unix_date(month_of(self.dated_by))).agg(F.count("*"), F.min(day), F.max(day))
-        found = months.collect()
-        size = sum(count for _, count, _, _ in found)
-        if len(found) > _MAX_DATE_SPANS:
-            return size, "true"
-        spans = [
-            f"{_DAY_COLUMN} IS NULL"
-            if month is None
-            else f"{_DAY_COLUMN} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-            for month, _, first, last in found
-        ]
-        return size, " OR ".join(spans) or "false"
-
-
-@dataclass(frozen=True)
-class SnapshotTable(_BatchFolders):
-    """A table that each batch replaces; the earlier state stays readable until the new one is whole."""
+        """The number of ``rows``, and a filter that Parquet can apply to skip the clusters they lack."""
+        sizes = dict(rows.groupBy(self._cluster()).count().collect())
+        return sum(sizes.values()), f"_cluster IN ({', '.join(map(str, sizes))})" if sizes else "false"
 
-    def read(self) -> DataFrame:
-        """The state after the latest committed batch; no rows before the first."""
-        return self._scan(self.batches()[-1:], self.schema)
 
-    def update(self, batch: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the state by ``change(state)`` unless the batch is committed; return the state."""
-        committed = self.batches()
-        if batch not in committed:
-            self._commit(batch, len(committed), change(self.read()).to(self.schema))
-        return self.read()
+@dataclass(frozen=True, eq=False)
+class DistinctTable(GrowingTable):
+    """A growing table that takes in each row only once, nulls counting as equal.
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier states. No job reads them again, so they may be archived."""
-        return [self._folder(batch) for batch in self.batches()[:-1]]
+    Rows are stored with a 128-bit digest. A batch is held against just the digests of its own clusters,
+    so the rows of earlier batches are never read or shuffled.
+    """
+
+    broadcast_limit: int = BROADCAST_KEY_LIMIT
+
+    def _stored(self, folders: Sequence[int]) -> DataFrame:
+        return self._scan(folders, declare(self.schema, _DIGEST, _BOOKKEEPING))
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        # Spark's hash skips nulls, so their places are hashed as well.
+        content = [*self.schema.names, *map(F.isnull, self.schema.names)]
+        digest = {name: F.xxhash64(F.lit(name), *content) for name in _DIGEST.names}
+        arriving = distinct_rows(rows).withColumns(digest)
+        if not (folders := self._current()):
+            return arriving
+        size, same_clusters = self._extent(rows)
+        held = self._stored(folders).where(same_clusters).select(*digest)
+        if size <= self.broadcast_limit:
+            held = held.join(F.broadcast(rows.withColumns(digest).select(*digest)), _DIGEST.names, "left_semi")
+        return arriving.join(held, _DIGEST.names, "left_anti")
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class KeyedTable(GrowingTable):
+    """A table with one row per ``key``. A batch writes only the rows that it changes, and the latest one counts."""
+
+    key: str
+
+    def _compacted(self, stored: DataFrame) -> DataFrame:
+        return stored.groupBy(self.key).agg(F.max_by(F.struct(*stored.columns), "_number").alias("row")).select("row.*")

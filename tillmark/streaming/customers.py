@@ -38,24 +38,24 @@ class LiveCustomerFeatures(StreamingJob):
 class LiveChurnScores(StreamingJob):
     """Keeps ``churn_scores`` with a saved model, which is never refitted.
 
-    Customers that ``output`` already holds are scored at once. Every batch rescores everyone, since
-    the recency of silent customers grows too.
+    The lines of ``history`` are saved at the first start, and their customers are scored at once. Every
+    batch rescores everyone, since the recency of silent customers grows too.
     """
 
-    def __init__(self, spark: SparkSession, output: str, model_path: str, high_risk: float = HIGH_RISK):
+    def __init__(
+        self, spark: SparkSession, output: str, model_path: str, history: DataFrame, high_risk: float = HIGH_RISK
+    ):
         super().__init__(spark, output)
         self._model = ChurnModel.load(spark, model_path)
         self._high_risk = high_risk
         self._book = CustomerBook(spark, self.output)
         self._scores = SnapshotTable(spark, f"{self.output}/churn_scores", _SCORES)
-        self._rescore(HISTORY, self._book.read())
+        self.apply(HISTORY, history)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self._rescore(batch, self._book.apply(batch, rows))
+        customers = self._book.apply(batch, rows)
+        flagged = F.col("churn_probability") > self._high_risk
+        self._scores.update(batch, lambda _: self._model.score(customers).withColumn("flagged", flagged))
 
     def read(self) -> DataFrame:
         return self._scores.read()
-
-    def _rescore(self, batch: str, customers: DataFrame) -> None:
-        flagged = F.col("churn_probability") > self._high_risk
-        self._scores.update(batch, lambda _: self._model.score(customers).withColumn("flagged", flagged))

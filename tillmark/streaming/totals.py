@@ -16,7 +16,7 @@ from tillmark.operators.rfm import NEW_SEGMENT
 from tillmark.operators.timeseries import daily_series
 from tillmark.plans.deliveries import HISTORY, Ledger
 from tillmark.schemas import REVENUE_TOTAL, declare
-from tillmark.sources.incremental import GrowingTable, SnapshotTable
+from tillmark.sources.incremental import DistinctTable, SnapshotTable, by_day
 from tillmark.streaming.job import StreamingJob
 
 _INVOICE_DAYS = declare(sales_date=DateType(), invoice_no=StringType())
@@ -47,13 +47,13 @@ class LiveDailyActivity(StreamingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._ledger = Ledger(spark, self.output)
-        self._counted = GrowingTable(spark, f"{self.output}/invoice_days", _INVOICE_DAYS, "sales_date")
+        self._counted = DistinctTable(spark, f"{self.output}/invoice_days", _INVOICE_DAYS, by_day("sales_date"))
         self._series = SnapshotTable(spark, f"{self.output}/daily_activity", _DAILY_ACTIVITY)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         lines = self._ledger.merge(batch, rows).withColumn("sales_date", day_of("invoice_date"))
         revenue = lines.select("sales_date", "revenue").dropna()
-        first_seen = self._counted.insert_new(batch, lines.select(_INVOICE_DAYS.names).dropna())
+        first_seen = self._counted.append(batch, lines.select(_INVOICE_DAYS.names).dropna())
         invoices = first_seen.select("sales_date", F.lit(1).alias("invoices"))
         self._series.update(
             batch, lambda before: daily_series(_add_together(["sales_date"], before, revenue, invoices))
@@ -73,7 +73,7 @@ class LiveSegmentRevenue(StreamingJob):
     def __init__(self, spark: SparkSession, output: str, segments: DataFrame):
         super().__init__(spark, output)
         self._ledger = Ledger(spark, self.output)
-        self._counted = GrowingTable(spark, f"{self.output}/customer_months", _CUSTOMER_MONTHS, "month_start")
+        self._counted = DistinctTable(spark, f"{self.output}/customer_months", _CUSTOMER_MONTHS, by_day("month_start"))
         self._totals = SnapshotTable(spark, f"{self.output}/segment_revenue", _SEGMENT_REVENUE)
         frozen = SnapshotTable(spark, f"{self.output}/segments", _SEGMENTS)
         self._segments = frozen.update(HISTORY, lambda _: segments)
@@ -86,7 +86,7 @@ class LiveSegmentRevenue(StreamingJob):
             .select(*keys, F.lit(1).alias("line_count"), "revenue")
             .dropna()
         )
-        first_seen = self._counted.insert_new(batch, lines).withColumn("customers", F.lit(1))
+        first_seen = self._counted.append(batch, lines).withColumn("customers", F.lit(1))
         # A wholesaler shrinks to one row per month before it meets the join.
         added = (
             _add_together(keys, lines, first_seen)
