@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
@@ -17,7 +18,7 @@ from tillmark.plans.ingest import ingest_csv
 from tillmark.queries import ledger
 from tillmark.runtime import small_frame
 from tillmark.schemas import CSV_FILES, EXPORT_HEADINGS, LINE_COLUMNS, LINES, TRANSACTIONS
-from tillmark.sources.csv_exports import decode_csv
+from tillmark.sources.csv_exports import decode_csv, read_csv_exports
 from tillmark.sources.tables import TableFolder, read_table
 
 HEADER = ",".join(EXPORT_HEADINGS)
@@ -110,6 +111,37 @@ def test_a_folder_is_ingested_with_a_quarantine(spark, tmp_path):
     assert_rows(rejected, [("week 1.csv", 18, "wrong_field_count", "too,short")])
 
 
+def test_nested_files_read_in_small_splits_equal_the_same_files_in_a_table(spark, data_root, tmp_path):
+    generated = pq.read_table(data_root / "sf0.01" / "invoice_csv_files.parquet").to_pylist()
+    breaks = ["\n", '\n\n"', '",\r\n,"', '12" by 3"\n""', "\r\n\r\n", 'a "long", long\nnote ' * 900]
+    lines = [*odd_lines(7, 80), *[line(text, 1, None, "1", 1, text, text, text) for text in breaks]]
+    inches = GOOD.replace("Mug", '12" plate')
+    files = {f"2023/{file['file_name']}": file["file_body"] for file in generated} | {
+        "branch=a/export.csv": "\N{BOM}" + export(lines, lineterminator="\r\n\r\n\n"),
+        "branch=b/export.csv": export(lines, lineterminator="\n", quoting=csv.QUOTE_ALL).removesuffix("\n"),
+        "1+1 100% é/inches.CSV": f"{HEADER}\n{inches}\n{GOOD}\n{inches},\n",
+    }
+    for name, body in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(body.encode())
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    for found, expected in zip(read_csv_exports(splitting, str(tmp_path)), decode(spark, files)):
+        assert_rows(found, expected)
+
+
+def test_a_failed_rewrite_leaves_the_earlier_table(spark, small_shop, tmp_path):
+    tables = TableFolder(spark, str(tmp_path))
+    saved = tables.write("clean_transactions", small_shop)
+    with pytest.raises(PySparkException):
+        tables.write("clean_transactions", small_shop.where("1 / (customer_id - 5) < 9"))
+    assert_rows(tables.read("clean_transactions"), small_shop)
+    assert [path.name for path in tmp_path.iterdir()] == ["clean_transactions"]
+
+    assert tables.write("clean_transactions", saved.where("customer_id = 5")).count() == 1
+    assert_rows(spark.read.parquet(*map(str, tmp_path.glob("_replaced/*"))), small_shop)
+
+
 def test_any_text_in_any_column_survives_being_saved_twice(spark, tmp_path):
     texts = [*filter(None, AWKWARD_TEXTS), None, "\r", "end\r", "nul\x00byte", "\N{BOM}mark", '"open', 'close"']
     lines = [line(text, 2**62 + 1, "2023-03-12 02:30:00.000001", "0.0001", 1, text, text, text) for text in texts]

@@ -115,6 +115,17 @@ def test_workbooks_are_picked_up_as_they_land_however_old(spark, tmp_path):
     assert_rows(job.rejected.read().select("file_name", "status"), [("broken.xlsx", "unreadable")])
 
 
+def test_streamed_workbooks_of_one_name_in_nested_folders_are_judged_separately(spark, tmp_path):
+    # The broken export is made up for the test.
+    bodies = {"2024/q1": workbook([HEADER, *SMALL_SHOP[:7]]), "branch=a": workbook([HEADER, *SMALL_SHOP[7:]]), "b c": b"?"}
+    for folder, body in bodies.items():
+        (tmp_path / "exports" / folder).mkdir(parents=True)
+        (tmp_path / "exports" / folder / "export.xlsx").write_bytes(body)
+    job = LiveWorkbooks(spark, str(tmp_path / "out"))
+    assert_rows(job.catch_up(workbook_stream(spark, str(tmp_path / "exports"))), clean_frame(spark, SMALL_SHOP))
+    assert_rows(job.rejected.read().select("file_name"), [("b c/export.xlsx",)])
+
+
 def test_a_table_of_workbooks_streams_to_the_batch_result(spark, data_root):
     folder = data_root / "sf0.01"
     lines = read_workbooks(spark, str(folder / "invoice_workbooks.parquet")).lines

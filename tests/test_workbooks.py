@@ -115,6 +115,18 @@ def test_a_folder_is_ingested_and_its_empty_files_are_reported(spark, tmp_path):
     assert read_workbooks(spark, str(folder / "first half.xlsx")).lines.count() == 9
 
 
+def test_files_of_one_name_in_nested_folders_are_judged_separately(spark, tmp_path):
+    whole = workbook([HEADER, GOOD])
+    # The cut-off and the empty export are made up for the test.
+    bodies = {"": whole, "2024/q1/": whole, "branch=a/": whole, "branch=b/": whole[:-99], "branch c/": b""}
+    for folder, body in bodies.items():
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "export.xlsx").write_bytes(body)
+    decoded = read_workbooks(spark, str(tmp_path))
+    assert_rows(decoded.lines, [(f"{folder}export.xlsx", 2, *GOOD) for folder in list(bodies)[:3]])
+    assert_rows(decoded.rejected.select("file_name"), [("branch=b/export.xlsx",), ("branch c/export.xlsx",)])
+
+
 def test_a_missing_folder_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="XLSX exports"):
         read_workbooks(spark, str(tmp_path / "nowhere"))

@@ -19,6 +19,10 @@ class MissingColumnsError(JobError, ValueError):
     """An input lacks columns that the job needs."""
 
 
+class MixedRunsError(JobError):
+    """Saved tables that must describe the same data come from different runs."""
+
+
 class UntrainableError(JobError, ValueError):
     """The training rows cannot support the model that was asked for."""
 

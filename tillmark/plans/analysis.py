@@ -123,7 +123,8 @@ def run_analysis(
             logger.info("Keeping %s from attempt %d", name, finished[name])
             continue
         logger.info("Writing %s", name)
-        progress.start(name)
+        if name == "feature_importance":
+            progress.withdraw(name)
         _write_stage(name, source, kind, tables, settings)
         progress.finish(name, attempt)
     return {name: finished.get(name, attempt) for name in wanted}

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.errors import MixedRunsError
+from tillmark.schemas import ANALYSIS_TABLES
 from tillmark.sources import storage
 from tillmark.sources.tables import TableFolder
 
@@ -18,6 +20,24 @@ def fingerprint(spark: SparkSession, source: str, settings: object = None) -> st
     return hashlib.sha256(repr((tuple(listing.first()), settings)).encode()).hexdigest()
 
 
+def _mark_path(tables: TableFolder, name: str) -> str:
+    return f"{tables.path(name)}/_completed.json"
+
+
+def _mark(tables: TableFolder, name: str) -> dict:
+    try:
+        return json.loads(storage.read_text(tables.spark, _mark_path(tables, name)) or "{}")
+    except json.JSONDecodeError:
+        return {}
+
+
+def require_one_run(analysis: TableFolder) -> TableFolder:
+    """``analysis``, unless a rerun on other input or settings has replaced only some of its tables."""
+    if len({_mark(analysis, name).get("fingerprint") for name in ANALYSIS_TABLES if analysis.has(name)}) > 1:
+        raise MixedRunsError(f"The tables in {analysis.root} come from different runs; resume the analysis first")
+    return analysis
+
+
 @dataclass(frozen=True)
 class Progress:
     """Completion marks for the tables of a run with the given ``fingerprint``.
@@ -28,23 +48,17 @@ class Progress:
     tables: TableFolder
     fingerprint: str
 
-    def _mark(self, name: str) -> str:
-        return f"{self.tables.path(name)}/_completed.json"
-
     def completed_in(self, name: str) -> int | None:
         """The attempt that finished the table from the same input and settings, if one did."""
-        try:
-            mark = json.loads(storage.read_text(self.tables.spark, self._mark(name)) or "{}")
-        except json.JSONDecodeError:
-            return None
+        mark = _mark(self.tables, name)
         return mark["attempt"] if mark.get("fingerprint") == self.fingerprint else None
 
-    def start(self, name: str) -> None:
-        """Withdraw an earlier mark before the first byte of the table changes."""
-        if storage.exists(self.tables.spark, self._mark(name)):
-            storage.write_text(self.tables.spark, self._mark(name), "{}")
+    def withdraw(self, name: str) -> None:
+        """Take back the mark of a table before another output that belongs with it changes."""
+        if _mark(self.tables, name):
+            storage.write_text(self.tables.spark, _mark_path(self.tables, name), "{}")
 
     def finish(self, name: str, attempt: int) -> None:
         """Mark the table as whole."""
         mark = json.dumps({"fingerprint": self.fingerprint, "attempt": attempt})
-        storage.write_text(self.tables.spark, self._mark(name), mark)
+        storage.write_text(self.tables.spark, _mark_path(self.tables, name), mark)

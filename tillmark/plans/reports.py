@@ -22,8 +22,10 @@ from tillmark.operators import (
     rfm,
     timeseries,
 )
+from tillmark.plans.progress import require_one_run
 from tillmark.runtime import materialize, run_concurrently, small_frame
 from tillmark.schemas import EXPORT_HEADINGS, LINES
+from tillmark.sources.storage import scratch_table
 from tillmark.sources.tables import TableFolder, read_table
 
 TRANSACTIONS_VIEW = "transactions"
@@ -98,11 +100,11 @@ def refresh_dashboard(analysis: TableFolder, output: TableFolder) -> DataFrame:
     """Write the table behind every dashboard panel from the saved analysis, fitting nothing.
 
     The churn tab is left out if there is no churn table. Returns each panel with its tab and its
-    rows, counted per cluster on the clusters tab.
+    rows, counted per cluster on the clusters tab. The cohort grid is also written in its wide form.
     """
     if not analysis.has("clean_transactions"):
         raise MissingInputError(f"No clean transactions in {analysis.root}; run the analysis first")
-    assignment = analysis.read("customer_clusters")
+    assignment = require_one_run(analysis).read("customer_clusters")
     tabs = {
         "overview": _applied_to(
             analysis.read("clean_transactions"),
@@ -129,7 +131,8 @@ def refresh_dashboard(analysis: TableFolder, output: TableFolder) -> DataFrame:
         if analysis.has("feature_importance"):
             tabs["churn"]["feature_importance"] = partial(analysis.read, "feature_importance")
 
-    delivered = _deliver(output, _merged(tabs))
+    heat_map = _applied_to(analysis.read("cohort_retention"), cohorts.wide_cohort_matrix)
+    delivered = _deliver(output, _merged(tabs) | heat_map)
     cluster_count = max(delivered["cluster_profile"][0], 1)
     rows = [
         (panel, tab, delivered[panel][0] // (cluster_count if tab == "clusters" else 1))
@@ -145,8 +148,7 @@ def explore_ledger(spark: SparkSession, source: str, output: str) -> DataFrame:
     Returns each written table with its section, row count and a control total of its revenue.
     """
     raw = read_table(spark, source, LINES)
-    transactions = cleaning.clean_transactions(raw).persist()
-    try:
+    with scratch_table(cleaning.clean_transactions(raw), "lines") as transactions:
         sections = {
             "quality": _applied_to(raw, quality.column_profile, quality.cleaning_audit),
             "revenue": _applied_to(
@@ -168,8 +170,6 @@ def explore_ledger(spark: SparkSession, source: str, output: str) -> DataFrame:
             ),
         }
         delivered = _deliver(TableFolder(spark, output), _merged(sections), totalled=("revenue",))
-    finally:
-        transactions.unpersist()
     rows = [(name, section, *delivered[name]) for section, names in sections.items() for name in names]
     schema = "report string, section string, result_rows long, control_total decimal(38,4)"
     return small_frame(spark, rows, schema)

@@ -1,23 +1,26 @@
 """CSV exports as typed invoice lines, with invalid records set aside.
 
 Exports also arrive as rows of a table, which Spark's CSV reader cannot split into records when a
-field holds a line break. Two regular expressions do that inside the JVM, for tables and folders alike.
+field holds a line break, and that reader does not keep the text of a faulty record. Regular expressions
+do both inside the JVM. Files in a folder are read once, as a stream of lines, so they can have any size.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tillmark.functions import parsing
 from tillmark.runtime import materialize, spread
 from tillmark.schemas import CSV_FILES, LINE_COLUMNS
-from tillmark.sources.exports import read_files
+from tillmark.sources import exports, storage
+from tillmark.sources.tables import read_table
 
 # Possessive quantifiers never backtrack, so matching is linear in the length of any text.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIFTH_DECIMAL = r"\.\d{4}0*[1-9]"
 
@@ -50,16 +53,48 @@ def _balanced_records(files: DataFrame) -> DataFrame:
     return ordinary.union(_records(files.where(size > fair_share)).repartition(cores, "record_no"))
 
 
+def _folder_records(spark: SparkSession, location: str) -> DataFrame:
+    """The same records as :func:`_records`, put together from the lines of the files at ``location``.
+
+    A line either leaves the state of being inside quotes as it is, flips it, or sets it whatever it was.
+    The state is therefore the parity of the opening lines since the last one that set it.
+    """
+    lines = spark.read.options(**exports.listing_options("csv")).text(location, lineSep="\n")
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+        F.col("value").rlike(_ENDS_IN_QUOTES).cast("int").alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).cast("int").alias("stays_open"),
+    )
+    in_file = Window.partitionBy("url").orderBy("block", "row")
+    above = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    last_set = F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("opened"))).over(above)
+    inside = (F.col("opened") - F.coalesce(last_set, F.lit(0))) % 2 == 1
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "row", "value")))["value"], "\n")
+    return (
+        lines.withColumn("opened", F.coalesce(F.sum("opens").over(above), F.lit(0)))
+        .withColumn("inside", inside)
+        .where(F.col("inside") | ~F.col("value").isin("", "\r"))
+        .withColumn("record_no", (F.count_if(~F.col("inside")).over(in_file) - 1).cast("int"))
+        .where(F.col("record_no") > 0)
+        .groupBy("url", "record_no")
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+        .repartition("url", "record_no")
+        .select(exports.file_name(spark, location, "url"), "record_no", "record")
+    )
+
+
 def _unquoted(field: Column) -> Column:
     """A field's value; empty, whether quoted or not, is null."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
 
 
-def decode_csv(files: DataFrame) -> DecodedCsv:
-    """Decode rows of ``file_name`` and ``file_body`` once. Each record is judged on its own."""
+def _decode_records(records: DataFrame) -> DecodedCsv:
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    records = _balanced_records(files).withColumn("fields", F.transform(fields, _unquoted))
+    records = records.withColumn("fields", F.transform(fields, _unquoted))
     text = {name: F.get("fields", index) for index, name in enumerate(LINE_COLUMNS)}
     price = text["unit_price"]
     typed = {
@@ -85,6 +120,14 @@ def decode_csv(files: DataFrame) -> DecodedCsv:
     )
 
 
+def decode_csv(files: DataFrame) -> DecodedCsv:
+    """Decode rows of ``file_name`` and ``file_body`` once. Each record is judged on its own."""
+    return _decode_records(_balanced_records(files))
+
+
 def read_csv_exports(spark: SparkSession, location: str) -> DecodedCsv:
     """Decode a folder of UTF-8 CSV files, a single one, or a table of them."""
-    return decode_csv(read_files(spark, location, "csv", CSV_FILES))
+    storage.require(spark, location, "the CSV exports")
+    if exports.is_table(location):
+        return decode_csv(read_table(spark, location, CSV_FILES))
+    return _decode_records(_folder_records(spark, location))

@@ -1,16 +1,13 @@
 """Exported files as rows of ``file_name`` and ``file_body``.
 
 A location whose name ends in ``.parquet`` is a table that already has those columns. Any other is a
-folder of the files themselves, or a single one.
+folder of the files themselves, at any depth, or a single one. A file's name is its path within the folder.
 """
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.runtime import small_frame
 from tillmark.sources import storage
 from tillmark.sources.tables import read_table
 
@@ -20,27 +17,31 @@ def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def name_pattern(extension: str) -> str:
-    """A glob for file names with this extension in either case."""
-    return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+def listing_options(extension: str) -> dict[str, str]:
+    """Reader options that find the files with this extension, in either case, in all subfolders."""
+    pattern = "*." + "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
+def file_name(spark: SparkSession, location: str, url: str = "_metadata.file_path") -> Column:
+    """The name of the file at ``url``, which was found at ``location``."""
+    folders = storage.depth(spark, location) - storage.is_file(spark, location)
+    inner = F.regexp_replace(url, rf"^[^:]+:(//[^/]*)?(/[^/]+){{{folders}}}/", "")
+    return F.url_decode(F.replace(inner, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def named_bodies(binary_files: DataFrame, schema: StructType) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as ``file_name`` and ``file_body``."""
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast(schema["file_body"].dataType).alias("file_body"),
-    )
+def named_bodies(binary_files: DataFrame, location: str) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source at ``location`` as ``file_name`` and ``file_body``."""
+    return binary_files.select(file_name(binary_files.sparkSession, location), F.col("content").alias("file_body"))
 
 
 def read_files(spark: SparkSession, location: str, extension: str, schema: StructType) -> DataFrame:
-    """One row per export at ``location``; stops with a clear error if there is no such place."""
+    """One row per binary export at ``location``; stops with a clear error if there is no such place."""
     storage.require(spark, location, f"the {extension.upper()} exports")
     if is_table(location):
         return read_table(spark, location, schema)
-    listed = spark.read.format("binaryFile").load(location, pathGlobFilter=name_pattern(extension))
-    files = named_bodies(listed, schema)
+    listed = spark.read.format("binaryFile").load(location, **listing_options(extension))
     # Spark lists empty files but gives them no row, and an empty export is a fault worth reporting.
-    names = [(unquote(path.rpartition("/")[2]),) for path in listed.inputFiles()]
-    empty = small_frame(spark, names, "file_name string").join(files, "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("file_body", F.lit("").cast(schema["file_body"].dataType)))
+    files = named_bodies(listed, location)
+    empty = storage.listed_urls(listed).select(file_name(spark, location, "url")).join(files, "file_name", "left_anti")
+    return files.unionByName(empty.withColumn("file_body", F.lit(b"")))

@@ -1,12 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import MissingInputError, OccupiedOutputError
-from tillmark.runtime import scratch_folder
+from tillmark.runtime import shared_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -77,6 +80,56 @@ def require_only(spark: SparkSession, folder: str, own_names: str) -> None:
         raise OccupiedOutputError(f"{folder} holds files that this job did not write; choose another place")
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to ``path``."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).depth()
+
+
+def listed_urls(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file that Spark listed for ``scan``, empty ones too. The list stays in the JVM."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("url")
+
+
+@contextmanager
+def _own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new, unique path. Whatever the block has left there is removed."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    files, origin = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if not (files.mkdirs(destination.getParent()) and files.rename(origin, destination)):
+        raise OSError(f"Cannot move {path} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str, own_names: str) -> Iterator[str]:
+    """Where to write the output ``path``, so that a failure in the block leaves an earlier one as it was.
+
+    A replacement is written beside the earlier output and takes its place last. The earlier one is kept in
+    the neighbouring folder ``_replaced``. A folder with anything but ``own_names`` in it is refused.
+    """
+    require_only(spark, path, own_names)
+    if not exists(spark, path):
+        yield path
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    with _own_folder(spark, posixpath.join(parent, f"_new-{name}")) as beside:
+        yield beside
+        _move(spark, path, posixpath.join(parent, "_replaced", f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"))
+        _move(spark, beside, path)
+
+
 @contextmanager
 def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``frame`` as compressed Parquet in a new shared folder, which is removed again on leaving the block.
@@ -84,10 +137,6 @@ def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     For wide rows this takes a fraction of a checkpoint's space, and readers can skip columns.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
-    frame.write.parquet(folder, compression="zstd")
-    try:
+    with _own_folder(spark, f"{shared_folder(spark)}/{purpose}") as folder:
+        frame.write.parquet(folder, compression="zstd")
         yield spark.read.schema(frame.schema).parquet(folder)
-    finally:
-        files, location = _locate(spark, folder)
-        files.delete(location, True)

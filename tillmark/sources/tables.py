@@ -55,14 +55,11 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, file_format: FileFormat = "parquet") -> DataFrame:
-    """Save ``frame`` as the table at ``path``, replacing an earlier one, and return it as saved."""
-    storage.require_only(frame.sparkSession, path, _TABLE_FILES)
-    writer = frame.write.mode("overwrite")
-    if file_format == "csv":
-        writer.options(**_CSV_WRITE).csv(path)
-        return _read_csv(frame.sparkSession, path, frame.schema)
-    writer.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Save ``frame`` as the table at ``path`` and return it as saved. An earlier one stays until that is done."""
+    spark = frame.sparkSession
+    with storage.replacing(spark, path, _TABLE_FILES) as target:
+        frame.write.save(target, file_format, **(_CSV_WRITE if file_format == "csv" else {}))
+    return _read_csv(spark, path, frame.schema) if file_format == "csv" else spark.read.schema(frame.schema).parquet(path)
 
 
 @dataclass(frozen=True)

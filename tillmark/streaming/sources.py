@@ -48,8 +48,6 @@ def workbook_stream(spark: SparkSession, location: str, files_per_batch: int | N
     """XLSX exports landing in a folder, or as new rows of a table of files."""
     if exports.is_table(location):
         return _file_stream(spark, location, "parquet", WORKBOOK_FILES, files_per_batch)
-    pattern = exports.name_pattern("xlsx")
-    files = _file_stream(
-        spark, location, "binaryFile", _BINARY_FILES, files_per_batch, pathGlobFilter=pattern
-    )
-    return exports.named_bodies(files, WORKBOOK_FILES)
+    listing = exports.listing_options("xlsx")
+    files = _file_stream(spark, location, "binaryFile", _BINARY_FILES, files_per_batch, **listing)
+    return exports.named_bodies(files, location)
