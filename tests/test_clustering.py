@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.samples import customers_frame
-from tillmark.models import clustering
+from tillmark.models import clustering, kmeans
 from tillmark.operators import clusters, distributions
 from tillmark.operators.rfm import rfm_segments
-from tillmark.runtime import materialize
+from tillmark.runtime import materialize, small_frame
 from tillmark.schemas import CUSTOMER_MEASURES
 
 
@@ -57,6 +57,23 @@ def test_kmeans_is_converged_and_as_good_as_many_plain_starts(customers, points)
     assert fit.squared_distance.sum() <= 1.01 * brute_force.best_inertia(points.to_numpy(), 4)
 
 
+def test_every_start_settles_on_all_points_before_the_best_is_chosen(spark):
+    cloud = np.random.default_rng(0).normal(size=(5000, 2))
+    search = (small_frame(spark, cloud.tolist(), "x double, y double"), ["x", "y"], cloud[:20], [5])
+    fits = kmeans.settle_starts(*search)
+    assert len(fits) > 3
+    for fit in fits:
+        assert np.mean(kmeans.nearest_centre(cloud, fit.centres) != kmeans.nearest_centre(cloud, fit.clusters.means)) <= 0.005
+    assert kmeans.fit_kmeans(*search)[0].inertia == pytest.approx(min(fit.inertia for fit in fits))
+
+
+def test_a_labelling_may_have_many_values(customers, points):
+    found = clustering.label_silhouette(customers.withColumn("branch", F.col("customer_id") % 100), "branch").collect()
+    exact = brute_force.silhouettes(points.to_numpy(), points.index.to_numpy() % 100)
+    assert len(found) == 101
+    assert found[-1].mean_silhouette == pytest.approx(exact.mean(), abs=0.005)
+
+
 def test_the_assignment_does_not_depend_on_partitioning(customers, assignment):
     again = clustering.customer_clusters(materialize(customers.repartition(5)))
     assert_rows(again.select("customer_id", "cluster", "k"), assignment.select("customer_id", "cluster", "k"))

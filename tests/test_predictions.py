@@ -43,6 +43,15 @@ def test_predicted_value_beats_the_mean_and_finds_the_best_customers(values):
     assert actual[best_fifth].sum() > 0.6 * actual.sum()
 
 
+def test_the_top_fifth_by_prediction_rivals_the_top_fifth_by_past_spend(outcomes, values):
+    test = values[values.split_name == "test"].merge(outcomes.select("customer_id", "monetary").toPandas())
+    by_prediction, by_spend = (
+        float(test.future_revenue[test[name].astype(float).nlargest(len(test) // 5).index].sum())
+        for name in ("predicted_revenue", "monetary")
+    )
+    assert len(test) >= 200 and by_prediction >= 0.8 * by_spend
+
+
 def test_held_out_revenue_influences_no_prediction(outcomes, values):
     held_out = F.col("customer_id") >= int(values[values.split_name == "test"].customer_id.min())
     changed = outcomes.withColumn("future_revenue", F.when(held_out, 10**6).otherwise(F.col("future_revenue")))
@@ -131,6 +140,7 @@ def shop(spark):
                 lines.append(line(str(copy), customer, "2023-01-02", code=f"{category} {number}", description=text))
     lines += [line("9", 0, "2023-01-02", "6", code="odd 1", description=None)]
     lines += [line("9", 0, "2023-01-02", "10", code="odd 2", description="unheard-of 42")]
+    lines += [line("9", customer, "2023-01-02", "432", code="odd 1", description=None) for customer in (1, 8)]
     lines += [line("9", 9, "2023-01-02", code=None)]
     return materialize(clean_frame(spark, lines))
 
@@ -157,9 +167,23 @@ def test_preferences_are_added_to_the_customer_features(shop, catalogue):
     enriched = themes.with_theme_preferences(customer_features(shop), themes.theme_preferences(shop, catalogue))
     assert_rows(
         enriched.select("customer_id", "favourite_theme", "favourite_theme_share", "themes_bought"),
-        [(0, 2, 0.9, 2), (1, 1, 1.0, 1), (2, 0, 1.0, 1), (9, None, None, 0)],
+        [(0, 2, 0.9, 1), (1, 1, 0.25, 1), (2, 0, 1.0, 1), (8, None, None, 0), (9, None, None, 0)],
     )
 
 
+def test_every_product_of_a_wide_catalogue_gets_its_category(spark):
+    names = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqr", repeat=3)]
+    materials = ["copper", "willow", "velvet", "marble", "bamboo", "canvas"]
+    lines = [
+        line("1", 1, None, code=f"{number % 6} {number} {kind}", description=f"{name} {materials[number % 6] * kind}")
+        for number, name in enumerate(names)
+        for kind in (0, 1)
+    ]
+    assert len(names) > 5000
+    found = themes.product_themes(clean_frame(spark, lines), themes=6)
+    sizes = found.groupBy(F.substring_index("stock_code", " ", 1), "theme").count()
+    assert_rows(sizes.select("theme", "count"), [(theme, len(lines) // 6) for theme in range(6)])
+
+
 def test_a_catalogue_without_shared_words_has_no_themes(small_shop):
     assert_rows(themes.product_themes(small_shop), [(code, -1, "uncategorised") for code in "ABC"])

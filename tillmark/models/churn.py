@@ -33,7 +33,9 @@ _SAVED_MARK = "_SUCCESS"
 _MODEL_FILES = "{metadata,stages,_*,.*.crc}"
 
 _MIN_FOREST_PARTITIONS = 8
-_ROWS_PER_FOREST_PARTITION = 100_000
+_ROWS_PER_FOREST_PARTITION = 10_000
+# The more histograms fit into a task, the fewer passes over the rows a level of the trees takes.
+_HISTOGRAM_MEGABYTES = 512
 
 _COLUMNS = {
     "featuresCol": "_inputs",
@@ -47,15 +49,10 @@ _COLUMNS = {
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the random forest.
-
-    A leaf must hold ``min_leaf_share`` of the training weight. Trees on small data grow out fully,
-    while on any data the forest stays small enough to send to every executor.
-    """
+    """The size of the random forest. Only ``max_depth`` stops a tree, and so bounds the size of the model."""
 
     trees: int = 250
     max_depth: int = 12
-    min_leaf_share: float = 0.005
     seed: int = 42
 
 
@@ -92,9 +89,9 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model with its preprocessing, replacing an earlier one."""
-        storage.require_only(spark, path, _MODEL_FILES)
-        self.pipeline.write().overwrite().save(path)
-        storage.write_text(spark, f"{path}/{_SAVED_MARK}", "")
+        with storage.replacing(spark, path, _MODEL_FILES) as target:
+            self.pipeline.save(target)
+            storage.write_text(spark, f"{target}/{_SAVED_MARK}", "")
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -137,7 +134,8 @@ def _require_both_classes(statistics: InputStatistics) -> InputStatistics:
 def _fit(train: DataFrame, statistics: InputStatistics, classifier: Estimator, scale: bool) -> ChurnModel:
     prepared = inputs.impute_and_scale(statistics, scale)
     assembler = VectorAssembler(inputCols=list(prepared), outputCol=_COLUMNS["featuresCol"])
-    weighted = inputs.churn_matrix(train).withColumn("class_weight", inputs.balanced_weights(statistics))
+    matrix = inputs.churn_matrix(train, list(statistics.medians))
+    weighted = matrix.withColumn("class_weight", inputs.balanced_weights(statistics))
     stages = [inputs.adding_columns(prepared), assembler, classifier]
     return ChurnModel(Pipeline(stages=stages).fit(weighted))
 
@@ -161,7 +159,7 @@ def fit_random_forest(
     classifier = RandomForestClassifier(
         numTrees=forest.trees,
         maxDepth=forest.max_depth,
-        minWeightFractionPerNode=forest.min_leaf_share,
+        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
         seed=forest.seed,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,

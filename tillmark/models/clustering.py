@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.models.geometry import as_matrix, draw_landmarks
+from tillmark.models.geometry import as_matrix, draw_label_landmarks, draw_landmarks
 from tillmark.models.kmeans import KMeansFit, fit_kmeans, nearest_centre
 from tillmark.models.silhouette import Labelling, silhouettes
 from tillmark.operators.clusters import COORDINATES, cluster_features
@@ -23,7 +23,6 @@ SWEEP_COUNTS = (2, 3, 4, 5, 6, 7)
 _KMEANS_LANDMARKS = 1024
 _SILHOUETTE_LANDMARKS = 256
 _LANDMARKS_PER_LABEL = 128
-_MAX_LABELS = 64
 
 
 def _nearest(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -34,13 +33,13 @@ def _scored_fits(
     points: DataFrame, cluster_counts: Iterable[int], starts: int, seed: int
 ) -> list[tuple[KMeansFit, float]]:
     """A fit and its mean silhouette for each k that is below the number of distinct points."""
-    landmarks = draw_landmarks(points, COORDINATES, _KMEANS_LANDMARKS, seed)
-    possible = [k for k in cluster_counts if k < len(landmarks)]
+    wanted = list(cluster_counts)
+    landmarks = draw_landmarks(points, COORDINATES, max(_KMEANS_LANDMARKS, max(wanted, default=0) + 1), seed)
+    possible = [k for k in wanted if k < len(landmarks)]
     fits = fit_kmeans(points, COORDINATES, landmarks, possible, starts, seed)
-    labellings = [Labelling(fit.k, partial(_nearest, fit.centres)) for fit in fits]
-    scores = silhouettes(
-        points.select(*COORDINATES), COORDINATES, landmarks[:_SILHOUETTE_LANDMARKS], labellings
-    )
+    shared = landmarks[:_SILHOUETTE_LANDMARKS]
+    labellings = [Labelling([shared] * fit.k, partial(_nearest, fit.centres)) for fit in fits]
+    scores = silhouettes(points.select(*COORDINATES), COORDINATES, labellings)
     return [(fit, score.mean) for fit, score in zip(fits, scores)]
 
 
@@ -95,18 +94,16 @@ def label_silhouette(customers: DataFrame, label: str = "segment", seed: int = 4
     Customers without a label are left out.
     """
     points = cluster_features(customers).withColumn(label, F.col(label).cast("string")).dropna(subset=label)
-    names = sorted(name for (name,) in points.select(label).distinct().take(_MAX_LABELS + 1))
-    if len(names) > _MAX_LABELS:
-        raise ValueError(f"A labelling may have {_MAX_LABELS} values, but {label} has more")
+    landmarks = draw_label_landmarks(points, COORDINATES, _LANDMARKS_PER_LABEL, seed, label)
+    names = list(landmarks)
 
     def number(batch: pa.RecordBatch) -> np.ndarray:
         return pc.index_in(batch[label], pa.array(names)).to_numpy()
 
     rows = []
     if names:
-        landmarks = draw_landmarks(points, COORDINATES, _LANDMARKS_PER_LABEL, seed, per=label)
         labelled = points.select(label, *COORDINATES)
-        ((sizes, sums),) = silhouettes(labelled, COORDINATES, landmarks, [Labelling(len(names), number)])
+        ((sizes, sums),) = silhouettes(labelled, COORDINATES, [Labelling(list(landmarks.values()), number)])
         rows = [
             (name, int(size), float(total / size) if len(names) > 1 else None)
             for name, size, total in [*zip(names, sizes, sums), ("All", sizes.sum(), sums.sum())]

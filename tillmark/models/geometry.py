@@ -75,28 +75,33 @@ def cells_from_moments(moments: np.ndarray, origins: np.ndarray) -> Cells:
     return Cells(sizes, origins + shifts, np.maximum(averages[:, -1] - np.square(shifts).sum(axis=1), 0))
 
 
+def _draws(points: DataFrame, coordinates: Sequence[str], seed: int, key: str, *groups: str) -> DataFrame:
+    """The distinct points, each with a random ``draw`` that is lower the more it should be favoured."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12) + 0.5) / 2**52
+    weight = sum((F.col(name) * F.col(name) for name in coordinates), F.lit(len(coordinates)))
+    return points.groupBy(*groups, *coordinates).agg(F.min(-F.log(uniform) / weight).alias("draw"))
+
+
 def draw_landmarks(
-    points: DataFrame,
-    coordinates: Sequence[str],
-    count: int,
-    seed: int,
-    key: str = "customer_id",
-    per: str | None = None,
+    points: DataFrame, coordinates: Sequence[str], count: int, seed: int, key: str = "customer_id"
 ) -> np.ndarray:
-    """Up to ``count`` distinct points in random order, overall or for each value of ``per``.
+    """Up to ``count`` distinct points in random order.
 
     The draw favours points that many rows share, and points far from the origin, so that a few
     outliers still get cells of their own (Bachem, Lucic and Krause, 2018). It hashes each row's
     ``key`` and so does not depend on partitioning. Spark runs it as a top-k, in which each task
     passes on only its own ``count``.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12) + 0.5) / 2**52
-    weight = sum((F.col(name) * F.col(name) for name in coordinates), F.lit(len(coordinates)))
-    draw = F.min(-F.log(uniform) / weight).alias("draw")
-    distinct = points.groupBy(*([per] if per else []), *coordinates).agg(draw)
-    if per:
-        place = F.row_number().over(Window.partitionBy(per).orderBy("draw"))
-        drawn = distinct.withColumn("place", place).where(F.col("place") <= count)
-    else:
-        drawn = distinct.orderBy("draw").limit(count)
+    drawn = _draws(points, coordinates, seed, key).orderBy("draw").limit(count)
     return as_matrix(drawn.toArrow().sort_by("draw"), coordinates)
+
+
+def draw_label_landmarks(
+    points: DataFrame, coordinates: Sequence[str], count: int, seed: int, label: str, key: str = "customer_id"
+) -> dict[str, np.ndarray]:
+    """The same draw within each value of ``label``, in the order of the values."""
+    place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))
+    drawn = _draws(points, coordinates, seed, key, label).withColumn("place", place).where(F.col("place") <= count)
+    table = drawn.toArrow().sort_by([(label, "ascending"), ("place", "ascending")])
+    firsts = np.flatnonzero(table["place"].to_numpy() == 1)
+    return dict(zip(table[label].take(firsts).to_pylist(), np.split(as_matrix(table, coordinates), firsts[1:])))

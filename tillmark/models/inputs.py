@@ -4,7 +4,7 @@ Spark's ``Imputer`` takes an approximate median and its ``StandardScaler`` the s
 exact figures are computed here instead and frozen into a stage that is saved with the model.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import SQLTransformer
@@ -45,35 +45,34 @@ def filled_sql(name: str, medians: Mapping[str, float]) -> str:
     return f"coalesce({_finite(name)}, {medians[name]!r}D)"
 
 
-def churn_matrix(dataset: DataFrame) -> DataFrame:
-    """The id, the label and the seven inputs as doubles, null where they are not finite."""
-    require_columns(dataset.columns, ["customer_id", "churn", *CHURN_INPUTS], "the churn data")
-    finite = [f"{_finite(name)} AS {name}" for name in CHURN_INPUTS]
-    return dataset.selectExpr("customer_id", "churn", *finite)
+def churn_matrix(dataset: DataFrame, names: Sequence[str] = CHURN_INPUTS) -> DataFrame:
+    """The id, the label and the inputs as doubles, null where they are not finite."""
+    require_columns(dataset.columns, ["customer_id", "churn", *names], "the churn data")
+    return dataset.selectExpr("customer_id", "churn", *[f"{_finite(name)} AS {name}" for name in names])
 
 
-def input_medians(train: DataFrame) -> dict[str, float]:
+def input_medians(train: DataFrame, names: Sequence[str] = CHURN_INPUTS) -> dict[str, float]:
     """The exact median of each input's finite values, 0 if it has none."""
-    values = churn_matrix(train).unpivot([], list(CHURN_INPUTS), "input", "value")
+    values = churn_matrix(train, names).unpivot([], list(names), "input", "value")
     middles = quantile_neighbours(values, ["input"], [0.5]).collect()
-    return dict.fromkeys(CHURN_INPUTS, 0.0) | {row.input: (row.lower + row.upper) / 2 for row in middles}
+    return dict.fromkeys(names, 0.0) | {row.input: (row.lower + row.upper) / 2 for row in middles}
 
 
-def input_statistics(train: DataFrame) -> InputStatistics:
-    """Everything that filling, scaling and weighting need. A constant input has deviation 1."""
-    medians = input_medians(train)
-    filled = train.selectExpr("churn", *[f"{filled_sql(name, medians)} AS {name}" for name in CHURN_INPUTS])
+def input_statistics(train: DataFrame, names: Sequence[str] = CHURN_INPUTS) -> InputStatistics:
+    """Everything that filling, scaling and weighting the inputs ``names`` need. A constant has deviation 1."""
+    medians = input_medians(train, names)
+    filled = train.selectExpr("churn", *[f"{filled_sql(name, medians)} AS {name}" for name in names])
     found = filled.selectExpr(
         "count_if(churn = 0) AS active",
         "count_if(churn = 1) AS churned",
         *[
             f"if(min({name}) < max({name}), array(avg({name}), stddev_pop({name})),"
             f" array(coalesce(min({name}), 0D), 1D)) AS {name}"
-            for name in CHURN_INPUTS
+            for name in names
         ],
     ).first()
-    means = {name: found[name][0] for name in CHURN_INPUTS}
-    deviations = {name: found[name][1] for name in CHURN_INPUTS}
+    means = {name: found[name][0] for name in names}
+    deviations = {name: found[name][1] for name in names}
     return InputStatistics(medians, means, deviations, found.active, found.churned)
 
 
@@ -84,8 +83,8 @@ def adding_columns(expressions: Mapping[str, str]) -> SQLTransformer:
 
 
 def impute_and_scale(statistics: InputStatistics, scale: bool = True) -> dict[str, str]:
-    """SQL for the seven filled inputs, standardised if ``scale``, by the name of their column."""
-    filled = {name: filled_sql(name, statistics.medians) for name in CHURN_INPUTS}
+    """SQL for the filled inputs, standardised if ``scale``, by the name of their column."""
+    filled = {name: filled_sql(name, statistics.medians) for name in statistics.medians}
     if not scale:
         return {FILLED_PREFIX + name: value for name, value in filled.items()}
     return {

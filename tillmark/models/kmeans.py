@@ -3,11 +3,12 @@
 ``pyspark.ml`` fits one start at a time, so ten starts for five values of k would scan the points
 a few thousand times. Here each start first converges on the fixed-size cell summary of all points.
 The starts then share their Lloyd iterations over the full table, one scan serving all of them,
-until the best start of every k has settled.
+until every one of them has settled.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +153,7 @@ def _next_centres(fit: KMeansFit, landmarks: np.ndarray) -> np.ndarray:
     return centres
 
 
-def fit_kmeans(
+def settle_starts(
     points: DataFrame,
     coordinates: Sequence[str],
     landmarks: np.ndarray,
@@ -160,7 +161,7 @@ def fit_kmeans(
     starts: int = 10,
     seed: int = 42,
 ) -> list[KMeansFit]:
-    """For each k, ascending, the fit of all ``points`` with the lowest inertia among ``starts``.
+    """Every one of the ``starts`` of each k, settled on all ``points``; starts that coincide count once.
 
     ``landmarks`` are distinct points, at least as many as the largest k.
     """
@@ -173,16 +174,30 @@ def fit_kmeans(
     different = {centres.round(9).tobytes(): centres for centres in seeded}.values()
     running = [fit for fit, _ in _iterate(points, [(centres, None) for centres in different])]
 
-    best: dict[int, KMeansFit] = {}
+    settled = []
     for _ in range(_MAX_ITERATIONS):
-        # Inertias that differ only by the order of summation tie, and the earlier start wins.
-        running.sort(key=lambda fit: float(f"{fit.inertia:.9e}"))
-        leaders = {fit.k: fit for fit in reversed(running)}
         outcomes = _iterate(points, [(_next_centres(fit, landmarks), fit.centres) for fit in running])
-        for fit, (_, moved) in zip(running, outcomes):
-            if fit is leaders[fit.k] and moved <= _UNSETTLED_SHARE and fit.clusters.sizes.all():
-                best[fit.k] = fit
-        running = [fit for fit, _ in outcomes if fit.k not in best]
+        earlier, running = running, []
+        for fit, (following, moved) in zip(earlier, outcomes):
+            if moved <= _UNSETTLED_SHARE and fit.clusters.sizes.all():
+                settled.append(fit)
+            else:
+                running.append(following)
         if not running:
-            return [best[k] for k in wanted]
+            return settled
     raise UntrainableError(f"K-means did not settle within {_MAX_ITERATIONS} iterations")
+
+
+def fit_kmeans(
+    points: DataFrame,
+    coordinates: Sequence[str],
+    landmarks: np.ndarray,
+    cluster_counts: Iterable[int],
+    starts: int = 10,
+    seed: int = 42,
+) -> list[KMeansFit]:
+    """For each k, ascending, the fit with the lowest inertia among those of :func:`settle_starts`."""
+    fits = settle_starts(points, coordinates, landmarks, cluster_counts, starts, seed)
+    # Inertias that differ only by the order of summation tie, and the start that settled first wins.
+    fits.sort(key=lambda fit: (fit.k, float(f"{fit.inertia:.9e}")))
+    return [next(rivals) for _, rivals in groupby(fits, key=lambda fit: fit.k)]

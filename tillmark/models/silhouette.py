@@ -28,9 +28,9 @@ _ROUNDING_NOISE = 1e-12
 
 
 class Labelling(NamedTuple):
-    """A division of the points: ``of`` numbers each row of a batch from 0 to ``labels`` - 1."""
+    """A division of the points: the ``landmarks`` of each label, and the label number ``of`` each row of a batch."""
 
-    labels: int
+    landmarks: Sequence[np.ndarray]
     of: Callable[[pa.RecordBatch], np.ndarray]
 
 
@@ -75,26 +75,35 @@ def _scores(block: np.ndarray, labels: np.ndarray, cells_by_label: Sequence[Cell
     return np.divide(between - within, scale, out=np.zeros(len(block)), where=defined)
 
 
-def silhouettes(
-    points: DataFrame, coordinates: Sequence[str], landmarks: np.ndarray, labellings: Sequence[Labelling]
-) -> list[Silhouettes]:
+def _cell_offsets(block: np.ndarray, labels: np.ndarray, landmarks: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest landmark among those of its label, and its offset from it."""
+    nearest, offsets = np.empty(len(block), np.intp), np.empty_like(block)
+    for label in np.unique(labels):
+        own = labels == label
+        nearest[own] = squared_distances(block[own], landmarks[label]).argmin(axis=1)
+        offsets[own] = block[own] - landmarks[label][nearest[own]]
+    return nearest, offsets
+
+
+def silhouettes(points: DataFrame, coordinates: Sequence[str], labellings: Sequence[Labelling]) -> list[Silhouettes]:
     """Score several ``labellings`` of the same points together. Every label must be in use."""
     if not labellings:
         return []
-    widest = max(labelling.labels for labelling in labellings)
-    grid = (widest, len(landmarks), 2)
+    widest = max(len(labelling.landmarks) for labelling in labellings)
+    grid = (widest, max(len(own) for labelling in labellings for own in labelling.landmarks), 2)
     shape = (len(labellings), *grid, len(coordinates) + 2)
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        block = as_matrix(batch, coordinates)
-        landmark = squared_distances(block, landmarks).argmin(axis=1)
-        offsets = block - landmarks[landmark]
-        is_copy = ~offsets.any(axis=1)
-        cells = [np.ravel_multi_index((each.of(batch), landmark, is_copy), grid) for each in labellings]
-        return np.reshape([cell_moments(offsets, cell, math.prod(grid)) for cell in cells], shape)
+        block, moments = as_matrix(batch, coordinates), []
+        for labelling in labellings:
+            labels = labelling.of(batch)
+            nearest, offsets = _cell_offsets(block, labels, labelling.landmarks)
+            cell = np.ravel_multi_index((labels, nearest, ~offsets.any(axis=1)), grid)
+            moments.append(cell_moments(offsets, cell, math.prod(grid)))
+        return np.reshape(moments, shape)
 
     summaries = [
-        [_label_cells(moments, landmarks) for moments in by_label[: labelling.labels]]
+        [_label_cells(moments[: len(own)], own) for own, moments in zip(labelling.landmarks, by_label)]
         for labelling, by_label in zip(labellings, add_up(points, summarize, shape))
     ]
 
@@ -108,6 +117,6 @@ def silhouettes(
         return np.array(totals)
 
     return [
-        Silhouettes(*totals[:, : labelling.labels])
+        Silhouettes(*totals[:, : len(labelling.landmarks)])
         for labelling, totals in zip(labellings, add_up(points, score, (len(labellings), 2, widest)))
     ]

@@ -7,24 +7,26 @@ principal axes. Products are clustered on those axes, and each theme is named by
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from tillmark.functions.exact import ratio
 from tillmark.models.geometry import add_up, draw_landmarks
 from tillmark.models.kmeans import fit_kmeans
 from tillmark.operators.joins import join_lookup
-from tillmark.runtime import materialize, small_frame
-from tillmark.schemas import declare
+from tillmark.runtime import materialize
 
-# Products that have no word of the vocabulary.
+# Products none of whose words can mark a category.
 NO_THEME, NO_THEME_LABEL = -1, "uncategorised"
 
 _WORD = r"\p{L}[\p{L}\p{M}]+"
 _LANDMARKS = 1024
 _LABEL_WORDS = 3
+# Spare axes make the wanted ones settle in fewer steps.
+_SPARE_AXES = 12
+_SETTLED_GAIN = 0.002
+# A word's loadings take a few hundred bytes.
+_BROADCAST_WORDS = 100_000
 
 
 def product_words(transactions: DataFrame) -> DataFrame:
@@ -54,41 +56,74 @@ def product_words(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(words: DataFrame, size: int, most_products: float) -> list[str]:
-    """The ``size`` most widespread words, without those too common or too rare to mark a category."""
-    counts = words.groupBy("word").count().where(F.col("count").between(2, most_products))
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+def _summed(axes: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum(loadings[{axis}])' for axis in range(axes))})").alias("loadings")
 
 
-def _word_loadings(words: DataFrame, vocabulary: list[str], products: int, axes: int) -> np.ndarray:
-    """What each word adds to a product's place on the main axes of the words' correlation."""
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-    def together(batch: pa.RecordBatch) -> np.ndarray:
-        names = batch["words"]
-        present = np.zeros((len(names), len(vocabulary)))
-        present[names.value_parent_indices(), pc.index_in(names.flatten(), pa.array(vocabulary))] = 1
-        return present.T @ present
 
-    names = words.groupBy("stock_code").agg(F.collect_list("word").alias("words")).select("words")
-    shares = add_up(names, together, (len(vocabulary), len(vocabulary))) / products
-    covariance = shares - np.outer(shares.diagonal(), shares.diagonal())
-    deviations = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))
-    _, directions = np.linalg.eigh(covariance / np.outer(deviations, deviations))
-    return directions[:, -axes:] / deviations[:, None]
+def _mixed(vectors: str, mixture: np.ndarray) -> Column:
+    """A column of ``vectors`` times the matrix ``mixture``."""
 
+    def multiply(rows: pa.Array) -> pa.Array:
+        return pa.array(list(_matrix(rows) @ mixture))
 
-def _cluster_products(
-    words: DataFrame, vocabulary: list[str], loadings: np.ndarray, themes: int, seed: int
-) -> DataFrame:
+    return F.arrow_udf(multiply, "array<double>")(vectors)
+
+
+def _refined(names: DataFrame, loadings: DataFrame, products: int, axes: int) -> tuple[DataFrame, np.ndarray]:
+    """One step of subspace iteration: the new loadings, and how far it stretched each axis, farthest first.
+
+    Loadings flow from words to products and back, which multiplies them by the words' correlation without
+    forming it. Only the products of the axes with each other are collected, to make them orthonormal again.
+    """
+    placed = join_lookup(names, loadings, "word", "stock_code", _BROADCAST_WORDS).groupBy("stock_code")
+    flowed = materialize(
+        placed.agg(F.collect_list(F.struct("word", "share")).alias("words"), _summed(axes))
+        .select(F.inline("words"), "loadings")
+        .groupBy("word", "share")
+        .agg(_summed(axes))
+        .join(loadings.select("word", F.col("loadings").alias("earlier")), "word")
+        .withColumn("raw", F.expr(f"transform(loadings, total -> total / {products}) || array(share)"))
+        .withColumn("raw", F.expr("transform(raw, value -> value / share / (1 - share))"))
+    )
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        share, both = batch["share"].to_numpy(), np.hstack([_matrix(batch["raw"]), _matrix(batch["earlier"])])
+        return both.T * share * (1 - share) @ both
+
+    products_of_axes = add_up(flowed, moments, (2 * axes + 1, 2 * axes + 1))
+    centring = np.vstack([np.eye(axes), -products_of_axes[axes, axes + 1 :]])
+    squares, directions = np.linalg.eigh(centring.T @ products_of_axes[: axes + 1, : axes + 1] @ centring)
+    real = np.flatnonzero(squares > 1e-10 * squares.max())[::-1]
+    stretches = np.sqrt(squares[real])
+    orthonormal = _mixed("raw", centring @ directions[:, real] / stretches)
+    return flowed.select("word", "share", orthonormal.alias("loadings")), stretches
+
+
+def _word_loadings(names: DataFrame, vocabulary: DataFrame, products: int, axes: int, seed: int) -> tuple[DataFrame, int]:
+    """Every word's ``loadings`` on the main axes of the words' correlation, and how many of ``axes`` exist."""
+    stretches = np.zeros(axes + _SPARE_AXES)
+    start = F.array(*[F.xxhash64("word", F.lit(axis), F.lit(seed)) / 2.0**63 for axis in range(len(stretches))])
+    loadings, stretches = _refined(names, vocabulary.withColumn("loadings", start), products, len(stretches))
+    reached = 0.0
+    while True:
+        loadings, stretches = _refined(names, loadings, products, len(stretches))
+        earlier, reached = reached, stretches[:axes].sum()
+        if reached <= earlier * (1 + _SETTLED_GAIN):
+            return loadings, min(axes, len(stretches))
+
+
+def _cluster_products(names: DataFrame, loadings: DataFrame, axis_count: int, themes: int, seed: int) -> DataFrame:
     """K-means on the direction of each product's summed word loadings."""
-    axes = [f"axis_{number}" for number in range(loadings.shape[1])]
-    rows = [(word, *weights) for word, weights in zip(vocabulary, loadings.tolist())]
-    schema = declare(word=StringType(), **dict.fromkeys(axes, DoubleType()))
+    axes = [f"axis_{number}" for number in range(axis_count)]
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
     points = materialize(
-        words.join(F.broadcast(small_frame(words.sparkSession, rows, schema)), "word")
+        join_lookup(names, loadings, "word", "stock_code", _BROADCAST_WORDS)
         .groupBy("stock_code")
-        .agg(*[F.round(F.sum(axis), 9).alias(axis) for axis in axes])
+        .agg(*[F.round(F.sum(F.col("loadings")[number]), 9).alias(axis) for number, axis in enumerate(axes)])
         .withColumns({axis: F.coalesce(F.try_divide(axis, length), F.lit(0.0)) for axis in axes})
     )
     landmarks = draw_landmarks(points, axes, _LANDMARKS, seed, key="stock_code")
@@ -96,61 +131,69 @@ def _cluster_products(
     return fit.assign(points).select("stock_code", "cluster")
 
 
-def _name_themes(words: DataFrame, clustered: DataFrame) -> DataFrame:
+def _name_themes(names: DataFrame, clustered: DataFrame) -> DataFrame:
     """Number the clusters by label, which lists the words both common in one and rare outside it."""
     typicality = F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("typicality"), "word")))["word"]
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("typicality"), "word"))
     return (
-        words.join(clustered, "stock_code")
+        names.join(clustered, "stock_code")
         .groupBy("cluster", "word")
         .count()
         .withColumn("typicality", typicality)
+        .withColumn("place", place)
+        .where(F.col("place") <= _LABEL_WORDS)
         .groupBy("cluster")
-        .agg(F.array_join(F.slice(best_first, 1, _LABEL_WORDS), ", ").alias("theme_label"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ").alias("theme_label"))
         .withColumn("theme", F.row_number().over(Window.orderBy("theme_label", "cluster")) - 1)
     )
 
 
-def product_themes(
-    transactions: DataFrame,
-    themes: int = 8,
-    vocabulary_size: int = 1000,
-    max_word_share: float = 0.3,
-    seed: int = 42,
-) -> DataFrame:
-    """One row per product with its ``theme`` and the ``theme_label`` that describes it."""
+def product_themes(transactions: DataFrame, themes: int = 8, max_word_share: float = 0.3, seed: int = 42) -> DataFrame:
+    """One row per product with its ``theme`` and the ``theme_label`` that describes it.
+
+    Every word counts that names at least two products, but not all nor over ``max_word_share`` of them.
+    """
     products = transactions.select("stock_code").dropna().distinct()
     unthemed = {"theme": NO_THEME, "theme_label": NO_THEME_LABEL}
     words = materialize(product_words(transactions))
     named_products = words.select("stock_code").distinct().count()
-    vocabulary = _vocabulary(words, vocabulary_size, max_word_share * named_products)
-    if not vocabulary:
+    telling = F.col("count").between(2, min(max_word_share * named_products, named_products - 1))
+    share = (F.col("count") / named_products).alias("share")
+    vocabulary = materialize(words.groupBy("word").count().where(telling).select("word", share))
+    if vocabulary.isEmpty():
         return products.withColumns({name: F.lit(value) for name, value in unthemed.items()})
-    known = words.where(F.col("word").isin(vocabulary))
-    loadings = _word_loadings(known, vocabulary, named_products, axes=themes)
-    clustered = _cluster_products(known, vocabulary, loadings, themes, seed)
-    named = clustered.join(F.broadcast(_name_themes(known, clustered)), "cluster")
+    names = materialize(join_lookup(words, vocabulary.select("word"), "word", "stock_code"))
+    clustered = _cluster_products(names, *_word_loadings(names, vocabulary, named_products, themes, seed), themes, seed)
+    named = clustered.join(F.broadcast(_name_themes(names, clustered)), "cluster")
     return products.join(named, "stock_code", "left").select("stock_code", *unthemed).fillna(unthemed)
 
 
 def theme_preferences(transactions: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per customer and theme: lines bought, revenue, its share, and rank 1 for the favourite."""
-    customer = Window.partitionBy("customer_id")
+    """Per customer and theme: lines bought, revenue, its share, and rank 1 for the favourite.
+
+    Uncategorised products count towards the shares, but are no theme and so have no rank.
+    """
+    customer, is_theme = Window.partitionBy("customer_id"), F.col("theme") != NO_THEME
+    rank = F.row_number().over(customer.orderBy(~is_theme, F.desc("revenue"), "theme"))
     return (
         join_lookup(transactions, catalogue, "stock_code", spread_by="invoice_no")
         .groupBy("customer_id", "theme", "theme_label")
         .agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
         .withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(customer)))
-        .withColumn("preference_rank", F.row_number().over(customer.orderBy(F.desc("revenue"), "theme")))
+        .withColumn("preference_rank", F.when(is_theme, rank))
     )
 
 
 def with_theme_preferences(customers: DataFrame, preferences: DataFrame) -> DataFrame:
     """Add each customer's favourite theme, its share of their revenue and their number of themes."""
-    favourites = preferences.groupBy("customer_id").agg(
-        F.min_by("theme", "preference_rank").alias("favourite_theme"),
-        F.min_by("theme_label", "preference_rank").alias("favourite_theme_label"),
-        F.max("revenue_share").alias("favourite_theme_share"),
-        F.count("*").alias("themes_bought"),
+    favourites = (
+        preferences.where(F.col("theme") != NO_THEME)
+        .groupBy("customer_id")
+        .agg(
+            F.min_by("theme", "preference_rank").alias("favourite_theme"),
+            F.min_by("theme_label", "preference_rank").alias("favourite_theme_label"),
+            F.max("revenue_share").alias("favourite_theme_share"),
+            F.count("*").alias("themes_bought"),
+        )
     )
     return customers.join(favourites, "customer_id", "left").fillna({"themes_bought": 0})

@@ -49,12 +49,13 @@ def segment_history(transactions: DataFrame, bands: rfm.Bands = rfm.SEGMENT_BAND
     thresholds come from the customers known by then.
     """
     dated = transactions.where(F.col("invoice_date").isNotNull())
-    month_starts = dated.agg(F.collect_set(next_month_start("invoice_date")).cast("array<string>"))
-    as_of = F.col("as_of")
-    standings = (
-        materialize(_running_features(dated))
-        .withColumn("as_of", F.explode(F.lit(month_starts.first()[0]).cast("array<date>")))
-        .where((as_of >= F.col("since")) & (F.col("until").isNull() | (as_of < F.col("until"))))
+    months = dated.agg(F.sort_array(F.collect_set(next_month_start("invoice_date"))).cast("array<string>"))
+    month_starts, as_of = F.lit(months.first()[0]).cast("array<date>"), F.col("as_of")
+    first = F.array_position(month_starts, F.col("since"))
+    beyond = F.coalesce(F.array_position(month_starts, F.col("until")), F.size(month_starts) + 1)
+    standings = materialize(
+        _running_features(dated)
+        .withColumn("as_of", F.explode(F.slice(month_starts, first, beyond - first)))
         .withColumn("recency", whole_days_between("last_purchase", wall_clock(as_of)))
         .select("as_of", "customer_id", *RFM_MEASURES)
     )
