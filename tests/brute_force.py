@@ -51,15 +51,15 @@ def best_inertia(points: np.ndarray, k: int, starts: int = 20) -> float:
 class LogisticOptimum:
     """The class-balanced, L2-penalised logistic model, solved by damped Newton steps."""
 
-    def __init__(self, train: pd.DataFrame):
-        raw = train[list(CHURN_INPUTS)].astype(float)
+    def __init__(self, train: pd.DataFrame, inputs: Sequence[str] = CHURN_INPUTS):
+        raw = train[list(inputs)].astype(float)
         self.medians = raw.median().fillna(0)
         filled = raw.fillna(self.medians)
         self.means, self.deviations = filled.mean(), filled.std(ddof=0).replace(0, 1)
 
         design, labels = self._design(train), train.churn.to_numpy()
         weights = len(labels) / (2 * np.bincount(labels)[labels])
-        penalty = np.diag([0.0] + [1.0] * len(CHURN_INPUTS))
+        penalty = np.diag([0.0] + [1.0] * len(inputs))
         self.terms = np.zeros(len(penalty))
         for _ in range(200):
             chance = self.probabilities(train)
@@ -68,7 +68,7 @@ class LogisticOptimum:
             self.terms -= np.linalg.solve(curvature, gradient) / 2
 
     def _design(self, rows: pd.DataFrame) -> np.ndarray:
-        filled = rows[list(CHURN_INPUTS)].astype(float).fillna(self.medians)
+        filled = rows[self.medians.index].astype(float).fillna(self.medians)
         return np.column_stack([np.ones(len(rows)), (filled - self.means) / self.deviations])
 
     def probabilities(self, rows: pd.DataFrame) -> np.ndarray:

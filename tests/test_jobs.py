@@ -12,12 +12,13 @@ from tests.restated import ANALYSES
 from tests.stopping import Stopped, stop_before_marking
 from tests.workbook_builder import HEADER, workbook
 from tillmark import cli
-from tillmark.errors import MissingInputError
+from tillmark.errors import MissingInputError, MixedRunsError
 from tillmark.models.churn import ChurnModel, ForestSettings
 from tillmark.plans import reports
 from tillmark.plans.analysis import MODEL_FOLDER, AnalysisSettings, analysis_summary, run_analysis, stage_report
+from tillmark.queries import streams
 from tillmark.queries.inputs import published
-from tillmark.schemas import ANALYSIS_TABLES, LINES
+from tillmark.schemas import ANALYSIS_TABLES, ARMS, LINES
 from tillmark.sources.tables import TableFolder
 
 SETTINGS = AnalysisSettings(forest=ForestSettings(trees=5))
@@ -41,6 +42,7 @@ def data(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("data")
     lines = [samples.as_exported(row) for row in samples.odd_ledger_and_feed()[0]]
     samples.write_data_folder(folder, lines, samples.deliveries(samples.odd_lines(2, 60, "2024-01-01", 90)))
+    samples.write_rows(folder / "arms.parquet", [(customer, customer < 50) for customer in range(100)], ARMS)
     (folder / "exports").mkdir()
     (folder / "exports" / "spring.xlsx").write_bytes(workbook([HEADER, *lines[:900]]))
     (folder / "exports" / "autumn.xlsx").write_bytes(workbook([HEADER, *lines[700:]]))
@@ -127,6 +129,8 @@ def test_the_dashboard_writes_fifteen_panels_and_changes_nothing_it_reads(spark,
     rows |= {"cluster_profile": 1, "cluster_box_stats": 6, "feature_importance": 7}
     assert len(rows) == 15
     assert_rows(summary.drop("tab"), rows.items())
+    grid = spark.read.parquet(str(tmp_path / "wide_cohort_matrix"))
+    assert grid.count() * (len(grid.columns) - 1) == rows["cohort_matrix"]
     assert file_times(saved.root) == before
 
 
@@ -139,6 +143,25 @@ def test_the_dashboard_needs_clean_lines_but_not_churn(spark, saved, tmp_path):
     assert_rows(tabs, zip(["overview", "segments", "clusters", "retention"]))
 
 
+def test_tables_of_different_runs_are_refused(spark, saved, tmp_path, capsys):
+    mixed = TableFolder(spark, shutil.copytree(saved.root, str(tmp_path / "analysis")))
+    source = samples.write_rows(tmp_path / "other.parquet", samples.SMALL_SHOP, LINES)
+    run_analysis(spark, source, mixed.root, "lines", SETTINGS, until="customer_features")
+    with pytest.raises(MixedRunsError):
+        reports.refresh_dashboard(mixed, TableFolder(spark, str(tmp_path / "panels")))
+    assert cli.main(["score", mixed.root, str(tmp_path / "scores")]) == 1
+    assert "different runs" in capsys.readouterr().err
+
+
+def test_the_command_line_streams_the_same_scores_as_the_ready_made_job(spark, saved, data, tmp_path):
+    feed, by_command, by_job = str(data / "invoice_feed.parquet"), tmp_path / "command", tmp_path / "job"
+    assert cli.main(["stream", "churn-scores", feed, str(by_command), "--analysis", saved.root]) == 0
+    shutil.copytree(saved.path(MODEL_FOLDER), by_job / MODEL_FOLDER)
+    scores = spark.read.parquet(str(max(by_command.glob("churn_scores/batch-*"))))
+    assert scores.count() >= saved.read("customer_features").count()
+    assert_rows(scores, streams.stream_churn_scoring(spark, str(data), str(by_job)))
+
+
 @pytest.mark.parametrize(
     ("command", "printed"),
     [
@@ -149,6 +172,8 @@ def test_the_dashboard_needs_clean_lines_but_not_churn(spark, saved, tmp_path):
         (["sql", "{saved}", "SELECT max(CustomerID), sum(Revenue) FROM transactions", "--headings"], str(2**40)),
         (["themes", "{saved}", "{out}", "--themes", "2"], "theme_label"),
         (["score", "{saved}", "{out}"], "route"),
+        (["experiment", "{saved}", "{data}/arms.parquet", "{data}/invoice_feed.parquet"], "ci_high"),
+        (["backtest", "{saved}", "--days", "150"], "flagged_churners"),
         (["merge", "{data}/invoice_feed.parquet", "{out}", "first"], "inserted"),
         (["stream", "vip-silences", "{data}/invoice_feed.parquet", "{out}", "--analysis", "{saved}"], "alert_at"),
     ],

@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import JobError, MissingInputError
+from tillmark.models import validation
 from tillmark.models.churn import ChurnModel, ForestSettings
-from tillmark.operators import outreach, rfm
-from tillmark.plans import analysis, ingest, reports, themes
+from tillmark.operators import cleaning, experiments, outreach, rfm
+from tillmark.plans import analysis, campaigns, ingest, reports, themes
 from tillmark.plans.deliveries import CustomerBook
-from tillmark.plans.progress import fingerprint
+from tillmark.plans.progress import fingerprint, require_one_run
 from tillmark.runtime import build_session
-from tillmark.schemas import LINES
+from tillmark.schemas import ARMS, LINES
 from tillmark.sources.tables import TableFolder, read_table
 from tillmark.sources.workbooks import OK, validate_workbooks, workbook_files
 from tillmark.streaming.customers import LiveChurnScores, LiveCustomerFeatures
@@ -32,16 +33,19 @@ _PLAIN_STREAMS = {
     "daily-activity": LiveDailyActivity,
     "customer-features": LiveCustomerFeatures,
 }
-# Streams that start from a saved analysis, each with the part of it that it takes.
+# Streams that start from a saved analysis, each with the parts of it that it takes.
 _SEEDED_STREAMS = {
-    "segment-revenue": (LiveSegmentRevenue, lambda saved: saved.read("rfm_segments")),
-    "vip-silences": (LiveVipSilences, lambda saved: saved.read("customer_features")),
-    "churn-scores": (LiveChurnScores, lambda saved: saved.path(analysis.MODEL_FOLDER)),
+    "segment-revenue": (LiveSegmentRevenue, lambda saved: [saved.read("rfm_segments")]),
+    "vip-silences": (LiveVipSilences, lambda saved: [saved.read("customer_features")]),
+    "churn-scores": (
+        LiveChurnScores,
+        lambda saved: [saved.path(analysis.MODEL_FOLDER), saved.read("clean_transactions")],
+    ),
 }
 
 
 def _saved(spark: SparkSession, options: argparse.Namespace) -> TableFolder:
-    return TableFolder(spark, options.analysis, options.format)
+    return require_one_run(TableFolder(spark, options.analysis, options.format))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,6 +110,29 @@ def _themes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return written.products.groupBy("theme", "theme_label").count()
 
 
+def _gateways(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find the products and themes in first purchases that are followed by repeat buying."""
+    lines = _saved(spark, options).read("clean_transactions")
+    return themes.write_gateways(lines, TableFolder(spark, options.output), options.themes)
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Replay churn training and scoring at each past month start of a saved analysis."""
+    return validation.churn_backtest(_saved(spark, options).read("clean_transactions"), options.days)
+
+
+def _campaign(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn a table of raw lines into retention actions, and export the audiences as CSV."""
+    return campaigns.run_campaign(spark, options.source, options.output)
+
+
+def _experiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Read out an A/B test by the saved segments, from tables of its arms and of the raw lines since."""
+    later = cleaning.clean_transactions(read_table(spark, options.lines, LINES))
+    segments = _saved(spark, options).read("rfm_segments")
+    return experiments.experiment_readout(read_table(spark, options.arms, ARMS), segments, later)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a table of raw lines, as the named batch, into saved transactions and features."""
     lines = read_table(spark, options.source, LINES)
@@ -118,8 +145,8 @@ def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> Streamin
         return _PLAIN_STREAMS[options.job](spark, options.output)
     if not options.analysis:
         raise MissingInputError(f"The {options.job} stream needs --analysis")
-    job, part = _SEEDED_STREAMS[options.job]
-    return job(spark, options.output, part(_saved(spark, options)))
+    job, parts = _SEEDED_STREAMS[options.job]
+    return job(spark, options.output, *parts(_saved(spark, options)))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -167,6 +194,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--headings", action="store_true", help="name the columns as the exports do")
     with_format(add(_score, "analysis", "output"))
     with_format(add(_themes, "analysis", "output")).add_argument("--themes", type=int, default=8)
+    with_format(add(_gateways, "analysis", "output")).add_argument("--themes", type=int, default=8)
+    with_format(add(_backtest, "analysis")).add_argument("--days", type=int, default=90, help="of silence that are churn")
+    add(_campaign, "source", "output")
+    with_format(add(_experiment, "analysis", "arms", "lines"))
     add(_merge, "source", "output", "batch")
 
     stream = with_format(add(_stream, "job", "source", "output"))

@@ -1,10 +1,11 @@
-"""The job that learns product themes and adds category preferences to the customer features."""
+"""The jobs that learn product themes: for customers' category preferences, and for what wins new ones."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillmark.models.themes import product_themes, theme_preferences, with_theme_preferences
+from tillmark.operators import gateways
 from tillmark.sources.tables import TableFolder
 
 
@@ -24,3 +25,11 @@ def write_themes(
     preferences = output.write("theme_preferences", theme_preferences(transactions, products))
     enriched = output.write("customer_theme_features", with_theme_preferences(customers, preferences))
     return ThemeTables(products, preferences, enriched)
+
+
+def write_gateways(transactions: DataFrame, output: TableFolder, themes: int = 8) -> DataFrame:
+    """Write ``product_themes``, ``gateway_themes`` and ``gateway_products``, and return the last."""
+    catalogue = output.write("product_themes", product_themes(transactions, themes))
+    purchases = gateways.first_purchases(transactions)
+    output.write("gateway_themes", gateways.gateway_themes(purchases, catalogue))
+    return output.write("gateway_products", gateways.gateway_products(purchases))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models import inputs as model_inputs
+from tillmark.models import validation
 from tillmark.models.churn import ChurnModel, fit_logistic, fit_random_forest, train_churn
 from tillmark.models.value import predict_customer_value
 from tillmark.operators import churn, evaluation
@@ -171,6 +172,16 @@ def churn_scoring(spark: SparkSession, data_dir: str, output: str | None = None)
     return published(scored.select(columns))
 
 
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay training and scoring at each past month start, and judge the scores by who really left."""
+    return validation.churn_backtest(inputs.transactions(spark, data_dir))
+
+
+def churn_return_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test on held-out customers whether earlier cancellations and returns improve churn prediction."""
+    return validation.churn_return_signal(inputs.churn_data(spark, data_dir), inputs.raw_lines(spark, data_dir))
+
+
 def customer_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue after the churn cutoff, and its prediction from earlier behaviour."""
     return published(predict_customer_value(churn.customer_outcomes(inputs.transactions(spark, data_dir))))

@@ -1,12 +1,14 @@
-"""Whom the retention team should contact."""
+"""Whom the retention team should contact, and whether it helped."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.models.churn import fit_logistic
-from tillmark.operators import churn, features, outreach
+from tillmark.operators import churn, cleaning, experiments, features, outreach
+from tillmark.plans.campaigns import run_campaign
 from tillmark.queries import inputs
 from tillmark.queries import plain_sql as sql
-from tillmark.queries.inputs import published
+from tillmark.queries.inputs import output_tables, published, table_path
 from tillmark.runtime import materialize
 
 
@@ -70,3 +72,36 @@ FREQUENCY_DROP_ALERTS_SQL = sql.statement(
              AND 2 * window_orders * history_days < 60 * history_orders
        GROUP BY customer_id""",
 )
+
+
+def retention_campaign_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save every customer's retention actions and export the audiences for a marketing platform."""
+    return run_campaign(spark, table_path(data_dir, "invoice_lines"), output_tables(spark, output).root)
+
+
+def retention_experiment_readout(spark: SparkSession, data_dir: str, arms: DataFrame | None = None) -> DataFrame:
+    """The effect of a treatment at the close of the ledger on the sales in the feed, by segment.
+
+    ``arms`` lists ``customer_id`` and ``treated``. Without it, odd ids stand in for the treated.
+    """
+    segments = inputs.segments(spark, data_dir)
+    close = cleaning.keep_sales(inputs.raw_lines(spark, data_dir)).agg(F.max("invoice_date")).scalar()
+    later = cleaning.clean_transactions(inputs.feed(spark, data_dir).where(F.col("invoice_date") > close))
+    return experiments.experiment_readout(experiments.parity_arms(segments) if arms is None else arms, segments, later)
+
+
+RETENTION_EXPERIMENT_READOUT_SQL = sql.statement(
+    sql.SEGMENTS,
+    sql.clean("(FROM invoice_feed WHERE invoice_date > (SELECT max(invoice_date) FROM clean))", "later"),
+    """outcomes AS (
+        SELECT segment, customer_id % 2 <> 0 AS odd, unnest(['revenue', 'retained']) AS metric,
+               unnest([coalesce(spent, 0), (spent IS NOT NULL)::INT]) AS value
+        FROM segments
+        LEFT JOIN (SELECT customer_id, sum(revenue)::DOUBLE AS spent FROM later GROUP BY ALL) USING (customer_id))""",
+    """SELECT coalesce(segment, 'All') AS segment, metric, count(*) FILTER (odd) AS treated,
+              count(*) FILTER (NOT odd) AS controls, avg(value) FILTER (odd) AS treated_mean,
+              avg(value) FILTER (NOT odd) AS control_mean, treated_mean - control_mean AS effect,
+              sqrt(var_samp(value) FILTER (odd) / treated + var_samp(value) FILTER (NOT odd) / controls) AS std_error,
+              effect - 1.96 * std_error AS ci_low, effect + 1.96 * std_error AS ci_high
+       FROM outcomes GROUP BY metric, ROLLUP (outcomes.segment)""",
+)

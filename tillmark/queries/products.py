@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import baskets, features, products, sketches
-from tillmark.plans.themes import ThemeTables, write_themes
+from tillmark.operators import baskets, features, products, recommendations, sketches
+from tillmark.plans.themes import ThemeTables, write_gateways, write_themes
 from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import output_tables, published, transactions
 
@@ -81,6 +81,62 @@ BASKET_RULES_SQL = sql.statement(
 )
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products per customer that they lack and that are bought together with those they have."""
+    return recommendations.product_recommendations(transactions(spark, data_dir))
+
+
+PRODUCT_RECOMMENDATIONS_SQL = sql.statement(
+    sql.CLEAN,
+    """items AS (
+        SELECT *, count(invoice_no) OVER (PARTITION BY stock_code) AS holding
+        FROM (SELECT DISTINCT customer_id, invoice_no, stock_code FROM clean)
+        WHERE stock_code NOT IN ('FREIGHT', 'freight'))""",
+    """rules AS (
+        SELECT a.stock_code AS because_of, c.stock_code, count(*) / a.holding AS score
+        FROM items a JOIN items c USING (customer_id, invoice_no)
+        WHERE a.stock_code <> c.stock_code GROUP BY a.stock_code, c.stock_code, a.holding HAVING count(*) >= 5)""",
+    """candidates AS (
+        SELECT customer_id, rules.*
+        FROM (SELECT DISTINCT customer_id, stock_code AS because_of FROM items) JOIN rules USING (because_of)
+        ANTI JOIN items USING (customer_id, stock_code)
+        QUALIFY row_number() OVER (PARTITION BY customer_id, stock_code ORDER BY score DESC, because_of) = 1)""",
+    """SELECT customer_id,
+              (row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code))::INT AS list_position,
+              stock_code, score, because_of
+       FROM candidates QUALIFY list_position <= 10""",
+)
+
+
+def gateway_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How customers went on to buy, by the products in their first purchase; also saves that by theme."""
+    tables = output_tables(spark, output)
+    return write_gateways(tables.write("clean_transactions", transactions(spark, data_dir)), tables)
+
+
+GATEWAY_PRODUCTS_SQL = sql.statement(
+    sql.ORDERS,
+    """timed AS (
+        SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_date,
+               first_date + INTERVAL 720 HOUR AS deadline, deadline <= max(order_date) OVER () AS observed
+        FROM orders WHERE order_date IS NOT NULL)""",
+    """outcomes AS (
+        SELECT customer_id, observed, bool_or(order_date > first_date) AS repeated,
+               sum(if(order_date > first_date, order_value, 0)) AS later,
+               observed AND bool_or(order_date > first_date AND order_date <= deadline) AS converted
+        FROM timed GROUP BY customer_id, observed)""",
+    """SELECT stock_code, count(*) AS new_customers, count(*) FILTER (repeated) AS repeat_customers,
+              repeat_customers / new_customers AS repeat_rate, sum(later)::DOUBLE / new_customers AS avg_later_revenue,
+              count(*) FILTER (observed) AS observed_customers, count(*) FILTER (converted) AS converted_customers,
+              converted_customers / nullif(observed_customers, 0) AS conversion_rate,
+              converted_customers / nullif(observed_customers, 0)
+                  / (SELECT nullif(avg(converted::INT), 0) FROM outcomes WHERE observed) AS conversion_lift
+       FROM (SELECT DISTINCT customer_id, stock_code FROM clean JOIN timed USING (customer_id, invoice_no)
+             WHERE order_date = first_date AND stock_code IS NOT NULL)
+       JOIN outcomes USING (customer_id) GROUP BY stock_code""",
+)
+
+
 def _theme_tables(spark: SparkSession, data_dir: str, output: str | None) -> ThemeTables:
     tables = output_tables(spark, output)
     lines = tables.write("clean_transactions", transactions(spark, data_dir))

@@ -53,6 +53,8 @@ EXPORT_HEADINGS = {
 FEED = declare(declare(feed_id=LongType(), received_at=TimestampNTZType()), LINES)
 WORKBOOK_FILES = declare(file_name=StringType(), file_body=BinaryType())
 CSV_FILES = declare(file_name=StringType(), file_body=StringType())
+# Who took part in an A/B test, and in which arm.
+ARMS = declare(customer_id=LongType(), treated=BooleanType())
 
 WORKBOOK_VERDICTS = declare(
     file_name=StringType(), status=StringType(), data_rows=LongType(), first_bad_row=IntegerType()
