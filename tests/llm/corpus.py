@@ -86,4 +86,5 @@ def assert_passed_on(rows: Sequence, *replaced: str) -> None:
 
 def assert_runs_in_jvm(result: DataFrame) -> None:
     """The plan has neither a Python step nor a product of tables."""
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

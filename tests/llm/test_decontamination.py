@@ -8,7 +8,16 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.llm.corpus import Document, assert_passed_on, assert_runs_in_jvm, benchmark, edited, frame, odd_documents, prose
+from tests.llm.corpus import (
+    Document,
+    assert_passed_on,
+    assert_runs_in_jvm,
+    benchmark,
+    edited,
+    frame,
+    odd_documents,
+    prose,
+)
 from tillmark.llm import decontamination
 from tillmark.runtime import small_frame
 
@@ -74,7 +83,8 @@ def test_odd_rows_and_odd_items(spark):
     index = decontamination.index_benchmark(benchmark(spark, [(1, leaked), (1, leaked), (2, leaked), (None, unnamed)]))
     rows = decontamination.flag_contamination(frame(spark, odd_documents(), clashing=True), index).collect()
     assert_rows([row[:4] for row in rows], odd_documents())
-    assert_rows([(row.doc_id, row.item_ids) for row in rows if row.contaminated], [(7, [1, 2]), (7, [1, 2]), (None, [])])
+    leaks = [(row.doc_id, row.item_ids) for row in rows if row.contaminated]
+    assert_rows(leaks, [(7, [1, 2]), (7, [1, 2]), (None, [])])
     assert_passed_on(rows, "similarity")
 
 

@@ -21,7 +21,8 @@ RECIPE = Recipe(target_entropy=0.85, max_epochs=10, block_tokens=200)
 
 
 def weights(spark, **settings):
-    return temperature_weights(small_frame(spark, zip([9000, 900, 90, 10]), "tokens long"), Recipe(**settings)).collect()
+    sources = small_frame(spark, zip([9000, 900, 90, 10]), "tokens long")
+    return temperature_weights(sources, Recipe(**settings)).collect()
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ FIRST_COLUMNS = {
     "benchmark_leaks": "contaminated boolean, item_ids array<bigint>, similarity double",
     "secret_findings": "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string",
     "source_mixture": "source string, epoch bigint, block bigint, order double",
-    "personal_data_findings": "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string",
+    "personal_data_findings": "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
+    "base_sha256 string, spans string",
     "token_round_trip": "start bigint, n_tokens bigint, ids_crc32 bigint",
     "duplicate_classes": "class_id bigint, class_size bigint, kept boolean",
     "language_predictions": "held_out boolean, lang_pred string, score double",
@@ -120,7 +121,9 @@ def test_a_query_returns_its_columns_for_every_generated_document(results, texts
     assert [row.doc_id for row in rows] == list(range(len(texts)))
 
 
-@pytest.mark.parametrize(("name", "rules"), [("secret_findings", secret_spans), ("personal_data_findings", personal_spans)])
+@pytest.mark.parametrize(
+    ("name", "rules"), [("secret_findings", secret_spans), ("personal_data_findings", personal_spans)]
+)
 def test_span_digests_of_the_generated_documents(results, texts, name, rules):
     for row, spans in zip(results[name][1], map(rules, texts)):
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]

@@ -13,8 +13,8 @@ from tillmark.errors import UntrainableError
 from tillmark.llm import examples, personal_data, secret_scan
 from tillmark.llm.convnet import ConvNet, window
 
-SECRET_PIECES = ["Token", "api_key", "PASSWD", "toKen", "ſecret", " = ", ":", '"', "AKIA", "ABC123XYZ", "0123abcd", "f", " ", "🙂", "."]
-PERSONAL_PIECES = ["4111 1111-1111 1111", "+1 (202) ", "555", "10.0.", "0000256", "7", ".", "-", " ", "a@b", ".c", "_", "é", "🙂"]
+SECRET_PIECES = 'Token|api_key|PASSWD|to\N{KELVIN SIGN}en|ſecret| = |:|"|AKIA|ABC123XYZ|0123abcd|f| |🙂|.'.split("|")
+PERSONAL_PIECES = "4111 1111-1111 1111|+1 (202) |555|10.0.|0000256|7|.|-| |a@b|.c|_|é|🙂".split("|")
 
 
 def jumbles(pieces, count):
@@ -68,7 +68,8 @@ def test_the_network_finds_unseen_secrets_and_passes_over_look_alikes(corpus, se
 def test_context_decides_between_equal_candidates(spark, secret_model):
     value = "3f2b8c1e-9a47-4d05-b6e2-71c0d94a5f38"
     texts = [f"Set private_key: {value} and restart.", f"See request id {value} for details."]
-    rows = secret_scan.scan_secrets(frame(spark, map(Document, (0, 1), texts)), secret_model).orderBy("doc_id").collect()
+    docs = frame(spark, map(Document, (0, 1), texts))
+    rows = secret_scan.scan_secrets(docs, secret_model).orderBy("doc_id").collect()
     assert [[row.text[span.start : span.end] for span in row.secrets] for row in rows] == [[value], []]
 
 
@@ -113,7 +114,7 @@ def test_redaction_of_written_examples(spark, personal_model):
         "Écris à jo [at] mail [dot] example 🙂 or call 202-555-0143.": "Écris à [EMAIL] 🙂 or call [PHONE].",
         "SSN 987654321 is not order 987654321.": "SSN [SSN] is not order 987654321.",
         "+1 (202) 555-0143 4111111111111111 192.0.2.7": "[PHONE] [CARD] [IP]",
-        "On 2021-03-04 we sold 1 250 000 units at 3.14159 each.": "On 2021-03-04 we sold 1 250 000 units at 3.14159 each.",
+        (harmless := "On 2021-03-04 we sold 1 250 000 units at 3.14159 each."): harmless,
     }
     docs = frame(spark, [Document(0, text) for text in cases])
     assert_rows(personal_data.redact_personal_data(docs, personal_model).select("text", "redacted"), cases.items())

@@ -31,5 +31,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             "child", F.coalesce("lowest", "parent").alias("parent")
         )
         joined = join_lookup(raised, _lowest_parents(raised), "child", "parent")
-        edges = materialize(joined.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent").distinct())
+        lowered = joined.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
+        edges = materialize(lowered.distinct())
     return edges.toDF("node", "component")

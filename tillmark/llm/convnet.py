@@ -77,7 +77,8 @@ class ConvNet(NamedTuple):
             by_peak, by_mean = np.hsplit((by_hidden @ self.hidden.T).reshape(len(sizes), -1), 2)
             at_peak = active == peaks.repeat(sizes, axis=0)
             by_peak = by_peak / np.add.reduceat(at_peak, starts, dtype=active.dtype)
-            by_active = (by_peak.repeat(sizes, axis=0) * at_peak + (by_mean * shares).repeat(sizes, axis=0)) * (active > 0)
+            by_active = by_peak.repeat(sizes, axis=0) * at_peak + (by_mean * shares).repeat(sizes, axis=0)
+            by_active *= active > 0
             by_symbol = (self.filters @ by_active.T).reshape(_WIDTH, _EMBEDDING, -1).swapaxes(0, 1)
             places = spans.T.ravel().astype(np.intp)
             by_embedding = np.stack([np.bincount(places, axis.ravel(), 2 * _ASCII) for axis in by_symbol], axis=1)

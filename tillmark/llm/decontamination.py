@@ -30,6 +30,8 @@ RADIUS = 14
 # The weight of a shingle that at most one item has. Each doubling of that number takes off 1, down to 1.
 FULL_WEIGHT = 8
 
+# Every shingle of the corpus looks up its weight, so these two numbers a row are broadcast up to a high count.
+_BROADCAST_WEIGHTS = 10_000_000
 _BITS = 64
 # First bit and width of each block.
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
@@ -124,7 +126,8 @@ def _voters(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
         "mass": F.expr(f"sum(weight) {along}"),
         "next": F.lead("start").over(Window.partitionBy("text_key").orderBy("start")),
     }
-    return join_lookup(shingles, index.weights, "shingle", "text_key").distinct().withColumns(totals)
+    voters = join_lookup(shingles, index.weights, "shingle", "text_key", _BROADCAST_WEIGHTS)
+    return voters.distinct().withColumns(totals)
 
 
 def _windows(docs: DataFrame, index: BenchmarkIndex, threshold: float) -> DataFrame:

@@ -23,6 +23,7 @@ LABELLED = "text: string, spans: array<struct<kind: string, start: int, end: int
 # twelve hexadecimal ones, and {this|that} one of the alternatives.
 _PASSWORD_NAME = "{password|passwd|pwd|db_pass|PASSWORD|passphrase|adminPassword}"
 _KEY_NAME = "{api_key|API_KEY|apiKey|secret|client_secret|SECRET_KEY|token|auth_token|access_key|private_key|auth}"
+_PLACEHOLDER = "{YOUR_API_KEY_HERE|<your-token>|xxxxxxxxxxxxxxxx|os.environ.get|undefined|required}"
 _IS = "{=|=| = |: |: |=\"| = \"|\": \"|='| => '}"
 _CLOSED = "{||\"|\",|'|;}"
 SECRETS = {
@@ -42,7 +43,7 @@ SECRETS = {
         "PRIVATE KEY-----\n«MII{base64 61}»\n",
     ),
     "harmless": (
-        _KEY_NAME + _IS + "{YOUR_API_KEY_HERE|<your-token>|xxxxxxxxxxxxxxxx|os.environ.get|undefined|required}" + _CLOSED,
+        _KEY_NAME + _IS + _PLACEHOLDER + _CLOSED,
         _PASSWORD_NAME + _IS + "{********|<password>|$DB_PASSWORD|getpass()|config.password|example}" + _CLOSED,
         "{sort_key|primary_key|keyword|author|passage|tokenizer|keys}" + _IS + "{word}{_|}{word}{|s|_id}" + _CLOSED,
         "{commit |sha256: |md5=|checksum |revision |ETag: |digest }{hex 32-64}",

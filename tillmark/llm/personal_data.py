@@ -32,7 +32,8 @@ _BASE_RULES = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _GENERATORS = {
-    "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++ ?(?:@|[\[(]at[\])]) ?[\p{L}\d-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\p{L}\d-]++)++",
+    "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++ ?(?:@|[\[(]at[\])]) ?"
+    r"[\p{L}\d-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\p{L}\d-]++)++",
     "ip": r"(?<![\w:])(?:\d{1,4}(?:\.\d{1,4}){3}(?!\d)|(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}(?![\w:]))",
     "card": r"\d(?<!\d\d)\d{3}([ .-]?)(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})(?!\d)",
     "phone": r"[+(\d](?<![\w+].)(?:[ ()./-]{0,2}\d){6,15}(?!\d)",
@@ -212,7 +213,8 @@ def _selected(text: Column, model: PersonalDataModel) -> Column:
         return match.withField("probability", F.when(~match["base"], model.probability(match)))
 
     def accepted(match: Column) -> Column:
-        return F.when(match["base"], _passes_base_rule(match)).otherwise(match["probability"] >= thresholds[match["kind"]])
+        likely = match["probability"] >= thresholds[match["kind"]]
+        return F.when(match["base"], _passes_base_rule(match)).otherwise(likely)
 
     def ranked(match: Column) -> Column:
         return F.struct(match["start"], -match["end"], ~match["base"], -match["probability"], match.alias("match"))

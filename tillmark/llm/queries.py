@@ -103,13 +103,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
 def _counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
-    return [F.size(F.filter(spans["kind"], lambda each: each == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return [F.size(_of_kind(spans, kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
 
 
 def _listed(spans: Column) -> Column:
     """``spans`` in the form ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def _span_digest(spans: Column, base: Column, base_kinds: tuple[str, ...]) -> list[Column]:
@@ -133,7 +138,8 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read(spark, data_dir).select("doc_id", "text")
     model = personal_data.fit_personal_data_model(examples.made_up_findings(documents, examples.PERSONAL_DATA))
-    by_kind = F.concat(*[F.filter("personal_data", lambda span: span["kind"] == kind) for kind in personal_data.KINDS])
-    digest = _span_digest(F.col("found"), F.filter("found", lambda span: span["base"]), ("email", "ip", "card", "phone"))
+    by_kind = F.concat(*[_of_kind(F.col("personal_data"), kind) for kind in personal_data.KINDS])
+    base = F.filter("found", lambda span: span["base"])
+    digest = _span_digest(F.col("found"), base, ("email", "ip", "card", "phone"))
     scanned = personal_data.redact_personal_data(documents, model).withColumn("found", by_kind)
     return scanned.select("doc_id", *digest, "redacted")

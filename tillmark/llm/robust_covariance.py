@@ -161,6 +161,7 @@ def fit_robust_covariances(points: DataFrame, size: int, support: float = 0.5, i
     estimates = materialize(union_all(settled).groupBy("group").agg(best).select("group", "best.*"))
     regular = squared_distance(size) <= chi_square_quantile(inliers, size)
     for _ in range(_REWEIGHTINGS):
-        moments = join_lookup(points, estimates, "group", "point").where(regular).groupBy("group").agg(*_sum_moments(size))
+        inside = join_lookup(points, estimates, "group", "point").where(regular)
+        moments = inside.groupBy("group").agg(*_sum_moments(size))
         estimates = materialize(_estimates(moments, size, _consistency(inliers, size)).drop("log_determinant"))
     return estimates

@@ -6,6 +6,7 @@ passwords in URLs, and passes over look-alikes such as identifiers, paths and pl
 
 import re
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ MAX_TRAINING_ROWS = 50_000
 # The kinds of findings, in the order in which those with one start are listed.
 KINDS = ("assign", "access", "hex", "learned")
 
-_ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _MIN_ASSIGNED = 12
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX_RUN = re.compile(r"[0-9a-f]{16,}")
@@ -111,7 +112,8 @@ def fit_secret_model(labelled: DataFrame, recall: float = 0.98, max_rows: int =
 
     def learn(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         symbols, labels, calibrates = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        taught, unseen = ([np.frombuffer(each, np.uint8) for each in symbols[part]] for part in (~calibrates, calibrates))
+        windows = [np.frombuffer(each, np.uint8) for each in symbols]
+        taught, unseen = (list(compress(windows, part)) for part in (~calibrates, calibrates))
         network = fit_convnet(taught, labels[~calibrates])
         return [network.margins(unseen), labels[calibrates], *network]
 

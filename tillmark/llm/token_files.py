@@ -29,7 +29,8 @@ from tillmark.llm.huffman import Codebook, code_lengths
 from tillmark.llm.tokenizing import TextEncoder, cut_bytes, flat_bytes, lots
 from tillmark.sources import storage
 
-_FRAMES = "shard int, offset long, size long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
+_FRAMES = """shard int, offset long, size long,
+    doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"""
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _FRAME_IDS = 1 << 20
 # Frames are large, so Parquet must look at the size of its buffers after every one.

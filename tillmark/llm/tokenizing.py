@@ -45,7 +45,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     last, here = padded[2:-1], padded[3:]
     after_ink = (last > 32) & (padded[1:-2] != 0xC2) & (padded[:-3] - 0xE1 > 2)
     line_end = after_ink & (here == 10)
-    cuts = line_end | after_ink & (here == 32) | ((last | 32) - ord("a") < 26) & ((here == ord(",")) | (here == ord(".")))
+    after_letter = (last | 32) - ord("a") < 26
+    cuts = line_end | (after_ink & (here == 32)) | (after_letter & ((here == ord(",")) | (here == ord("."))))
     cuts[1:] |= line_end[:-1] & (here[1:] > 32) & (here[1:] != 0xC2) & (here[1:] - 0xE1 > 2)
     return cuts
 

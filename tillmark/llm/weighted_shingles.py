@@ -144,7 +144,8 @@ class Sampler:
     def samples(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The least ``ln a`` of each sample. It depends only on the winning shingle and its ``t``, so it names them."""
         parts = (slice(at, at + _SHINGLES_AT_ONCE) for at in range(0, len(shingles), _SHINGLES_AT_ONCE))
-        return np.minimum.reduce([self._log_a(shingles[part], weights[part]).min(axis=0) for part in parts]).view(np.uint32)
+        least = [self._log_a(shingles[part], weights[part]).min(axis=0) for part in parts]
+        return np.minimum.reduce(least).view(np.uint32)
 
     def buckets(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One bucket key per band; none for a vector without shingles."""
