@@ -1,20 +1,17 @@
 """The two churn classifiers: fitting, comparing, saving and scoring."""
 
 import math
+import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from typing import NamedTuple, TypeVar
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +29,16 @@ LOGISTIC, RANDOM_FOREST = "logistic", "random_forest"
 _SAVED_MARK = "_SUCCESS"
 _MODEL_FILES = "{metadata,stages,_*,.*.crc}"
 
-_MIN_FOREST_PARTITIONS = 8
-_ROWS_PER_FOREST_PARTITION = 10_000
-# The more histograms fit into a task, the fewer passes over the rows a level of the trees takes.
-_HISTOGRAM_MEGABYTES = 512
+# A fit spends much of its time planning between its passes, so the forest is grown in parts, side by side.
+_GROVES = 8
+_ROWS_PER_FOREST_PARTITION = 20_000
+# A split that gains less than this is an artefact of rounding in a node of one class.
+_ROUNDING_GAIN = 1e-12
+
+_COLUMNS = {"featuresCol": "_inputs", "labelCol": "churn", "weightCol": "class_weight"}
+_LOGISTIC_OUTPUTS = {"probabilityCol": "_probabilities", "rawPredictionCol": "_margins", "predictionCol": "_class"}
 
-_COLUMNS = {
-    "featuresCol": "_inputs",
-    "labelCol": "churn",
-    "weightCol": "class_weight",
-    "probabilityCol": "_probabilities",
-    "rawPredictionCol": "_votes",
-    "predictionCol": "_prediction",
-}
+Mean = TypeVar("Mean")
 
 
 @dataclass(frozen=True)
@@ -65,25 +59,39 @@ class ChurnModel:
     @property
     def name(self) -> str:
         """``logistic`` or ``random_forest``."""
-        return LOGISTIC if isinstance(self._classifier, LogisticRegressionModel) else RANDOM_FOREST
+        return RANDOM_FOREST if self.groves else LOGISTIC
 
     @property
     def input_names(self) -> list[str]:
         """The columns that the model reads, in the order of its coefficients or importances."""
-        prefix = inputs.SCALED_PREFIX if self.name == LOGISTIC else inputs.FILLED_PREFIX
-        return [name.removeprefix(prefix) for name in self.pipeline.stages[-2].getInputCols()]
+        prefix = inputs.FILLED_PREFIX if self.groves else inputs.SCALED_PREFIX
+        return [name.removeprefix(prefix) for name in self.pipeline.stages[1].getInputCols()]
 
     @property
-    def _classifier(self) -> LogisticRegressionModel | RandomForestClassificationModel:
+    def groves(self) -> list[RandomForestRegressionModel]:
+        """The parts of a forest; none for a logistic model."""
+        return [stage for stage in self.pipeline.stages if isinstance(stage, RandomForestRegressionModel)]
+
+    @property
+    def _logistic(self) -> LogisticRegressionModel:
         return self.pipeline.stages[-1]
 
+    def _mean_of_trees(self, mean_of: Callable[[RandomForestRegressionModel], Mean]) -> Mean:
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        return sum(mean_of(grove) * grove.getNumTrees for grove in self.groves) / trees
+
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``model``, ``churn_probability`` and ``predicted_churn``, which is 1 above 0.5."""
         require_columns(customers.columns, self.input_names, "the customers to score")
-        probability = vector_to_array(F.col(_COLUMNS["probabilityCol"]))[1].alias("churn_probability")
+        if self.groves:
+            probability = self._mean_of_trees(lambda grove: F.col(grove.getPredictionCol()))
+        else:
+            probability = vector_to_array(F.col(self._logistic.getProbabilityCol()))[1]
+        # Rounding in the sums of weights can leave a pure leaf a hair outside the range.
+        bounded = F.least(F.greatest(probability, F.lit(0.0)), F.lit(1.0)).alias("churn_probability")
         return (
             self.pipeline.transform(customers)
-            .select(*customers.columns, F.lit(self.name).alias("model"), probability)
+            .select(*customers.columns, F.lit(self.name).alias("model"), bounded)
             .withColumn("predicted_churn", (F.col("churn_probability") > 0.5).cast("int"))
         )
 
@@ -108,17 +116,20 @@ class ChurnModel:
     def odds_ratios(self, spark: SparkSession) -> DataFrame:
         """For a logistic model, how one standard deviation of each input multiplies the odds."""
         terms = ["intercept", *self.input_names]
-        values = [self._classifier.intercept, *self._classifier.coefficients.toArray().tolist()]
+        values = [self._logistic.intercept, *self._logistic.coefficients.toArray().tolist()]
         rows = [(term, value, math.exp(value)) for term, value in zip(terms, values)]
         return small_frame(spark, rows, "term string, coefficient double, odds_ratio double")
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """The inputs ranked by absolute standardised coefficient or by share of impurity decrease."""
-        name, classifier = self.name, self._classifier
-        weights = classifier.coefficients if name == LOGISTIC else classifier.featureImportances
-        importance = dict(zip(self.input_names, abs(weights.toArray()).tolist()))
+        if self.groves:
+            weights = self._mean_of_trees(lambda grove: grove.featureImportances.toArray())
+            weights /= weights.sum() or 1
+        else:
+            weights = abs(self._logistic.coefficients.toArray())
+        importance = dict(zip(self.input_names, weights.tolist()))
         ranked = sorted(importance, key=lambda feature: (-importance[feature], feature))
-        rows = [(feature, name, importance[feature], rank) for rank, feature in enumerate(ranked, 1)]
+        rows = [(feature, self.name, importance[feature], rank) for rank, feature in enumerate(ranked, 1)]
         return small_frame(spark, rows, FEATURE_IMPORTANCE)
 
 
@@ -131,44 +142,54 @@ def _require_both_classes(statistics: InputStatistics) -> InputStatistics:
     return statistics
 
 
-def _fit(train: DataFrame, statistics: InputStatistics, classifier: Estimator, scale: bool) -> ChurnModel:
-    prepared = inputs.impute_and_scale(statistics, scale)
-    assembler = VectorAssembler(inputCols=list(prepared), outputCol=_COLUMNS["featuresCol"])
+def _prepared(train: DataFrame, statistics: InputStatistics, scale: bool) -> tuple[list[Transformer], DataFrame]:
+    """The stages that turn inputs into vectors, and the weighted training rows after them."""
+    columns = inputs.impute_and_scale(statistics, scale)
+    assembler = VectorAssembler(inputCols=list(columns), outputCol=_COLUMNS["featuresCol"])
+    stages = [inputs.adding_columns(columns), assembler]
     matrix = inputs.churn_matrix(train, list(statistics.medians))
-    weighted = matrix.withColumn("class_weight", inputs.balanced_weights(statistics))
-    stages = [inputs.adding_columns(prepared), assembler, classifier]
-    return ChurnModel(Pipeline(stages=stages).fit(weighted))
+    weighted = matrix.withColumn(_COLUMNS["weightCol"], inputs.balanced_weights(statistics))
+    return stages, PipelineModel(stages).transform(weighted).select("customer_id", *_COLUMNS.values())
 
 
 def fit_logistic(train: DataFrame, statistics: InputStatistics | None = None) -> ChurnModel:
     """Minimise class-balanced log loss plus half the squared coefficients of the scaled inputs."""
     statistics = _require_both_classes(statistics or input_statistics(train))
+    stages, rows = _prepared(train, statistics, scale=True)
     # Spark penalises the mean loss rather than its sum, hence the division by the number of rows.
     # One huge customer flattens that mean so much that the default tolerance stops too early.
     classifier = LogisticRegression(
-        regParam=1 / statistics.rows, standardization=False, maxIter=2000, tol=1e-10, **_COLUMNS
+        regParam=1 / statistics.rows, standardization=False, maxIter=2000, tol=1e-10, **_COLUMNS, **_LOGISTIC_OUTPUTS
     )
-    return _fit(train, statistics, classifier, scale=True)
+    return ChurnModel(PipelineModel([*stages, classifier.fit(rows)]))
 
 
 def fit_random_forest(
     train: DataFrame, statistics: InputStatistics | None = None, forest: ForestSettings = ForestSettings()
 ) -> ChurnModel:
-    """A class-balanced random forest on the filled, unscaled inputs."""
+    """A class-balanced random forest on the filled, unscaled inputs. Every tree draws from all rows.
+
+    On labels of 0 and 1, variance is half the Gini impurity and a leaf's mean is its churn share, so these
+    regression trees are classification trees. Spark broadcasts them, while it would send those with every task.
+    """
     statistics = _require_both_classes(statistics or input_statistics(train))
-    classifier = RandomForestClassifier(
-        numTrees=forest.trees,
-        maxDepth=forest.max_depth,
-        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-        seed=forest.seed,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        **_COLUMNS,
-    )
+    stages, rows = _prepared(train, statistics, scale=False)
     # Bootstrap draws follow the row layout. Fixing it makes a seed mean one forest on any cluster.
-    partitions = max(_MIN_FOREST_PARTITIONS, math.ceil(statistics.rows / _ROWS_PER_FOREST_PARTITION))
-    arranged = train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    return _fit(materialize(arranged), statistics, classifier, scale=False)
+    partitions = math.ceil(statistics.rows / _ROWS_PER_FOREST_PARTITION)
+    arranged = materialize(rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
+    seeds, growers = random.Random(forest.seed), {}
+    for number in range(min(_GROVES, forest.trees)):
+        grower = RandomForestRegressor(
+            numTrees=len(range(number, forest.trees, _GROVES)),
+            maxDepth=forest.max_depth,
+            minInfoGain=_ROUNDING_GAIN,
+            seed=seeds.getrandbits(62),
+            featureSubsetStrategy="sqrt",
+            predictionCol=f"_grove_{number}",
+            **_COLUMNS,
+        )
+        growers[grower.uid] = partial(grower.fit, arranged)
+    return ChurnModel(PipelineModel([*stages, *run_concurrently(train.sparkSession, growers).values()]))
 
 
 class ModelComparison(NamedTuple):
