@@ -63,7 +63,8 @@ def test_every_start_settles_on_all_points_before_the_best_is_chosen(spark):
     fits = kmeans.settle_starts(*search)
     assert len(fits) > 3
     for fit in fits:
-        assert np.mean(kmeans.nearest_centre(cloud, fit.centres) != kmeans.nearest_centre(cloud, fit.clusters.means)) <= 0.005
+        assigned, nearest = (kmeans.nearest_centre(cloud, centres) for centres in (fit.centres, fit.clusters.means))
+        assert np.mean(assigned != nearest) <= 0.005
     assert kmeans.fit_kmeans(*search)[0].inertia == pytest.approx(min(fit.inertia for fit in fits))
 
 

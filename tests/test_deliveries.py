@@ -77,7 +77,8 @@ def test_different_deliveries_of_one_size_and_month_both_land(spark, tmp_path):
 def test_rows_that_differ_only_in_where_their_null_is_are_both_kept(spark, tmp_path):
     table = DistinctTable(spark, str(tmp_path), LINES)
     for batch, (code, description) in {"one": ("A", None), "two": (None, "A")}.items():
-        assert table.append(batch, lines_frame(spark, [line("1", 1, None, code=code, description=description)])).count() == 1
+        rows = lines_frame(spark, [line("1", 1, None, code=code, description=description)])
+        assert table.append(batch, rows).count() == 1
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10_000], ids=["large batch", "small batch"])

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
@@ -29,6 +30,7 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_") and name not in ANALYSES
 }
 LINE = "invoice_no stock_code description quantity invoice_date unit_price customer_id country"
+ROUTES = ["none", "agent", "automated"]
 MEASURES = ["recency", "frequency", "monetary"]
 FEATURES = """last_purchase first_purchase frequency monetary total_items avg_order_value recency customer_lifetime_days
     avg_days_between_orders"""
@@ -44,7 +46,8 @@ class Promise(NamedTuple):
 def agrees(rows, exact, key, columns, tolerance=1e-9):
     """Whether both tables have the same keys and, within the relative ``tolerance``, the same ``columns``."""
     found, expected = (table.sort_values(key, ignore_index=True) for table in (rows, exact))
-    return found[key].equals(expected[key]) and np.allclose(found[columns], expected[columns], tolerance, equal_nan=True)
+    same_keys = found[key].equals(expected[key])
+    return same_keys and np.allclose(found[columns], expected[columns], tolerance, equal_nan=True)
 
 
 def optimum(of, split="train test"):
@@ -68,7 +71,8 @@ def lists_sizes(rows, of, count):
 def sales(lines):
     """The distinct sales among raw ``lines``."""
     cancelled = lines.invoice_no.fillna("").str.startswith(("C", "c"))
-    return lines[LINE.split()][lines.customer_id.notna() & (lines.quantity > 0) & (lines.unit_price > 0) & ~cancelled].drop_duplicates()
+    sold = lines.customer_id.notna() & (lines.quantity > 0) & (lines.unit_price > 0) & ~cancelled
+    return lines.loc[sold, LINE.split()].drop_duplicates()
 
 
 def winner(of):
@@ -95,13 +99,13 @@ PROMISES = {
     ),
     "approx_monthly_activity": Promise(
         "sales_month* revenue approx_orders approx_customers approx_customers_to_date",
-        lambda rows, of: rows.approx_customers_to_date.max() == pytest.approx(of("cohort_sizes").cohort_size.sum(), 0.05),
+        lambda rows, of: np.isclose(rows.approx_customers_to_date.max(), of("cohort_sizes").cohort_size.sum(), 0.05),
     ),
     "approx_product_reach": Promise(
         "stock_code* revenue total_qty approx_buyers approx_invoices",
         lambda rows, of: agrees(
             rows,
-            of("clean_transactions").groupby("stock_code", as_index=False).agg(approx_buyers=("customer_id", "nunique")),
+            of("clean_transactions").groupby("stock_code").customer_id.nunique().reset_index(name="approx_buyers"),
             "stock_code",
             "approx_buyers",
             0.05,
@@ -128,7 +132,7 @@ PROMISES = {
     ),
     "kmeans_fit": Promise(
         "customer_id* cluster squared_distance",
-        lambda rows, of: rows.squared_distance.sum() == pytest.approx(of("cluster_sweep").query("k == 4").inertia.item()),
+        lambda rows, of: np.isclose(rows.squared_distance.sum(), of("cluster_sweep").query("k == 4").inertia.item()),
     ),
     "cluster_sweep": Promise(
         "k* customers inertia silhouette",
@@ -140,11 +144,12 @@ PROMISES = {
     ),
     "segment_silhouette": Promise(
         "segment* customers mean_silhouette",
-        lambda rows, of: rows.customers.sum() == 2 * len(of("rfm_segments")) and rows.mean_silhouette.between(-1, 1).all(),
+        lambda rows, of: rows.customers.sum() == 2 * len(of("rfm_segments")) and all(rows.mean_silhouette.abs() <= 1),
     ),
     "cluster_profile": Promise(
-        "cluster* customers avg_recency avg_frequency avg_monetary avg_order_value total_revenue pct_customers pct_revenue",
-        lambda rows, of: dict(zip(rows.cluster, rows.customers)) == dict(of("customer_clusters").cluster.value_counts()),
+        """cluster* customers avg_recency avg_frequency avg_monetary avg_order_value total_revenue pct_customers
+        pct_revenue""",
+        lambda rows, of: dict(zip(rows.cluster, rows.customers)) == Counter(of("customer_clusters").cluster),
     ),
     "cluster_histograms": Promise(
         "cluster* measure* bin_no* bin_start bin_end customers",
@@ -164,7 +169,7 @@ PROMISES = {
     ),
     "churn_forest_fit": Promise(
         "customer_id* churn churn_probability predicted_churn",
-        lambda rows, of: set(rows.customer_id) == set(of("churn_model_inputs").query("split_name == 'test'").customer_id)
+        lambda rows, of: agrees(rows, of("churn_model_inputs").query("split_name == 'test'"), "customer_id", "churn")
         and rows.eval("predicted_churn == (churn_probability > 0.5)").all(),
     ),
     "churn_model_training": Promise(
@@ -178,30 +183,36 @@ PROMISES = {
     ),
     "churn_scoring": Promise(
         "customer_id* recency frequency monetary model churn_probability predicted_churn",
-        lambda rows, of: set(rows.model) == {winner(of)} and agrees(rows, of("customer_features"), "customer_id", MEASURES),
+        lambda rows, of: set(rows.model) == {winner(of)}
+        and agrees(rows, of("customer_features"), "customer_id", MEASURES),
     ),
     "churn_backtest": Promise(
-        "as_of* train_customers scored_customers churned_customers roc_auc mean_probability flagged_customers flagged_churners",
-        lambda rows, of: rows.eval("flagged_churners <= churned_customers <= scored_customers >= train_customers").all(),
+        """as_of* train_customers scored_customers churned_customers roc_auc mean_probability flagged_customers
+        flagged_churners""",
+        lambda rows, of: all(rows.eval("flagged_churners <= churned_customers <= scored_customers >= train_customers")),
     ),
     "churn_return_signal": Promise(
-        "customer_id* split_name churn cancel_share return_share churn_probability base_probability roc_auc base_roc_auc",
-        lambda rows, of: is_scored(rows.assign(churn_probability=rows.base_probability), optimum(of, "train"), of("churn_dataset")),
+        """customer_id* split_name churn cancel_share return_share churn_probability base_probability roc_auc
+        base_roc_auc""",
+        lambda rows, of: is_scored(
+            rows.assign(churn_probability=rows.base_probability), optimum(of, "train"), of("churn_dataset")
+        ),
     ),
     "customer_value_model": Promise(
         "customer_id* split_name future_revenue predicted_revenue",
-        lambda rows, of: len(rows.query("predicted_revenue >= 0").merge(of("churn_model_inputs"))) == len(of("churn_dataset")),
+        lambda rows, of: all(rows.predicted_revenue >= 0)
+        and len(rows.merge(of("churn_model_inputs"))) == len(of("churn_dataset")),
     ),
     "churn_outreach_routing": Promise(
         "customer_id* monetary high_value churn_probability route",
         lambda rows, of: is_scored(rows, optimum(of), of("customer_features"))
         and rows.high_value.sum() == len(rows) // 5
-        and (rows.route == np.select([rows.churn_probability <= 0.7, rows.high_value], ["none", "agent"], "automated")).all(),
+        and all(rows.route == np.select([rows.churn_probability <= 0.7, rows.high_value], ROUTES[:2], ROUTES[2])),
     ),
     "retention_campaign_run": Promise(
         """customer_id* segment campaign churn_probability route welcome second_purchase_offer vip_alert drop_alert
         recommended_code""",
-        lambda rows, of: len(rows.merge(of("churn_outreach_routing"), on=["customer_id", "route"])) == len(of("rfm_segments")),
+        lambda rows, of: len(rows.merge(of("churn_outreach_routing"), "outer", ["customer_id", "route"])) == len(rows),
     ),
     "customer_analytics_run": Promise(
         "clean_lines revenue customers cohort_rows churn_rows churned_customers best_k silhouette best_model roc_auc",
@@ -231,7 +242,12 @@ def result_of(spark, data_root):
     folder = str(data_root / "sf0.001")
     with ThreadPoolExecutor(4) as pool:
         running = {name: pool.submit(lambda query: query(spark, folder).toPandas(), QUERIES[name]) for name in QUERIES}
-        yield cache(lambda name: running[name].result() if name in running else run_sql(ANALYSES[name][1], folder).to_pandas())
+
+        @cache
+        def result(name):
+            return running[name].result() if name in running else run_sql(ANALYSES[name].statement, folder).to_pandas()
+
+        yield result
         pool.shutdown(cancel_futures=True)
 
 

@@ -71,7 +71,8 @@ def test_a_gateway_product_and_its_theme_stand_out(spark):
     lines += [line("4", 5, START + timedelta(2), code="KIT")]
     purchases = gateways.first_purchases(clean_frame(spark, lines))
     kit, vase = (3, 2, 2 / 3, 10.0, 2, 1, 0.5, 2.0), (1, 0, 0.0, 0.0, 1, 0, 0.0, 0.0)
-    assert_rows(gateways.gateway_products(purchases), [("KIT", *kit), ("REFILL", 2, 2, 1.0, 15.0, *kit[4:]), ("VASE", *vase)])
+    refill = (2, 2, 1.0, 15.0, *kit[4:])
+    assert_rows(gateways.gateway_products(purchases), [("KIT", *kit), ("REFILL", *refill), ("VASE", *vase)])
     themes = [("KIT", 0, "craft"), ("REFILL", 0, "craft"), ("VASE", 1, "glass")]
     catalogue = small_frame(spark, themes, "stock_code string, theme int, theme_label string")
     assert_rows(gateways.gateway_themes(purchases, catalogue), [(0, "craft", *kit), (1, "glass", *vase)])
@@ -91,7 +92,10 @@ def test_planted_returns_before_the_cutoff_improve_the_prediction(spark):
     train, test = (found[found.split_name == name] for name in ("train", "test"))
 
     assert len(found) == 300 and set(zip(found.cancel_share, found.return_share)) == {(0, 0), (0.25, 0), (0, 0.25)}
-    models = {("churn_probability", "roc_auc"): ("cancel_share", "return_share"), ("base_probability", "base_roc_auc"): ()}
+    models = {
+        ("churn_probability", "roc_auc"): ("cancel_share", "return_share"),
+        ("base_probability", "base_roc_auc"): (),
+    }
     for (probability, area), further in models.items():
         optimum = brute_force.LogisticOptimum(train, (*CHURN_INPUTS, *further))
         assert found[probability].to_numpy() == pytest.approx(optimum.probabilities(found), abs=1e-3)
@@ -106,13 +110,15 @@ def test_every_replay_equals_an_analysis_of_the_ledger_as_it_stood(spark, tmp_pa
     assert len(replays) >= 4
     for replay in replays:
         start = datetime.fromisoformat(str(replay.as_of))
-        folder = samples.write_data_folder(tmp_path / str(replay.as_of), [row for row in ledger if row.invoice_date < start])
+        known = [row for row in ledger if row.invoice_date < start]
+        folder = samples.write_data_folder(tmp_path / str(replay.as_of), known)
         train, customers = (restated(name, folder).to_pandas() for name in ("churn_dataset", "customer_features"))
         scores = brute_force.LogisticOptimum(train).probabilities(
             customers.assign(recency=(start - customers.last_purchase).dt.days)
         )
-        left = ~customers.customer_id.isin([s.customer_id for s in sales if start <= s.invoice_date < start + timedelta(90)])
-        figures = brute_force.roc_auc(scores, left.astype(int)), scores.mean(), sum(scores > 0.7), sum(left[scores > 0.7])
+        stayed = [sale.customer_id for sale in sales if start <= sale.invoice_date < start + timedelta(90)]
+        left, flagged = ~customers.customer_id.isin(stayed), scores > 0.7
+        figures = brute_force.roc_auc(scores, left.astype(int)), scores.mean(), sum(flagged), sum(left[flagged])
         assert replay[1:] == pytest.approx((len(train), len(customers), left.sum(), *figures), abs=1e-3)
 
 
@@ -143,11 +149,13 @@ def test_a_campaign_agrees_with_its_parts_and_replaces_its_audiences(spark, data
     def assert_exported(actions):
         assert len(list(tmp_path.glob("audiences/[a-z]*"))) == 11
         for name in campaigns.AUDIENCES:
-            files = [list(csv.reader(path.read_text().splitlines())) for path in tmp_path.glob(f"audiences/{name}/*.csv")]
+            paths = tmp_path.glob(f"audiences/{name}/*.csv")
+            files = [list(csv.reader(path.read_text().splitlines())) for path in paths]
+            members = [row for row in actions if name in (row.campaign, row.route) or row.asDict().get(name)]
             assert {tuple(rows[0]) for rows in files} == {("customer_id", "churn_probability", "recommended_code")}
             assert_rows(
                 [(int(who), float(risk), code or None) for rows in files for who, risk, code in rows[1:]],
-                [(a[0], a.churn_probability, a[-1]) for a in actions if name in (a.campaign, a.route) or a.asDict().get(name)],
+                [(row.customer_id, row.churn_probability, row.recommended_code) for row in members],
             )
 
     assert_exported(saved.collect())

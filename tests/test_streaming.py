@@ -117,7 +117,8 @@ def test_workbooks_are_picked_up_as_they_land_however_old(spark, tmp_path):
 
 def test_streamed_workbooks_of_one_name_in_nested_folders_are_judged_separately(spark, tmp_path):
     # The broken export is made up for the test.
-    bodies = {"2024/q1": workbook([HEADER, *SMALL_SHOP[:7]]), "branch=a": workbook([HEADER, *SMALL_SHOP[7:]]), "b c": b"?"}
+    early, late = (workbook([HEADER, *lines]) for lines in (SMALL_SHOP[:7], SMALL_SHOP[7:]))
+    bodies = {"2024/q1": early, "branch=a": late, "b c": b"?"}
     for folder, body in bodies.items():
         (tmp_path / "exports" / folder).mkdir(parents=True)
         (tmp_path / "exports" / folder / "export.xlsx").write_bytes(body)

@@ -195,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     with_format(add(_score, "analysis", "output"))
     with_format(add(_themes, "analysis", "output")).add_argument("--themes", type=int, default=8)
     with_format(add(_gateways, "analysis", "output")).add_argument("--themes", type=int, default=8)
-    with_format(add(_backtest, "analysis")).add_argument("--days", type=int, default=90, help="of silence that are churn")
+    backtest = with_format(add(_backtest, "analysis"))
+    backtest.add_argument("--days", type=int, default=90, help="without an order that count as churn")
     add(_campaign, "source", "output")
     with_format(add(_experiment, "analysis", "arms", "lines"))
     add(_merge, "source", "output", "batch")

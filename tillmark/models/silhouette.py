@@ -75,7 +75,9 @@ def _scores(block: np.ndarray, labels: np.ndarray, cells_by_label: Sequence[Cell
     return np.divide(between - within, scale, out=np.zeros(len(block)), where=defined)
 
 
-def _cell_offsets(block: np.ndarray, labels: np.ndarray, landmarks: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _cell_offsets(
+    block: np.ndarray, labels: np.ndarray, landmarks: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest landmark among those of its label, and its offset from it."""
     nearest, offsets = np.empty(len(block), np.intp), np.empty_like(block)
     for label in np.unique(labels):

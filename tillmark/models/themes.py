@@ -103,7 +103,9 @@ def _refined(names: DataFrame, loadings: DataFrame, products: int, axes: int) ->
     return flowed.select("word", "share", orthonormal.alias("loadings")), stretches
 
 
-def _word_loadings(names: DataFrame, vocabulary: DataFrame, products: int, axes: int, seed: int) -> tuple[DataFrame, int]:
+def _word_loadings(
+    names: DataFrame, vocabulary: DataFrame, products: int, axes: int, seed: int
+) -> tuple[DataFrame, int]:
     """Every word's ``loadings`` on the main axes of the words' correlation, and how many of ``axes`` exist."""
     stretches = np.zeros(axes + _SPARE_AXES)
     start = F.array(*[F.xxhash64("word", F.lit(axis), F.lit(seed)) / 2.0**63 for axis in range(len(stretches))])

@@ -56,13 +56,14 @@ def churn_backtest(transactions: DataFrame, horizon_days: int = 90, high_risk: f
     spark = transactions.sparkSession
     lines = materialize(features.condense_lines(transactions.dropna(subset="invoice_date")))
     replays = {
-        str(as_of): partial(_replay, lines, as_of, horizon_days, high_risk) for as_of in _replay_dates(lines, horizon_days)
+        str(as_of): partial(_replay, lines, as_of, horizon_days, high_risk)
+        for as_of in _replay_dates(lines, horizon_days)
     }
     return small_frame(spark, run_concurrently(spark, replays).values(), _BACKTEST)
 
 
 def with_reversal_shares(dataset: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add to stored churn data the shares of each customer's trade before the cutoff that were cancelled or returned."""
+    """Add to stored churn data the cancelled and returned shares of each customer's trade before the cutoff."""
     cutoff = dataset.agg(F.max("cutoff")).scalar()
     returns = customer_returns(cleaning.normalize_columns(raw).where(F.col("invoice_date") < cutoff))
     traded = F.col("sold_value") + F.col("cancelled_value") + F.col("returned_value")

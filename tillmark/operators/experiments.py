@@ -49,10 +49,11 @@ def experiment_readout(
     treated = F.col("in_treatment")
     effect = F.col("treated_mean") - F.col("control_mean")
     error = F.sqrt(F.col("treated_noise") + F.col("controls_noise"))
-    interval = {"ci_low": effect - critical_value * error, "ci_high": effect + critical_value * error}
+    margin = critical_value * error
+    estimate = {"effect": effect, "std_error": error, "ci_low": effect - margin, "ci_high": effect + margin}
     return (
         outcomes.groupBy("segment", "metric")
         .agg(*_arm(treated, "treated", "treated_mean"), *_arm(~treated, "controls", "control_mean"))
-        .withColumns({"effect": effect, "std_error": error, **interval})
-        .select("segment", "metric", "treated", "controls", "treated_mean", "control_mean", "effect", "std_error", *interval)
+        .withColumns(estimate)
+        .select("segment", "metric", "treated", "controls", "treated_mean", "control_mean", *estimate)
     )

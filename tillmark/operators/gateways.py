@@ -42,7 +42,8 @@ def first_purchases(transactions: DataFrame, within_days: int = 30) -> FirstPurc
     order = F.struct("customer_id", "invoice_no").alias("order")
     lines = transactions.select(order, "stock_code").dropna()
     products = join_lookup(lines, materialize(timed.where(~is_repeat).select(order)), "order", "stock_code")
-    return FirstPurchases(materialize(outcomes), materialize(products.select("order.customer_id", "stock_code").distinct()))
+    distinct = products.select("order.customer_id", "stock_code").distinct()
+    return FirstPurchases(materialize(outcomes), materialize(distinct))
 
 
 def _figures(holders: DataFrame, outcomes: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.runtime import BROADCAST_KEY_LIMIT
+from tillmark.runtime import BROADCAST_KEY_LIMIT, materialize
 
 # Keys with more than one part in this many of the rows are hot, so there are fewer than this many.
 _SALTS = 1000
@@ -26,12 +26,9 @@ def join_lookup(
     """
     if lookup.count() <= broadcast_limit:
         return rows.join(F.broadcast(lookup), key, how)
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") * _SALTS > rows.agg(F.count("*")).scalar())
-        .select(key, F.lit(_SALTS).alias("_salts"))
-    )
+    sizes = rows.groupBy(key).count()
+    is_hot = F.col("count") * _SALTS > sizes.agg(F.sum("count")).scalar()
+    hot_keys = F.broadcast(materialize(sizes.where(is_hot).select(key, F.lit(_SALTS).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

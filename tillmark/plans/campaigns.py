@@ -33,7 +33,7 @@ def retention_actions(transactions: DataFrame) -> DataFrame:
     """From stored clean lines: every customer's campaign, churn risk, route, alerts and best product to offer."""
     lines = materialize(features.condense_lines(transactions))
     customers = materialize(features.customer_features(lines))
-    segments = rfm.rfm_segments(customers)
+    segments, orders = rfm.rfm_segments(customers), features.order_rollup(lines)
 
     def routes() -> DataFrame:
         scored = fit_logistic(materialize(churn.churn_dataset(lines))).score(customers)
@@ -44,7 +44,7 @@ def retention_actions(transactions: DataFrame) -> DataFrame:
         "offers": lambda: product_recommendations(transactions, 1).selectExpr("customer_id", "stock_code"),
         "win-backs": lambda: outreach.win_back_list(segments).selectExpr("customer_id", "true AS worth_winning"),
         "silences": lambda: outreach.vip_silence_alerts(customers).selectExpr("customer_id", "true AS silent"),
-        "drops": lambda: outreach.frequency_drop_alerts(features.order_rollup(lines)).select("customer_id", "alert_now"),
+        "drops": lambda: outreach.frequency_drop_alerts(orders).select("customer_id", "alert_now"),
     }
     actions = segments
     for part in run_concurrently(transactions.sparkSession, parts).values():

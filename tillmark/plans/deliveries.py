@@ -99,8 +99,10 @@ class CustomerBook:
     def _rebuilt(self, batch: str, new_lines: DataFrame) -> DataFrame:
         """The features of the customers to whose orders the batch adds."""
         changed = materialize(new_lines.dropna(subset="invoice_no").select("customer_id").distinct())
-        lines = join_lookup(self._condensed.read_near(changed), changed, "customer_id", "invoice_no", self._broadcast_limit)
-        known = lines.where(F.col(BATCH_COLUMN) != batch).dropna().select("customer_id", F.lit("updated").alias("known"))
+        nearby = self._condensed.read_near(changed)
+        lines = join_lookup(nearby, changed, "customer_id", "invoice_no", self._broadcast_limit)
+        earlier_orders = lines.where(F.col(BATCH_COLUMN) != batch).dropna()
+        known = earlier_orders.select("customer_id", F.lit("updated").alias("known"))
         rebuilt = _rollup(lines, "inserted").join(known.distinct(), "customer_id", "left")
         return rebuilt.withColumn("change_type", F.coalesce("known", "change_type"))
 

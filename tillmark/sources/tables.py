@@ -59,7 +59,9 @@ def write_table(frame: DataFrame, path: str, file_format: FileFormat = "parquet"
     spark = frame.sparkSession
     with storage.replacing(spark, path, _TABLE_FILES) as target:
         frame.write.save(target, file_format, **(_CSV_WRITE if file_format == "csv" else {}))
-    return _read_csv(spark, path, frame.schema) if file_format == "csv" else spark.read.schema(frame.schema).parquet(path)
+    if file_format == "csv":
+        return _read_csv(spark, path, frame.schema)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @dataclass(frozen=True)
