@@ -7,7 +7,8 @@ may err. A text that two codewords fit almost equally well is flagged as ambiguo
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,8 @@ _GRAMS_AT_ONCE = 1 << 15
 # Besides each whole text, the classifiers see excerpts of these lengths, so that they learn short texts.
 _EXCERPTS = (8, 16, 16, 32, 64, 256)
 _LEARNING_RATE = 0.5
+# Fewer texts than this are gone through again, or the classifiers would lean towards the last one seen.
+_MIN_LESSONS = 200
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -73,12 +76,13 @@ def _margins(weights: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return _scale(grams) * sum(np.ones(len(part), np.float32) @ weights.take(part, axis=0) for part in parts)
 
 
-def _learn(examples: Iterable[tuple[int, str]], code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights from one AdaGrad pass, and each bit's accuracy per language on examples not yet learned."""
+def _learn(examples: Iterator[tuple[int, str]], code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights by AdaGrad, and each bit's accuracy per language, measured just before each step."""
     weights = np.zeros((1 << _FEATURE_BITS, code.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-3)
     right, seen, random = np.ones(code.shape), np.full(code.shape, 2.0), np.random.default_rng(0)
-    for language, text in examples:
+    first = list(islice(examples, _MIN_LESSONS))
+    for language, text in chain(islice(cycle(first), _MIN_LESSONS), examples):
         letters = _letters(text)
         excerpts = [letters[random.integers(len(letters) - size) :][:size] for size in _EXCERPTS if size < len(letters)]
         for grams in map(_grams, filter(len, [*excerpts, letters])):
