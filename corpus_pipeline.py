@@ -11,14 +11,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.llm import decontamination, language, mixing, near_duplicates, queries
-from tillmark.llm.training import held_out
 from tillmark.runtime import build_session, scratch_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose language is ambiguous."""
-    model = language.fit_language_model(docs.where(~held_out()))
-    return docs.where(model.verdict()["accepted"])
+    """Drop the documents that have no letter, or whose language is ambiguous.
+
+    Nothing is held out of the training here, so that even the rarest language is learned.
+    """
+    return docs.where(language.fit_language_model(docs).verdict()["accepted"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
