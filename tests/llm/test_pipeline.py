@@ -17,6 +17,7 @@ from tests.llm.corpus import Document, assert_passed_on, benchmark, edited, fram
 from tests.llm.plain_rules import personal_spans, secret_spans
 from tillmark.llm import queries
 from tillmark.llm.token_files import TokenFiles
+from tillmark.operators.joins import join_lookup
 from tillmark.runtime import run_concurrently
 
 ITEM = prose("item", 30)
@@ -50,12 +51,12 @@ def token_digests(texts):
     return [(start, len(ids), zlib.crc32(ids)) for start, ids in zip(accumulate(map(len, encoded), initial=0), encoded)]
 
 
-def run_all_queries(spark, folder):
+def run_queries(spark, folder, names=tuple(FIRST_COLUMNS)):
     def run(name):
         result = getattr(queries, name)(spark, folder)
         return result.dtypes, sorted(result.collect(), key=lambda row: row.doc_id)
 
-    return run_concurrently(spark, {name: partial(run, name) for name in FIRST_COLUMNS})
+    return run_concurrently(spark, {name: partial(run, name) for name in names})
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -84,29 +85,29 @@ def test_each_stage_takes_odd_and_empty_input(spark, tmp_path, documents):
         return result.dtypes, result.collect()
 
     found = run_concurrently(spark, {name: partial(run, stage) for name, stage in STAGES.items()})
-    kept = {
-        "language_id": [d for d in documents if d.doc_id in (None, 4, 5, 7, 2**62) and d.text],
-        "near_dedup": {d for d in documents if d.text or d.doc_id == 1},
-        "decontamination": documents,
-        "mixing": [d for d in documents if (d.text or "").strip()],
-    }
-    for name, expected in kept.items():
-        columns, rows = found[name]
+    _, written = found.pop("token_output")
+    for columns, rows in found.values():
         assert columns == docs.dtypes
-        # The two texts in no language may be ambiguous or not.
-        assert_rows([row[:4] for row in rows if name != "language_id" or row.doc_id not in (-8, 9)], expected)
         assert_passed_on(rows)
-    assert_rows([row[:1] for row in found["token_output"][1]], [document[:1] for document in documents])
+    kept = {name: [Document(*row[:4]) for row in rows] for name, (_, rows) in found.items()}
+    # The two texts in no language may be ambiguous or not.
+    identified = [d for d in kept["language_id"] if d.doc_id not in (-8, 9)]
+    assert_rows(identified, [d for d in documents if d.doc_id in (None, 4, 5, 7, 2**62) and d.text])
+    assert_rows(kept["near_dedup"], {d for d in documents if d.text or d.doc_id == 1})
+    assert_rows(kept["decontamination"], documents)
+    assert set(kept["mixing"]) <= {d for d in documents if (d.text or "").strip()}
+    assert_rows([d for d in kept["mixing"] if d.source is None], [d for d in documents if d.doc_id == 5] * 4)
+    assert_rows([row[:1] for row in written], [document[:1] for document in documents])
 
 
 def test_every_query_takes_an_empty_table(spark, tmp_path):
     frame(spark, []).selectExpr("doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
-    assert not any(rows for _, rows in run_all_queries(spark, data_folder(spark, tmp_path, [])).values())
+    assert not any(rows for _, rows in run_queries(spark, data_folder(spark, tmp_path, [])).values())
 
 
 @pytest.fixture(scope="module")
 def results(spark, data_root):
-    return run_all_queries(spark, str(data_root / "sf0.01"))
+    return run_queries(spark, str(data_root / "sf0.01"))
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,12 @@ def test_span_digests_of_the_generated_documents(results, texts, name, rules):
 
 def test_token_digests_of_the_generated_documents(results, texts):
     assert [row[1:] for row in results["token_round_trip"][1]] == token_digests(texts)
+
+
+def test_results_are_the_same_when_lookups_are_too_large_to_broadcast(spark, data_root, results, monkeypatch):
+    monkeypatch.setattr(join_lookup, "__defaults__", (0, "inner"))
+    monkeypatch.setattr("tillmark.runtime.BROADCAST_KEY_LIMIT", 0)
+    monkeypatch.setattr("tillmark.llm.decontamination._BROADCAST_WEIGHTS", 0)
+    names = ["quality_outliers", "benchmark_leaks", "source_mixture", "duplicate_classes", "boilerplate_removal"]
+    for name, (_, rows) in run_queries(spark, str(data_root / "sf0.01"), names).items():
+        assert_rows(rows, results[name][1])
