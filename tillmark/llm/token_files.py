@@ -31,7 +31,7 @@ from tillmark.sources import storage
 
 _FRAMES = """shard int, offset long, size long,
     doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"""
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _FRAME_IDS = 1 << 20
 # Frames are large, so Parquet must look at the size of its buffers after every one.
 _FRAME_FILES = {"compression": "none", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
@@ -54,6 +54,7 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, width: np.dtype) -
                 ended = np.insert(ids.astype(width), bounds[1:], end_id)
                 packed = cut_bytes(ended, (bounds + np.arange(len(bounds))) * width.itemsize, pa.binary())
                 yield pa.record_batch({"doc_id": batch["doc_id"][lot], "ids": packed})
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, ids binary")

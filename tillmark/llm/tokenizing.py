@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 _PIECES_PER_STRING = 1024
 _BYTES_PER_CALL = 1 << 15
 # The pieces seen first, among which are all the common ones, are remembered from batch to batch.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 4 << 20
 
 
 def lots(sizes: np.ndarray, budget: int) -> Iterator[slice]:
