@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.runtime import BROADCAST_KEY_LIMIT, materialize
+from tillmark.runtime import BROADCAST_KEY_LIMIT, fits_broadcast, materialize
 
 # Keys with more than one part in this many of the rows are hot, so there are fewer than this many.
 _SALTS = 1000
@@ -19,12 +19,12 @@ def join_lookup(
     broadcast_limit: int = BROADCAST_KEY_LIMIT,
     how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to a stored, narrow ``lookup`` that has one row, or a bounded few, per ``key``.
+    """Join ``rows`` to a stored ``lookup`` that has one row, or a bounded few, per ``key``.
 
-    A lookup of at most ``broadcast_limit`` rows is broadcast. A larger one is shuffled, and the rows
-    of each hot key are then split over many tasks by the column ``spread_by``.
+    A lookup no larger than ``broadcast_limit`` narrow rows is broadcast. Any other is shuffled, and the
+    rows of each hot key are then split over many tasks by the column ``spread_by``.
     """
-    if lookup.count() <= broadcast_limit:
+    if fits_broadcast(lookup, broadcast_limit):
         return rows.join(F.broadcast(lookup), key, how)
     sizes = rows.groupBy(key).count()
     is_hot = F.col("count") * _SALTS > sizes.agg(F.sum("count")).scalar()

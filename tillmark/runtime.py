@@ -9,15 +9,17 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The most keys that a join may broadcast: some tens of megabytes as a hash table.
 BROADCAST_KEY_LIMIT = 1_000_000
+# Towards that limit, a wide row counts as one key for every so many bytes.
+_BYTES_PER_KEY = 64
 
 _CONCURRENT_JOBS = 8
 
@@ -80,9 +82,31 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() > 2 * cores else frame.repartition(cores)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that ``value`` takes in a row: eight bytes, and any content of varying length."""
+    content = nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_of(F.map_entries(value), ArrayType(entry))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+    return 8 + F.coalesce(content, nothing)
+
+
+def fits_broadcast(frame: DataFrame, key_limit: int) -> bool:
+    """Whether a stored ``frame`` has at most ``key_limit`` rows, and no more bytes than as many narrow ones."""
+    room = F.greatest(_bytes_of(F.col("row"), frame.schema), F.lit(_BYTES_PER_KEY))
+    ((total,),) = frame.select(F.struct("*").alias("row")).agg(F.sum(room)).collect()
+    return (total or 0) <= key_limit * _BYTES_PER_KEY
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Stored, narrow ``keys`` marked for broadcast if they are few enough, else left to a shuffle."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEY_LIMIT else keys
+    """Stored ``keys`` marked for broadcast if they are few and short enough, else left to a shuffle."""
+    return F.broadcast(keys) if fits_broadcast(keys, BROADCAST_KEY_LIMIT) else keys
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
