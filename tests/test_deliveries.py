@@ -57,6 +57,15 @@ def test_a_batch_that_was_written_but_not_committed_is_invisible_and_redone(spar
         assert_rows(ledger.read().drop("loaded_in"), clean_frame(spark, SMALL_SHOP + DELIVERY))
 
 
+def test_a_retry_sets_aside_what_stopped_runs_wrote(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), declare(id=LongType()))
+    for size in (1, 2):
+        with stop_before_marking("_commits"), pytest.raises(Stopped):
+            table.append("first", spark.range(size))
+    assert table.append("first", spark.range(3)).count() == table.read().count() == 3
+    assert [spark.read.parquet(str(each)).count() for each in sorted((tmp_path / "_replaced").iterdir())] == [1, 2]
+
+
 def test_a_month_that_has_grown_is_merged_again(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     feed = [(number, datetime(2024, 3, 1 + number), *row) for number, row in enumerate(SMALL_SHOP)]

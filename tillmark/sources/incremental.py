@@ -1,7 +1,7 @@
 """Parquet tables that change batch by batch and survive a stop at any moment.
 
 Batches are numbered from 0. Each is written to a folder of its own and then marked as committed. Readers
-see committed batches only, so a half-written one is invisible and is simply written again, while applying
+see committed batches only, so a half-written one is invisible and is set aside by the retry, while applying
 a committed one a second time does nothing. Marks and folders are found by name and never listed, so the
 age of a table does not slow it down. A table takes one writer at a time.
 """
@@ -22,6 +22,8 @@ from tillmark.sources import storage
 
 BATCH_COLUMN = "loaded_in"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_TABLE_NAMES = "{_commits,_numbers,_new-batch-*,_replaced,batch-*}"
+_BATCH_FILES = "{part-*,_*,.*.crc}"
 
 # Every eighth batch takes in the folders of the seven before it, every 64th those of 63, and so on.
 _MERGED_FOLDERS = 8
@@ -72,8 +74,9 @@ class _BatchFolders:
 
     def _commit(self, batch: str, number: int, rows: DataFrame) -> None:
         if not number:
-            storage.require_only(self.spark, self.root, "{_commits,_numbers,batch-*}")
-        rows.write.mode("overwrite").parquet(self._folder(number))
+            storage.require_only(self.spark, self.root, _TABLE_NAMES)
+        with storage.replacing(self.spark, self._folder(number), _BATCH_FILES) as target:
+            rows.write.parquet(target)
         storage.write_text(self.spark, f"{self.root}/_numbers/{batch}", str(number))
         storage.write_text(self.spark, f"{self.root}/_commits/{number:010d}", batch)
 
