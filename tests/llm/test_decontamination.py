@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     prose,
 )
 from tillmark.llm import decontamination
-from tillmark.runtime import small_frame
+from tillmark.runtime import materialize, small_frame
 
 TEMPLATE = "Read the passage and answer the following question with care:"
 ITEMS = [
@@ -36,8 +37,8 @@ def shingles(text):
     return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
 
 
-def best_similarity(text, item):
-    uses = Counter(shingle for _, other in ITEMS for shingle in set(shingles(other)))
+def best_similarity(text, item, items=ITEMS):
+    uses = Counter(shingle for _, other in items for shingle in set(shingles(other)))
 
     def mass(counts):
         return sum(count * max(9 - max(uses[shingle], 1).bit_length(), 1) for shingle, count in counts.items())
@@ -47,6 +48,15 @@ def best_similarity(text, item):
     return max(mass(window & wanted) / mass(window | wanted) for window in windows) if wanted else 0
 
 
+@pytest.fixture(autouse=True)
+def stored_steps_run_in_jvm(monkeypatch):
+    def checked(step):
+        assert_runs_in_jvm(step)
+        return materialize(step)
+
+    monkeypatch.setattr(decontamination, "materialize", checked)
+
+
 def test_leaks_equal_those_of_comparing_all_windows(spark):
     passages = []
     for _, item in ITEMS[:-1]:
@@ -67,6 +77,26 @@ def test_leaks_equal_those_of_comparing_all_windows(spark):
     assert_runs_in_jvm(decontamination.find_leaks(docs, index))
 
 
+def test_shingles_count_no_more_often_than_the_item_has_them(spark):
+    def song(*choruses):
+        return " ".join(f"{prose(f'verse {n}', 15)} {'la di da do re mi ' * times}" for n, times in enumerate(choruses))
+
+    items = [(0, song(2, 3, 1)), (1, "la di da do re mi " * 2)]
+    texts = [song(a, b, c) for a in (1, 2, 4) for b in (2, 3, 5) for c in (0, 1, 9)]
+    scores = [{n: best_similarity(text, item, items) for n, item in items} for text in texts]
+    docs = frame(spark, map(Document, range(len(texts)), texts))
+    leaks = decontamination.find_leaks(docs, decontamination.index_benchmark(benchmark(spark, items)))
+    assert_rows(leaks.select("item_id", "similarity"), [hit for each in scores for hit in each.items() if hit[1] >= 0.8])
+
+
+def test_a_very_long_item_is_found_beside_a_short_one(spark):
+    book, question = prose("book", 20_000), prose("question", 25)
+    index = decontamination.index_benchmark(benchmark(spark, [(0, book), (1, question)]))
+    whole, half = f"{prose('preface', 300)} {book} {question}", book[: len(book) // 2]
+    leaks = decontamination.find_leaks(frame(spark, [Document(0, whole), Document(1, half)]), index)
+    assert_rows(leaks.select("item_id", "start", "similarity"), [(0, 300, 1.0), (1, 20_300, 1.0)])
+
+
 def test_fingerprints_within_the_radius_always_share_a_key(spark):
     dice, radius = random.Random(3), decontamination.RADIUS
     evenly = [first + step for first in (0, 13, 26, 39, 52) for step in range(3)]

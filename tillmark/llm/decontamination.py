@@ -11,6 +11,7 @@ shingles their weights: the more items share one, as with a prompt template, the
    ``radius // blocks`` bits in some block, and the index lists every item under all such variants of its
    blocks. An equi-join therefore finds all pairs within the radius.
 3. The exact weighted Jaccard similarity of window and item decides. Here unknown shingles count in full.
+   It is a running sum as well, so the work for a leaked item grows in proportion to its length.
 """
 
 from itertools import combinations
@@ -19,7 +20,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.llm.expressions import constant, gram_hashes, text_key, text_or_empty, unpack, with_findings, words
+from tillmark.llm.expressions import (
+    bind,
+    constant,
+    gram_hashes,
+    indexes,
+    text_key,
+    text_or_empty,
+    unpack,
+    with_findings,
+    words,
+)
 from tillmark.operators.joins import join_lookup
 from tillmark.runtime import materialize
 
@@ -116,69 +127,103 @@ def index_benchmark(items: DataFrame, radius: int = RADIUS, shingle_words: int =
 
 
 def _voters(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """The shingles of each distinct text that have a vote, with running totals along the text."""
+    """The shingles of each distinct text that have a vote, with their ``start`` and ``weight``."""
     shingles = docs.select(text_key().alias("text_key"), _shingles(index.shingle_words).alias("shingles")).select(
         "text_key", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("start", "shingle")
     )
+    return join_lookup(shingles, index.weights, "shingle", "text_key", _BROADCAST_WEIGHTS).distinct()
+
+
+def _stretches(voters: DataFrame, longest: int) -> DataFrame:
+    """Texts cut every ``longest`` shingles, so that no row is much larger than an item, however long its text.
+
+    A row has the ``voters`` of its stretch and the next, in order and with running totals. The first
+    ``openers`` of them are its own. ``latest`` gives the last voter at or before each offset from the first.
+    """
     along = "OVER (PARTITION BY text_key ORDER BY start ROWS UNBOUNDED PRECEDING)"
-    totals = {
-        "votes": _votes("weight", along),
-        "mass": F.expr(f"sum(weight) {along}"),
-        "next": F.lead("start").over(Window.partitionBy("text_key").orderBy("start")),
-    }
-    voters = join_lookup(shingles, index.weights, "shingle", "text_key", _BROADCAST_WEIGHTS)
-    return voters.distinct().withColumns(totals)
-
-
-def _windows(docs: DataFrame, index: BenchmarkIndex, threshold: float) -> DataFrame:
-    """The item-sized windows that could reach ``threshold``, with their ``fingerprint`` and total weight."""
-    longest = max(index.sizes, default=1)
-    reach = Window.partitionBy("text_key").orderBy("start").rangeBetween(0, longest - 1)
-    ahead = F.collect_list(F.struct("start", "next", "shingle", "mass", "votes")).over(reach)
-    votes_before = "transform(votes, (total, bit) -> total - (2 * getbit(shingle, bit) - 1) * weight)"
-    spans = (
-        _voters(docs, index)
-        .withColumn("ahead", ahead)
-        .selectExpr("*", "ahead.shingle AS shingles", f"{votes_before} AS votes_before")
-        .select("*", F.posexplode("ahead").alias("followers", "last"))
-    )
-    # All windows that end between one voter and the next hold the same voters.
-    sizes = F.expr(f"sequence(last.start - start + 1, least(last.next - start, {longest}))")
-    known = F.expr("last.mass - mass + weight")
-    whole = known + FULL_WEIGHT * (F.least("size", "length") - F.col("followers") - 1)
+    votes_before = F.expr("transform(votes, (total, bit) -> total - (2 * getbit(shingle, bit) - 1) * weight)")
+    voter = F.struct("start", "weight", "mass", "votes", votes_before.alias("votes_before"))
+    own, starts = F.col("start") - F.col("start") % longest, F.col("voters.start")
+
+    def latest(places: Column) -> Column:
+        return F.transform(indexes(F.size(places) - 1), lambda at: F.array_repeat(at, places[at + 1] - places[at]))
+
     return (
-        spans.withColumn("size", F.explode(sizes))
-        .where(F.col("size").isin(index.sizes) & (known / whole >= threshold))
-        .select(
-            "text_key",
-            "start",
-            "size",
-            F.slice("shingles", 1, F.col("followers") + 1).alias("shingles"),
-            whole.alias("window_weight"),
-            _fingerprint(F.zip_with("last.votes", "votes_before", lambda end, start: end > start)).alias("fingerprint"),
-        )
+        voters.withColumns({"votes": _votes("weight", along), "mass": F.expr(f"sum(weight) {along}")})
+        .withColumn("voter", voter)
+        .withColumn("origin", F.explode(F.array(own, own - longest)))
+        .groupBy("text_key", "length", "origin")
+        .agg(F.sort_array(F.collect_list("voter")).alias("voters"), F.count_if(own == F.col("origin")).alias("openers"))
+        .where("openers > 0")
+        .withColumn("latest", F.flatten(bind(starts, latest)))
     )
 
 
-def find_leaks(docs: DataFrame, index: BenchmarkIndex, threshold: float = THRESHOLD) -> DataFrame:
-    """Per ``text_key`` and ``item_id`` found in it: the best ``similarity`` and the word at which that starts."""
-    probes = _windows(docs, index, threshold).withColumn(
-        "block_key", F.explode(block_keys(F.col("fingerprint"), F.col("size")))
-    )
-    pair = ["text_key", "item", "start", "window_weight", "item_weight"]
-    in_windows = (
+def _windows(stretches: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
+    """The windows of these ``sizes`` that could reach ``threshold``, with their ``fingerprint`` and total weight."""
+    voters = F.col("voters")
+
+    def window(opening: Column, closing: Column) -> Column:
+        first, last = voters[opening], voters[closing]
+        known = last["mass"] - first["mass"] + first["weight"]
+        whole = known + FULL_WEIGHT * (F.least("size", "length") - (closing - opening + 1))
+        fingerprint = _fingerprint(F.zip_with(last["votes"], first["votes_before"], lambda end, start: end > start))
+        fields = first["start"].alias("start"), whole.alias("window_weight"), fingerprint.alias("fingerprint")
+        return F.when(known / whole >= threshold, F.struct(*fields))
+
+    def window_from(opening: Column) -> Column:
+        reach = voters[opening]["start"] - voters[0]["start"] + F.col("size") - 1
+        return bind(F.coalesce(F.get("latest", reach), F.size(voters) - 1), lambda closing: window(opening, closing))
+
+    fillable = F.filter(constant(sizes, "array<int>"), lambda n: F.size(voters) / F.least(n, "length") >= threshold)
+    windows = F.array_compact(F.transform(indexes(F.col("openers").cast("int")), window_from))
+    return stretches.withColumn("size", F.explode(fillable)).select("text_key", "size", F.inline(windows))
+
+
+def _candidates(windows: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Each of the ``windows`` beside every ``item`` of its size whose fingerprint is within the radius."""
+    probes = windows.withColumn("block_key", F.explode(block_keys(F.col("fingerprint"), F.col("size"))))
+    return (
         join_lookup(probes, index.blocks, "block_key", "text_key")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= index.radius)
-        .select(*pair, "shingles")
+        .select("text_key", "item", "start", "size", "window_weight", "item_weight")
+        .distinct()
+    )
+
+
+def _with_overlap(candidates: DataFrame, voters: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Stored ``candidates`` with the weight that window and item share, as a running sum along the text.
+
+    A shingle counts for the windows that hold it, unless they hold as many earlier ones of its kind as the
+    item has. The starts of those windows are a range, so it adds its weight once and takes it off once.
+    """
+    own = F.col("start") - F.col("start") % F.col("size")
+    covered = (
+        candidates.select("text_key", "item", "size", F.explode(F.array(own, own + F.col("size"))).alias("origin"))
         .distinct()
-        .select(*pair, F.explode("shingles").alias("shingle"))
-        .groupBy(*pair, "shingle", F.xxhash64("item", "shingle").alias("term"))
-        .agg(F.count("*").alias("in_window"))
+        .withColumn("start", F.explode(F.expr("sequence(origin, origin + size - 1)")))
+        .join(voters, ["text_key", "start"])
+        .withColumn("term", F.xxhash64("item", "shingle"))
     )
-    shared = join_lookup(join_lookup(in_windows, index.terms, "term", "text_key"), index.weights, "shingle", "text_key")
+    occurrence = F.row_number().over(Window.partitionBy("text_key", "term").orderBy("start"))
+    rival = F.lag("start").over(Window.partitionBy("text_key", "term", "turn").orderBy("start"))
+    changes = (
+        join_lookup(covered, index.terms, "term", "text_key")
+        .withColumn("turn", occurrence % F.col("in_item"))
+        .withColumn("since", F.greatest(rival, F.col("start") - F.col("size")) + 1)
+        .selectExpr("text_key", "item", "stack(2, since, weight, start + 1, -weight) AS (start, change)")
+    )
+    overlap = F.sum("change").over(Window.partitionBy("text_key", "item").orderBy("start"))
+    summed = candidates.unionByName(changes, allowMissingColumns=True).withColumn("overlap", overlap)
+    return summed.where(F.isnull("change"))
+
+
+def find_leaks(docs: DataFrame, index: BenchmarkIndex, threshold: float = THRESHOLD) -> DataFrame:
+    """Per ``text_key`` and ``item_id`` found in it: the best ``similarity`` and the word at which that starts."""
+    voters = materialize(_voters(docs, index))
+    windows = _windows(_stretches(voters, max(index.sizes, default=1)), index.sizes, threshold)
     best = (
-        shared.groupBy(*pair)
-        .agg(F.expr("sum(weight * least(in_window, in_item)) AS overlap"))
+        _with_overlap(materialize(_candidates(windows, index)), voters, index)
         .withColumn("similarity", F.expr("overlap / (window_weight + item_weight - overlap)"))
         .where(F.col("similarity") >= threshold)
         .groupBy("text_key", "item")
