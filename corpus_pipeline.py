@@ -7,11 +7,16 @@ last return rows of their input, with its columns unchanged; the operators say w
 """
 
 import argparse
+import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.llm import decontamination, language, mixing, near_duplicates, queries
-from tillmark.runtime import build_session, scratch_folder
+from tillmark.runtime import build_session
+from tillmark.sources.storage import scratch_table
+
+logger = logging.getLogger(__name__)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +60,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the data folder's documents. Each reads its predecessor's from shared storage.
 
-    The token files go to ``output``, by default a new shared folder.
+    A stage's Parquet table is removed once the next is written, so there are never more than two. Only the
+    token files remain. They go to ``output``, by default a new shared folder.
     """
-    docs, folder = queries.read(spark, sf_dir), scratch_folder(spark, "corpus")
+    docs = queries.read(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
-    for name, stage in filters:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return last_stage(spark, docs, sf_dir, output)
+    with ExitStack() as latest_table:
+        for name, stage in filters:
+            with latest_table.pop_all():
+                docs = latest_table.enter_context(scratch_table(stage(spark, docs, sf_dir), name))
+            logger.info("%s passes on %d documents", name, docs.count())
+        return last_stage(spark, docs, sf_dir, output)
 
 
 def main() -> None:
@@ -71,6 +79,8 @@ def main() -> None:
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token files")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
     written = run(build_session(), arguments.data, arguments.output)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 

@@ -83,10 +83,10 @@ def test_shingles_count_no_more_often_than_the_item_has_them(spark):
 
     items = [(0, song(2, 3, 1)), (1, "la di da do re mi " * 2)]
     texts = [song(a, b, c) for a in (1, 2, 4) for b in (2, 3, 5) for c in (0, 1, 9)]
-    scores = [{n: best_similarity(text, item, items) for n, item in items} for text in texts]
+    scores = [(n, best_similarity(text, item, items)) for n, item in items for text in texts]
     docs = frame(spark, map(Document, range(len(texts)), texts))
     leaks = decontamination.find_leaks(docs, decontamination.index_benchmark(benchmark(spark, items)))
-    assert_rows(leaks.select("item_id", "similarity"), [hit for each in scores for hit in each.items() if hit[1] >= 0.8])
+    assert_rows(leaks.select("item_id", "similarity"), [(n, score) for n, score in scores if score >= 0.8])
 
 
 def test_a_very_long_item_is_found_beside_a_short_one(spark):

@@ -18,7 +18,8 @@ from tests.llm.plain_rules import personal_spans, secret_spans
 from tillmark.llm import queries
 from tillmark.llm.token_files import TokenFiles
 from tillmark.operators.joins import join_lookup
-from tillmark.runtime import run_concurrently
+from tillmark.runtime import run_concurrently, shared_folder
+from tillmark.sources.storage import list_names
 
 ITEM = prose("item", 30)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -59,7 +60,8 @@ def run_queries(spark, folder, names=tuple(FIRST_COLUMNS)):
     return run_concurrently(spark, {name: partial(run, name) for name in names})
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, caplog):
+    caplog.set_level("INFO", corpus_pipeline.logger.name)
     languages = ["en", "de", "fr"]
     large = [Document(n, prose(n, 150, languages[n % 3]), languages[n % 3], "large") for n in range(90)]
     small = [Document(100 + n, prose(-n - 1, 150), source="small") for n in range(15)]
@@ -74,6 +76,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert 50 < sum(doc_id < 100 for doc_id in written) < 80
     assert [row[1:] for row in rows] == token_digests(map(texts.get, written))
     assert TokenFiles(spark, output).size == rows[-1].start + rows[-1].n_tokens
+    passed_on = [record.args for record in caplog.records if record.name == corpus_pipeline.logger.name]
+    assert passed_on == [("language_id", 108), ("near_dedup", 106), ("decontamination", 105), ("mixing", len(rows))]
+    assert not [name for name in list_names(spark, shared_folder(spark)) if name.startswith(tuple(STAGES))]
 
 
 @pytest.mark.parametrize("documents", [odd_documents(), []], ids=["odd", "empty"])
