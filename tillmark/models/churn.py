@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, TypeVar
@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.errors import MissingInputError, UntrainableError, require_columns
@@ -31,7 +31,10 @@ _MODEL_FILES = "{metadata,stages,_*,.*.crc}"
 
 # A fit spends much of its time planning between its passes, so the forest is grown in parts, side by side.
 _GROVES = 8
-_ROWS_PER_FOREST_PARTITION = 20_000
+# However few its rows, each partition builds and shuffles a histogram for every node of every tree.
+_ROWS_PER_FOREST_PARTITION = 300_000
+# Up to this many rows, too few are alike for their order to save time.
+_FEW_ROWS = 20_000
 # A split that gains less than this is an artefact of rounding in a node of one class.
 _ROUNDING_GAIN = 1e-12
 
@@ -41,6 +44,14 @@ _LOGISTIC_OUTPUTS = {"probabilityCol": "_probabilities", "rawPredictionCol": "_m
 Mean = TypeVar("Mean")
 
 
+def _likeness(names: Sequence[str]) -> list[Column]:
+    """An order that puts similar customers side by side: by the rough size of their inputs, then more finely.
+
+    Neighbours take the same paths through the trees, whose nodes then stay in the processor's cache.
+    """
+    return [F.rint(F.asinh(name) * steps) for steps in (1, 3, 9) for name in names]
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of the random forest. Only ``max_depth`` stops a tree, and so bounds the size of the model."""
@@ -149,7 +160,7 @@ def _prepared(train: DataFrame, statistics: InputStatistics, scale: bool) -> tup
     stages = [inputs.adding_columns(columns), assembler]
     matrix = inputs.churn_matrix(train, list(statistics.medians))
     weighted = matrix.withColumn(_COLUMNS["weightCol"], inputs.balanced_weights(statistics))
-    return stages, PipelineModel(stages).transform(weighted).select("customer_id", *_COLUMNS.values())
+    return stages, PipelineModel(stages).transform(weighted)
 
 
 def fit_logistic(train: DataFrame, statistics: InputStatistics | None = None) -> ChurnModel:
@@ -164,6 +175,14 @@ def fit_logistic(train: DataFrame, statistics: InputStatistics | None = None) ->
     return ChurnModel(PipelineModel([*stages, classifier.fit(rows)]))
 
 
+def _arranged(rows: DataFrame, statistics: InputStatistics) -> DataFrame:
+    """Bootstrap draws follow the row layout. Fixing it makes a seed mean one forest on any cluster."""
+    partitions = math.ceil(statistics.rows / _ROWS_PER_FOREST_PARTITION)
+    order = _likeness(list(statistics.medians)) if statistics.rows > _FEW_ROWS else []
+    laid_out = rows.repartition(partitions, "customer_id").sortWithinPartitions(*order, "customer_id")
+    return materialize(laid_out.select(*_COLUMNS.values()))
+
+
 def fit_random_forest(
     train: DataFrame, statistics: InputStatistics | None = None, forest: ForestSettings = ForestSettings()
 ) -> ChurnModel:
@@ -174,9 +193,7 @@ def fit_random_forest(
     """
     statistics = _require_both_classes(statistics or input_statistics(train))
     stages, rows = _prepared(train, statistics, scale=False)
-    # Bootstrap draws follow the row layout. Fixing it makes a seed mean one forest on any cluster.
-    partitions = math.ceil(statistics.rows / _ROWS_PER_FOREST_PARTITION)
-    arranged = materialize(rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
+    arranged = _arranged(rows, statistics)
     seeds, growers = random.Random(forest.seed), {}
     for number in range(min(_GROVES, forest.trees)):
         grower = RandomForestRegressor(
