@@ -24,3 +24,18 @@ def test_many_customers_are_fitted_in_few_partitions_with_similar_ones_adjacent(
     (rows,) = fitted
     assert rows.rdd.getNumPartitions() == 1
     assert rows.select("churn").toArrow()["churn"].to_pylist() == [0] * 25_000 + [1] * 25_000
+
+
+def test_a_forest_scores_similar_customers_one_after_another(spark):
+    customers = small_and_large_buyers(spark, 100).coalesce(1)
+    scored = models.fit_random_forest(customers, forest=STUMP).score(customers).collect()
+    assert [(row.churn, row.predicted_churn) for row in scored] == [(0, 0)] * 50 + [(1, 1)] * 50
+
+
+def test_held_out_customers_are_shared_among_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    split = small_and_large_buyers(spark, 500 * cores).withColumn(
+        "split_name", F.when(F.col("customer_id") < 400 * cores, "train").otherwise("test")
+    )
+    sizes = dict(models.held_out(split).groupBy(F.spark_partition_id()).count().collect())
+    assert (len(sizes), sum(sizes.values())) == (cores, 100 * cores)

@@ -96,6 +96,8 @@ class ChurnModel:
         require_columns(customers.columns, self.input_names, "the customers to score")
         if self.groves:
             probability = self._mean_of_trees(lambda grove: F.col(grove.getPredictionCol()))
+            if not customers.isStreaming:
+                customers = customers.sortWithinPartitions(*_likeness(self.input_names))
         else:
             probability = vector_to_array(F.col(self._logistic.getProbabilityCol()))[1]
         # Rounding in the sums of weights can leave a pure leaf a hair outside the range.
@@ -237,13 +239,18 @@ def _headline_metrics(figures: DataFrame, train_rows: int, winner: str) -> DataF
     ).select(MODEL_COMPARISON.names)
 
 
+def held_out(split: DataFrame) -> DataFrame:
+    """The test customers, shared among all cores. The split leaves them in its last few partitions."""
+    return split.where(in_split(TEST)).repartition(split.sparkSession.sparkContext.defaultParallelism, "customer_id")
+
+
 def compare_models(split: DataFrame, forest: ForestSettings = ForestSettings()) -> ModelComparison:
     """Fit both models on the training customers of ``split`` and judge them on the others.
 
     The higher ROC area wins; the logistic model, being simpler, wins if that does not decide.
     """
     spark = split.sparkSession
-    train, test = split.where(in_split(TRAIN)), split.where(in_split(TEST)).select("churn", *CHURN_INPUTS)
+    train, test = split.where(in_split(TRAIN)), held_out(split).select("churn", *CHURN_INPUTS)
     statistics = input_statistics(train)
     models = run_concurrently(
         spark, {name: partial(fit, train, statistics) for name, fit in _fitters(forest).items()}

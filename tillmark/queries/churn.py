@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models import inputs as model_inputs
 from tillmark.models import validation
-from tillmark.models.churn import ChurnModel, fit_logistic, fit_random_forest, train_churn
+from tillmark.models.churn import ChurnModel, fit_logistic, fit_random_forest, held_out, train_churn
 from tillmark.models.value import predict_customer_value
 from tillmark.operators import churn, evaluation
 from tillmark.operators.churn import TEST, TRAIN, holdout_split, in_split
@@ -144,7 +144,7 @@ def churn_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the random forest on the training customers and score the held-out ones."""
     split = holdout_split(inputs.churn_data(spark, data_dir))
-    scored = fit_random_forest(split.where(in_split(TRAIN))).score(split.where(in_split(TEST)))
+    scored = fit_random_forest(split.where(in_split(TRAIN))).score(held_out(split))
     return scored.select("customer_id", "churn", "churn_probability", "predicted_churn")
 
 
