@@ -1,8 +1,9 @@
 """Products that are bought together, as rules for cross-selling and bundles.
 
-A basket is never expanded into its pairs. Products too rare to be in a rule are removed first; then
-each batch of baskets becomes one bitmap per product, and intersecting bitmaps counts a pair for the
-whole batch at once. Spark adds up those counts.
+Products too rare to be in a rule are removed first. If few remain, each batch of baskets becomes one
+bitmap per product, and intersecting bitmaps counts a pair for the whole batch at once. Spark adds up those
+counts. Among many products most pairs occur once, so counts per batch would save nothing. Each product is
+then sent the lists of its partners, and rare pairs are dropped in the task that counts them.
 """
 
 import math
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import as_decimal, ratio
 from tillmark.operators.joins import join_lookup
+from tillmark.operators.ordering import rank_rows
 from tillmark.runtime import materialize
 
 _BASKET = ("customer_id", "invoice_no")
 _WORD_BITS = 64
 _COUNTS_PER_BATCH = 100_000
+_BITMAP_PRODUCTS = 1000
+_ITEMS_PER_TASK = 150_000
 
 
 def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,6 +47,24 @@ def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 found, pending = [], 0
 
 
+def _pairs_by_bitmap(baskets: DataFrame) -> DataFrame:
+    counted = baskets.mapInArrow(_count_together, "one long, other long, baskets long")
+    return counted.groupBy("one", "other").agg(F.sum("baskets").alias("pair_baskets"))
+
+
+def _pairs_by_product(baskets: DataFrame, items: int) -> DataFrame:
+    """A pair is counted at its lower id. That is its rarer product, so no task gets a best seller's pairs."""
+    return (
+        baskets.select("products", F.posexplode("products").alias("place", "one"))
+        .where(F.col("place") + 1 < F.size("products"))
+        .select("one", F.slice("products", F.col("place") + 2, F.size("products")).alias("partners"))
+        .repartition(math.ceil(items / _ITEMS_PER_TASK), "one")
+        .select("one", F.explode("partners").alias("other"))
+        .groupBy("one", "other")
+        .agg(F.count("*").alias("pair_baskets"))
+    )
+
+
 def basket_rules(transactions: DataFrame, min_support: float = 0.005, min_baskets: int = 2) -> DataFrame:
     """Support, confidence and lift of every ordered pair of products that is frequent enough.
 
@@ -51,29 +73,32 @@ def basket_rules(transactions: DataFrame, min_support: float = 0.005, min_basket
     """
     items = transactions.select(*_BASKET, "stock_code").dropna()
     counts = materialize(
-        items.rollup("stock_code")
-        .agg(F.count_distinct(*_BASKET).alias("baskets"))
-        .withColumn("product", F.monotonically_increasing_id())
+        items.groupBy(*_BASKET)
+        .agg(F.collect_set("stock_code").alias("codes"))
+        .select(F.explode(F.array_append("codes", F.lit(None).cast("string"))).alias("stock_code"))
+        .groupBy("stock_code")
+        .agg(F.count("*").alias("baskets"))
     )
     grand_total = F.col("stock_code").isNull()
     all_baskets = sum(row.baskets for row in counts.where(grand_total).collect())
     needed = max(min_baskets, math.ceil(as_decimal(min_support) * all_baskets))
-    frequent = counts.where(~grand_total & (F.col("baskets") >= needed))
+    ranking = rank_rows(counts.where(~grand_total & (F.col("baskets") >= needed)), ["baskets", "stock_code"])
+    frequent = ranking.rows.select("stock_code", "baskets", F.col("position").cast("int").alias("product"))
 
     # However many lines an invoice has, its basket is no larger than the list of frequent products.
-    pairs = (
+    baskets = (
         join_lookup(items, frequent, "stock_code", spread_by="invoice_no")
         .groupBy(*_BASKET)
-        .agg(F.collect_set("product").alias("products"))
+        .agg(F.sort_array(F.collect_set("product")).alias("products"))
         .where(F.size("products") > 1)
         .select("products")
-        .mapInArrow(_count_together, "one long, other long, baskets long")
-        .groupBy("one", "other")
-        .agg(F.sum("baskets").alias("pair_baskets"))
-        .where(F.col("pair_baskets") >= needed)
     )
+    if ranking.size <= _BITMAP_PRODUCTS:
+        pairs = _pairs_by_bitmap(baskets)
+    else:
+        pairs = _pairs_by_product(baskets, frequent.agg(F.sum("baskets")).first()[0])
     both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("antecedent_id", "consequent_id")
-    rules = pairs.select(both_ways, "pair_baskets")
+    rules = pairs.where(F.col("pair_baskets") >= needed).select(both_ways, "pair_baskets")
     for side in ("antecedent", "consequent"):
         rules = rules.join(frequent.toDF(side, f"{side}_baskets", f"{side}_id"), f"{side}_id")
     confidence = ratio("pair_baskets", "antecedent_baskets")

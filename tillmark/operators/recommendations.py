@@ -1,17 +1,122 @@
-"""Products to recommend to each customer, from what is bought together with their purchases."""
+"""Products to recommend to each customer, from what is bought together with their purchases.
 
-from collections.abc import Sequence
+A customer's products times their rules are far too many to shuffle. Each customer therefore picks from the
+*leading* rules of their products first, within one task. The remaining rules are looked up only for the
+products whose weakest leading rule still beats the customer's last pick, so the lists are exact.
+"""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.baskets import basket_rules
 from tillmark.operators.joins import join_lookup
+from tillmark.operators.ordering import rank_rows
 from tillmark.runtime import materialize
+from tillmark.sources.storage import scratch_table
 
 # Codes of carriage, which is on many invoices but is no product.
 CARRIAGE_CODES = ("FREIGHT", "freight")
 
+_OWNED_PER_TASK = 200_000
+# A long history picks from this many of its products at a time.
+_OWNED_PER_PART = 1000
+_PRODUCT_BITS = 32
+_OFFER = ("customer_id", "consequent", "confidence", "antecedent")
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+def _tier(strength: Column) -> Column:
+    """Rules are filed in tiers of doubling size: the strongest, the next two, the next four."""
+    return F.length(F.bin(strength))
+
+
+def _numbered(rules: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The leading ``rules``, each numbered as ``rule``; and the products, each with its sorted ``rules``.
+
+    A better rule has a lower number, and the low bits of that number are the ``product`` that it leads to.
+    """
+    codes = rules.where(F.col("strength") == 1).select(F.col("antecedent").alias("stock_code"))
+    ids = rank_rows(codes, ["stock_code"]).rows.select("stock_code", F.col("position").cast("int").alias("product"))
+    ranked = rank_rows(rules.withColumn("doubt", -F.col("confidence")), ["doubt", "consequent", "antecedent"]).rows
+    number = F.shiftleft(F.col("position").cast("long"), _PRODUCT_BITS) + F.col("product")
+    with_ids = ranked.join(ids.toDF("consequent", "product"), "consequent")
+    leading = store(with_ids.select(number.alias("rule"), "antecedent", "consequent", "confidence"))
+    by_product = leading.groupBy(F.col("antecedent").alias("stock_code"))
+    return leading, store(by_product.agg(F.sort_array(F.collect_list("rule")).alias("rules")).join(ids, "stock_code"))
+
+
+def _pick(rows: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Per group, the best of its ``rules`` to each of the ``length`` best products that are not ``owned``."""
+    pooled = rows.groupBy(*keys).agg(
+        F.first("owned", ignorenulls=True).alias("owned"),
+        F.sort_array(F.flatten(F.collect_list("rules"))).alias("rules"),
+    )
+    targets = F.transform("rules", lambda rule: rule.bitwiseAND(2**_PRODUCT_BITS - 1).cast("int"))
+    fresh = F.slice(F.array_except("targets", "owned"), 1, max(length, 0))
+    best = F.transform(fresh, lambda product: F.col("rules")[F.array_position("targets", product) - 1])
+    return pooled.withColumn("targets", targets).select(*keys, "owned", best.alias("rules"))
+
+
+def _first_picks(items: DataFrame, products: DataFrame, length: int) -> DataFrame:
+    """Per customer, the ``owned`` products that have rules, and the best of their leading ``rules``."""
+    tasks = max(math.ceil(items.count() / _OWNED_PER_TASK), 1)
+    holdings = (
+        join_lookup(items, products.select("stock_code", "product"), "stock_code", "invoice_no")
+        .groupBy("customer_id")
+        .agg(F.collect_set("product").alias("owned"))
+        .repartition(tasks, "customer_id")
+        .select("*", F.posexplode("owned").alias("place", "product"))
+        .select(
+            "customer_id",
+            "product",
+            F.floor(F.col("place") / _OWNED_PER_PART).alias("part"),
+            F.when(F.col("place") % _OWNED_PER_PART == 0, F.col("owned")).alias("owned"),
+        )
+    )
+    # Stored arrays may hold nulls as far as Spark knows, and it sorts such arrays several times more slowly.
+    lookup = products.select("product", F.transform("rules", lambda rule: F.coalesce(rule, F.lit(0))).alias("rules"))
+    by_part = _pick(join_lookup(holdings, lookup, "product", "customer_id"), ["customer_id", "part"], length)
+    return _pick(by_part, ["customer_id"], length)
+
+
+def _best_per_product(offers: DataFrame) -> DataFrame:
+    reason = F.min_by("antecedent", F.struct(-F.col("confidence"), "antecedent"))
+    return offers.groupBy("customer_id", "consequent").agg(F.max("confidence"), reason).toDF(*_OFFER)
+
+
+def _top(offers: DataFrame, length: int) -> DataFrame:
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "consequent")
+    return offers.withColumn("list_position", F.row_number().over(best_first)).where(F.col("list_position") <= length)
+
+
+def _unexhausted(picks: DataFrame, products: DataFrame, length: int, lead: int) -> DataFrame:
+    """The owned products whose further rules could still beat ``rule``, the last pick of a full list.
+
+    Someone who owns ``n`` products finds ``length`` new ones among the ``n + length - 1`` strongest rules of
+    each, which is their ``reach``.
+    """
+    weakest = products.where(F.size("rules") == lead).withColumn("last", F.array_max("rules")).drop("rules")
+    owners = picks.withColumns({"reach": F.size("owned") + length - 1, "rule": F.get("rules", length - 1)})
+    owned = owners.where(F.col("reach") > lead).withColumn("product", F.explode("owned")).drop("owned", "rules")
+    could_gain = F.col("rule").isNull() | (F.col("last") < F.col("rule"))
+    return join_lookup(owned, weakest, "product", "customer_id").where(could_gain).drop("product", "last")
+
+
+def _further_offers(wanted: DataFrame, rules: DataFrame, lead: int) -> DataFrame:
+    """The rules beyond the first ``lead`` of each ``wanted`` product, as far as its ``reach`` and ``floor``."""
+    filed = rules.where(F.col("strength") > lead).select(
+        F.xxhash64("antecedent", _tier(F.col("strength"))).alias("tier"), "consequent", "confidence"
+    )
+    depths = F.sequence(_tier(F.lit(lead + 1)), _tier(F.col("reach")))
+    tiers = wanted.withColumn("tier", F.explode(F.transform(depths, lambda depth: F.xxhash64("stock_code", depth))))
+    found = join_lookup(tiers, filed, "tier", "customer_id").withColumnRenamed("stock_code", "antecedent")
+    return _best_per_product(found.where(F.col("confidence") >= F.coalesce("floor", F.lit(0))))
+
 
 def product_recommendations(
     transactions: DataFrame, length: int = 10, min_baskets: int = 5, excluded: Sequence[str] = CARRIAGE_CODES
@@ -20,31 +125,31 @@ def product_recommendations(
 
     A product's ``score`` is the highest confidence of a rule that leads to it from one the customer owns,
     which is ``because_of``. Any pair that shares ``min_baskets`` baskets is a rule. Lower codes win ties.
-
-    Owners do not meet all the rules of a best seller. Someone who owns ``n`` products finds ``length`` new
-    ones among the ``n + length - 1`` strongest rules of each, and weaker rules cannot beat those. Rules are
-    therefore filed in tiers of doubling size, and a customer looks up just the tiers that far down.
     """
-    lines = transactions.where(F.col("stock_code").isNotNull() & ~F.col("stock_code").isin(*excluded))
-    items = materialize(lines.select("customer_id", "invoice_no", "stock_code"))
-    owned = materialize(items.select("customer_id", "stock_code").distinct())
-
+    lines = transactions.dropna(subset=["customer_id", "stock_code"]).where(~F.col("stock_code").isin(*excluded))
     strength = F.row_number().over(Window.partitionBy("antecedent").orderBy(F.desc("confidence"), "consequent"))
-    rules = basket_rules(items, min_support=0, min_baskets=min_baskets).select(
-        F.xxhash64("antecedent", F.length(F.bin(strength))).alias("tier"), "consequent", "confidence"
-    )
-    depths = materialize(owned.groupBy("customer_id").agg(F.length(F.bin(F.count("*") + length - 1)).alias("depth")))
-    tiers = F.transform(F.sequence(F.lit(1), "depth"), lambda depth: F.xxhash64("stock_code", depth))
-    wanted = join_lookup(owned, depths, "customer_id", "stock_code").withColumn("tier", F.explode(tiers))
-
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    return (
-        join_lookup(wanted, materialize(rules), "tier", "customer_id")
-        .groupBy("customer_id", "consequent")
-        .agg(F.max("confidence"), F.min_by("stock_code", F.struct(-F.col("confidence"), "stock_code")))
-        .toDF("customer_id", "stock_code", "score", "because_of")
-        .join(owned, ["customer_id", "stock_code"], "left_anti")
-        .withColumn("list_position", F.row_number().over(best_first))
-        .where(F.col("list_position") <= length)
-        .select("customer_id", "list_position", "stock_code", "score", "because_of")
-    )
+    lead = 2 * length + 5
+    with ExitStack() as scratch:
+
+        def store(frame: DataFrame) -> DataFrame:
+            return scratch.enter_context(scratch_table(frame, "recommendations"))
+
+        items = store(lines.select("customer_id", "invoice_no", "stock_code"))
+        mined = basket_rules(items, min_support=0, min_baskets=min_baskets)
+        rules = store(mined.select("antecedent", "consequent", "confidence", strength.alias("strength")))
+        leading, products = _numbered(rules.where(F.col("strength") <= lead), store)
+        picks = store(_first_picks(items, products, length))
+        picked = picks.select("customer_id", F.explode("rules").alias("rule"))
+        first = join_lookup(picked, leading, "rule", "customer_id").select(*_OFFER)
+
+        unexhausted = store(_unexhausted(picks, products, length, lead))
+        floors = leading.select("rule", F.col("confidence").alias("floor"))
+        wanted = join_lookup(unexhausted, floors, "rule", "stock_code", how="left")
+        owners = picks.join(unexhausted.select("customer_id").distinct(), "customer_id")
+        codes = products.select("product", F.col("stock_code").alias("consequent"))
+        owned = join_lookup(owners.withColumn("product", F.explode("owned")), codes, "product", "customer_id")
+        further = _further_offers(wanted, rules, lead).join(owned, ["customer_id", "consequent"], "left_anti")
+
+        offers = first.unionByName(_top(further, length).select(*_OFFER)).repartition("customer_id")
+        lists = _top(_best_per_product(offers), length).select("customer_id", "list_position", *_OFFER[1:])
+        return materialize(lists.toDF("customer_id", "list_position", "stock_code", "score", "because_of"))
