@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType
 
 from tillmark.errors import require_columns
-from tillmark.runtime import distinct_rows
 from tillmark.schemas import EXPORT_HEADINGS, LINE_COLUMNS, LINES
+from tillmark.sources.partitioning import distinct_by
 
 CANCELLATION_PREFIX = "C"
 
@@ -86,13 +86,19 @@ def keep_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def purchase_key() -> Column:
+    """A hash that the lines of one customer, invoice and time share; unnumbered ones are parted by product too."""
+    product = F.when(F.col("invoice_no").isNull(), F.col("stock_code"))
+    return F.hash("customer_id", "invoice_no", "invoice_date", product)
+
+
 def drop_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Keep one of each set of lines equal in all eight columns, nulls counting as equal.
 
-    The whole line is the shuffle key and copies collapse before the shuffle, so neither a dominant
-    customer nor a much-repeated line overloads a task.
+    A dominant customer is spread over all tasks, while the lines of one purchase stay together. They
+    compress well that way, and add up to orders before any further shuffle.
     """
-    return distinct_rows(lines.select(*LINE_COLUMNS))
+    return distinct_by(lines.select(*LINE_COLUMNS), purchase_key())
 
 
 def with_revenue(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.errors import MissingInputError, OccupiedOutputError
 from tillmark.runtime import shared_folder
 
+_SIZED_FILES = 64
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -94,6 +96,18 @@ def listed_urls(scan: DataFrame) -> DataFrame:
     return DataFrame(dataset.toDF(), spark).toDF("url")
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """About the size of the files that ``frame`` reads, judged by some of them; 0 for a stream or a checkpoint."""
+    urls = [] if frame.isStreaming else frame._jdf.inputFiles()
+    if not (count := len(urls)):
+        return 0
+    spark = frame.sparkSession
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    to_path, to_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    paths = [to_path(to_uri(urls[number])) for number in range(0, count, count // _SIZED_FILES + 1)]
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths) * count // len(paths)
+
+
 @contextmanager
 def _own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A new, unique path. Whatever the block has left there is removed."""
