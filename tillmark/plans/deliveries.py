@@ -36,7 +36,13 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = DistinctTable(spark, f"{folder}/clean_transactions", TRANSACTIONS, by_day("invoice_date"))
+        self.table = DistinctTable(
+            spark,
+            f"{folder}/clean_transactions",
+            TRANSACTIONS,
+            by_day("invoice_date"),
+            together=cleaning.purchase_key(),
+        )
 
     def read(self) -> DataFrame:
         """All lines, each with the batch that it was ``loaded_in``, without its revision."""

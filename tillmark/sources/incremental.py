@@ -19,6 +19,7 @@ from tillmark.functions.times import day_of
 from tillmark.runtime import BROADCAST_KEY_LIMIT, distinct_rows, small_frame
 from tillmark.schemas import declare
 from tillmark.sources import storage
+from tillmark.sources.partitioning import distinct_by
 
 BATCH_COLUMN = "loaded_in"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -177,15 +178,26 @@ class GrowingTable(_BatchFolders):
         return sum(sizes.values()), f"_cluster IN ({', '.join(map(str, sizes))})" if sizes else "false"
 
 
+def _possibly_among(digests: DataFrame, others: DataFrame) -> DataFrame:
+    """All ``digests`` that are among ``others``, and a few more, by a broadcast Bloom filter of bounded size."""
+    word = F.pmod("_digest_0", F.lit(BROADCAST_KEY_LIMIT))
+    bits = F.expr("shiftleft(1L, int(_digest_1 & 63)) | shiftleft(1L, int(shiftright(_digest_1, 6) & 63))")
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return digests.join(F.broadcast(words), is_marked, "left_semi")
+
+
 @dataclass(frozen=True, eq=False)
 class DistinctTable(GrowingTable):
     """A growing table that takes in each row only once, nulls counting as equal.
 
     Rows are stored with a 128-bit digest. A batch is held against just the digests of its own clusters,
-    so the rows of earlier batches are never read or shuffled.
+    so the rows of earlier batches are never read or shuffled. Rows that share ``together``, a function of the
+    row with many values, are written side by side.
     """
 
     broadcast_limit: int = BROADCAST_KEY_LIMIT
+    together: Column | None = None
 
     def _stored(self, folders: Sequence[int]) -> DataFrame:
         return self._scan(folders, declare(self.schema, _DIGEST, _BOOKKEEPING))
@@ -194,13 +206,17 @@ class DistinctTable(GrowingTable):
         # Spark's hash skips nulls, so their places are hashed as well.
         content = [*self.schema.names, *map(F.isnull, self.schema.names)]
         digest = {name: F.xxhash64(F.lit(name), *content) for name in _DIGEST.names}
-        arriving = distinct_rows(rows).withColumns(digest)
+        distinct = distinct_rows(rows) if self.together is None else distinct_by(rows, self.together)
+        arriving = distinct.withColumns(digest)
         if not (folders := self._current()):
             return arriving
         size, same_clusters = self._extent(rows)
         held = self._stored(folders).where(same_clusters).select(*digest)
+        delivered = rows.withColumns(digest).select(*digest)
         if size <= self.broadcast_limit:
-            held = held.join(F.broadcast(rows.withColumns(digest).select(*digest)), _DIGEST.names, "left_semi")
+            held = held.join(F.broadcast(delivered), _DIGEST.names, "left_semi")
+        else:
+            held = _possibly_among(held, delivered)
         return arriving.join(held, _DIGEST.names, "left_anti")
 
 
