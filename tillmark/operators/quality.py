@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import ratio
 from tillmark.operators import cleaning
-from tillmark.schemas import LINE_COLUMNS
+from tillmark.sources.partitioning import count_copies
 
 REJECTION_REASONS = ("no_customer", "bad_price", "bad_quantity", "cancelled")
 
@@ -38,7 +38,7 @@ def _judged_lines(raw: DataFrame) -> DataFrame:
         .when(cleaning.is_cancellation(), "cancelled")
     )
     lines = cleaning.normalize_columns(raw)
-    return lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies")).withColumn("fault", fault)
+    return count_copies(lines, cleaning.purchase_key()).withColumn("fault", fault)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
