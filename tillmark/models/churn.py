@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillmark.errors import MissingInputError, UntrainableError, require_columns
 from tillmark.models import inputs
+from tillmark.models.forest import ROUNDING_GAIN, BinnedForest, grow_trees
 from tillmark.models.inputs import InputStatistics, input_statistics
 from tillmark.operators import evaluation
 from tillmark.operators.churn import TEST, TRAIN, holdout_split, in_split
@@ -31,16 +32,15 @@ _MODEL_FILES = "{metadata,stages,_*,.*.crc}"
 
 # A fit spends much of its time planning between its passes, so the forest is grown in parts, side by side.
 _GROVES = 8
-# However few its rows, each partition builds and shuffles a histogram for every node of every tree.
-_ROWS_PER_FOREST_PARTITION = 300_000
+# Spark's own forest walks every row through every tree at every level. Beyond this many, rows are counted in cells.
+_ROWS_FITTED_SINGLY = 50_000
 # Up to this many rows, too few are alike for their order to save time.
 _FEW_ROWS = 20_000
-# A split that gains less than this is an artefact of rounding in a node of one class.
-_ROUNDING_GAIN = 1e-12
 
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "churn", "weightCol": "class_weight"}
 _LOGISTIC_OUTPUTS = {"probabilityCol": "_probabilities", "rawPredictionCol": "_margins", "predictionCol": "_class"}
 
+Grove = RandomForestRegressionModel | BinnedForest
 Mean = TypeVar("Mean")
 
 
@@ -79,15 +79,15 @@ class ChurnModel:
         return [name.removeprefix(prefix) for name in self.pipeline.stages[1].getInputCols()]
 
     @property
-    def groves(self) -> list[RandomForestRegressionModel]:
+    def groves(self) -> list[Grove]:
         """The parts of a forest; none for a logistic model."""
-        return [stage for stage in self.pipeline.stages if isinstance(stage, RandomForestRegressionModel)]
+        return [stage for stage in self.pipeline.stages if isinstance(stage, Grove)]
 
     @property
     def _logistic(self) -> LogisticRegressionModel:
         return self.pipeline.stages[-1]
 
-    def _mean_of_trees(self, mean_of: Callable[[RandomForestRegressionModel], Mean]) -> Mean:
+    def _mean_of_trees(self, mean_of: Callable[[Grove], Mean]) -> Mean:
         trees = sum(grove.getNumTrees for grove in self.groves)
         return sum(mean_of(grove) * grove.getNumTrees for grove in self.groves) / trees
 
@@ -179,12 +179,18 @@ def fit_logistic(train: DataFrame, statistics: InputStatistics | None = None) ->
 
 def _arranged(rows: DataFrame, statistics: InputStatistics) -> DataFrame:
     """Bootstrap draws follow the row layout. Fixing it makes a seed mean one forest on any cluster."""
-    partitions = math.ceil(statistics.rows / _ROWS_PER_FOREST_PARTITION)
     order = _likeness(list(statistics.medians)) if statistics.rows > _FEW_ROWS else []
-    laid_out = rows.repartition(partitions, "customer_id").sortWithinPartitions(*order, "customer_id")
+    laid_out = rows.repartition(1).sortWithinPartitions(*order, "customer_id")
     return materialize(laid_out.select(*_COLUMNS.values()))
 
 
+def _binned_forest(rows: DataFrame, statistics: InputStatistics, forest: ForestSettings) -> BinnedForest:
+    names = list(inputs.impute_and_scale(statistics, scale=False))
+    weights = [statistics.rows / 2 / size for size in (statistics.active, statistics.churned)]
+    trees = grow_trees(rows, names, _COLUMNS["labelCol"], weights, forest.trees, forest.max_depth, forest.seed)
+    return BinnedForest(trees, inputCols=names, predictionCol="_forest")
+
+
 def fit_random_forest(
     train: DataFrame, statistics: InputStatistics | None = None, forest: ForestSettings = ForestSettings()
 ) -> ChurnModel:
@@ -192,16 +198,19 @@ def fit_random_forest(
 
     On labels of 0 and 1, variance is half the Gini impurity and a leaf's mean is its churn share, so these
     regression trees are classification trees. Spark broadcasts them, while it would send those with every task.
+    For many rows the same kind of forest is grown by :mod:`tillmark.models.forest`.
     """
     statistics = _require_both_classes(statistics or input_statistics(train))
     stages, rows = _prepared(train, statistics, scale=False)
+    if statistics.rows > _ROWS_FITTED_SINGLY and forest.max_depth > 0:
+        return ChurnModel(PipelineModel([*stages, _binned_forest(rows, statistics, forest)]))
     arranged = _arranged(rows, statistics)
     seeds, growers = random.Random(forest.seed), {}
     for number in range(min(_GROVES, forest.trees)):
         grower = RandomForestRegressor(
             numTrees=len(range(number, forest.trees, _GROVES)),
             maxDepth=forest.max_depth,
-            minInfoGain=_ROUNDING_GAIN,
+            minInfoGain=ROUNDING_GAIN,
             seed=seeds.getrandbits(62),
             featureSubsetStrategy="sqrt",
             predictionCol=f"_grove_{number}",
