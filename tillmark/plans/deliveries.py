@@ -93,6 +93,14 @@ class CustomerBook:
         self.ledger.merge(batch, raw)
         return self.catch_up()
 
+    def start_from(self, history: DataFrame) -> DataFrame:
+        """Apply ``history`` and return all its condensed clean lines, which a new book has no need to clean again."""
+        is_new = not self.ledger.table.size()
+        self.apply(HISTORY, history)
+        if is_new:
+            return self._condensed.read_batch(HISTORY)
+        return features.condense_lines(cleaning.clean_transactions(history))
+
     def catch_up(self) -> DataFrame:
         """Work in every batch of the ledger that the features lack, such as one cut short by a stop."""
         applied = self.table.size()

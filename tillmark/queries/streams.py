@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models.churn import ChurnModel, fit_logistic
 from tillmark.operators import features
+from tillmark.operators.churn import churn_dataset
 from tillmark.plans.analysis import MODEL_FOLDER
+from tillmark.plans.deliveries import CustomerBook
 from tillmark.queries import inputs
 from tillmark.queries import plain_sql as sql
 from tillmark.queries.inputs import output_tables, published, table_path
+from tillmark.runtime import materialize
 from tillmark.streaming.customers import LiveChurnScores, LiveCustomerFeatures
 from tillmark.streaming.job import StreamingJob
 from tillmark.streaming.silences import LiveVipSilences
@@ -97,7 +100,8 @@ STREAM_VIP_SILENCES_SQL = sql.statement(
 def stream_churn_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the ledger's customers and a logistic model, then keep their risk current from the feed."""
     tables = output_tables(spark, output)
-    model_path = tables.path(MODEL_FOLDER)
+    model_path, history = tables.path(MODEL_FOLDER), inputs.raw_lines(spark, data_dir)
     if not ChurnModel.is_saved(spark, model_path):
-        fit_logistic(inputs.churn_data(spark, data_dir)).save(spark, model_path)
-    return _follow_feed(LiveChurnScores(spark, tables.root, model_path, inputs.raw_lines(spark, data_dir)), data_dir)
+        lines = CustomerBook(spark, tables.root.rstrip("/")).start_from(history)
+        fit_logistic(materialize(churn_dataset(lines))).save(spark, model_path)
+    return _follow_feed(LiveChurnScores(spark, tables.root, model_path, history), data_dir)
