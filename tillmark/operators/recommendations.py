@@ -108,14 +108,24 @@ def _unexhausted(picks: DataFrame, products: DataFrame, length: int, lead: int)
 
 
 def _further_offers(wanted: DataFrame, rules: DataFrame, lead: int) -> DataFrame:
-    """The rules beyond the first ``lead`` of each ``wanted`` product, as far as its ``reach`` and ``floor``."""
+    """The best confidences by the rules beyond the first ``lead`` of each ``wanted`` product.
+
+    Rules count as far as its ``reach`` and ``floor``. Reasons are left for later: with text in this
+    aggregate, Spark would sort all the rules that it finds, and spill them to disk.
+    """
     filed = rules.where(F.col("strength") > lead).select(
         F.xxhash64("antecedent", _tier(F.col("strength"))).alias("tier"), "consequent", "confidence"
     )
     depths = F.sequence(_tier(F.lit(lead + 1)), _tier(F.col("reach")))
     tiers = wanted.withColumn("tier", F.explode(F.transform(depths, lambda depth: F.xxhash64("stock_code", depth))))
-    found = join_lookup(tiers, filed, "tier", "customer_id").withColumnRenamed("stock_code", "antecedent")
-    return _best_per_product(found.where(F.col("confidence") >= F.coalesce("floor", F.lit(0))))
+    found = join_lookup(tiers, filed, "tier", "customer_id").where(F.col("confidence") >= F.coalesce("floor", F.lit(0)))
+    return found.groupBy("customer_id", "consequent").agg(F.max("confidence").alias("confidence"))
+
+
+def _with_reasons(offers: DataFrame, owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each offer once for every ``owned`` product whose rule leads to it with that confidence."""
+    pairs = offers.join(owned.select("customer_id", F.col("stock_code").alias("antecedent")), "customer_id")
+    return pairs.join(rules, list(_OFFER[1:]), "left_semi").select(*_OFFER)
 
 
 def product_recommendations(
@@ -150,6 +160,6 @@ def product_recommendations(
         owned = join_lookup(owners.withColumn("product", F.explode("owned")), codes, "product", "customer_id")
         further = _further_offers(wanted, rules, lead).join(owned, ["customer_id", "consequent"], "left_anti")
 
-        offers = first.unionByName(_top(further, length).select(*_OFFER)).repartition("customer_id")
+        offers = first.unionByName(_with_reasons(_top(further, length), unexhausted, rules)).repartition("customer_id")
         lists = _top(_best_per_product(offers), length).select("customer_id", "list_position", *_OFFER[1:])
         return materialize(lists.toDF("customer_id", "list_position", "stock_code", "score", "because_of"))

@@ -28,6 +28,8 @@ AUDIENCES = {
     **{name: name for name in FLAGS},
 }
 
+_USED_COLUMNS = ("customer_id", "invoice_no", "invoice_date", "stock_code", "quantity", "revenue")
+
 
 def retention_actions(transactions: DataFrame) -> DataFrame:
     """From stored clean lines: every customer's campaign, churn risk, route, alerts and best product to offer."""
@@ -79,7 +81,8 @@ def export_audiences(actions: DataFrame, folder: str) -> None:
 def run_campaign(spark: SparkSession, source: str, output: str) -> DataFrame:
     """From a table of raw lines, write ``retention_actions`` and the folder ``audiences``; return the actions."""
     tables = TableFolder(spark, output)
-    with scratch_table(cleaning.clean_transactions(read_table(spark, source, LINES)), "lines") as transactions:
+    clean = cleaning.clean_transactions(read_table(spark, source, LINES))
+    with scratch_table(clean.select(*_USED_COLUMNS), "lines") as transactions:
         actions = tables.write("retention_actions", retention_actions(transactions))
     export_audiences(actions, tables.path("audiences"))
     return actions
