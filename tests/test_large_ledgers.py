@@ -8,7 +8,7 @@ import pytest
 
 from tests.samples import SMALL_SHOP, lines_frame
 from tests.stopping import Stopped
-from tillmark.queries import inputs, revenue
+from tillmark.queries import inputs, products, revenue
 from tillmark.sources import partitioning, storage, tables
 
 
@@ -16,6 +16,7 @@ from tillmark.sources import partitioning, storage, tables
     "analysis",
     [
         revenue.approx_monthly_activity,
+        products.approx_product_reach,
     ],
 )
 def test_lines_are_shared_out_by_the_size_of_the_ledger_before_they_are_grouped(
