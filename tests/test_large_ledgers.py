@@ -17,6 +17,7 @@ from tillmark.sources import partitioning, storage, tables
     [
         revenue.approx_monthly_activity,
         products.approx_product_reach,
+        revenue.total_revenue,
     ],
 )
 def test_lines_are_shared_out_by_the_size_of_the_ledger_before_they_are_grouped(
