@@ -8,7 +8,7 @@ import pytest
 
 from tests.samples import SMALL_SHOP, lines_frame
 from tests.stopping import Stopped
-from tillmark.queries import inputs, ledger, products, revenue
+from tillmark.queries import inputs, jobs, ledger, products, revenue
 from tillmark.sources import partitioning, storage, tables
 
 
@@ -17,6 +17,7 @@ from tillmark.sources import partitioning, storage, tables
     [
         revenue.approx_monthly_activity,
         products.approx_product_reach,
+        jobs.sql_analysis_suite,
         revenue.total_revenue,
         ledger.transactions_csv_round_trip,
     ],
