@@ -20,6 +20,7 @@ from tillmark.sources import partitioning, storage, tables
         jobs.sql_analysis_suite,
         revenue.total_revenue,
         ledger.transactions_csv_round_trip,
+        products.gateway_products,
     ],
 )
 def test_lines_are_shared_out_by_the_size_of_the_ledger_before_they_are_grouped(
