@@ -51,6 +51,12 @@ def test_analyses_that_repeats_cannot_change_skip_deduplication_and_the_wide_col
     assert schemas and not any("description" in schema for schema in schemas)
 
 
+@pytest.mark.parametrize("analysis", [revenue.kpi_summary, revenue.monthly_revenue])
+def test_lines_add_up_to_orders_before_they_are_copied_for_distinct_counts(plan_of, analysis):
+    steps = re.findall(r"^\(\d+\) (Expand)|(partial_sum)", plan_of(analysis), re.MULTILINE)
+    assert steps.index(("", "partial_sum")) < steps.index(("Expand", ""))
+
+
 def test_ranking_all_customers_needs_no_single_partition(plan_of):
     assert "SinglePartition" not in plan_of(customers.pareto_curve)
 

@@ -134,7 +134,7 @@ def _iterate(
         for centres, earlier in steps:
             labels = nearest_centre(block, centres)
             movers = labels[:0] if earlier is None else labels[labels != nearest_centre(block, earlier)]
-            moments = cell_moments(block - centres[labels], labels, widest)
+            moments = cell_moments(block - centres.T.take(labels, axis=1).T, labels, widest)
             results.append(np.column_stack([moments, np.bincount(movers, minlength=widest)]))
         return np.array(results)
 

@@ -26,10 +26,18 @@ def revenue_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _per_order(transactions: DataFrame, group: Column | str) -> DataFrame:
+    """The revenue of each order within ``group``.
+
+    Spark copies its input once for every distinct count, and orders are far fewer than lines.
+    """
+    return transactions.groupBy(group, "customer_id", "invoice_no").agg(F.sum("revenue").alias("revenue"))
+
+
 def kpi_summary(transactions: DataFrame) -> DataFrame:
     """The headline row. Lines without an invoice number count in revenue but not in order value."""
     invoiced = F.sum(F.when(F.col("invoice_no").isNotNull(), F.col("revenue")))
-    return transactions.agg(
+    return _per_order(transactions, "country").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("invoice_no").alias("orders"),
@@ -41,7 +49,8 @@ def kpi_summary(transactions: DataFrame) -> DataFrame:
 def monthly_revenue(transactions: DataFrame) -> DataFrame:
     """Revenue, orders and active customers per month with sales; undated lines have a null month."""
     return (
-        transactions.groupBy(month_of("invoice_date").alias("sales_month"))
+        _per_order(transactions, month_of("invoice_date").alias("sales_month"))
+        .groupBy("sales_month")
         .agg(
             F.sum("revenue").alias("revenue"),
             F.count_distinct("invoice_no").alias("orders"),

@@ -1,9 +1,12 @@
 """The whole analysis: from raw lines to seven saved tables and a churn model."""
 
 import logging
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from threading import Event
 from typing import Literal
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models import clustering
@@ -21,6 +24,15 @@ SourceKind = Literal["workbooks", "csv", "lines"]
 
 MODEL_FOLDER = "churn_model"
 
+_MADE_FROM = {
+    "customer_features": "clean_transactions",
+    "rfm_segments": "customer_features",
+    "customer_clusters": "rfm_segments",
+    "cohort_retention": "clean_transactions",
+    "churn_dataset": "clean_transactions",
+    "feature_importance": "churn_dataset",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -101,8 +113,9 @@ def run_analysis(
     resume: bool = False,
     until: str = "feature_importance",
 ) -> dict[str, int]:
-    """Write the analysis tables in order, up to and including ``until``.
+    """Write the analysis tables up to and including ``until``, and mark them as finished in order.
 
+    Each starts once the table that it reads is saved, so the clustering and the churn model share the cores.
     A plain run replaces all earlier outputs. With ``resume``, tables that an earlier attempt finished
     from the same input and settings are kept. Returns, per table, the attempt that wrote it.
     """
@@ -117,16 +130,32 @@ def run_analysis(
         finished.pop("feature_importance", None)
     attempt = max(finished.values(), default=0) + 1
 
-    wanted = names[: names.index(until) + 1]
-    for name in wanted:
-        if name in finished:
-            logger.info("Keeping %s from attempt %d", name, finished[name])
-            continue
+    stopped = Event()
+
+    def write(name: str, needed: Future | None) -> None:
+        if needed:
+            needed.result()
+        if stopped.is_set():
+            return
         logger.info("Writing %s", name)
         if name == "feature_importance":
             progress.withdraw(name)
         _write_stage(name, source, kind, tables, settings)
-        progress.finish(name, attempt)
+
+    wanted, writing = names[: names.index(until) + 1], {}
+    with ThreadPoolExecutor(len(wanted)) as pool:
+        try:
+            for name in wanted:
+                if name in finished:
+                    logger.info("Keeping %s from attempt %d", name, finished[name])
+                    continue
+                needed = writing.get(_MADE_FROM.get(name))
+                writing[name] = pool.submit(inheritable_thread_target(spark)(write), name, needed)
+            for name, written in writing.items():
+                written.result()
+                progress.finish(name, attempt)
+        finally:
+            stopped.set()
     return {name: finished.get(name, attempt) for name in wanted}
 
 
