@@ -2,8 +2,9 @@
 
 A tree sees an input only as one of 32 bins, so rows of one class with the same bins are one *cell* to it. A
 cell of n rows enters a tree's bootstrap sample Poisson(n) times, just as if each row entered it Poisson(1) times.
-All trees gain one level per scan: each task counts one block of cells into histograms, and Spark brings a tree's
-histograms together to choose its splits. Every tree draws from all rows, and no task holds more than a block.
+The samples are drawn once and stored beside the cells. All trees then gain one level per scan: each task counts
+one block of cells into histograms, and Spark brings a tree's histograms together to choose its splits. Every tree
+draws from all rows, and no task holds more than a block.
 """
 
 import math
@@ -27,12 +28,18 @@ ROUNDING_GAIN = 1e-12
 
 _BINS = 32
 _CELLS_PER_BLOCK = 200_000
-_TREES_PER_TASK = 16
+_TREES_PER_TASK = 32
+_FULL_BYTE = 255
 _TREE_SCHEMA = (
     "tree long, input array<byte>, cut array<double>, left array<int>, share array<double>, gain array<double>"
 )
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to exist, in the fastest way that NumPy has."""
+    return values.take(places, mode="wrap")
+
+
 class Tree(NamedTuple):
     """Nodes in order of depth, each with its weighted ``share`` of class 1 and the ``gain`` of its split.
 
@@ -47,11 +54,18 @@ class Tree(NamedTuple):
 
     def leaves_of(self, values: np.ndarray) -> np.ndarray:
         """The node at which each row of ``values`` ends."""
-        flat, starts = values.ravel(), np.arange(0, values.size, values.shape[1])
-        node, left = np.zeros(len(values), np.intp), self.left.astype(np.intp)
+        return self.leaves_at(values.ravel(), np.arange(0, values.size, values.shape[1]))
+
+    def leaves_at(self, flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The same for the rows that begin at ``starts`` among the ``flat`` values."""
+        node, left, inputs = np.zeros(len(starts), np.intp), self.left.astype(np.intp), self.input.astype(np.intp)
         deepest = 0
         while deepest < len(left) - 1:
-            node = left.take(node) + (flat.take(starts + self.input.take(node)) > self.cut.take(node))
+            places = _at(inputs, node)
+            places += starts
+            above = _at(flat, places) > _at(self.cut, node)
+            node = _at(left, node)
+            node += above
             deepest = left[: deepest + 1].max() + 1
         return node
 
@@ -62,12 +76,12 @@ def _leaves(first: int, shares: np.ndarray) -> Tree:
     return Tree(np.zeros(count, np.int8), np.full(count, np.inf), numbers, shares, np.zeros(count))
 
 
-def _as_row(**fields: int | np.ndarray) -> pa.Table:
-    """One row of numbers and arrays."""
+def _as_row(**fields: int | bytes | np.ndarray) -> pa.Table:
+    """One row of numbers, bytes and arrays. Spark copies bytes in one piece, but arrays item by item."""
     return pa.table(
         {
-            name: pa.ListArray.from_arrays([0, value.size], value.ravel()) if np.ndim(value) else [value]
-            for name, value in fields.items()
+            name: pa.ListArray.from_arrays([0, part.size], part.ravel()) if isinstance(part, np.ndarray) else [part]
+            for name, part in fields.items()
         }
     )
 
@@ -76,6 +90,10 @@ def _array(rows: pa.Table | pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return rows[name][row].values.to_numpy()
 
 
+def _unpacked(rows: pa.Table | pa.RecordBatch, name: str, row: int, kind: type) -> np.ndarray:
+    return np.frombuffer(rows[name][row].as_buffer(), kind)
+
+
 def _collect_trees(trees: DataFrame) -> dict[int, Tree]:
     rows = trees.toArrow()
     places = sorted((number, row) for row, number in enumerate(rows["tree"].to_pylist()))
@@ -97,6 +115,28 @@ def _bin_edges(rows: DataFrame, names: Sequence[str]) -> list[list[float]]:
     return edges
 
 
+def _bootstrap(sizes: np.ndarray, seed: int, tree: int, block: int) -> np.ndarray:
+    """How often each cell of a block enters a tree's sample."""
+    return np.random.default_rng([seed, tree, block, 2]).poisson(sizes)
+
+
+def _with_samples(blocks: DataFrame, trees: int, seed: int) -> DataFrame:
+    """Per tree of the run and cell, one byte for the times ``drawn``; ``large`` has the numbers that fill theirs."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, cells in enumerate(batch.select(["run", "bins", "labels"]).to_pylist()):
+                sizes, block = _unpacked(batch, "sizes", row, np.int64), batch["block"][row].as_py()
+                drawn, large = [], []
+                for number in range(cells["run"] * _TREES_PER_TASK, trees)[:_TREES_PER_TASK]:
+                    times = _bootstrap(sizes, seed, number, block)
+                    drawn.append(times.clip(max=_FULL_BYTE).astype(np.uint8).tobytes())
+                    large.append(times[times >= _FULL_BYTE].tobytes())
+                yield pa.RecordBatch.from_pylist([dict(cells, drawn=drawn, large=large)])
+
+    return blocks.mapInArrow(draw, "run long, bins binary, labels binary, drawn array<binary>, large array<binary>")
+
+
 def _blocks(rows: DataFrame, names: Sequence[str], label: str, edges: Sequence[list[float]], trees: int) -> DataFrame:
     """The cells in blocks, one row per block and run of trees. Blocks do not depend on the layout of ``rows``."""
     bins = [
@@ -110,21 +150,30 @@ def _blocks(rows: DataFrame, names: Sequence[str], label: str, edges: Sequence[l
         block = block.sort_by([(name, "ascending") for name in (*names, label)])
         return _as_row(
             block=block["block"][0].as_py(),
-            bins=np.column_stack([block[name].to_numpy() for name in names]),
-            labels=block[label].to_numpy(),
-            sizes=block["count"].to_numpy(),
+            bins=np.column_stack([block[name].to_numpy() for name in names]).tobytes(),
+            labels=block[label].to_numpy().tobytes(),
+            sizes=block["count"].to_numpy().tobytes(),
         )
 
-    return materialize(
+    return (
         cells.withColumn("block", F.pmod(F.xxhash64(*names), F.lit(blocks)).cast("int"))
         .repartitionById(blocks, "block")
         .groupBy("block")
-        .applyInArrow(pack, "block long, bins array<byte>, labels array<byte>, sizes array<long>")
+        .applyInArrow(pack, "block long, bins binary, labels binary, sizes binary")
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
         .repartitionById(blocks * runs, (F.col("block") * runs + F.col("run")).cast("int"))
     )
 
 
+def _sample(samples: pa.RecordBatch, place: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that one tree of a run drew, and how often."""
+    drawn = _unpacked(samples, "drawn", place, np.uint8)
+    bag = np.flatnonzero(drawn > 0)
+    times = _at(drawn, bag).astype(float)
+    times[times == _FULL_BYTE] = _unpacked(samples, "large", place, np.int64)
+    return bag, times
+
+
 class _Level(NamedTuple):
     """The ``trees`` that still grow, and for each the ``first`` of its newest leaves, which may now split."""
 
@@ -144,28 +193,34 @@ class _Level(NamedTuple):
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From blocks to the occupied ``slots`` of each tree's histogram and their ``counts``."""
         for batch in batches:
-            for row, (block, run) in enumerate(zip(batch["block"].to_pylist(), batch["run"].to_pylist())):
-                bins, labels, sizes = (_array(batch, name, row) for name in ("bins", "labels", "sizes"))
-                for number in self.trees:
-                    if number // _TREES_PER_TASK == run:
-                        drawn = np.random.default_rng([self.seed, number, block, 2]).poisson(sizes)
-                        counts = self._histogram(number, bins.reshape(-1, self.inputs), labels, drawn)
+            for row, run in enumerate(batch["run"].to_pylist()):
+                bins, labels = (_unpacked(batch, name, row, np.int8) for name in ("bins", "labels"))
+                samples = pa.record_batch({name: batch[name][row].values for name in ("drawn", "large")})
+                for place in range(samples.num_rows):
+                    if (number := run * _TREES_PER_TASK + place) in self.trees:
+                        counts = self._histogram(number, bins, labels, *_sample(samples, place))
                         slots = np.flatnonzero(counts > 0)
-                        yield from _as_row(tree=number, slots=slots, counts=counts[slots]).to_batches()
+                        packed = {"slots": slots.tobytes(), "counts": counts[slots].tobytes()}
+                        yield from _as_row(tree=number, **packed).to_batches()
 
-    def _histogram(self, number: int, bins: np.ndarray, labels: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    def _histogram(
+        self, number: int, bins: np.ndarray, labels: np.ndarray, bag: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
         """The drawn rows per candidate, newest leaf, class and bin."""
-        bag = np.flatnonzero(drawn > 0)
-        leaf = self.trees[number].leaves_of(bins.take(bag, axis=0)) - self.first[number]
-        bag, leaf = bag[leaf >= 0], leaf[leaf >= 0]
-        starts, slots, weights = bag * self.inputs, (2 * leaf + labels[bag]) * _BINS, drawn[bag].astype(float)
-        return np.concatenate(
-            [
-                np.bincount(slots + bins.take(starts + chosen.take(leaf)), weights, len(chosen) * 2 * _BINS)
-                for chosen in self.candidates(number).T
-            ],
-            dtype=float,
-        )
+        tree, starts = self.trees[number], bag * self.inputs
+        leaf = tree._replace(cut=tree.cut.clip(max=_BINS).astype(np.int8)).leaves_at(bins, starts)
+        # The newest leaves are numbered from 1. All older ones count as leaf 0, which is left out.
+        leaf -= self.first[number] - 1
+        np.maximum(leaf, 0, out=leaf)
+        slots = leaf * (2 * _BINS)
+        slots += _at(labels, bag) * _BINS
+        counts = []
+        for chosen in self.candidates(number).T:
+            places = _at(np.append(0, chosen), leaf)
+            places += starts
+            np.add(slots, _at(bins, places), out=places)
+            counts.append(np.bincount(places, weights, (len(chosen) + 1) * 2 * _BINS)[2 * _BINS :])
+        return np.concatenate(counts, dtype=float)
 
     def split(self, histograms: pa.Table) -> pa.Table:
         """From all histograms of one tree to that tree with each newest leaf split where it gains the most."""
@@ -173,7 +228,7 @@ class _Level(NamedTuple):
         tree, first, candidates = self.trees[number], self.first[number], self.candidates(number)
         counts = np.zeros(candidates.size * 2 * _BINS)
         for row in range(histograms.num_rows):
-            counts[_array(histograms, "slots", row)] += _array(histograms, "counts", row)
+            counts[_unpacked(histograms, "slots", row, np.intp)] += _unpacked(histograms, "counts", row, float)
 
         running = counts.reshape(-1, len(candidates), 2, _BINS).cumsum(axis=3)
         below = running.transpose(2, 1, 0, 3).reshape(2, len(candidates), -1) * self.class_weights[:, None, None]
@@ -201,8 +256,8 @@ def _weighed(by_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deepened(blocks: DataFrame, level: _Level) -> dict[int, Tree]:
-    histograms = blocks.mapInArrow(level.count, "tree long, slots array<long>, counts array<double>")
-    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, blocks.rdd.getNumPartitions() // 4)
+    histograms = blocks.mapInArrow(level.count, "tree long, slots binary, counts binary")
+    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, blocks.rdd.getNumPartitions() // 2)
     by_tree = histograms.repartition(tasks, "tree").groupBy("tree")
     return _collect_trees(by_tree.applyInArrow(lambda rows: level.split(rows), _TREE_SCHEMA))
 
@@ -211,13 +266,13 @@ def grow_trees(
     rows: DataFrame, names: Sequence[str], label: str, class_weights: Sequence[float], trees: int, depth: int, seed: int
 ) -> list[Tree]:
     """Classification trees for a ``label`` of 0 or 1 on the finite inputs ``names``, split by Gini impurity."""
-    edges = _bin_edges(rows, names)
-    blocks = _blocks(rows, names, label, edges, trees)
+    edges, seed = _bin_edges(rows, names), seed % 2**64
+    blocks = materialize(_with_samples(_blocks(rows, names, label, edges, trees), trees, seed))
     forest = dict.fromkeys(range(trees), _leaves(0, np.zeros(1)))
     newest = dict.fromkeys(forest, 0)
     for _ in range(depth):
         growing = {number: forest[number] for number in newest}
-        forest |= _deepened(blocks, _Level(growing, newest, len(names), np.array(class_weights), seed % 2**64))
+        forest |= _deepened(blocks, _Level(growing, newest, len(names), np.array(class_weights), seed))
         newest = {number: len(old.left) for number, old in growing.items() if len(forest[number].left) > len(old.left)}
         if not newest:
             break
