@@ -115,6 +115,20 @@ def _bin_edges(rows: DataFrame, names: Sequence[str]) -> list[list[float]]:
     return edges
 
 
+def _cells(rows: DataFrame, names: Sequence[str], label: str, edges: Sequence[list[float]]) -> DataFrame:
+    """The ``count`` of rows per class and combination of bins. A value's bin is the number of edges below it."""
+
+    # Comparing with every edge in SQL generates a method too long for the JVM to compile.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = [np.searchsorted(own, batch[name].to_numpy()).astype(np.int8) for name, own in zip(names, edges)]
+            yield pa.record_batch([*bins, batch[label]], names=[*names, label])
+
+    values = rows.select(*[F.col(name).cast("double") for name in names], F.col(label).cast("byte"))
+    binned = values.mapInArrow(search, ", ".join(f"`{name}` byte" for name in values.columns))
+    return binned.groupBy(*names, label).count()
+
+
 def _bootstrap(sizes: np.ndarray, seed: int, tree: int, block: int) -> np.ndarray:
     """How often each cell of a block enters a tree's sample."""
     return np.random.default_rng([seed, tree, block, 2]).poisson(sizes)
@@ -139,11 +153,7 @@ def _with_samples(blocks: DataFrame, trees: int, seed: int) -> DataFrame:
 
 def _blocks(rows: DataFrame, names: Sequence[str], label: str, edges: Sequence[list[float]], trees: int) -> DataFrame:
     """The cells in blocks, one row per block and run of trees. Blocks do not depend on the layout of ``rows``."""
-    bins = [
-        F.expr(" + ".join(f"int(`{name}` > {edge!r}D)" for edge in own)).cast("byte").alias(name)
-        for name, own in zip(names, edges)
-    ]
-    cells = materialize(rows.groupBy(*bins, F.col(label).cast("byte").alias(label)).count())
+    cells = materialize(_cells(rows, names, label, edges))
     blocks, runs = math.ceil(cells.count() / _CELLS_PER_BLOCK), math.ceil(trees / _TREES_PER_TASK)
 
     def pack(block: pa.Table) -> pa.Table:
