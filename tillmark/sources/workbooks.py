@@ -101,7 +101,7 @@ def _unpack_file(name: str, body: bytes) -> Iterator[dict]:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_CELL_TEXTS)
+    row_type = pa.struct(to_arrow_schema(_CELL_TEXTS))
     rows = (
         row
         for batch in batches
@@ -109,7 +109,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _unpack_file(name.as_py(), body.as_py())
     )
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
 
 def _typed_rows(files: DataFrame) -> DataFrame:
