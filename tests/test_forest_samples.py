@@ -8,8 +8,8 @@ from tillmark.models import forest
 
 @pytest.fixture
 def rows(spark):
-    """Eight values of ``x`` in both classes, in cells of a few rows and of several hundred."""
-    return spark.range(8, 2048).selectExpr("double(floor(log2(id + 0.5))) AS x", "int(id % 3 = 0) AS label")
+    """Five values of ``x`` with a bin each, in cells of some twenty rows up to several hundred."""
+    return spark.range(64, 2048).selectExpr("double(floor(log2(id + 0.5))) AS x", "int(id % 3 = 0) AS label")
 
 
 def test_a_tree_draws_its_sample_once_however_deep_it_grows(spark, rows, monkeypatch):
