@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.sources.partitioning import split_if_large
+
 
 def _spelling_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("stock_code", "description").agg(
@@ -22,7 +24,9 @@ def _product_totals(transactions: DataFrame, counted: str, name: str) -> DataFra
             F.round(F.sum("revenue"), 2).alias("revenue"),
         )
     )
-    counts = transactions.groupBy("stock_code").agg(F.count_distinct(counted)).toDF("code", name)
+    # Nearly every line is a pair of its own, so grouping before the shuffle would hold a whole split in memory.
+    pairs = split_if_large(transactions.select("stock_code", counted), "stock_code", counted)
+    counts = pairs.groupBy("stock_code").agg(F.count_distinct(counted)).toDF("code", name)
     products = totals.join(counts, F.col("stock_code").eqNullSafe(F.col("code")))
     return products.select("stock_code", "description", name, "total_qty", "revenue")
 

@@ -11,15 +11,29 @@ from tillmark.sources import storage
 _FILE_BYTES_PER_TASK = 4 * 2**20
 
 
+def _tasks(frame: DataFrame) -> int | None:
+    """How many tasks the files of ``frame`` call for; None if one per core is enough."""
+    tasks = math.ceil(storage.input_bytes(frame) / _FILE_BYTES_PER_TASK)
+    return tasks if tasks > frame.sparkSession.sparkContext.defaultParallelism else None
+
+
+def split_if_large(frame: DataFrame, *keys: str) -> DataFrame:
+    """``frame`` in shares of bounded size, to be grouped or joined by ``keys``. A small one is left to Spark.
+
+    Spark sizes its own shuffles by compressed bytes, which leaves millions of narrow rows in one task's memory.
+    """
+    tasks = _tasks(frame)
+    return frame.repartition(tasks, *keys) if tasks else frame
+
+
 def _packed(frame: DataFrame, key: Column) -> DataFrame:
     """Each ``row`` as one struct, which Spark hashes faster than many keys, in the partition of its ``_key``.
 
     Left to itself, Spark would first group each split of the input in memory, however many rows it packs.
     """
-    tasks = math.ceil(storage.input_bytes(frame) / _FILE_BYTES_PER_TASK)
+    tasks = _tasks(frame)
     keyed = frame.withColumn("_key", key)
-    is_large = tasks > frame.sparkSession.sparkContext.defaultParallelism
-    shuffled = keyed.repartition(tasks, "_key") if is_large else keyed.repartition("_key")
+    shuffled = keyed.repartition(tasks, "_key") if tasks else keyed.repartition("_key")
     return shuffled.select("_key", F.struct(*frame.columns).alias("row"))
 
 
