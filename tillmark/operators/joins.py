@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.runtime import BROADCAST_KEY_LIMIT, fits_broadcast, materialize
+from tillmark.sources.partitioning import split_if_large
 
 # Keys with more than one part in this many of the rows are hot, so there are fewer than this many.
 _SALTS = 1000
@@ -22,7 +23,8 @@ def join_lookup(
     """Join ``rows`` to a stored ``lookup`` that has one row, or a bounded few, per ``key``.
 
     A lookup no larger than ``broadcast_limit`` narrow rows is broadcast. Any other is shuffled, and the
-    rows of each hot key are then split over many tasks by the column ``spread_by``.
+    rows of each hot key are then split over many tasks by the column ``spread_by``. The number of tasks
+    grows with the files that ``rows`` come from.
     """
     if fits_broadcast(lookup, broadcast_limit):
         return rows.join(F.broadcast(lookup), key, how)
@@ -33,4 +35,5 @@ def join_lookup(
     salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copies = lookup.join(hot_keys, key, "left").withColumn("_salt", every_salt)
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    shares = split_if_large(salted.drop("_salts"), key, "_salt")
+    return shares.join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
