exploratory_report: share groundwork between its tables

Symptom: The profile scanned the ledger again for nearly every table, and removed repeated sales lines twice.
Evidence: On 5M lines it took 14 scans of lines; the audit shuffled all raw lines again (240 MB), and the customer ranking and the quantiles each ran twice.
Fix: Purchase totals, the ranking, the quantiles, the histogram counts and the raw row count are computed once and reused by the same operators, so the audit deduplicates only faulty lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1042 -> 942 s, shuffle 5.62 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 273 -> 168 MB; at 6 GB of input CPU 4514 -> 3793 s, shuffle 34.84 -> 24.41 GB, spill 14.21 -> 0.00 GB, read 18.76 -> 12.28 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 1141 -> 1044 s, shuffle 6.16 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.13 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 277 -> 268 MB.

@@ -16,6 +16,9 @@ MEASURE_SLACK = Decimal("1E-8")
 # Spark keeps fourteen decimals in a quotient of these two types.
 _DIVIDEND, _DIVISOR = DecimalType(28, 4), DecimalType(19, 0)
 
+# The type that Spark gives a sum of line revenues. It would widen a sum of such sums again.
+_REVENUE_SUM = DecimalType(35, 4)
+
 
 def as_column(value: Column | str) -> Column:
     """A column given either as itself or by name."""
@@ -27,6 +30,11 @@ def as_decimal(number: float | Decimal) -> Decimal:
     return Decimal(str(number))
 
 
+def revenue_sum(revenue: Column | str = "revenue") -> Column:
+    """The total ``revenue``, of the same type whether it adds up lines or their subtotals."""
+    return F.sum(revenue).cast(_REVENUE_SUM)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact division truncated toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))

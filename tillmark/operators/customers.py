@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.exact import as_decimal, percentage, ratio, rounded_ratio
+from tillmark.functions.exact import as_decimal, percentage, ratio, revenue_sum, rounded_ratio
 from tillmark.functions.times import (
     Moment,
     day_of,
@@ -42,7 +42,7 @@ def customer_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("customer_id").agg(
         F.count_distinct("invoice_no").alias("orders"),
         F.count("*").alias("lines"),
-        F.sum("revenue").alias("revenue"),
+        revenue_sum().alias("revenue"),
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
     )
@@ -159,14 +159,15 @@ def rule_segments(
     return customers.withColumn("segment", F.coalesce(*matches, F.lit(UNMATCHED_SEGMENT)))
 
 
-def _by_revenue(transactions: DataFrame) -> Ranking:
+def by_revenue(transactions: DataFrame) -> Ranking:
+    """The customers by spend, stored. Both Pareto results can share it as their ``ranking``."""
     customers = customer_totals(transactions).select("customer_id", "revenue")
     return rank_rows(customers, [F.desc("revenue"), "customer_id"], running="revenue")
 
 
-def pareto_curve(transactions: DataFrame) -> DataFrame:
+def pareto_curve(transactions: DataFrame, *, ranking: Ranking | None = None) -> DataFrame:
     """Every customer by spend, with the cumulative shares of revenue and of customers."""
-    ranking = _by_revenue(transactions)
+    ranking = ranking or by_revenue(transactions)
     return ranking.rows.select(
         "customer_id",
         "revenue",
@@ -176,9 +177,9 @@ def pareto_curve(transactions: DataFrame) -> DataFrame:
     )
 
 
-def pareto_threshold(transactions: DataFrame, share: float = 0.8) -> DataFrame:
+def pareto_threshold(transactions: DataFrame, share: float = 0.8, *, ranking: Ranking | None = None) -> DataFrame:
     """The fewest customers who together bring ``share`` of revenue; no row without customers."""
-    ranking = _by_revenue(transactions)
+    ranking = ranking or by_revenue(transactions)
     parts, whole = as_decimal(share).as_integer_ratio()
     goal = F.lit(ranking.total) * parts
     through, before = F.col("running_revenue"), F.col("running_revenue") - F.col("revenue")

@@ -20,7 +20,7 @@ from tillmark.operators.quantiles import (
     quantile_neighbours,
     stack_measures,
 )
-from tillmark.runtime import small_frame
+from tillmark.runtime import materialize, small_frame
 from tillmark.schemas import CUSTOMER_MEASURES, RFM_MEASURES
 
 # Where the long tail of each line measure is folded into the last bin.
@@ -79,20 +79,29 @@ def line_histograms(
             for name, cap in caps.items()
         ]
     )
-    extremes = capped.agg(
-        *[F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in caps]
-    )
-    ranges = extremes.unpivot([], list(caps), "measure", "range").select("measure", "range.*")
     # Lines repeat few distinct values, so counting them first leaves little to put into bins.
-    values = capped.unpivot([], list(caps), "measure", "value").groupBy("measure", "value").count()
+    values = materialize(capped.unpivot([], list(caps), "measure", "value").groupBy("measure", "value").count())
+    ranges = values.groupBy("measure").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     histograms = _histogram(values, ranges, ["measure"], bins, F.sum("count"))
     return histograms.withColumnRenamed("count", "line_count")
 
 
-def feature_histograms(customers: DataFrame, cap: float = 0.95, bins: int = 50) -> DataFrame:
+def feature_quantiles(customers: DataFrame, cap: float = 0.95) -> DataFrame:
+    """The five numbers of each customer measure, and its quantile ``cap`` as ``high``.
+
+    Once stored, these can be the ``quantiles`` of both the summary and the histograms with that ``cap``.
+    """
+    return exact_quantiles(stack_measures(customers, CUSTOMER_MEASURES), ["measure"], FIVE_NUMBERS | {"high": cap})
+
+
+def feature_histograms(
+    customers: DataFrame, cap: float = 0.95, bins: int = 50, *, quantiles: DataFrame | None = None
+) -> DataFrame:
     """Histograms of the six customer measures up to quantile ``cap``, with the uncapped median."""
     values = stack_measures(customers, CUSTOMER_MEASURES)
-    ranges = exact_quantiles(values, ["measure"], {"low": 0, "high": cap, "median_value": 0.5})
+    if quantiles is None:
+        quantiles = exact_quantiles(values, ["measure"], {"min_value": 0, "high": cap, "median_value": 0.5})
+    ranges = quantiles.select("measure", F.col("min_value").alias("low"), "high", "median_value")
     histograms = _histogram(values, ranges, ["measure"], bins, F.count("*"))
     return histograms.withColumnRenamed("count", "customers")
 
@@ -151,9 +160,11 @@ def cluster_box_stats(clusters: DataFrame, cap: float = 0.95) -> DataFrame:
     )
 
 
-def feature_summary(customers: DataFrame, digits: int = 2) -> DataFrame:
+def feature_summary(customers: DataFrame, digits: int = 2, *, quantiles: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the six measures."""
     values = stack_measures(customers, CUSTOMER_MEASURES)
+    if quantiles is None:
+        quantiles = exact_quantiles(values, ["measure"], FIVE_NUMBERS)
     moments = values.groupBy("measure").agg(
         F.count("*").alias("customers"),
         F.sum("value").alias("total"),
@@ -162,7 +173,7 @@ def feature_summary(customers: DataFrame, digits: int = 2) -> DataFrame:
     names = small_frame(customers.sparkSession, [(name,) for name in CUSTOMER_MEASURES], "measure string")
     return (
         names.join(F.broadcast(moments), "measure", "left")
-        .join(F.broadcast(exact_quantiles(values, ["measure"], FIVE_NUMBERS)), "measure", "left")
+        .join(F.broadcast(quantiles), "measure", "left")
         .select(
             "measure",
             F.coalesce("customers", F.lit(0)).alias("customers"),

@@ -19,6 +19,16 @@ def condense_lines(transactions: DataFrame) -> DataFrame:
     )
 
 
+def purchase_totals(transactions: DataFrame) -> DataFrame:
+    """As :func:`condense_lines`, but by country too and with each row's number of ``lines``.
+
+    Revenue, invoices and customers per period, country or customer come out the same from this table.
+    """
+    return transactions.groupBy("customer_id", "invoice_no", "invoice_date", "country").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+
+
 def order_rollup(transactions: DataFrame) -> DataFrame:
     """One row per customer and invoice number, timed by its earliest line.
 

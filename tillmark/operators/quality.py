@@ -1,9 +1,11 @@
 """What is wrong with the raw lines, and what cleaning takes away."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.exact import ratio
+from tillmark.functions.exact import ratio, revenue_sum
 from tillmark.operators import cleaning
 from tillmark.schemas import LINE_COLUMNS
 from tillmark.sources.partitioning import count_copies
@@ -11,6 +13,13 @@ from tillmark.sources.partitioning import count_copies
 REJECTION_REASONS = ("no_customer", "bad_price", "bad_quantity", "cancelled")
 
 
+class Cleaned(NamedTuple):
+    """A ledger that is already cleaned: its number of ``raw_rows``, and its clean lines as ``purchase_totals``."""
+
+    raw_rows: int
+    purchase_totals: DataFrame
+
+
 def column_profile(frame: DataFrame) -> DataFrame:
     """One row per column with its type and how many values are missing, from a single scan."""
     total = F.count("*")
@@ -42,18 +51,29 @@ def _judged_lines(raw: DataFrame) -> DataFrame:
     return count_copies(lines, cleaning.purchase_key()).withColumn("fault", fault)
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """One row that reconciles raw and clean counts, charging each loss to one rule."""
+def _total(count: Column | str) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
+def cleaning_audit(raw: DataFrame, *, cleaned: Cleaned | None = None) -> DataFrame:
+    """One row that reconciles raw and clean counts, charging each loss to one rule.
+
+    If ``raw`` is already ``cleaned``, only its faulty lines are left to be searched for repeats.
+    """
     clean = F.col("fault").isNull()
-    raw_rows = F.coalesce(F.sum("copies"), F.lit(0))
-    return cleaning.with_revenue(_judged_lines(raw)).agg(
+    judged = cleaning.with_revenue(_judged_lines(raw)).withColumn("lines", F.lit(1))
+    raw_rows = _total("copies")
+    if cleaned:
+        judged = judged.where(~clean).unionByName(cleaned.purchase_totals, allowMissingColumns=True)
+        raw_rows = F.lit(cleaned.raw_rows).cast("long")
+    return judged.agg(
         raw_rows.alias("raw_rows"),
-        (raw_rows - F.count("*")).alias("duplicate_rows"),
+        (raw_rows - _total("lines")).alias("duplicate_rows"),
         *[F.count_if(F.col("fault") == why).alias(f"{why}_rows") for why in REJECTION_REASONS],
-        F.count_if(clean).alias("clean_rows"),
+        _total(F.when(clean, F.col("lines"))).alias("clean_rows"),
         F.count_distinct(F.when(clean, F.col("customer_id"))).alias("customers"),
         F.count_distinct(F.when(clean, F.col("invoice_no"))).alias("invoices"),
-        F.coalesce(F.sum(F.when(clean, F.col("revenue"))), F.lit(0)).alias("revenue"),
+        F.coalesce(revenue_sum(F.when(clean, F.col("revenue"))), F.lit(0)).alias("revenue"),
     )
 
 

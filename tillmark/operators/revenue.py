@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.exact import mean_of, percentage, rounded_ratio
+from tillmark.functions.exact import mean_of, percentage, revenue_sum, rounded_ratio
 from tillmark.functions.times import month_label, month_of
 
 
@@ -75,7 +75,7 @@ def _country_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("country").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("invoice_no").alias("orders"),
-        F.sum("revenue").alias("revenue"),
+        revenue_sum().alias("revenue"),
     )
 
 

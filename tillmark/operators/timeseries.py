@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.exact import mean_of
+from tillmark.functions.exact import mean_of, revenue_sum
 from tillmark.functions.times import day_of, month_of
 
 
@@ -33,7 +33,7 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
     return (
         transactions.where(F.col("invoice_date").isNotNull())
         .groupBy(day_of("invoice_date").alias("sales_date"))
-        .agg(F.count_distinct("invoice_no").alias("invoices"), F.sum("revenue").alias("revenue"))
+        .agg(F.count_distinct("invoice_no").alias("invoices"), revenue_sum().alias("revenue"))
     )
 
 
@@ -59,7 +59,7 @@ def monthly_revenue_series(transactions: DataFrame) -> DataFrame:
     totals = (
         transactions.where(F.col("invoice_date").isNotNull())
         .groupBy(month_of("invoice_date").alias("month"))
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(revenue_sum().alias("revenue"))
     )
     months = fill_calendar(totals, "month", "MONTH", ["revenue"])
     return months.select(F.last_day("month").alias("month_end"), "revenue")

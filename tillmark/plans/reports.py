@@ -48,9 +48,9 @@ STANDARD_ANALYSES = (
 Builders = dict[str, Callable[[], DataFrame]]
 
 
-def _applied_to(frame: DataFrame, *operators: Callable[[DataFrame], DataFrame]) -> Builders:
-    """Tables named after the operators that make them from ``frame``."""
-    return {operator.__name__: partial(operator, frame) for operator in operators}
+def _applied_to(frame: DataFrame, *operators: Callable[..., DataFrame], **shared: object) -> Builders:
+    """Tables named after the operators that make them from ``frame`` and any ``shared`` results."""
+    return {operator.__name__: partial(operator, frame, **shared) for operator in operators}
 
 
 def _deliver(
@@ -149,25 +149,30 @@ def explore_ledger(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     raw = read_table(spark, source, LINES)
     with scratch_table(cleaning.clean_transactions(raw), "lines") as transactions:
+        profile = materialize(quality.column_profile(raw))
+        purchases = materialize(features.purchase_totals(transactions))
+        cleaned = quality.Cleaned(profile.first().total_rows, purchases)
+        ranking = customers.by_revenue(purchases)
+        measures = materialize(features.customer_features(purchases))
+        quantiles = materialize(distributions.feature_quantiles(measures))
         sections = {
-            "quality": _applied_to(raw, quality.column_profile, quality.cleaning_audit),
-            "revenue": _applied_to(
-                transactions,
-                distributions.line_histograms,
-                timeseries.monthly_revenue_series,
-                revenue.top_countries_by_revenue,
-                revenue.top_countries_by_customers,
-                customers.pareto_curve,
-                customers.pareto_threshold,
-                products.top_product_variants,
-                timeseries.daily_activity,
-            ),
-            "customers": _applied_to(
-                materialize(features.customer_features(transactions)),
-                distributions.feature_histograms,
-                distributions.feature_summary,
-                distributions.feature_correlation,
-            ),
+            "quality": {
+                "column_profile": lambda: profile,
+                **_applied_to(raw, quality.cleaning_audit, cleaned=cleaned),
+            },
+            "revenue": {
+                **_applied_to(transactions, distributions.line_histograms),
+                **_applied_to(purchases, timeseries.monthly_revenue_series),
+                **_applied_to(purchases, revenue.top_countries_by_revenue, revenue.top_countries_by_customers),
+                **_applied_to(purchases, customers.pareto_curve, customers.pareto_threshold, ranking=ranking),
+                **_applied_to(transactions, products.top_product_variants),
+                **_applied_to(purchases, timeseries.daily_activity),
+            },
+            "customers": {
+                **_applied_to(measures, distributions.feature_histograms, quantiles=quantiles),
+                **_applied_to(measures, distributions.feature_summary, quantiles=quantiles),
+                **_applied_to(measures, distributions.feature_correlation),
+            },
         }
         delivered = _deliver(TableFolder(spark, output), _merged(sections), totalled=("revenue",))
     rows = [(name, section, *delivered[name]) for section, names in sections.items() for name in names]
