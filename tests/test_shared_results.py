@@ -10,6 +10,7 @@ from tests.executed import executed_plans, final_tree
 from tests.restated import ANALYSES
 from tests.samples import line
 from tillmark.operators import customers, features, quality, revenue, timeseries
+from tillmark.plans import reports
 from tillmark.queries import inputs, jobs
 from tillmark.runtime import materialize
 
@@ -65,6 +66,16 @@ def test_the_profile_takes_six_scans_for_thirteen_tables(spark, folder, tmp_path
     assert 0 < scans_of_lines(plans) <= 6
 
 
+def test_the_standard_analyses_take_five_scans_for_twelve_tables(spark, folder, tmp_path, small_shop):
+    with executed_plans(spark) as plans:
+        jobs.sql_analysis_suite(spark, folder, str(tmp_path))
+    assert_saved_as_restated(spark, tmp_path / "analyses", folder, 12)
+    assert_types_as_from(small_shop, tmp_path / "analyses", *reports.STANDARD_ANALYSES)
+    assert scans_of_lines(plans) <= 5
+    # Spark drops the scans of an empty table from its final plans.
+    assert scans_of_lines(plans) > 0 or inputs.raw_lines(spark, folder).isEmpty()
+
+
 def test_the_audit_of_a_cleaned_ledger_shuffles_only_its_faulty_lines(spark, tmp_path, small_shop, capsys):
     raw = inputs.raw_lines(spark, samples.write_data_folder(tmp_path, samples.SMALL_SHOP * 2))
     cleaned = quality.Cleaned(raw.count(), materialize(features.purchase_totals(small_shop)))

sql_analysis_suite: compute shared totals once

Symptom: Each of the twelve analyses scanned the saved lines for itself, four of them twice.
Evidence: On 5M lines the job took 17 scans of lines and read 65.1M rows; customer totals were built five times and product totals twice.
Fix: Totals per purchase, customer and product are stored once from the transactions view and passed to the same twelve operators; only buyers and invoices per product still go back to the lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1152 -> 959 s, shuffle 5.06 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 1.49 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5026 -> 4097 s, shuffle 32.73 -> 28.62 GB, spill 0.00 -> 0.00 GB, read 26.37 -> 9.07 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1265 -> 1036 s, shuffle 5.78 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 1.63 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -37,12 +37,15 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
     )
 
 
-def cohort_sizes(transactions: DataFrame) -> DataFrame:
-    """New customers per month; those without any dated line have a null month."""
+def cohort_sizes(transactions: DataFrame, *, totals: DataFrame | None = None) -> DataFrame:
+    """New customers per month; those without any dated line have a null month.
+
+    Stored customer ``totals`` of the same lines already hold each customer's first purchase.
+    """
+    if totals is None:
+        totals = transactions.groupBy("customer_id").agg(F.min("invoice_date").alias("first_purchase"))
     return (
-        transactions.groupBy("customer_id")
-        .agg(month_label(F.min("invoice_date")).alias("cohort_month"))
-        .groupBy("cohort_month")
+        totals.groupBy(month_label("first_purchase").alias("cohort_month"))
         .agg(F.count("*").alias("cohort_size"))
         .orderBy("cohort_month")
     )

@@ -1,4 +1,7 @@
-"""Customer rankings, revenue concentration and rule-based labels, all from line totals."""
+"""Customer rankings, revenue concentration and rule-based labels, all from line totals.
+
+To run several of them on the same lines, store their :func:`customer_totals` and pass those as ``totals``.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,6 +17,7 @@ from tillmark.functions.times import (
     truncated_days_between,
     wall_clock,
 )
+from tillmark.operators.features import line_count
 from tillmark.operators.ordering import Ranking, rank_rows, tile_of
 from tillmark.runtime import materialize
 
@@ -41,13 +45,17 @@ def customer_totals(transactions: DataFrame) -> DataFrame:
     """Per customer, totals over all lines. Unlike the features, unnumbered lines count here."""
     return transactions.groupBy("customer_id").agg(
         F.count_distinct("invoice_no").alias("orders"),
-        F.count("*").alias("lines"),
+        line_count(transactions).alias("lines"),
         revenue_sum().alias("revenue"),
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
     )
 
 
+def _totals(transactions: DataFrame, totals: DataFrame | None) -> DataFrame:
+    return customer_totals(transactions) if totals is None else totals
+
+
 def _as_of(transactions: DataFrame, as_of: Moment | None) -> Column:
     """The given time, or the midnight that starts the last trading date."""
     if as_of is None:
@@ -55,14 +63,14 @@ def _as_of(transactions: DataFrame, as_of: Moment | None) -> Column:
     return wall_clock(as_of)
 
 
-def top_customers(transactions: DataFrame, n: int = 20) -> DataFrame:
+def top_customers(transactions: DataFrame, n: int = 20, *, totals: DataFrame | None = None) -> DataFrame:
     """Customers ranked at most ``n`` by rounded revenue, with their cumulative share of it.
 
     Tied customers share a rank and a share, so there can be more than ``n``. Ranks are worked out
     on the ``n`` highest distinct amounts, which keeps even a huge tie out of the window.
     """
     customers = materialize(
-        customer_totals(transactions).select("customer_id", "orders", F.round("revenue", 2).alias("revenue"))
+        _totals(transactions, totals).select("customer_id", "orders", F.round("revenue", 2).alias("revenue"))
     )
     descending = Window.orderBy(F.desc("revenue"))
     amounts = (
@@ -88,21 +96,23 @@ def top_customers(transactions: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def repeat_customers(transactions: DataFrame) -> DataFrame:
+def repeat_customers(transactions: DataFrame, *, totals: DataFrame | None = None) -> DataFrame:
     """How many customers have exactly one invoice, and how many do not."""
     customer_type = F.when(F.col("orders") == 1, "One-Time").otherwise("Repeat")
     everyone = F.sum("n_customers").over(Window.partitionBy())
     return (
-        customer_totals(transactions)
+        _totals(transactions, totals)
         .groupBy(customer_type.alias("customer_type"))
         .agg(F.count("*").alias("n_customers"))
         .withColumn("pct", percentage("n_customers", everyone))
     )
 
 
-def customer_ranking(transactions: DataFrame, as_of: Moment | None = None, n: int = 30) -> DataFrame:
+def customer_ranking(
+    transactions: DataFrame, as_of: Moment | None = None, n: int = 30, *, totals: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` best customers with their rank and quintile among all, and their days of silence."""
-    customers = materialize(customer_totals(transactions))
+    customers = materialize(customer_totals(transactions)) if totals is None else totals
     order = [F.desc("total_revenue"), F.asc("customer_id")]
     best = (
         customers.withColumn("total_revenue", F.round("revenue", 2))
@@ -124,9 +134,9 @@ def customer_ranking(transactions: DataFrame, as_of: Moment | None = None, n: in
     )
 
 
-def revenue_quintiles(transactions: DataFrame, tiles: int = 5) -> DataFrame:
+def revenue_quintiles(transactions: DataFrame, tiles: int = 5, *, totals: DataFrame | None = None) -> DataFrame:
     """Customers and revenue in each equal-sized run of customers, the highest spenders first."""
-    customers = customer_totals(transactions).select("customer_id", F.round("revenue", 2).alias("revenue"))
+    customers = _totals(transactions, totals).select("customer_id", F.round("revenue", 2).alias("revenue"))
     ranking = rank_rows(customers, [F.desc("revenue"), "customer_id"])
     all_revenue = F.sum("total_revenue").over(Window.partitionBy())
     return (
@@ -138,10 +148,14 @@ def revenue_quintiles(transactions: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def rule_segments(
-    transactions: DataFrame, as_of: Moment | None = None, rules: Sequence[SegmentRule] = SEGMENT_RULES
+    transactions: DataFrame,
+    as_of: Moment | None = None,
+    rules: Sequence[SegmentRule] = SEGMENT_RULES,
+    *,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Every customer with the label of the first of ``rules`` that they meet."""
-    customers = customer_totals(transactions).select(
+    customers = _totals(transactions, totals).select(
         "customer_id",
         truncated_days_between("last_purchase", _as_of(transactions, as_of)).alias("recency_days"),
         F.col("orders").alias("frequency"),

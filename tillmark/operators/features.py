@@ -1,6 +1,6 @@
 """Orders and per-customer features: recency, frequency, spend and order rhythm."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import mean_of, ratio
@@ -29,6 +29,11 @@ def purchase_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
+def line_count(transactions: DataFrame) -> Column:
+    """The number of lines in a group of ``transactions``, be they single lines or :func:`purchase_totals`."""
+    return F.coalesce(F.sum("lines"), F.lit(0)) if "lines" in transactions.columns else F.count("*")
+
+
 def order_rollup(transactions: DataFrame) -> DataFrame:
     """One row per customer and invoice number, timed by its earliest line.
 

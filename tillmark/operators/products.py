@@ -12,10 +12,13 @@ def _spelling_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _product_totals(transactions: DataFrame, counted: str, name: str) -> DataFrame:
-    """Per stock code, null included: its greatest spelling, totals and distinct ``counted`` values."""
+def product_sales(transactions: DataFrame) -> DataFrame:
+    """Per stock code, null included: its greatest spelling, units and revenue.
+
+    Once stored, these can be the ``totals`` of several rankings of the same lines.
+    """
     # A maximum of text makes Spark sort its input, so it is taken over spellings, not over lines.
-    totals = (
+    return (
         _spelling_totals(transactions)
         .groupBy("stock_code")
         .agg(
@@ -24,6 +27,12 @@ def _product_totals(transactions: DataFrame, counted: str, name: str) -> DataFra
             F.round(F.sum("revenue"), 2).alias("revenue"),
         )
     )
+
+
+def _product_totals(transactions: DataFrame, counted: str, name: str, totals: DataFrame | None) -> DataFrame:
+    """Each product's sales with its number of distinct ``counted`` values."""
+    if totals is None:
+        totals = product_sales(transactions)
     # Nearly every line is a pair of its own, so grouping before the shuffle would hold a whole split in memory.
     pairs = split_if_large(transactions.select("stock_code", counted), "stock_code", counted)
     counts = pairs.groupBy("stock_code").agg(F.count_distinct(counted)).toDF("code", name)
@@ -35,14 +44,16 @@ def _highest_earning(products: DataFrame, n: int) -> DataFrame:
     return products.orderBy(F.desc("revenue"), F.asc_nulls_last("stock_code"), "description").limit(n)
 
 
-def top_products(transactions: DataFrame, n: int = 20) -> DataFrame:
+def top_products(transactions: DataFrame, n: int = 20, *, totals: DataFrame | None = None) -> DataFrame:
     """The ``n`` products with the most revenue, with their distinct buyers and units."""
-    return _highest_earning(_product_totals(transactions, "customer_id", "unique_buyers"), n)
+    return _highest_earning(_product_totals(transactions, "customer_id", "unique_buyers", totals), n)
 
 
-def frequent_products(transactions: DataFrame, min_orders: int = 100, n: int = 30) -> DataFrame:
+def frequent_products(
+    transactions: DataFrame, min_orders: int = 100, n: int = 30, *, totals: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` highest-earning products among those on more than ``min_orders`` invoices."""
-    products = _product_totals(transactions, "invoice_no", "order_appearances")
+    products = _product_totals(transactions, "invoice_no", "order_appearances", totals)
     return _highest_earning(products.where(F.col("order_appearances") > min_orders), n)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import mean_of, percentage, revenue_sum, rounded_ratio
 from tillmark.functions.times import month_label, month_of
+from tillmark.operators.features import line_count
 
 
 def total_revenue(transactions: DataFrame) -> DataFrame:
@@ -14,15 +15,19 @@ def total_revenue(transactions: DataFrame) -> DataFrame:
     return transactions.agg(F.sum("revenue").alias("total_revenue"))
 
 
-def revenue_summary(transactions: DataFrame) -> DataFrame:
-    """One row with total and mean line revenue and exact counts of customers, orders and products."""
+def revenue_summary(transactions: DataFrame, *, products: DataFrame | None = None) -> DataFrame:
+    """One row with total and mean line revenue and exact counts of customers, orders and products.
+
+    Given a table of the ``products`` that were sold, purchase totals can stand in for the lines.
+    """
+    codes = F.count_distinct("stock_code")
     return transactions.agg(
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("invoice_no").alias("unique_orders"),
-        F.count_distinct("stock_code").alias("unique_products"),
-        F.sum("revenue").alias("unrounded_revenue"),
-        F.round(F.sum("revenue"), 2).alias("total_revenue"),
-        rounded_ratio(F.sum("revenue"), F.count("*"), 2).alias("avg_line_revenue"),
+        (codes if products is None else products.agg(codes).scalar()).alias("unique_products"),
+        revenue_sum().alias("unrounded_revenue"),
+        F.round(revenue_sum(), 2).alias("total_revenue"),
+        rounded_ratio(revenue_sum(), line_count(transactions), 2).alias("avg_line_revenue"),
     )
 
 
@@ -65,7 +70,7 @@ def hourly_pattern(transactions: DataFrame) -> DataFrame:
     """Lines and revenue per wall-clock hour of the day; undated lines have a null hour."""
     return (
         transactions.groupBy(F.hour("invoice_date").alias("hour_of_day"))
-        .agg(F.count("*").alias("transactions"), F.round(F.sum("revenue"), 2).alias("revenue"))
+        .agg(line_count(transactions).alias("transactions"), F.round(revenue_sum(), 2).alias("revenue"))
         .orderBy("hour_of_day")
     )
 

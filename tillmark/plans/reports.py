@@ -89,7 +89,25 @@ def run_standard_analyses(analysis: TableFolder, output: TableFolder) -> DataFra
     each analysis with its row count and a control total of its revenue.
     """
     view = register_transactions(analysis.read("clean_transactions"))
-    analyses = _applied_to(view, *STANDARD_ANALYSES)
+    purchases = materialize(features.purchase_totals(view))
+    per_customer = materialize(customers.customer_totals(purchases))
+    per_product = materialize(products.product_sales(view))
+    builders = {
+        **_applied_to(view, products.top_products, products.frequent_products, totals=per_product),
+        **_applied_to(purchases, revenue.revenue_summary, products=per_product),
+        **_applied_to(purchases, revenue.monthly_revenue, revenue.country_revenue, revenue.hourly_pattern),
+        **_applied_to(
+            purchases,
+            customers.top_customers,
+            customers.repeat_customers,
+            customers.customer_ranking,
+            cohorts.cohort_sizes,
+            customers.revenue_quintiles,
+            customers.rule_segments,
+            totals=per_customer,
+        ),
+    }
+    analyses = {operator.__name__: builders[operator.__name__] for operator in STANDARD_ANALYSES}
     delivered = _deliver(output, analyses, totalled=("revenue", "total_revenue", "monetary"))
     rows = [(name, number, *figures) for number, (name, figures) in enumerate(delivered.items(), 1)]
     schema = "analysis string, analysis_no int, result_rows long, control_total decimal(38,4)"
