@@ -15,6 +15,7 @@ from tillmark.models.geometry import add_up, draw_landmarks
 from tillmark.models.kmeans import fit_kmeans
 from tillmark.operators.joins import join_lookup
 from tillmark.runtime import materialize
+from tillmark.sources.partitioning import partitioned_by
 
 # Products none of whose words can mark a category.
 NO_THEME, NO_THEME_LABEL = -1, "uncategorised"
@@ -56,8 +57,8 @@ def product_words(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _summed(axes: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(loadings[{axis}])' for axis in range(axes))})").alias("loadings")
+def _summed(axes: int, window: str = "") -> Column:
+    return F.expr(f"array({', '.join(f'sum(loadings[{axis}]) {window}' for axis in range(axes))})").alias("loadings")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -79,10 +80,9 @@ def _refined(names: DataFrame, loadings: DataFrame, products: int, axes: int) ->
     Loadings flow from words to products and back, which multiplies them by the words' correlation without
     forming it. Only the products of the axes with each other are collected, to make them orthonormal again.
     """
-    placed = join_lookup(names, loadings, "word", "stock_code", _BROADCAST_WORDS).groupBy("stock_code")
+    placed = join_lookup(names, loadings, "word", "stock_code", _BROADCAST_WORDS)
     flowed = materialize(
-        placed.agg(F.collect_list(F.struct("word", "share")).alias("words"), _summed(axes))
-        .select(F.inline("words"), "loadings")
+        placed.select("word", "share", _summed(axes, "OVER (PARTITION BY stock_code)"))
         .groupBy("word", "share")
         .agg(_summed(axes))
         .join(loadings.select("word", F.col("loadings").alias("earlier")), "word")
@@ -165,7 +165,9 @@ def product_themes(transactions: DataFrame, themes: int = 8, max_word_share: flo
     if vocabulary.isEmpty():
         return products.withColumns({name: F.lit(value) for name, value in unthemed.items()})
     names = materialize(join_lookup(words, vocabulary.select("word"), "word", "stock_code"))
-    clustered = _cluster_products(names, *_word_loadings(names, vocabulary, named_products, themes, seed), themes, seed)
+    with partitioned_by(names, "stock_code") as by_product:
+        loadings, axes = _word_loadings(by_product, vocabulary, named_products, themes, seed)
+    clustered = _cluster_products(names, loadings, axes, themes, seed)
     named = clustered.join(F.broadcast(_name_themes(names, clustered)), "cluster")
     return products.join(named, "stock_code", "left").select("stock_code", *unthemed).fillna(unthemed)
 

@@ -1,7 +1,10 @@
 """Shuffles that are sized by their input, so that a task's share does not grow with the table."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,23 @@ def split_if_large(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys) if tasks else frame
 
 
+@contextmanager
+def partitioned_by(frame: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A stored ``frame``, in as many partitions, that the block can group by ``key`` without a shuffle or a sort.
+
+    A checkpoint forgets how its rows are laid out, so this copy is kept on the executors' disks until the block
+    ends. A part that is lost is made again from ``frame``.
+    """
+    tasks = max(frame.rdd.getNumPartitions(), 1)
+    kept = frame.repartition(tasks, key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark plans with the layout only once the copy is complete.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _packed(frame: DataFrame, key: Column) -> DataFrame:
     """Each ``row`` as one struct, which Spark hashes faster than many keys, in the partition of its ``_key``.
 
